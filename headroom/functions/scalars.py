@@ -14,8 +14,8 @@ def finite(column: str) -> Column:
 
 
 def is_blank(column: str) -> Column:
-    """Whether a text is null, empty or only white space."""
-    return F.expr(rf"`{column}` IS NULL OR NOT `{column}` RLIKE r'\S'")
+    """Whether a text is null, empty or only white space. Such texts sort before "!", which spares most the pattern."""
+    return F.expr(rf"`{column}` IS NULL OR `{column}` < '!' AND NOT `{column}` RLIKE r'\S'")
 
 
 def strip(column: str) -> Column:

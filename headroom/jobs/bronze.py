@@ -55,8 +55,8 @@ def merge_late_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     delivery = Delivery.parse(market.export_lines, "transactions")
-    history, master = market.raw("transactions_history"), market.raw("outlet_master")
-    return deliveries.merge_sales(market.lake, history, master, delivery, market.config.quality)
+    history = market.raw("transactions_history")
+    return deliveries.merge_sales(market.lake, history, market.known_outlets, delivery, market.config.quality)
 
 
 def upsert_outlet_master(spark: SparkSession, source: Source) -> DataFrame:

@@ -52,4 +52,4 @@ def _follow(market: Market, table: str, name: str) -> tuple[DataFrame, Lake]:
 
 def _uploads(market: Market, name: str) -> tuple[sales.Uploads, Lake]:
     stream, folder = _follow(market, "transactions_history", name)
-    return sales.Uploads(stream, market.raw("outlet_master"), market.config.quality), folder
+    return sales.Uploads(stream, market.known_outlets, market.config.quality), folder

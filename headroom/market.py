@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import Config
-from headroom.operators.checks import clean_rows
+from headroom.operators.checks import ParentKeys, clean_rows
 from headroom.plans import allocation, catchment, ceilings, cleaning, features, forecast, portfolio, serving
 from headroom.plans.quarantine import Run
 from headroom.session import side_by_side
@@ -83,19 +83,26 @@ class Market:
 
     # Silver
 
+    @Derived
+    def activity(self) -> DataFrame:
+        return materialize(cleaning.outlet_activity(self.raw("transactions_history")))
+
+    @Derived
+    def known_outlets(self) -> ParentKeys:
+        return ParentKeys.of(self.raw("outlet_master"), "outlet_master", "outlet_id")
+
     @Derived
     def checked_transactions(self) -> DataFrame:
-        return cleaning.check_transactions(
-            self.raw("transactions_history"), self.raw("outlet_master"), self.config.quality
-        )
+        outlets, activity = self.together("known_outlets", "activity")
+        return cleaning.clean_transactions(self.raw("transactions_history"), outlets, activity, self.config.quality)
 
     @Derived
     def lazy_reps(self) -> DataFrame:
-        return cleaning.find_lazy_reps(self.raw("transactions_history"), self.config.quality)
+        return cleaning.find_lazy_reps(self.activity, self.config.quality)
 
     @Derived
     def netted_sales(self) -> DataFrame:
-        return materialize(cleaning.net_sales(clean_rows(self.checked_transactions)).drop("line_count"))
+        return materialize(clean_rows(self.checked_transactions))
 
     @Derived
     def sales(self) -> DataFrame:
@@ -103,7 +110,7 @@ class Market:
 
     @Derived
     def master_volumes(self) -> DataFrame:
-        return cleaning.with_average_volume(self.raw("outlet_master"), self.raw("transactions_history"))
+        return cleaning.with_average_volume(self.raw("outlet_master"), self.activity)
 
     @Derived
     def tiered_master(self) -> DataFrame:
@@ -165,24 +172,24 @@ class Market:
         return materialize(portfolio.assign_peer_groups(*self.together("master", "netted_sales")))
 
     @Derived
-    def peer_volumes(self) -> DataFrame:
-        return portfolio.peer_monthly_volumes(*self.together("netted_sales", "peers"))
+    def product_ranges(self) -> DataFrame:
+        return materialize(portfolio.product_ranges(self.netted_sales))
 
     @Derived
     def penetration(self) -> DataFrame:
-        return portfolio.sku_penetration(materialize(self.peer_volumes), self.peers, self.config.demand)
+        return portfolio.sku_penetration(*self.together("netted_sales", "peers", "product_ranges"), self.config.demand)
 
     @Derived
-    def completed_sales(self) -> DataFrame:
-        return portfolio.impute_missing_products(*self.together("sales", "peers", "penetration"))
+    def range_gaps(self) -> DataFrame:
+        return portfolio.range_gaps(*self.together("peers", "product_ranges", "penetration"))
 
     @Derived
     def panel(self) -> DataFrame:
-        return materialize(features.month_panel(self.completed_sales, self.config.demand))
+        return materialize(features.month_panel(*self.together("sales", "range_gaps"), self.config.demand))
 
     @Derived
     def profiles(self) -> DataFrame:
-        return features.outlet_profiles(self.panel, self.master)
+        return materialize(features.outlet_profiles(self.panel, self.master))
 
     @Derived
     def calendar(self) -> features.Calendar:

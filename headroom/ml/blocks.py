@@ -6,6 +6,7 @@ through a tree, which DataFrames do not offer.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -16,8 +17,6 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from headroom.sources.storage import materialize
-
 Block = dict[str, np.ndarray]
 
 _BLOCK_ROWS = 50_000
@@ -30,16 +29,15 @@ _UPDATES_PER_CHECKPOINT = 20
 class Blocks:
     """Each block maps the table's column names to arrays; a column of equally long arrays becomes a matrix.
 
-    Use it as a context manager, which releases the cache. A lost block is rebuilt from a stored copy of the table, or
-    from the last checkpoint.
+    Use it as a context manager, which releases the cache. The table should be a stored one: it is counted first, and a
+    lost block is rebuilt from it, or from the last checkpoint.
     """
 
     def __init__(self, table: DataFrame):
-        stored = materialize(table)
-        self.rows = stored.count()
+        self.rows = table.count()
         busy_cores = min(table.sparkSession.sparkContext.defaultParallelism, self.rows // _MIN_PARTITION_ROWS)
         partitions = max(1, busy_cores, math.ceil(self.rows / _MAX_PARTITION_ROWS))
-        packed = stored.repartition(partitions).mapInArrow(_pack, "block binary").rdd
+        packed = table.repartition(partitions).mapInArrow(_pack, "block binary").rdd
         self._cached: list[RDD] = [packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))
         self._updates = 0
@@ -52,13 +50,24 @@ class Blocks:
 
     def reduce(self, measure: Callable[[Block], Any], combine: Callable[[Any, Any], Any]) -> Any:
         """One pass: ``measure`` every block and ``combine`` the results. The table must not be empty."""
-        result = self._cached[-1].map(measure).treeReduce(combine, self._reduce_depth)
+
+        def task(block: Block) -> Any:
+            # A worker collects garbage after every task. Walking all of pandas each time takes longer than a small pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return measure(block)
+
+        result = self._cached[-1].map(task).treeReduce(combine, self._reduce_depth)
         self._release(keep=1)
         return result
 
     def sum(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
-        """One pass that adds up lists of arrays."""
-        return self.reduce(measure, lambda left, right: [a + b for a, b in zip(left, right)])
+        """One pass that adds up lists of arrays, as doubles. Counts travel in the narrowest type that holds them."""
+        totals = self.reduce(
+            lambda block: [_narrowed(array) for array in measure(block)],
+            lambda left, right: [np.add(a, b, dtype=float) for a, b in zip(left, right)],
+        )
+        return [total.astype(float, copy=False) for total in totals]
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, as part of the next pass."""
@@ -80,6 +89,11 @@ def to_numpy(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def _narrowed(array: np.ndarray) -> np.ndarray:
+    is_count = array.dtype.kind == "i" and array.min() >= 0
+    return array.astype(np.min_scalar_type(array.max())) if is_count else array
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:

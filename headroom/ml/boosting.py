@@ -126,22 +126,27 @@ class _Training:
             blocks.update(lambda block: _subtract(block, wave))
 
     def _grow_trees(self) -> Wave:
-        count, width = len(self.binning.bin_of_cell), self.params.max_bins
-        visible = math.ceil(self.params.feature_share * count)
+        features = np.arange(len(self.binning.bin_of_cell))
+        visible = math.ceil(self.params.feature_share * len(features))
         # All models get the same subsets, so a model does not depend on which others are fitted with it.
-        subsets = [self.random.permutation(count)[:visible] for _ in range(self.params.trees_per_wave)]
+        subsets = [self.random.permutation(features)[:visible] for _ in range(self.params.trees_per_wave)]
+        roots = self._measure([(index, Tree(), features, [0]) for index in self.learning])
         saplings = [
-            (index, Sapling(subset, self.train.rows, self.params))
-            for index, model in self.learning.items()
+            (index, Sapling(subset, root, self.params))
+            for (index, model), (root,) in zip(self.learning.items(), roots)
             for subset in subsets[: self.params.max_trees - len(model.trees)]
         ]
         while growing := [(index, sapling) for index, sapling in saplings if sapling.wanted]:
-            requests = [(index, self.models[index].loss, s.tree, s.features, s.wanted) for index, s in growing]
-            measured = self.train.sum(lambda block: [_measure_nodes(block, width, *request) for request in requests])
+            measured = self._measure([(index, s.tree, s.features, s.wanted) for index, s in growing])
             for (_, sapling), histograms in zip(growing, measured):
                 sapling.grow(histograms)
         return {model: [sapling.tree for index, sapling in saplings if index == model] for model in self.learning}
 
+    def _measure(self, requests: list[tuple[int, Tree, np.ndarray, list[int]]]) -> list[np.ndarray]:
+        """In one pass, for each model, tree, features and leaves asked for, those leaves' histograms."""
+        losses, width = [model.loss for model in self.models], self.params.max_bins
+        return self.train.sum(lambda block: [_measure_nodes(block, losses, width, *request) for request in requests])
+
     def _fit_leaves(self, wave: Wave) -> None:
         losses, leaves = [model.loss for model in self.models], self.params.max_leaves
 
@@ -176,13 +181,14 @@ def _best_constants(train: Blocks, losses: Sequence[Loss]) -> np.ndarray:
 
 
 def _measure_nodes(
-    block: Block, width: int, model: int, loss: Loss, tree: Tree, features: np.ndarray, nodes: list[int]
+    block: Block, losses: list[Loss], width: int, model: int, tree: Tree, features: np.ndarray, nodes: list[int]
 ) -> np.ndarray:
     """The histograms of some leaves of a tree: nodes x features x 2 x bins."""
     position = tree.route(block["bins"], nodes)
     rows = np.flatnonzero(position >= 0)
     columns = block["bins"][features].take(rows, axis=1)
-    totals = loss.histograms(position[rows] * width, columns, block["residuals"][model][rows], len(nodes) * width)
+    residuals = block["residuals"][model][rows]
+    totals = losses[model].histograms(position[rows] * width, columns, residuals, len(nodes) * width)
     return totals.reshape(len(features), 2, len(nodes), width).transpose(2, 0, 1, 3)
 
 

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from headroom.config import ClusteringParams
-from headroom.ml.blocks import Block, Blocks
+from headroom.ml.blocks import Block, Blocks, to_numpy
 
 
 @dataclass(frozen=True)
@@ -24,16 +26,14 @@ class Clustering:
     centres: np.ndarray
     squared_error: float
 
-    def assign(self, rows: DataFrame, point: str) -> DataFrame:
-        """Add ``cluster_id``: the position of the centre nearest to the array column ``point``."""
-        # Of the squared distance |p|² - 2 p·c + |c|², the first term is the same for all centres.
-        scores = (
-            " + ".join([f"{float(centre @ centre)!r}D", *(f"{point}[{i}] * {-2 * c!r}D" for i, c in enumerate(values))])
-            for centre, values in zip(self.centres, self.centres.tolist())
-        )
-        scored = rows.selectExpr("*", f"CAST(array({', '.join(scores)}) AS array<double>) AS _scores")
-        nearest = "int(array_position(_scores, array_min(_scores)) - 1) AS cluster_id"
-        return scored.selectExpr("* EXCEPT (_scores)", nearest)
+    def nearest(self, point: Column) -> Column:
+        """The position of the centre nearest to an array of coordinates."""
+
+        @F.arrow_udf("int")
+        def nearest_centre(points: pa.Array) -> pa.Array:
+            return pa.array(_nearest(to_numpy(points), self.centres), pa.int32())
+
+        return nearest_centre(point)
 
 
 def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], params: ClusteringParams) -> list[Clustering]:
@@ -124,5 +124,9 @@ def _cluster_totals(block: Block, runs: list[np.ndarray]) -> list[np.ndarray]:
     """For each run and cluster: the weight of its points, their weighted squared length and their weighted sum."""
     points = block["point"]
     moments = block["weight"][:, None] * np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-    nearest = (((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1) for centres in runs)
-    return [np.eye(len(centres))[members].T @ moments for centres, members in zip(runs, nearest)]
+    return [np.eye(len(centres))[_nearest(points, centres)].T @ moments for centres in runs]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    # Of the squared distance |p|² - 2 p·c + |c|², the first term is the same for all centres.
+    return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)

@@ -54,10 +54,10 @@ class QuantileLoss:
     def leaf_totals(self, leaves_by_tree: Iterable[np.ndarray], residuals: np.ndarray, leaves: int) -> np.ndarray:
         cells, width = _STEP_GRID.cell(residuals), _STEP_GRID.size
         counts = [np.bincount(leaf * width + cells, minlength=leaves * width) for leaf in leaves_by_tree]
-        return np.array(counts, dtype=np.float32).reshape(-1, leaves, width)
+        return np.array(counts).reshape(-1, leaves, width)
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
-        below = totals.cumsum(axis=-1, dtype=float)
+        below = totals.cumsum(axis=-1)
         return _STEP_GRID.centre((below >= self.alpha * below[..., -1:]).argmax(axis=-1))
 
 

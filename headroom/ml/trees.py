@@ -42,38 +42,51 @@ class Tree:
         return self.values.take(self.route(bins, self.leaves))
 
 
+@dataclass(frozen=True)
+class _Bud:
+    """A leaf with its histogram, and the best way to split it."""
+
+    node: int
+    histogram: np.ndarray
+    gain: float
+    column: int
+    last_left_bin: int
+
+
 class Sapling:
     """A tree that grows by one level per pass over the data, on its own subset of the features.
 
-    Of two new siblings only the smaller is measured; the other's histogram is their parent's minus that one.
+    A histogram holds the row count and the summed pull in every bin: features x 2 x bins. Of two new siblings only the
+    smaller is ``wanted``; the other's histogram is their parent's minus that one.
     """
 
-    def __init__(self, features: np.ndarray, rows: int, params: BoostingParams):
+    def __init__(self, features: np.ndarray, root_histogram: np.ndarray, params: BoostingParams):
         self.features = features
         self.params = params
-        self.tree = Tree(rows=[rows])
+        self.tree = Tree(rows=[float(root_histogram[0, 0].sum())])
         self.wanted = [0]
         self._siblings: list[tuple[int, np.ndarray]] = []
-        self._open: dict[int, np.ndarray] = {}
+        self._buds: list[_Bud] = []
         self._levels_left = params.max_depth
+        self.grow(root_histogram[None, features])
 
     def grow(self, measured: np.ndarray) -> None:
-        """Split the most rewarding leaves, given the ``wanted`` nodes' histograms: nodes x features x 2 x bins.
+        """Split the most rewarding leaves, given the histograms of the ``wanted`` nodes.
 
         The splits that the leaf limit still allows are spread over the remaining levels, so that the tree can go deep
         where it pays.
         """
-        self._open.update(zip(self.wanted, measured))
-        self._open.update((node, parent - smaller) for (node, parent), smaller in zip(self._siblings, measured))
-        nodes = list(self._open)
-        gains = _split_gains(np.stack(list(self._open.values())), self.params.min_leaf_rows)
-        best = gains.max(axis=(1, 2))
-        allowance = math.ceil(self._splits_left / self._levels_left)
+        histograms = dict(zip(self.wanted, measured))
+        histograms.update((node, parent - smaller) for (node, parent), smaller in zip(self._siblings, measured))
+        all_gains = _split_gains(np.stack(list(histograms.values())), self.params.min_leaf_rows)
+        for (node, histogram), gains in zip(histograms.items(), all_gains):
+            best = divmod(int(gains.argmax()), gains.shape[1])
+            if gains[best] > 0:
+                self._buds.append(_Bud(node, histogram, float(gains[best]), *best))
+        self._buds.sort(key=lambda bud: bud.gain)
         self.wanted, self._siblings = [], []
-        for index in np.argsort(-best, kind="stable")[:allowance]:
-            if best[index] > 0:
-                column, last_left_bin = np.unravel_index(gains[index].argmax(), gains[index].shape)
-                self._split(nodes[index], column, last_left_bin, best[index])
+        for _ in range(min(len(self._buds), math.ceil(self._splits_left / self._levels_left))):
+            self._split(self._buds.pop())
         self._levels_left -= 1
         if not (self._levels_left and self._splits_left):
             self.wanted = []
@@ -82,21 +95,20 @@ class Sapling:
     def _splits_left(self) -> int:
         return self.params.max_leaves - 1 - len(self.tree.splits)
 
-    def _split(self, node: int, column: int, last_left_bin: int, gain: float) -> None:
-        histogram = self._open.pop(node)
-        left_rows = float(histogram[column, 0, : last_left_bin + 1].sum())
+    def _split(self, bud: _Bud) -> None:
+        left_rows = float(bud.histogram[bud.column, 0, : bud.last_left_bin + 1].sum())
         left = len(self.tree.rows)
-        self.tree.splits.append((node, int(self.features[column]), int(last_left_bin)))
-        self.tree.gains.append(float(gain))
-        self.tree.rows += [left_rows, self.tree.rows[node] - left_rows]
+        self.tree.splits.append((bud.node, int(self.features[bud.column]), bud.last_left_bin))
+        self.tree.gains.append(bud.gain)
+        self.tree.rows += [left_rows, self.tree.rows[bud.node] - left_rows]
         smaller, larger = sorted((left, left + 1), key=self.tree.rows.__getitem__)
         self.wanted.append(smaller)
-        self._siblings.append((larger, histogram))
+        self._siblings.append((larger, bud.histogram))
 
 
 def _split_gains(histograms: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     """By how much each possible split reduces the squared spread of the rows' pulls: nodes x features x bins."""
-    left = histograms.cumsum(axis=-1, dtype=float)
+    left = histograms.cumsum(axis=-1)
     right = left[..., -1:] - left
     (left_rows, left_pull), (right_rows, right_pull) = np.moveaxis(left, 2, 0), np.moveaxis(right, 2, 0)
     contrast = (left_pull * right_rows - right_pull * left_rows) ** 2

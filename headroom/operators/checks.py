@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.scalars import is_blank, matches_wholly
-from headroom.operators.skew import repeat_rows, salted_join
+from headroom.operators.skew import repeat_rows, skew_safe_join
 from headroom.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,22 @@ RETRY_TAG = "DUPLICATE_RETRY:system_upload_failure"
 _SEPARATOR = "; "
 
 
+@dataclass(frozen=True)
+class ParentKeys:
+    """The distinct values of a parent table's key, stored once for any number of checks."""
+
+    name: str
+    values: DataFrame
+
+    @classmethod
+    def of(cls, parent: DataFrame, parent_name: str, key: str) -> ParentKeys:
+        return cls(f"{parent_name}.{key}", materialize(parent.select(F.col(key).alias("key")).distinct()))
+
+    def among(self, few_keys: list) -> ParentKeys:
+        """Just enough to check rows that hold only these keys, and so small enough to broadcast."""
+        return ParentKeys(self.name, F.broadcast(self.values.where(F.col("key").isin(few_keys))))
+
+
 def check_nulls(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Tag values that are null, empty or only white space."""
     types = dict(table.dtypes)
@@ -58,19 +75,17 @@ def check_zero_volume(table: DataFrame, column: str) -> DataFrame:
     return _check(table, column, "ZERO_VOLUME:system_adjustment_or_fee", F.col(column) == 0)
 
 
-def check_foreign_key(table: DataFrame, column: str, parent: DataFrame, parent_name: str, parent_key: str) -> DataFrame:
+def check_foreign_key(table: DataFrame, column: str, parent: ParentKeys, guard_skew: bool = True) -> DataFrame:
     """Tag rows whose key is null or missing from the parent table.
 
-    The table is joined to its own unknown keys rather than to the parent. These are usually few, so a large table is not
-    shuffled at all; when they are too many to broadcast, adaptive execution splits any hot key.
+    A caller that has dealt with hot keys already can turn ``guard_skew`` off, which keeps the table's partitioning.
     """
     if not _has_columns(table, column):
         return tag(table, {})
-    keys = table.select(F.col(column).alias("_unknown")).distinct()
-    unknown = materialize(keys.join(parent.select(F.col(parent_key).alias("_unknown")), "_unknown", "left_anti"))
-    marked = table.join(unknown, F.col(column) == F.col("_unknown"), "left")
-    failed = F.isnull(column) | F.isnotnull("_unknown")
-    return tag(marked, {f"REF_INTEGRITY:{column}→{parent_name}.{parent_key}": failed}).drop("_unknown")
+    known = parent.values.selectExpr(f"key AS `{column}`", "true AS _known")
+    marked = skew_safe_join(table, known, [column], "*", how="left") if guard_skew else table.join(known, column, "left")
+    orphans = {f"REF_INTEGRITY:{column}→{parent.name}": F.isnull("_known")}
+    return tag(marked.select(*table.columns, "_known"), orphans).drop("_known")
 
 
 def check_duplicates(
@@ -121,7 +136,7 @@ def audit_duplicates(table: DataFrame, keys: Sequence[str], order: str = "row_id
     groups = keyed.groupBy("_key").agg(
         F.count("*").alias("key_rows"), F.min(order).alias("_first"), F.max(order).alias("_last")
     )
-    return salted_join(keyed, groups, ["_key"], spread_by=order).selectExpr(
+    return skew_safe_join(keyed, groups, ["_key"], spread_by=order).selectExpr(
         order,
         "_key.*",
         "key_rows",

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.operators.skew import salted_join
+from headroom.operators.skew import skew_safe_join
 from headroom.session import side_by_side, task_count
 from headroom.sources.storage import materialize
 
@@ -182,7 +182,7 @@ def _pair_blocks(
     spans = (f"greatest({axis}1 - p.{axis}0, p.{axis}1 - {axis}0)" for axis in "xy")
     near, far = ("sqrt({0} * {0} + {1} * {1})".format(*sides) for sides in (gaps, spans))
     pairs = (
-        salted_join(sites, boxes, ["tile_x", "tile_y"], "block", _SITE_BLOCKS_PER_TASK)
+        skew_safe_join(sites, boxes, ["tile_x", "tile_y"], "block", _SITE_BLOCKS_PER_TASK)
         .selectExpr("block", "place_block", "kind", "copies", f"{near} AS near", f"{far} AS far")
         .where(f"near <= {reach}")
     )

@@ -1,8 +1,9 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all of a group's values in one task, so it is used only on inputs counted to be small.
-Beyond that each wanted rank is cornered: a pass counts the values in equal slices of the range known to hold it, and the
-slice it falls in becomes the next range. Only counts are shuffled, and two to four passes usually reach a single value.
+Spark's ``percentile`` gathers a group's distinct values in one task, so it is used only on small inputs. A larger input
+is first reduced to its distinct values with their counts. If that is still large, each wanted rank is cornered: a pass
+counts the values in equal slices of the range known to hold it, and the slice it falls in becomes the next range. Only
+counts are shuffled, and two to four passes usually reach a single value.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.sources.storage import materialize
+from headroom.operators.skew import skew_safe_join
+from headroom.sources.storage import input_bytes, materialize
 
-SMALL_INPUT_ROWS = 2_000_000
+SMALL_INPUT_BYTES = 16 * 2**20
 _SLICES = 4096
 
 
@@ -24,42 +26,48 @@ def grouped_quantiles(
     value: str,
     levels: Mapping[str, float],
     *aggregates: Column,
-    small_input_rows: int = SMALL_INPUT_ROWS,
+    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """One row per group, with any further ``aggregates`` and a column per named quantile level of ``value``.
 
-    Values must be finite or null; nulls are skipped. Null keys form groups. ``table`` is read more than once.
+    Values must be finite or null; nulls are skipped. Null keys form groups. ``table`` is judged by the size of what it
+    reads, so store it first if it has many more rows than that.
     """
-    if table.count() <= small_input_rows:
-        found = F.percentile(value, list(levels.values())).alias("_quantiles")
-        groups = table.groupBy(*keys).agg(*aggregates, found)
+    group = (F.struct(*keys) if keys else F.lit(0)).alias("_group")
+    counts = table.select(*keys, F.col(value).cast("double").alias("v"), F.lit(1).alias("n"))
+    if input_bytes(counts) > small_input_bytes:
+        counts = materialize(counts.groupBy(*keys, "v").agg(F.count("*").alias("n")))
+    counts = counts.select(group, "v", "n")
+    if input_bytes(counts) > small_input_bytes:
+        found = _cornered_quantiles(counts, list(levels.values()))
     else:
-        keyed = table.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-        found = _cornered_quantiles(keyed.selectExpr("_group", f"double({value}) AS v"), list(levels.values()))
-        groups = keyed.groupBy(*keys).agg(*aggregates, F.first("_group").alias("_group"))
-        groups = groups.join(found, "_group", "left").drop("_group")
+        found = counts.groupBy("_group").agg(F.percentile("v", list(levels.values()), F.col("n")).alias("_quantiles"))
+    if aggregates:
+        found = table.groupBy(*keys).agg(*aggregates).select(group, "*").drop(*keys).join(found, "_group")
     named = (f"_quantiles[{index}] AS `{name}`" for index, name in enumerate(levels))
-    return groups.selectExpr("* EXCEPT (_quantiles)", *named)
+    return found.selectExpr(*(f"_group.`{key}`" for key in keys), "* EXCEPT (_group, _quantiles)", *named)
 
 
 def quantiles(table: DataFrame, value: str, levels: Sequence[float]) -> list[float | None]:
     """Quantiles of a whole column, as numbers; None if it has no values."""
-    return list(grouped_quantiles(table, [], value, {f"q{index}": level for index, level in enumerate(levels)}).first())
+    named = {f"q{index}": level for index, level in enumerate(levels)}
+    found = grouped_quantiles(table, [], value, named).collect()
+    return list(found[0]) if found else [None] * len(levels)
 
 
-def _cornered_quantiles(values: DataFrame, levels: Sequence[float]) -> DataFrame:
-    """``_quantiles``, a map from the position of a level to its quantile, for each ``_group`` that has values."""
-    counts = materialize(values.where("v IS NOT NULL").groupBy("_group", "v").agg(F.count("*").alias("n")))
+def _cornered_quantiles(counts: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """``_quantiles``, a map from the position of a level to its quantile, for each ``_group``."""
+    size = F.expr("coalesce(sum(n) FILTER (WHERE v IS NOT NULL), 1) AS size")
     wanted = materialize(
         counts.groupBy("_group")
-        .agg(F.sum("n").alias("size"), F.min("v").alias("low"), F.max("v").alias("high"))
+        .agg(size, F.min("v").alias("low"), F.max("v").alias("high"))
         .select("*", F.posexplode(F.lit(list(levels))).alias("level_no", "level"))
         .withColumn("position", F.expr("level * (size - 1)"))
         .withColumn("rank", F.expr("explode(sequence(floor(position), ceil(position)))"))
     )
     ranges = wanted.selectExpr("_group", "rank", "low", "high", "0L AS below").distinct()
     while not ranges.where("low < high").isEmpty():
-        ranges = materialize(ranges.where("low = high").unionByName(_narrow(counts, ranges.where("low < high"))))
+        ranges = materialize(ranges.where("low <=> high").unionByName(_narrow(counts, ranges.where("low < high"))))
     interpolated = "IF(min(low) = max(low), min(low), min(low) * (1 - position % 1) + max(low) * (position % 1))"
     return (
         wanted.drop("low", "high")
@@ -76,7 +84,7 @@ def _narrow(counts: DataFrame, ranges: DataFrame) -> DataFrame:
     # Halving first keeps the width finite, and the top value has a slice of its own, so every pass makes progress.
     share = "coalesce(try_divide(v / 2 - low / 2, high / 2 - low / 2), 0)"
     slices = (
-        counts.join(ranges, "_group")
+        skew_safe_join(counts, ranges, ["_group"], spread_by="v")
         .where("v BETWEEN low AND high")
         .groupBy("_group", "rank", "below", F.expr(f"IF(v = high, {_SLICES + 1}, floor({share} * {_SLICES})) AS slice"))
         .agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.operators.skew import salted_join
+from headroom.operators.skew import skew_safe_join
 from headroom.sources.storage import literal_table, materialize
 
 
@@ -47,13 +47,14 @@ def first_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def distribution(table: DataFrame, key: str, value: str, weight: Column) -> DataFrame:
-    """Each group's distinct values with their summed ``weight``, the ``cumulative_weight`` and the ``group_weight``."""
+    """Each group's distinct values with their summed ``weight``, the ``cumulative_weight`` and the ``group_weight``.
+
+    The groups must be few, as provinces are; each may hold any number of values.
+    """
     counts = table.groupBy(key, value).agg(F.sum(weight).alias("weight"))
-    running = materialize(with_running_total(counts, "_running", F.col("weight"), [key, value]))
-    groups = materialize(
-        running.groupBy(key).agg(F.expr("min(_running - weight) AS _start"), F.sum("weight").alias("group_weight"))
-    )
-    return running.join(groups, key).selectExpr(
+    running = with_running_total(counts, "_running", F.col("weight"), [key, value])
+    groups = running.groupBy(key).agg(F.expr("min(_running - weight) AS _start"), F.sum("weight").alias("group_weight"))
+    return running.join(F.broadcast(groups), key).selectExpr(
         key, value, "weight", "_running - _start AS cumulative_weight", "group_weight"
     )
 
@@ -63,7 +64,7 @@ def with_percentile_rank(table: DataFrame, key: str, value: str, weight: Column,
     ranks = distribution(table, key, value, weight).selectExpr(
         key, value, "100 * cumulative_weight / group_weight AS percentile_rank"
     )
-    return salted_join(table, ranks, [key, value], spread_by=row_id).select(*table.columns, "percentile_rank")
+    return skew_safe_join(table, ranks, [key, value], spread_by=row_id).select(*table.columns, "percentile_rank")
 
 
 def uniform(seed: int, *key: Column | str) -> Column:

@@ -4,28 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.session import task_count
+from headroom.session import broadcast_limit, task_count
+from headroom.sources.storage import input_bytes
 
-# Only the hottest keys are listed, which bounds the broadcast. Any other key holds under 1/10,000 of the rows.
+# Only the hottest keys are listed, which bounds the list. Any other key holds under 1/10,000 of the rows.
 _HOT_KEYS = 10_000
+_ROWS_PER_TASK = 250_000
+# Leaves room for a side that repeats its input rows, as a point does for the nine grid cells around it.
+_BROADCAST_MARGIN = 10
 
 
-def salted_join(
+def hot_keys(sizes: DataFrame, key: str, rows: str, rows_per_task: int = _ROWS_PER_TASK) -> list:
+    """From a table of keys and their numbers of ``rows``, the keys with too many for one task."""
+    hottest = sizes.where(F.col(rows) > rows_per_task).orderBy(F.desc(rows), key).limit(_HOT_KEYS)
+    return [row[key] for row in hottest.select(key).collect()]
+
+
+def is_among(key: str, values: list) -> Column:
+    """Whether a key is one of some values, null being a value like any other."""
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))
+
+
+def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     spread_by: str,
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = _ROWS_PER_TASK,
     how: str = "inner",
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets much more than ``rows_per_task`` left rows of one key.
 
-    A hot key's left rows are dealt out by the hash of ``spread_by``, and only that key's right rows are repeated.
-    ``left`` is read twice.
+    A right side that reads only little data is broadcast. Otherwise ``left`` is read twice: its hot keys are counted,
+    their rows are dealt out by the hash of ``spread_by``, and only their right rows are repeated.
     """
+    spark = left.sparkSession
+    if input_bytes(right) * _BROADCAST_MARGIN <= broadcast_limit(spark):
+        return left.join(F.broadcast(right), list(keys), how)
     shares = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS _shares"))
     hot = F.broadcast(shares.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(_HOT_KEYS))
 
@@ -35,10 +53,10 @@ def salted_join(
     dealt = salted(left, f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))")
     repeated = salted(right, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
     salted_keys = [*keys, "_salt"]
-    return dealt.repartition(task_count(left.sparkSession), *salted_keys).join(repeated, salted_keys, how).drop("_salt")
+    return dealt.repartition(task_count(spark), *salted_keys).join(repeated, salted_keys, how).drop("_salt")
 
 
-def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = 1_000_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """Every row as often as its positive column ``times`` says, without that column.
 
     A huge count is first cut into portions that go to different tasks.

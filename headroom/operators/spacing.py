@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.ranking import first_per_group
-from headroom.operators.skew import salted_join
+from headroom.operators.skew import skew_safe_join
 from headroom.session import task_count
 from headroom.sources.storage import materialize
 
@@ -31,7 +31,8 @@ def pairs_within(left: DataFrame, right: DataFrame, radius: float, left_id: str)
 
     Only points in adjacent grid cells are compared, and a crowded cell is shared out among tasks.
     """
-    near = salted_join(_in_cell(left, radius), _around_cell(right, radius), _CELL, left_id, _POINTS_PER_TASK)
+    spread = _in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
+    near = skew_safe_join(spread, _around_cell(right, radius), _CELL, left_id, _POINTS_PER_TASK)
     return near.withColumn("distance", F.expr(_DISTANCE)).where(F.col("distance") <= radius).drop(*_CELL)
 
 

@@ -40,7 +40,7 @@ def kernel_density(table: DataFrame, series: str, value: str, points: int = 200)
     """Each series' Gaussian kernel density, with Scott's bandwidth, on an even grid three bandwidths beyond its range.
 
     Values are merged into narrow bins, and a bin contributes only to the grid points within the kernel's reach. Nulls
-    are skipped, and a series with fewer than two distinct values has no rows.
+    are skipped, and a series with fewer than two distinct values has no rows. Series must be few enough to plot.
     """
     values = table.selectExpr(series, f"double({value}) AS v").where("v IS NOT NULL")
     shapes = materialize(
@@ -55,14 +55,14 @@ def kernel_density(table: DataFrame, series: str, value: str, points: int = 200)
         .selectExpr("*", "low - 3 * bandwidth AS start", f"(high - low + 6 * bandwidth) / {points - 1} AS step")
     )
     bins = (
-        values.join(shapes, series)
+        values.join(F.broadcast(shapes), series)
         .groupBy(series, F.expr(f"floor((v - low) / bandwidth * {_BINS_PER_BANDWIDTH})"))
         .agg(F.count("*").alias("n"), F.avg("v").alias("v"))
     )
     first = f"greatest(0, floor((v - {_KERNEL_REACH} * bandwidth - start) / step))"
     last = f"least({points - 1}, ceil((v + {_KERNEL_REACH} * bandwidth - start) / step))"
     sums = (
-        bins.join(shapes, series)
+        bins.join(F.broadcast(shapes), series)
         .withColumn("point", F.expr(f"explode(sequence(int({first}), int({last})))"))
         .groupBy(series, "point")
         .agg(F.expr("sum(n * exp(-pow((start + point * step - v) / bandwidth, 2) / 2)) AS kernel_sum"))
@@ -106,10 +106,10 @@ class Scale:
 
 def fit_scales(table: DataFrame, values: Mapping[str, Column]) -> dict[str, Scale]:
     """The scales of named values that are never null, from one pass; none for an empty table."""
-    numbered = table.select(*values.values()).toDF(*(f"v{index}" for index in range(len(values))))
-    moments = "array(avg({0}), IF(min({0}) < max({0}), stddev_pop({0}), 0), min({0}), max({0}))"
-    found = numbered.selectExpr(*(moments.format(column) for column in numbered.columns)).first()
-    return {name: Scale(*numbers) for name, numbers in zip(values, found) if numbers[0] is not None}
+    long = table.select(F.posexplode(F.array(*values.values()).cast("array<double>")).alias("position", "v"))
+    moments = ("avg(v)", "IF(min(v) < max(v), stddev_pop(v), 0)", "min(v)", "max(v)")
+    found = sorted(long.groupBy("position").agg(*map(F.expr, moments)).collect())
+    return {name: Scale(*row[1:]) for name, row in zip(values, found)}
 
 
 def standardised(values: Mapping[str, Column], scales: Mapping[str, Scale]) -> Column:

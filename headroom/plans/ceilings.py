@@ -94,18 +94,15 @@ def cluster_baseline(model_input: DataFrame, params: ClusteringParams, level: fl
     """Cluster outlet-months by their circumstances, and lift each censored one to its cluster's ceiling."""
     features = [*CLUSTER_NUMBERS, *CLUSTER_CATEGORIES]
     rows = materialize(model_input.select(*features, "total_volume", "is_censored"))
-    space = ClusterSpace.fit(rows)
+    point = ClusterSpace.fit(rows).point()
     # Many months share all their features, so k-means runs on the distinct points, weighted by their rows.
-    distinct = rows.groupBy(*features).agg(F.count("*").alias("weight"))
-    points = distinct.select(space.point().alias("point"), "weight", F.xxhash64(*features).alias("tag"))
+    distinct = materialize(rows.groupBy(*features).agg(F.count("*").alias("weight")))
+    points = distinct.select(point.alias("point"), "weight", F.xxhash64(*features).alias("tag"))
     (clustering,) = fit_kmeans(points, [params.clusters], params)
-
-    def clustered(table: DataFrame) -> DataFrame:
-        return clustering.assign(table.withColumn("_point", space.point()), "_point").drop("_point")
-
+    cluster_id = clustering.nearest(point)
+    ceilings = volume_ceilings(rows.withColumn("cluster_id", cluster_id), "cluster_id", level, "cluster_p90")
+    lifted = model_input.withColumn("cluster_id", cluster_id).join(ceilings, "cluster_id", "left")
     predicted = "IF(is_censored = 1, greatest(total_volume, cluster_p90), total_volume)"
-    ceilings = volume_ceilings(clustered(rows), "cluster_id", level, "cluster_p90")
-    lifted = clustered(model_input).join(ceilings, "cluster_id", "left")
     return lifted.selectExpr("*", f"{predicted} AS predicted_volume", f"{predicted} - total_volume AS growth_gap")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from headroom.config import QualityRules
 from headroom.functions.scalars import finite, leading_date, strip
 from headroom.operators.checks import (
+    COPIES,
+    REASON,
+    ParentKeys,
     check_allowed_values,
     check_duplicates,
     check_foreign_key,
@@ -21,6 +24,7 @@ from headroom.operators.checks import (
     flag_repeats,
 )
 from headroom.operators.quantiles import quantiles
+from headroom.operators.skew import hot_keys, is_among
 from headroom.sources.schemas import SALES_KEY, SALES_LINE
 from headroom.sources.storage import materialize
 
@@ -34,7 +38,7 @@ def sales_lines(transactions: DataFrame) -> DataFrame:
     return transactions.select(*SALES_KEY, *(finite(name).alias(name) for name in ("volume_liters", "total_bill_value")))
 
 
-def check_sales_lines(lines: DataFrame, outlet_master: DataFrame, rules: QualityRules) -> DataFrame:
+def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules, guard_skew: bool = True) -> DataFrame:
     """The checks that judge each line on its own. A negative volume is a return, not an error."""
     return (
         lines.transform(check_nulls, SALES_LINE)
@@ -42,36 +46,68 @@ def check_sales_lines(lines: DataFrame, outlet_master: DataFrame, rules: Quality
         .transform(check_format, "distributor_id", rules.distributor_pattern)
         .transform(check_format, "sku_id", rules.sku_pattern)
         .transform(check_range, "volume_liters", *rules.volume_range)
-        .transform(check_foreign_key, "outlet_id", outlet_master, "outlet_master", "outlet_id")
+        .transform(check_foreign_key, "outlet_id", outlets, guard_skew)
         .transform(check_zero_volume, "volume_liters")
     )
 
 
-def check_transactions(transactions: DataFrame, outlet_master: DataFrame, rules: QualityRules) -> DataFrame:
-    """All checks on the sales history; of a line that was uploaded several times, one copy can pass."""
-    return check_retries(check_sales_lines(sales_lines(transactions), outlet_master, rules))
+def clean_transactions(
+    transactions: DataFrame, outlets: ParentKeys, activity: DataFrame, rules: QualityRules
+) -> DataFrame:
+    """The sales history checked and netted. Of a line that was uploaded several times, one copy can pass.
+
+    For ordinary outlets all of it takes one shuffle, which also leaves each outlet's rows together for the aggregations
+    that follow. The lines of the few huge outlets are not brought together: they take the same steps on their own, where
+    each aggregation combines them on the map side and spreads them by its full key.
+    """
+
+    def clean(part: DataFrame, parent: ParentKeys) -> DataFrame:
+        return net_sales(check_retries(check_sales_lines(part, parent, rules, guard_skew=False)))
+
+    lines, huge = sales_lines(transactions), hot_keys(activity, "outlet_id", "line_count")
+    is_huge = is_among("outlet_id", huge)
+    ordinary = clean(lines.where(~is_huge).repartition("outlet_id"), outlets)
+    return ordinary.unionByName(clean(lines.where(is_huge), outlets.among(huge))) if huge else ordinary
 
 
-def net_sales(lines: DataFrame) -> DataFrame:
-    """Accepted lines summed per outlet, month, distributor and product, so that returns cancel their sales."""
-    return lines.groupBy(*SALES_KEY).agg(
-        F.expr("sum(volume_liters) AS volume_liters"),
-        F.expr("sum(total_bill_value) AS total_bill_value"),
-        F.expr("count(*) AS line_count"),
-        F.expr("bool_or(volume_liters < 0) AS is_return"),
+def net_sales(checked: DataFrame) -> DataFrame:
+    """Sum the clean lines per outlet, month, distributor and product, so that returns cancel their sales.
+
+    Rejected lines stay as they are. ``copies`` goes on counting the lines behind a row, and ``is_return`` is added.
+    """
+    amounts = ["volume_liters", "total_bill_value"]
+    apart = {f"_own_{name}": F.expr(f"IF({REASON} = '', NULL, {name})") for name in amounts}
+    return (
+        checked.withColumns(apart)
+        .groupBy(*SALES_KEY, REASON, *apart)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*amounts, COPIES)), F.min("volume_liters").alias("_lowest"))
+        .selectExpr(*SALES_LINE, REASON, COPIES, "coalesce(_lowest < 0, false) AS is_return")
     )
 
 
-def find_lazy_reps(transactions: DataFrame, rules: QualityRules) -> DataFrame:
-    """Flag outlets that sell more than the median outlet yet have everything booked on very few products.
+def outlet_activity(transactions: DataFrame) -> DataFrame:
+    """Per raw outlet id, null included: its lines, products, total volume and average month, from one scan.
 
-    All raw lines count, so an outlet is judged on what its sales rep typed in, not on what survived cleaning.
+    All raw lines count, so an outlet is judged on what its sales rep typed in, not on what survives cleaning.
     """
-    totals = materialize(
-        transactions.where("outlet_id IS NOT NULL")
-        .groupBy("outlet_id")
-        .agg(F.count_distinct("sku_id").alias("sku_count"), _known_volume().alias("total_volume"))
+    parts = transactions.groupingSets(
+        [["outlet_id", "sku_id"], ["outlet_id", "yr", "mon"]], "outlet_id", "sku_id", "yr", "mon"
+    ).agg(
+        F.expr("grouping(sku_id) = 0 AS is_product"),
+        F.expr("count(*) AS lines"),
+        F.coalesce(F.sum(finite("volume_liters")), F.lit(0.0)).alias("volume"),
     )
+    return parts.groupBy("outlet_id").agg(
+        F.expr("sum(lines) FILTER (WHERE is_product) AS line_count"),
+        F.expr("count(sku_id) AS sku_count"),
+        F.expr("sum(volume) FILTER (WHERE is_product) AS total_volume"),
+        F.expr("avg(volume) FILTER (WHERE yr IS NOT NULL AND mon IS NOT NULL) AS avg_monthly_volume"),
+    )
+
+
+def find_lazy_reps(activity: DataFrame, rules: QualityRules) -> DataFrame:
+    """Flag outlets that sell more than the median outlet yet have everything booked on very few products."""
+    totals = activity.where("outlet_id IS NOT NULL").select("outlet_id", "sku_count", "total_volume")
     (median,) = quantiles(totals, "total_volume", [0.5])
     return totals.withColumn("median_volume", F.lit(median).cast("double")).withColumn(
         "lazy_rep_flag", F.expr(f"sku_count <= {rules.lazy_rep_max_skus} AND total_volume > median_volume")
@@ -84,15 +120,9 @@ def flag_lazy_reps(rows: DataFrame, lazy_reps: DataFrame) -> DataFrame:
     return rows.join(flagged, "outlet_id", "left").fillna({"lazy_rep_flag": False})
 
 
-def with_average_volume(outlet_master: DataFrame, transactions: DataFrame) -> DataFrame:
+def with_average_volume(outlet_master: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``avg_monthly_volume``, over the months in which an outlet has raw lines; 0 if it has none."""
-    averages = (
-        transactions.dropna(subset=["outlet_id", "yr", "mon"])
-        .groupBy("outlet_id")
-        .agg((_known_volume() / F.count_distinct("yr", "mon")).alias("avg_monthly_volume"))
-    )
-    # Stored first, so that the join can be broadcast or, for an id repeated all over the master, split adaptively.
-    return outlet_master.join(materialize(averages), "outlet_id", "left").selectExpr(
+    return outlet_master.join(activity, "outlet_id", "left").selectExpr(
         *outlet_master.columns, "coalesce(avg_monthly_volume, 0) AS avg_monthly_volume"
     )
 
@@ -179,10 +209,6 @@ def with_finite_position(points: DataFrame) -> DataFrame:
     return points.withColumns({axis: finite(axis) for axis in ("latitude", "longitude")})
 
 
-def _known_volume() -> Column:
-    return F.coalesce(F.sum(finite("volume_liters")), F.lit(0.0))
-
-
 def _tier(cuts: Sequence[float | None]) -> Column:
     cuts_below = sum((F.col("avg_monthly_volume") > F.lit(cut)).cast("int") for cut in cuts)
     return F.lit(list(TIERS))[cuts_below]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules
 from headroom.functions.scalars import variation, weekend_days
+from headroom.operators.ranking import first_per_group
 from headroom.plans.catchment import CATCHMENT_FLAGS, PLACE_TOTALS, SPATIAL_SUMMARY
 from headroom.sources.schemas import PANEL_KEY, PANEL_ORDER
 
@@ -78,19 +79,22 @@ class Calendar:
         )
 
 
-def month_panel(sales: DataFrame, rules: DemandRules) -> DataFrame:
-    """One row per outlet, distributor and month with sales.
+def month_panel(sales: DataFrame, gaps: DataFrame, rules: DemandRules) -> DataFrame:
+    """One row per outlet, distributor and month with sales, the imputed volume of the outlet's range ``gaps`` included.
 
     ``total_volume`` is a trailing mean of ``raw_volume`` over an outlet's rows, which spreads bulk purchases over the
     months they are sold in. ``volume_cv`` measures the variation before smoothing. Sales are summed before the windows,
     so a window holds only an outlet's months, however many lines it has.
     """
-    months = sales.groupBy(*PANEL_KEY).agg(
-        F.expr("sum(volume_liters) AS raw_volume"),
+    sold = sales.groupBy(*PANEL_KEY).agg(
+        F.expr("sum(volume_liters) AS sold"),
         F.expr("sum(total_bill_value) AS total_bill"),
         F.expr("count_if(is_return) AS returns_count"),
         F.expr("bool_or(lazy_rep_flag) AS lazy_rep_flag"),
     )
+    # An outlet's imputed volume is the same in all its months, so the imputed rows themselves are never needed.
+    imputed = gaps.groupBy("outlet_id").agg(F.sum("median_monthly_volume").alias("imputed"))
+    months = sold.join(imputed, "outlet_id", "left").withColumn("raw_volume", F.expr("sold + coalesce(imputed, 0)"))
     history = Window.partitionBy("outlet_id").orderBy(*PANEL_ORDER)
     recent = history.rowsBetween(1 - rules.smoothing_rows, Window.currentRow)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -138,8 +142,9 @@ def model_input(
         for name in spatial.columns
         if name != "outlet_id"
     )
-    outlets = profiles.join(spatial, "outlet_id", "left").selectExpr(*profiles.columns, *surroundings)
-    signals = with_flag_interactions(calendar.describe(panel).join(outlets, "outlet_id")).selectExpr(
+    months = calendar.describe(panel).join(profiles, "outlet_id")
+    located = months.join(spatial, "outlet_id", "left").selectExpr(*months.columns, *surroundings)
+    signals = with_flag_interactions(located).selectExpr(
         "*",
         *(f"gravity_group_{group} * ({factor}) AS {name}" for group, factor, _, name in _OCCASIONS),
         "competitive_saturation_index * (1 - is_high_season) AS competition_season_pressure",
@@ -150,6 +155,11 @@ def model_input(
     return signals.selectExpr("*", f"int({flat} AND ({in_demand})) AS is_censored")
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Each outlet's last row."""
+    return first_per_group(rows, ["outlet_id"], [F.desc(name) for name in PANEL_ORDER], 1).drop("position")
+
+
 def with_holdout_split(rows: DataFrame) -> DataFrame:
     """Add ``split_name``: censored rows are excluded, the last uncensored month validates and the rest trains."""
     last_month = rows.where("is_censored = 0").selectExpr("max(struct(yr, mon))").scalar()

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from headroom.config import BoostingParams
 from headroom.ml.boosting import BoostedTrees, fit_boosted_trees
 from headroom.ml.losses import QuantileLoss
-from headroom.operators.ranking import first_per_group
 from headroom.plans.catchment import PLACE_TOTALS
 from headroom.plans.features import (
     CALENDAR_NUMBERS,
     FLAG_INTERACTIONS,
     Calendar,
+    latest_rows,
     with_flag_interactions,
     with_holdout_split,
 )
-from headroom.sources.schemas import PANEL_KEY, PANEL_ORDER
+from headroom.sources.schemas import PANEL_KEY
 from headroom.sources.storage import literal_table, materialize
 
 _FLAGS = [
@@ -43,7 +43,7 @@ def feature_groups(model_input: DataFrame) -> dict[str, str]:
 def month_grid(model_input: DataFrame, calendar: Calendar, year: int, month: int) -> DataFrame:
     """One feature row per outlet for a target month: its latest state under that month's calendar."""
     lasting = [f"`{name}`" for name, group in feature_groups(model_input).items() if group in ("Master", "Spatial")]
-    latest = first_per_group(model_input, ["outlet_id"], [F.desc(name) for name in PANEL_ORDER], 1)
+    latest = latest_rows(model_input)
     moved = latest.selectExpr("outlet_id", "distributor_id", f"{year} AS yr", f"{month} AS mon", *lasting)
     return with_flag_interactions(calendar.describe(moved))
 

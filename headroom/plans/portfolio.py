@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules
 from headroom.operators.quantiles import grouped_quantiles
-from headroom.sources.schemas import PANEL_KEY, PANEL_ORDER, SALES_KEY
+from headroom.sources.schemas import PANEL_KEY, SALES_KEY
 from headroom.sources.storage import materialize
 
 # Stands in for the distributor of an outlet that never bought.
@@ -20,12 +20,9 @@ _NO_DISTRIBUTOR = "nan"
 
 def assign_peer_groups(master: DataFrame, sales: DataFrame) -> DataFrame:
     """Each clean outlet's ``peer_group``: its first distributor, its type and its volume tier."""
-    firsts = (
-        sales.select(*PANEL_KEY)
-        .distinct()
-        .groupBy("outlet_id")
-        .agg(F.min(F.struct(*PANEL_ORDER))["distributor_id"].alias("first_distributor_id"))
-    )
+    # A numeric month keeps the pass over all sales in a hash aggregation; a minimum of structs would sort them.
+    starts = sales.groupBy("outlet_id", "distributor_id").agg(F.expr("min(shiftleft(bigint(yr), 32) + mon) AS since"))
+    firsts = starts.groupBy("outlet_id").agg(F.expr("min((since, distributor_id)).distributor_id AS first_distributor_id"))
     traits = ["first_distributor_id", "outlet_type", "dynamic_tier"]
     outlets = master.join(firsts, "outlet_id", "left").fillna({"first_distributor_id": _NO_DISTRIBUTOR})
     return outlets.select("outlet_id", *traits, F.concat_ws("_", *traits).alias("peer_group"))
@@ -41,13 +38,19 @@ def peer_monthly_volumes(sales: DataFrame, peers: DataFrame) -> DataFrame:
     # Netted sales hold few rows even for the largest outlet, so one shuffle by outlet serves both the sum and the join.
     monthly = sales.repartition("outlet_id").groupBy("outlet_id", "sku_id", "yr", "mon")
     volumes = monthly.agg(F.sum("volume_liters").alias("volume")).join(peers, "outlet_id")
-    return volumes.select("peer_group", "sku_id", "outlet_id", "volume")
+    return volumes.select("peer_group", "sku_id", "volume")
+
+
+def product_ranges(sales: DataFrame) -> DataFrame:
+    """Which outlet has ever ordered which product."""
+    return sales.select("outlet_id", "sku_id").distinct()
 
 
-def sku_penetration(volumes: DataFrame, peers: DataFrame, rules: DemandRules) -> DataFrame:
+def sku_penetration(sales: DataFrame, peers: DataFrame, ranges: DataFrame, rules: DemandRules) -> DataFrame:
     """Per peer group and product: the share of outlets that sell it, whether that makes it core, and the median month."""
     product = ["peer_group", "sku_id"]
-    sellers = volumes.groupBy(*product).agg(F.count_distinct("outlet_id").alias("shops_selling"))
+    sellers = ranges.join(peers, "outlet_id").groupBy(*product).agg(F.count("*").alias("shops_selling"))
+    volumes = peer_monthly_volumes(sales, peers)
     medians = grouped_quantiles(volumes, product, "volume", {"median_monthly_volume": 0.5})
     return (
         sellers.join(medians, product)
@@ -70,13 +73,17 @@ def approximate_medians(volumes: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def impute_missing_products(sales: DataFrame, peers: DataFrame, penetration: DataFrame) -> DataFrame:
-    """The sales, plus a median-volume row for every active month and core product that an outlet has never ordered."""
-    core = penetration.where("is_core AND median_monthly_volume > 0")
-    lacking = peers.join(core, "peer_group").join(
-        sales.select("outlet_id", "sku_id").distinct(), ["outlet_id", "sku_id"], "left_anti"
-    )
-    imputed = lacking.join(sales.select(*PANEL_KEY).distinct(), "outlet_id").selectExpr(
+def range_gaps(peers: DataFrame, ranges: DataFrame, penetration: DataFrame) -> DataFrame:
+    """The core products that each outlet has never ordered, with its peers' ``median_monthly_volume``."""
+    # Like the groups, the products are limited by their id's format.
+    core = F.broadcast(penetration.where("is_core AND median_monthly_volume > 0"))
+    gaps = peers.join(core, "peer_group").join(ranges, ["outlet_id", "sku_id"], "left_anti")
+    return gaps.select("outlet_id", "sku_id", "median_monthly_volume")
+
+
+def fill_gaps(sales: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The sales, plus an imputed row for each gap in every month in which the outlet bought anything."""
+    imputed = gaps.join(sales.select(*PANEL_KEY).distinct(), "outlet_id").selectExpr(
         *SALES_KEY,
         "median_monthly_volume AS volume_liters",
         "0D AS total_bill_value",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -44,16 +43,8 @@ class Receipt:
     manifest_entries: DataFrame
 
 
-def publish(
-    lake: Lake,
-    run: Run,
-    dataset: str,
-    raw: DataFrame,
-    checked: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda clean: clean,
-    annotate: Callable[[DataFrame], DataFrame] = lambda rejected: rejected,
-) -> Receipt:
-    """Write ``finish`` of the clean rows to silver, quarantine ``annotate`` of the others, and extend the manifest.
+def publish(lake: Lake, run: Run, dataset: str, raw: DataFrame, checked: DataFrame) -> Receipt:
+    """Write the clean rows as the silver table, quarantine the others, and extend the manifest.
 
     Nothing is replaced unless every raw row is accounted for.
     """
@@ -65,9 +56,9 @@ def publish(
     logger.info("%s: %d clean and %d rejected rows", dataset, clean, rejected)
     silver, entries, _ = side_by_side(
         lake.spark,
-        lambda: lake.write(f"silver/{dataset}", finish(clean_rows(checked))),
+        lambda: lake.write(f"silver/{dataset}", clean_rows(checked)),
         lambda: _extend_manifest(lake, run, dataset, checked),
-        lambda: write_rejects(lake, f"silver/rejected/{dataset}", annotate(rejected_rows(checked)), rejected > 0),
+        lambda: write_rejects(lake, f"silver/rejected/{dataset}", rejected_rows(checked), rejected > 0),
     )
     return Receipt(dataset, input_rows, clean, rejected, checked, silver, entries)
 

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import Box, BudgetRules
-from headroom.functions.scalars import last_known
 from headroom.operators.quantiles import grouped_quantiles
 from headroom.operators.ranking import distribution, with_percentile_rank
 from headroom.operators.statistics import trend_line
 from headroom.plans.catchment import DRIVER_GROUPS
-from headroom.sources.schemas import PANEL_KEY, PANEL_ORDER
+from headroom.plans.features import latest_rows
+from headroom.sources.schemas import PANEL_KEY
 from headroom.sources.storage import materialize
 
 # The province that each prefix of a distributor id stands for.
 PROVINCES = {"DIST_W": "Western", "DIST_C": "Central", "DIST_NW": "North-Western", "DIST_S": "Southern"}
 METROPOLITAN_WINDOW = Box(south=6.5, north=7.3, west=79.8, east=80.2)
 
+# These are the same in all of an outlet's feature rows, so its last row holds their last known values.
 OUTLET_STATE = [
     *("outlet_type", "dynamic_tier", "cooler_count", "avg_monthly_volume"),
     *("poi_total_catchment", "total_driver_gravity", "competitive_saturation_index", "is_isolated_goldmine"),
@@ -29,9 +30,7 @@ def serving_mart(history: DataFrame, coordinates: DataFrame, potentials: DataFra
 
     The province follows the last distributor, so a transferred outlet is planned for by whoever serves it now.
     """
-    latest = history.groupBy("outlet_id").agg(
-        *(last_known(column, PANEL_ORDER) for column in ("distributor_id", *OUTLET_STATE, "is_censored"))
-    )
+    latest = latest_rows(history)
     provinces = " ".join(f"WHEN startswith(distributor_id, '{code}') THEN '{name}'" for code, name in PROVINCES.items())
     return (
         latest.join(potentials.select("outlet_id", "maximum_monthly_liters"), "outlet_id")

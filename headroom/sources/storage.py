@@ -74,6 +74,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_parquet(table, scratch_path(table.sparkSession))
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The size of everything a table is computed from, as the optimizer knows it; an unknown size counts as huge."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path on storage that all executors share."""
     return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules, QualityRules
 from headroom.functions.scalars import finite, variation
-from headroom.operators.checks import COPIES, REASON, clean_rows, rejected_rows, tag_retries, with_each_tag
+from headroom.operators.checks import COPIES, REASON, ParentKeys, clean_rows, rejected_rows, tag_retries, with_each_tag
 from headroom.plans.cleaning import check_sales_lines, net_sales, sales_lines
 from headroom.session import side_by_side
 from headroom.sources.schemas import PANEL_KEY, SALES_KEY, SALES_LINE, SALES_LINE_SCHEMA
@@ -23,7 +23,7 @@ class Uploads:
     """A stream of raw sales lines, and what is needed to judge them exactly as the batch job does."""
 
     stream: DataFrame
-    outlet_master: DataFrame
+    outlets: ParentKeys
     rules: QualityRules
 
     def counted(self) -> DataFrame:
@@ -39,7 +39,7 @@ class Uploads:
         """One batch of ``counted`` with its tags. A line is known if it has more copies than this batch brought."""
         counts = (F.sum(name).alias(name) for name in (COPIES, "copies_ever"))
         lines = materialize(batch.groupBy(*SALES_LINE).agg(*counts))
-        checked = check_sales_lines(lines, self.outlet_master, self.rules)
+        checked = check_sales_lines(lines, self.outlets, self.rules)
         return tag_retries(checked, seen_before=F.col("copies_ever") > F.col(COPIES)).drop("copies_ever")
 
 
@@ -49,13 +49,14 @@ def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
     table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = uploads.check(batch)
+        netted = net_sales(uploads.check(batch))
+        accepted = clean_rows(netted.withColumnRenamed(COPIES, "line_count"))
         sums = [F.sum(name).alias(name) for name in ("volume_liters", "total_bill_value", "line_count")]
         any_return = F.bool_or("is_return").alias("is_return")
         side_by_side(
             folder.spark,
-            lambda: quarantined_lines(folder).write(batch_id, rejected_rows(checked)),
-            lambda: table.accumulate(batch_id, net_sales(clean_rows(checked)), *sums, any_return),
+            lambda: quarantined_lines(folder).write(batch_id, rejected_rows(netted)),
+            lambda: table.accumulate(batch_id, accepted, *sums, any_return),
         )
 
     return LiveTable(table, uploads.counted(), apply_batch)
