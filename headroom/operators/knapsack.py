@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from headroom.operators.ranking import first_per_group
 from headroom.session import task_count
 
+# A plan that keeps the floors is final once it is proven to have this share of the best possible value.
+NEAR_BEST = 0.98
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -81,22 +84,37 @@ class Knapsack:
         self.minimum_counts = np.array(terms.minimum_counts) * np.isin([1, 2], self.tier)
 
     def best_plan(self, allowed: np.ndarray) -> Plan:
-        """A near-best plan among the ``allowed`` rows, in ascending order. ``floors_met`` is decided exactly."""
+        """A plan among the ``allowed`` rows, given in ascending order, that keeps the floors whenever any plan does.
+
+        With floors, the range of counts is halved until the plan is proven near the best (branch and bound). Without,
+        the plan is the best.
+        """
         classes = [
             [allowed[(self.group[allowed] == group) & (self.tier[allowed] == tier)] for tier in range(3)]
             for group in range(len(self.group_names))
         ]
-        values = [
-            [self.value[rows[: self.terms.budget // price]] for rows, price in zip(group, self.prices)]
-            for group in classes
-        ]
-        planner = _FloorPlanner(values, self.prices, self.minimum_counts, self.terms.group_floor)
-        floors = planner.best_within(self.terms.budget)
-        counts = np.zeros((len(classes), 3), dtype=int) if floors is None else floors
-        taken = np.concatenate([rows[:n] for group, numbers in zip(classes, counts) for rows, n in zip(group, numbers)])
+        values = [[self.value[rows] for rows in group] for group in classes]
+        affordable = np.minimum([[len(rows) for rows in group] for group in classes], self.terms.budget // self.prices)
+        best = self._completed(allowed[:0], allowed, floors_met=False)
+        ranges = [(np.zeros_like(affordable), affordable)]
+        while ranges:
+            fewest, most = ranges.pop()
+            bracket = _FloorPlanner(values, fewest, most, self.terms, self.minimum_counts).bracket()
+            if bracket is None:
+                continue
+            taken = [rows[:n] for group, counts in zip(classes, bracket.fitting) for rows, n in zip(group, counts)]
+            best = max(best, self._completed(np.concatenate(taken), allowed, floors_met=True))
+            if best.value < NEAR_BEST * bracket.bound:
+                excess = bracket.too_dear - bracket.fitting
+                disputed = np.arange(excess.size).reshape(excess.shape) == excess.argmax()
+                middle = bracket.fitting + (excess - 1) // 2
+                ranges += [(fewest, np.where(disputed, middle, most)), (np.where(disputed, middle + 1, fewest), most)]
+        return best
+
+    def _completed(self, taken: np.ndarray, allowed: np.ndarray, floors_met: bool) -> Plan:
         money_left = self.terms.budget - self.prices[self.tier[taken]].sum()
-        rows = np.concatenate([taken, self._best_for(money_left, np.setdiff1d(allowed, taken))])
-        return Plan(floors is not None, self.value[rows].sum(), rows)
+        rows = np.concatenate([taken, self._best_for(money_left, np.setdiff1d(allowed, taken, assume_unique=True))])
+        return Plan(floors_met, self.value[rows].sum(), rows)
 
     def _best_for(self, money: int, allowed: np.ndarray) -> np.ndarray:
         """The best rows that ``money`` buys regardless of floors, by trying every number of middle and top items."""
@@ -108,41 +126,54 @@ class Knapsack:
         return np.concatenate([rows[:n] for rows, n in zip(tiers, mixes[:, worth.argmax()])])
 
 
+@dataclass(frozen=True)
+class _Bracket:
+    """The best counts on either side of the budget, and a value that no counts within the budget can exceed."""
+
+    fitting: np.ndarray
+    too_dear: np.ndarray
+    bound: float
+
+
 class _FloorPlanner:
     """Finds counts per group and price that keep every floor, by charging for money instead of limiting it."""
 
-    def __init__(self, values: list[list[np.ndarray]], prices: np.ndarray, minimum_counts: np.ndarray, floor: float):
-        self.values = values
-        self.prices = prices
-        self.totals = [[_prefix_sums(ranked) for ranked in group] for group in values]
-        self.mixes = [self._mixes(group, floor) for group in values]
+    def __init__(
+        self, values: list[list[np.ndarray]], fewest: np.ndarray, most: np.ndarray, terms: Terms, minimums: np.ndarray
+    ):
+        self.terms = terms
+        self.prices = np.array(terms.prices)
+        self.values = [[ranked[:n] for ranked, n in zip(group, counts)] for group, counts in zip(values, most)]
+        self.totals = [[_prefix_sums(ranked) for ranked in group] for group in self.values]
+        self.mixes = [self._mixes(*limits) for limits in zip(fewest, most)]
         # A state counts the middle and top items bought, or still to buy, up to their minimums.
-        shape = minimum_counts + 1
+        shape = minimums + 1
         states = np.indices(shape).reshape(2, -1)
         self.state_of = [np.ravel_multi_index(mixes[1:], shape, mode="clip") for mixes in self.mixes]
         self.still_needed = np.ravel_multi_index(states[:, :, None] - states[:, None, :], shape, mode="clip")
 
-    def best_within(self, budget: int) -> np.ndarray | None:
-        """The counts for the lowest charge at which they fit the budget; None if even the cheapest ones do not."""
+    def bracket(self) -> _Bracket | None:
+        """Search for the charge at which the best counts start to fit the budget; None if even the cheapest do not."""
+        budget = self.terms.budget
         cheapest = self._best_at(charge=1.0, value_weight=0.0)
         if cheapest is None or self._spend(cheapest) > budget:
             return None
         too_dear = self._best_at(charge=0.0)
         if self._spend(too_dear) <= budget:
-            return too_dear
-        fitting = self._best_at(charge=self._value(too_dear))
+            return _Bracket(too_dear, too_dear, self._value(too_dear))
+        fitting = self._best_at(charge=2 * self._value(too_dear))
         while True:
             charge = (self._value(too_dear) - self._value(fitting)) / (self._spend(too_dear) - self._spend(fitting))
             counts = self._best_at(charge)
             if not self._spend(fitting) < self._spend(counts) < self._spend(too_dear):
-                return fitting
+                return _Bracket(fitting, too_dear, self._value(fitting) + charge * (budget - self._spend(fitting)))
             fitting, too_dear = (counts, too_dear) if self._spend(counts) <= budget else (fitting, counts)
 
-    def _mixes(self, group: list[np.ndarray], floor: float) -> np.ndarray:
+    def _mixes(self, fewest: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Every pair of middle and top counts that a group allows, with the cheap items it needs to reach its floor."""
-        dear = np.indices((len(group[1]) + 1, len(group[2]) + 1)).reshape(2, -1)
-        cheap = np.ceil((floor - self.prices[1:] @ dear) / self.prices[0]).clip(0).astype(int)
-        return np.vstack([cheap, dear])[:, cheap <= len(group[0])]
+        dear = np.indices(most[1:] - fewest[1:] + 1).reshape(2, -1) + fewest[1:, None]
+        cheap = np.ceil((self.terms.group_floor - self.prices[1:] @ dear) / self.prices[0]).clip(fewest[0]).astype(int)
+        return np.vstack([cheap, dear])[:, cheap <= most[0]]
 
     def _best_at(self, charge: float, value_weight: float = 1.0) -> np.ndarray | None:
         """The counts with the most weighted value net of ``charge`` per unit spent: a dynamic program over groups."""

@@ -3,7 +3,8 @@
 The problem is NP-hard, so the answer is a near-best plan. Spark thins all items to well-spaced sets in several ways (by
 value, by value for money, and within each group and price alone) and keeps the affordable best of each set and of the
 unthinned items. That shortlist's size is bounded by the budget. One task then exchanges items within it, pricing the
-budget and each floor up or down according to whether the last selection broke it (Lagrangian relaxation).
+budget and each floor up or down according to whether the last selection broke it (Lagrangian relaxation). Where that
+leaves doubt, as it does in small and tight problems, a limited exhaustive search follows.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.operators.knapsack import Knapsack, Plan, Terms, affordable_best
+from headroom.operators.knapsack import NEAR_BEST, Knapsack, Plan, Terms, affordable_best
 from headroom.operators.spacing import keep_spaced
 
 _PRICE_ADJUSTMENTS = 30
+_BRANCHES = 100
 
 
 def choose_spaced_items(items: DataFrame, terms: Terms, spacing: float) -> DataFrame:
@@ -50,8 +52,14 @@ def best_spaced_plan(items: pd.DataFrame, terms: Terms, spacing: float) -> Plan:
     ]
     knapsack = Knapsack(items, terms)
     usage, limits = _rules(knapsack)
-    plan = _search(knapsack, rivals, usage, limits)
-    return plan if plan.floors_met else max(plan, _search(knapsack, rivals, usage[:1], limits[:1]))
+    plan, ceiling = _search(knapsack, rivals, usage, limits)
+    if not plan.floors_met:
+        waived, ceiling = _search(knapsack, rivals, usage[:1], limits[:1])
+        plan = max(plan, waived)
+    floors_in_doubt = not plan.floors_met and knapsack.best_plan(np.arange(len(items))).floors_met
+    if floors_in_doubt or plan.value < NEAR_BEST * ceiling:
+        return _branch_on_conflicts(knapsack, rivals, plan)
+    return plan
 
 
 def _rules(knapsack: Knapsack) -> tuple[np.ndarray, np.ndarray]:
@@ -67,22 +75,45 @@ def _rules(knapsack: Knapsack) -> tuple[np.ndarray, np.ndarray]:
     return np.array(usage), np.array(limits)
 
 
-def _search(knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limits: np.ndarray) -> Plan:
-    """The best plan met while the rules' prices settle. A price moves faster while its rule stays on the same side."""
+def _search(knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limits: np.ndarray) -> tuple[Plan, float]:
+    """The best plan met while the rules' prices settle, and the value that the prices suggest no plan can exceed.
+
+    A price moves faster while its rule stays on the same side, and slower once it has overshot.
+    """
     prices, previous = np.zeros(len(limits)), np.zeros(len(limits))
     steps = np.full(len(limits), np.median(knapsack.value) / 4)
-    plans = []
+    plans, ceilings = [], []
     for _ in range(_PRICE_ADJUSTMENTS):
         worth = knapsack.value - prices @ usage
         spaced = _heavy_spaced_set(worth, rivals)
         plans.append(knapsack.best_plan(spaced))
+        ceilings.append(worth[spaced].clip(0).sum() + prices @ limits)
         direction = np.sign(usage[:, spaced[worth[spaced] > 0]].sum(axis=1) - limits)
         direction[(prices == 0) & (direction < 0)] = 0
         if not direction.any():
             break
         steps *= np.select([direction * previous > 0, direction * previous < 0], [1.5, 0.5], 1.0)
         prices, previous = (prices + direction * steps).clip(0), direction
-    return max(plans)
+    return max(plans), min(ceilings)
+
+
+def _branch_on_conflicts(knapsack: Knapsack, rivals: list[set[int]], best: Plan) -> Plan:
+    """Plan without spacing; where that beats ``best`` but funds rivals, try again without one, or without its rivals."""
+    branches = [np.arange(len(rivals))]
+    for _ in range(_BRANCHES):
+        if not branches:
+            break
+        allowed = branches.pop()
+        plan = knapsack.best_plan(allowed)
+        if plan <= best:
+            continue
+        chosen = set(plan.rows.tolist())
+        contested = min((row for row in chosen if not chosen.isdisjoint(rivals[row])), default=None)
+        if contested is None:
+            best = plan
+        else:
+            branches += [allowed[allowed != contested], allowed[~np.isin(allowed, list(rivals[contested]))]]
+    return best
 
 
 def _heavy_spaced_set(worth: np.ndarray, rivals: list[set[int]]) -> np.ndarray:
