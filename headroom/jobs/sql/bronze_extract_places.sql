@@ -1,7 +1,8 @@
+-- Parquet statistics leave out NaN, so DuckDB would let it pass the range test without isfinite.
 WITH kept AS (
     SELECT id, names."primary" AS poi_name, categories."primary" AS poi_category, hex(geometry) AS wkb
     FROM map_places
-    WHERE bbox.xmin BETWEEN 79.5 AND 81.9 AND bbox.ymin BETWEEN 5.9 AND 9.9
+    WHERE bbox.xmin BETWEEN 79.5 AND 81.9 AND bbox.ymin BETWEEN 5.9 AND 9.9 AND isfinite(bbox.xmin + bbox.ymin)
       AND categories."primary" IN (SELECT poi_category FROM poi_taxonomy)
 ), words AS (
     SELECT *, CASE WHEN length(wkb) <> 42 THEN NULL

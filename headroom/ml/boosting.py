@@ -153,7 +153,7 @@ class _Training:
         def leaf_totals(block: Block) -> list[np.ndarray]:
             bins, residuals = block["bins"], block["residuals"]
             return [
-                losses[index].leaf_totals((tree.route(bins, tree.leaves) for tree in trees), residuals[index], leaves)
+                losses[index].leaf_totals((tree.leaf_positions(bins) for tree in trees), residuals[index], leaves)
                 for index, trees in wave.items()
             ]
 
@@ -184,11 +184,12 @@ def _measure_nodes(
     block: Block, losses: list[Loss], width: int, model: int, tree: Tree, features: np.ndarray, nodes: list[int]
 ) -> np.ndarray:
     """The histograms of some leaves of a tree: nodes x features x 2 x bins."""
-    position = tree.route(block["bins"], nodes)
-    rows = np.flatnonzero(position >= 0)
-    columns = block["bins"][features].take(rows, axis=1)
-    residuals = block["residuals"][model][rows]
-    totals = losses[model].histograms(position[rows] * width, columns, residuals, len(nodes) * width)
+    members = tree.members(block["bins"], nodes)
+    rows = np.concatenate(members)
+    offsets = np.repeat(np.arange(len(nodes)) * width, [len(of_node) for of_node in members])
+    # The row numbers are in range, and "wrap" skips NumPy's slower check that they are.
+    columns = (block["bins"][feature].take(rows, mode="wrap") for feature in features)
+    totals = losses[model].histograms(offsets, columns, block["residuals"][model][rows], len(nodes) * width)
     return totals.reshape(len(features), 2, len(nodes), width).transpose(2, 0, 1, 3)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from headroom.ml.binning import LogGrid
 
+Vectors = Iterable[np.ndarray]
+
 # A leaf's step is read off this grid to within an eighth of its size; later trees correct what is left.
 _STEP_GRID = LogGrid(cells_per_e_fold=4)
 
@@ -22,10 +24,10 @@ class Loss(Protocol):
     def total(self, residuals: np.ndarray) -> float:
         """The summed loss."""
 
-    def histograms(self, offsets: np.ndarray, columns: np.ndarray, residuals: np.ndarray, size: int) -> np.ndarray:
+    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
         """For every column of bins, the row count and the summed pull of each ``offset + bin``: columns x 2 x size."""
 
-    def leaf_totals(self, leaves_by_tree: Iterable[np.ndarray], residuals: np.ndarray, leaves: int) -> np.ndarray:
+    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
         """What ``leaf_steps`` needs to know about the rows in every leaf of every tree."""
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
@@ -45,13 +47,13 @@ class QuantileLoss:
     def total(self, residuals: np.ndarray) -> float:
         return np.maximum(self.alpha * residuals, (self.alpha - 1) * residuals).sum()
 
-    def histograms(self, offsets: np.ndarray, columns: np.ndarray, residuals: np.ndarray, size: int) -> np.ndarray:
+    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
         offsets = offsets + size * (residuals > 0)
-        counts = np.stack([np.bincount(offsets + bins, minlength=2 * size) for bins in columns]).reshape(-1, 2, size)
+        counts = np.array([np.bincount(offsets + bins, minlength=2 * size) for bins in columns]).reshape(-1, 2, size)
         counts[:, 0] += counts[:, 1]
         return counts
 
-    def leaf_totals(self, leaves_by_tree: Iterable[np.ndarray], residuals: np.ndarray, leaves: int) -> np.ndarray:
+    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
         cells, width = _STEP_GRID.cell(residuals), _STEP_GRID.size
         counts = [np.bincount(leaf * width + cells, minlength=leaves * width) for leaf in leaves_by_tree]
         return np.array(counts).reshape(-1, leaves, width)
@@ -68,10 +70,10 @@ class SquaredLoss:
     def total(self, residuals: np.ndarray) -> float:
         return residuals @ residuals
 
-    def histograms(self, offsets: np.ndarray, columns: np.ndarray, residuals: np.ndarray, size: int) -> np.ndarray:
+    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
         return np.array([_count_and_sum(offsets + bins, residuals, size) for bins in columns])
 
-    def leaf_totals(self, leaves_by_tree: Iterable[np.ndarray], residuals: np.ndarray, leaves: int) -> np.ndarray:
+    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
         return np.array([_count_and_sum(leaf, residuals, leaves) for leaf in leaves_by_tree])
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:

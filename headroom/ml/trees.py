@@ -25,8 +25,8 @@ class Tree:
     def leaves(self) -> list[int]:
         return sorted(set(range(2 * len(self.splits) + 1)) - {node for node, _, _ in self.splits})
 
-    def route(self, bins: np.ndarray, leaves: list[int]) -> np.ndarray:
-        """For each row, the position of its leaf among ``leaves``, or -1.
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's leaf node.
 
         Whole byte columns are compared once per split, which is several times faster than following rows down the tree.
         """
@@ -34,12 +34,28 @@ class Tree:
         for index, (node, feature, last_left_bin) in enumerate(self.splits):
             hop = (bins[feature] > last_left_bin).view(np.uint8) + (2 * index + 1 - node)
             at += (at == node).view(np.uint8) * hop
-        position = np.full(2 * len(self.splits) + 1, -1)
-        position[leaves] = range(len(leaves))
-        return position.take(at)
+        return at
+
+    def leaf_positions(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's position in ``leaves``."""
+        return np.searchsorted(self.leaves, range(len(self.rows))).take(self.route(bins), mode="wrap")
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        return self.values.take(self.route(bins, self.leaves))
+        by_node = np.zeros(len(self.rows))
+        by_node[self.leaves] = self.values
+        return by_node.take(self.route(bins), mode="wrap")
+
+    def members(self, bins: np.ndarray, nodes: list[int]) -> list[np.ndarray]:
+        """The numbers of the rows in each of some nodes, looking only at the splits above those."""
+        masks = {0: np.ones(bins.shape[1], dtype=bool)}
+        return [np.flatnonzero(self._mask(bins, node, masks)) for node in nodes]
+
+    def _mask(self, bins: np.ndarray, node: int, known: dict[int, np.ndarray]) -> np.ndarray:
+        if node not in known:
+            parent, feature, last_left_bin = self.splits[(node - 1) // 2]
+            side = bins[feature] <= last_left_bin if node % 2 else bins[feature] > last_left_bin
+            known[node] = self._mask(bins, parent, known) & side
+        return known[node]
 
 
 @dataclass(frozen=True)

@@ -30,18 +30,22 @@ _SEPARATOR = "; "
 
 @dataclass(frozen=True)
 class ParentKeys:
-    """The distinct values of a parent table's key, stored once for any number of checks."""
+    """The distinct values of a parent table's key, stored once for any number of checks.
+
+    Spark then knows whether they are few enough to broadcast. If they are not, adaptive execution can split a hot key of
+    the join, which it cannot do against an aggregate.
+    """
 
     name: str
     values: DataFrame
 
     @classmethod
     def of(cls, parent: DataFrame, parent_name: str, key: str) -> ParentKeys:
-        return cls(f"{parent_name}.{key}", materialize(parent.select(F.col(key).alias("key")).distinct()))
+        return cls(f"{parent_name}.{key}", materialize(parent.select(F.col(key).alias("_known")).distinct()))
 
     def among(self, few_keys: list) -> ParentKeys:
         """Just enough to check rows that hold only these keys, and so small enough to broadcast."""
-        return ParentKeys(self.name, F.broadcast(self.values.where(F.col("key").isin(few_keys))))
+        return ParentKeys(self.name, F.broadcast(self.values.where(F.col("_known").isin(few_keys))))
 
 
 def check_nulls(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,17 +79,12 @@ def check_zero_volume(table: DataFrame, column: str) -> DataFrame:
     return _check(table, column, "ZERO_VOLUME:system_adjustment_or_fee", F.col(column) == 0)
 
 
-def check_foreign_key(table: DataFrame, column: str, parent: ParentKeys, guard_skew: bool = True) -> DataFrame:
-    """Tag rows whose key is null or missing from the parent table.
-
-    A caller that has dealt with hot keys already can turn ``guard_skew`` off, which keeps the table's partitioning.
-    """
+def check_foreign_key(table: DataFrame, column: str, parent: ParentKeys) -> DataFrame:
+    """Tag rows whose key is null or missing from the parent table."""
     if not _has_columns(table, column):
         return tag(table, {})
-    known = parent.values.selectExpr(f"key AS `{column}`", "true AS _known")
-    marked = skew_safe_join(table, known, [column], "*", how="left") if guard_skew else table.join(known, column, "left")
-    orphans = {f"REF_INTEGRITY:{column}→{parent.name}": F.isnull("_known")}
-    return tag(marked.select(*table.columns, "_known"), orphans).drop("_known")
+    marked = table.join(parent.values, F.col(column) == F.col("_known"), "left")
+    return tag(marked, {f"REF_INTEGRITY:{column}→{parent.name}": F.isnull("_known")}).drop("_known")
 
 
 def check_duplicates(

@@ -31,6 +31,8 @@ from headroom.sources.storage import materialize
 # Volume tiers from the lowest quarter of outlets to the highest.
 TIERS = ("Tier_4_Small", "Tier_3_Medium", "Tier_2_Large", "Tier_1_ExtraLarge")
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# How netted rows with the same key combine.
+NETTING = ("sum(volume_liters) AS volume_liters", "sum(total_bill_value) AS total_bill_value", "max(is_return) AS is_return")
 
 
 def sales_lines(transactions: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def sales_lines(transactions: DataFrame) -> DataFrame:
     return transactions.select(*SALES_KEY, *(finite(name).alias(name) for name in ("volume_liters", "total_bill_value")))
 
 
-def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules, guard_skew: bool = True) -> DataFrame:
+def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules) -> DataFrame:
     """The checks that judge each line on its own. A negative volume is a return, not an error."""
     return (
         lines.transform(check_nulls, SALES_LINE)
@@ -46,7 +48,7 @@ def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules
         .transform(check_format, "distributor_id", rules.distributor_pattern)
         .transform(check_format, "sku_id", rules.sku_pattern)
         .transform(check_range, "volume_liters", *rules.volume_range)
-        .transform(check_foreign_key, "outlet_id", outlets, guard_skew)
+        .transform(check_foreign_key, "outlet_id", outlets)
         .transform(check_zero_volume, "volume_liters")
     )
 
@@ -62,7 +64,7 @@ def clean_transactions(
     """
 
     def clean(part: DataFrame, parent: ParentKeys) -> DataFrame:
-        return net_sales(check_retries(check_sales_lines(part, parent, rules, guard_skew=False)))
+        return net_sales(check_retries(check_sales_lines(part, parent, rules)))
 
     lines, huge = sales_lines(transactions), hot_keys(activity, "outlet_id", "line_count")
     is_huge = is_among("outlet_id", huge)
@@ -78,10 +80,10 @@ def net_sales(checked: DataFrame) -> DataFrame:
     amounts = ["volume_liters", "total_bill_value"]
     apart = {f"_own_{name}": F.expr(f"IF({REASON} = '', NULL, {name})") for name in amounts}
     return (
-        checked.withColumns(apart)
+        checked.withColumns({**apart, "is_return": F.expr("coalesce(volume_liters < 0, false)")})
         .groupBy(*SALES_KEY, REASON, *apart)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*amounts, COPIES)), F.min("volume_liters").alias("_lowest"))
-        .selectExpr(*SALES_LINE, REASON, COPIES, "coalesce(_lowest < 0, false) AS is_return")
+        .agg(*map(F.expr, NETTING), F.sum(COPIES).alias(COPIES))
+        .select(*SALES_LINE, REASON, COPIES, "is_return")
     )
 
 

@@ -12,7 +12,7 @@ from headroom.plans.cleaning import check_place_values, check_places
 from headroom.session import side_by_side
 from headroom.sources.schemas import RAW_TABLES
 from headroom.sources.storage import Lake, materialize
-from headroom.sources.versioned import UpsertTable
+from headroom.sources.versioned import UpsertTable, summed
 from headroom.streaming.runner import LiveTable
 
 _COUNTS = ["poi_driver_catchment", "poi_cannibal_risk", "poi_total_catchment"]
@@ -27,7 +27,7 @@ def catchment_counts(
     so the result does not depend on the order of the files.
     """
     schema = ", ".join(["outlet_id string", *(f"{name} bigint" for name in _COUNTS)])
-    table = UpsertTable(folder.spark, folder.path("outlets"), schema, ["outlet_id"])
+    table = UpsertTable(folder.spark, folder.path("outlets"), schema, ["outlet_id"], summed(*_COUNTS))
     first_rows = UpsertTable(folder.spark, folder.path("first_rows"), RAW_TABLES["poi_raw"], ["osm_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,7 @@ def catchment_counts(
             changes = catchment_changes(outlets, moves, taxonomy, rules).withColumn(
                 "poi_total_catchment", F.expr("poi_driver_catchment + poi_cannibal_risk")
             )
-            table.accumulate(batch_id, materialize(changes), *(F.sum(name).alias(name) for name in _COUNTS))
+            table.upsert(batch_id, changes)
 
         side_by_side(
             folder.spark,

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headroom.sources.storage import MARK_SUCCESS, exists, is_file
 from headroom.sources.versioned import UpsertTable
 
+_CUT_FILES_PER_BATCH = 4
 _MAX_FILES_PER_BATCH = 10_000
 # A retry may come months after its original, so state is never dropped and must live on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -58,7 +59,7 @@ def follow(spark: SparkSession, path: str, schema: str, landing: str, batches: i
     if is_file(spark, path):
         if not exists(spark, f"{landing}/_SUCCESS"):
             table = reader.parquet(path)
-            rows_per_file = math.ceil(table.count() / batches)
+            rows_per_file = math.ceil(table.count() / (batches * _CUT_FILES_PER_BATCH))
             table.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **MARK_SUCCESS).parquet(landing)
         path = landing
     files = len(reader.parquet(path).inputFiles())

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from headroom.config import DemandRules, QualityRules
 from headroom.functions.scalars import finite, variation
 from headroom.operators.checks import COPIES, REASON, ParentKeys, clean_rows, rejected_rows, tag_retries, with_each_tag
-from headroom.plans.cleaning import check_sales_lines, net_sales, sales_lines
+from headroom.plans.cleaning import NETTING, check_sales_lines, net_sales, sales_lines
 from headroom.session import side_by_side
 from headroom.sources.schemas import PANEL_KEY, SALES_KEY, SALES_LINE, SALES_LINE_SCHEMA
 from headroom.sources.storage import Lake, materialize
-from headroom.sources.versioned import UpsertTable, VersionedLog
+from headroom.sources.versioned import UpsertTable, VersionedLog, summed
 from headroom.streaming.runner import LiveTable
 
 
@@ -38,25 +38,22 @@ class Uploads:
     def check(self, batch: DataFrame) -> DataFrame:
         """One batch of ``counted`` with its tags. A line is known if it has more copies than this batch brought."""
         counts = (F.sum(name).alias(name) for name in (COPIES, "copies_ever"))
-        lines = materialize(batch.groupBy(*SALES_LINE).agg(*counts))
-        checked = check_sales_lines(lines, self.outlets, self.rules)
-        return tag_retries(checked, seen_before=F.col("copies_ever") > F.col(COPIES)).drop("copies_ever")
+        checked = check_sales_lines(batch.groupBy(*SALES_LINE).agg(*counts), self.outlets, self.rules)
+        return materialize(tag_retries(checked, seen_before=F.col("copies_ever") > F.col(COPIES)).drop("copies_ever"))
 
 
 def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
     """The netted sales table. Rejected lines go to ``quarantined_lines``."""
     schema = f"{SALES_LINE_SCHEMA}, line_count bigint, is_return boolean"
-    table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY)
+    table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, [*NETTING, *summed("line_count")])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        netted = net_sales(uploads.check(batch))
-        accepted = clean_rows(netted.withColumnRenamed(COPIES, "line_count"))
-        sums = [F.sum(name).alias(name) for name in ("volume_liters", "total_bill_value", "line_count")]
-        any_return = F.bool_or("is_return").alias("is_return")
+        checked = uploads.check(batch)
+        netted = clean_rows(net_sales(checked).withColumnRenamed(COPIES, "line_count"))
         side_by_side(
             folder.spark,
-            lambda: quarantined_lines(folder).write(batch_id, rejected_rows(netted)),
-            lambda: table.accumulate(batch_id, accepted, *sums, any_return),
+            lambda: quarantined_lines(folder).write(batch_id, rejected_rows(checked)),
+            lambda: table.upsert(batch_id, netted),
         )
 
     return LiveTable(table, uploads.counted(), apply_batch)
@@ -69,11 +66,11 @@ def quarantined_lines(folder: Lake) -> VersionedLog:
 def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
     """How many lines of each sales month have earned each tag."""
     keys = ["yr", "mon", "tag"]
-    table = UpsertTable(folder.spark, folder.path("counts"), "yr int, mon int, tag string, line_count bigint", keys)
+    schema = "yr int, mon int, tag string, line_count bigint"
+    table = UpsertTable(folder.spark, folder.path("counts"), schema, keys, summed("line_count"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(with_each_tag(uploads.check(batch)).groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
-        table.accumulate(batch_id, counts, F.sum("line_count").alias("line_count"))
+        table.upsert(batch_id, with_each_tag(uploads.check(batch)).groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
 
     return LiveTable(table, uploads.counted(), apply_batch)
 
@@ -81,7 +78,7 @@ def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
 def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTable:
     """Each outlet's variation in monthly volume. Monthly sums are kept too, since a late line revises its month."""
     month_schema = "outlet_id string, distributor_id string, yr int, mon int, volume double"
-    months = UpsertTable(folder.spark, folder.path("months"), month_schema, PANEL_KEY)
+    months = UpsertTable(folder.spark, folder.path("months"), month_schema, PANEL_KEY, summed("volume"))
     outlet_schema = (
         "outlet_id string, periods bigint, mean_volume double, max_volume double, volume_cv double, is_flatlined boolean"
     )
@@ -90,8 +87,8 @@ def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTa
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         accepted = clean_rows(uploads.check(batch))
         added = materialize(accepted.groupBy(*PANEL_KEY).agg(F.sum("volume_liters").alias("volume")))
-        months.accumulate(batch_id, added, F.sum("volume").alias("volume"))
-        histories = months.current(before=batch_id + 1, matching=added.select("outlet_id"))
+        months.upsert(batch_id, added)
+        histories = months.current(before=batch_id + 1, matching=added.select("outlet_id").distinct())
         revised = histories.groupBy("outlet_id").agg(
             F.count("*").alias("periods"),
             F.avg("volume").alias("mean_volume"),

@@ -37,10 +37,9 @@ def test_duplicate_policies(orders, keep, kept):
     assert sorted(row.line for row in checks.clean_rows(checked).collect()) == kept
 
 
-@pytest.mark.parametrize("guard_skew", [True, False])
-def test_foreign_key_ignores_repeated_and_null_parents(spark, orders, no_broadcasts, guard_skew):
+def test_foreign_key_ignores_repeated_and_null_parents(spark, orders, no_broadcasts):
     parent = checks.ParentKeys.of(literal_table(spark, [["a"], ["a"], [None]], "id string"), "codes", "id")
-    checked = checks.check_foreign_key(orders, "code", parent, guard_skew)
+    checked = checks.check_foreign_key(orders, "code", parent)
     assert checked.columns == [*orders.columns, checks.REASON]
     assert reasons(checked) == ["", ""] + ["REF_INTEGRITY:code→codes.id; "] * 3
 
