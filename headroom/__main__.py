@@ -12,7 +12,7 @@ from headroom.session import build_session
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(prog="headroom", description="From raw sales to potentials and budget allocations.")
+    parser = argparse.ArgumentParser(prog="headroom", description="From raw sales to potentials and allocations.")
     parser.add_argument("config", help="a TOML file that sets at least raw_dir and lake_dir")
     parser.add_argument("--stage", choices=STAGES, help="run only this stage")
     parser.add_argument("--fresh", action="store_true", help="start at bronze even if the last run was interrupted")

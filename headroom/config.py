@@ -96,7 +96,7 @@ class ClusteringParams:
     clusters: int = 8
     starts: int = 10
     max_iterations: int = 300
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
     seed: int = 42
 
 
@@ -153,8 +153,8 @@ class Config:
     """One run's settings.
 
     ``raw_dir`` holds the raw tables as ``<table>.parquet``. ``exports_dir`` may hold CSV deliveries as
-    ``<dataset>/*.csv``, to be read instead of the table ``export_lines``. Results are written under ``lake_dir``; without
-    one they go to a scratch folder that lasts as long as the Spark application.
+    ``<dataset>/*.csv``, to be read instead of the table ``export_lines``. Results are written under ``lake_dir``;
+    without one they go to a scratch folder that lasts as long as the Spark application.
     """
 
     raw_dir: str

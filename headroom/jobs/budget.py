@@ -98,9 +98,10 @@ def _log_plan(plan: DataFrame, rules: BudgetRules) -> None:
         plan.groupBy("distributor_id").agg(*spend_reports.funding_totals()).collect,
         allocation.audit_floors(plan, rules).where("NOT is_met").collect,
     )
-    logger.info("Funded %d outlets with %d (%d left) for a lift of %.0f liters", outlets, spend, rules.budget - spend, lift)
+    logger.info("Funded %d outlets: %d spent, %d left, %.0f liters of lift", outlets, spend, rules.budget - spend, lift)
     parts = {row.package_name: row for row in packages} | {row.distributor_id: row for row in sorted(distributors)}
     for name, part in parts.items():
-        logger.info("%s: %d outlets, %d spent, %.0f liters", name, part.funded_outlets, part.total_spend, part.total_lift)
+        figures = part.funded_outlets, part.total_spend, part.total_lift
+        logger.info("%s: %d outlets, %d spent, %.0f liters of lift", name, *figures)
     for floor in missed:
         logger.warning("The floor %s is not met: %d instead of %d", floor.rule_name, floor.actual, floor.limit_value)

@@ -8,7 +8,8 @@ WITH kept AS (
     SELECT *, CASE WHEN length(wkb) <> 42 THEN NULL
                    WHEN wkb LIKE '0000000001%' THEN [wkb[11:26], wkb[27:42]]
                    WHEN wkb LIKE '0101000000%' THEN
-                       [array_to_string(list_reverse(regexp_extract_all(w, '..')), '') FOR w IN [wkb[11:26], wkb[27:42]]]
+                       [array_to_string(list_reverse(regexp_extract_all(w, '..')), '')
+                        FOR w IN [wkb[11:26], wkb[27:42]]]
               END AS big_endian
     FROM kept
 ), decoded AS (

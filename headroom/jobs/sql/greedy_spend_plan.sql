@@ -1,6 +1,7 @@
 WITH floors AS (
     SELECT outlet_id, priority, investment_cost AS cost,
-           row_number() OVER (PARTITION BY cost ORDER BY priority) <= CASE cost WHEN 90000 THEN 10 WHEN 40000 THEN 20 ELSE 0 END
+           row_number() OVER (PARTITION BY cost ORDER BY priority)
+               <= CASE cost WHEN 90000 THEN 10 WHEN 40000 THEN 20 ELSE 0 END
            OR sum(cost) OVER (PARTITION BY distributor_id ORDER BY priority) - cost < 1000000 AS is_floor
     FROM spaced_candidate_selection JOIN spend_candidates USING (outlet_id)
     WHERE is_kept

@@ -1,7 +1,8 @@
 WITH delivered AS (
     SELECT outlet_id, yr, mon, distributor_id, sku_id, volume_liters, total_bill_value
     FROM bronze_ingest_transactions
-    WHERE regexp_full_match(outlet_id, 'OUT_\d{5,}') AND regexp_full_match(distributor_id, 'DIST_(W|C|NW|S)_\d{2}') AND regexp_full_match(sku_id, 'SKU_\d{2}')
+    WHERE regexp_full_match(outlet_id, 'OUT_\d{5,}') AND regexp_full_match(sku_id, 'SKU_\d{2}')
+      AND regexp_full_match(distributor_id, 'DIST_(W|C|NW|S)_\d{2}')
       AND yr IS NOT NULL AND mon IS NOT NULL AND abs(volume_liters) <= 10000 AND volume_liters <> 0
       AND isfinite(total_bill_value) AND outlet_id IN (SELECT outlet_id FROM outlet_master)
     EXCEPT
@@ -12,6 +13,6 @@ WITH delivered AS (
 )
 SELECT outlet_id, yr, mon, distributor_id, sku_id, sum(volume_liters) AS volume_liters,
        sum(total_bill_value) AS total_bill_value, bool_or(volume_liters < 0) AS is_return,
-       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS merge_action
+       if(bool_and(is_new), 'inserted', if(bool_or(is_new), 'updated', 'unchanged')) AS merge_action
 FROM lines
 GROUP BY ALL

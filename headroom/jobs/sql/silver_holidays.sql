@@ -1,5 +1,5 @@
 WITH dated AS (
-    SELECT row_id, if(regexp_full_match(holiday_date[1:10], '\d{4}-\d{2}-\d{2}'), try_cast(holiday_date[1:10] AS DATE), NULL) AS dt,
+    SELECT row_id, try_cast(regexp_extract(holiday_date, '^\d{4}-\d{2}-\d{2}') AS DATE) AS dt,
            holiday_name, holiday_type
     FROM holiday_list
 )

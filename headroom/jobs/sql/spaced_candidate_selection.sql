@@ -1,6 +1,7 @@
 WITH RECURSIVE ranked AS (
     SELECT outlet_id,
-           row_number() OVER (ORDER BY strategic_score / investment_cost DESC, strategic_score DESC, outlet_id) AS priority
+           row_number() OVER (ORDER BY strategic_score / investment_cost DESC, strategic_score DESC, outlet_id)
+               AS priority
     FROM candidate_strategic_scores
 ), rivals AS MATERIALIZED (
     SELECT a.outlet_id, a.priority, list(b.priority) AS near

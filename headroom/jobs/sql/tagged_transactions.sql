@@ -14,7 +14,8 @@ SELECT *, concat(
     if(volume_liters IS NULL, 'NULL:volume_liters; ', ''),
     if(total_bill_value IS NULL, 'NULL:total_bill_value; ', ''),
     if(NOT regexp_full_match(outlet_id, 'OUT_\d{5,}'), 'FORMAT:outlet_id!~^OUT_\d{5,}$; ', ''),
-    if(NOT regexp_full_match(distributor_id, 'DIST_(W|C|NW|S)_\d{2}'), 'FORMAT:distributor_id!~^DIST_(W|C|NW|S)_\d{2}$; ', ''),
+    if(NOT regexp_full_match(distributor_id, 'DIST_(W|C|NW|S)_\d{2}'),
+       'FORMAT:distributor_id!~^DIST_(W|C|NW|S)_\d{2}$; ', ''),
     if(NOT regexp_full_match(sku_id, 'SKU_\d{2}'), 'FORMAT:sku_id!~^SKU_\d{2}$; ', ''),
     if(abs(volume_liters) > 10000, 'RANGE:volume_liters<-10000.0or>10000.0; ', ''),
     if(outlet_id IN (SELECT outlet_id FROM outlet_master), '', 'REF_INTEGRITY:outlet_id→outlet_master.outlet_id; '),

@@ -1,5 +1,8 @@
 WITH spreads AS (
-    SELECT coalesce(stddev_samp(volume_liters), 0) AS spread FROM silver_transactions GROUP BY outlet_id HAVING spread < 500
+    SELECT coalesce(stddev_samp(volume_liters), 0) AS spread
+    FROM silver_transactions
+    GROUP BY outlet_id
+    HAVING spread < 500
 ), extent AS (
     SELECT if(min(spread) = max(spread), 0.5, 0) AS pad, min(spread) - pad AS low, max(spread) + pad AS high
     FROM spreads

@@ -1,7 +1,7 @@
 """Jobs that bring a live table up to date with the files that have arrived, and return it.
 
-Run one again with the same lake and it resumes from its checkpoint. To keep a table current all the time, call ``start``
-on the ``LiveTable`` from ``headroom.streaming`` instead.
+Run one again with the same lake and it resumes from its checkpoint. To keep a table current all the time, call
+``start`` on the ``LiveTable`` from ``headroom.streaming`` instead.
 """
 
 from __future__ import annotations

@@ -214,7 +214,8 @@ class Market:
     def ceiling_forecaster(self) -> forecast.Forecaster:
         """Holds the same model of the highest quantile as ``forecaster``, without fitting the others."""
         highest = max(self.config.demand.forecast_quantiles)
-        return vars(self).get("forecaster") or forecast.Forecaster.fit(self.model_input, (highest,), self.config.boosting)
+        fitted = vars(self).get("forecaster")
+        return fitted or forecast.Forecaster.fit(self.model_input, (highest,), self.config.boosting)
 
     @Derived
     def target_grid(self) -> DataFrame:
@@ -265,7 +266,8 @@ class Market:
         """This market with a forecast's potentials in place of the peer ceilings; outlets the file lacks drop out."""
         if predictions_csv is None:
             return self
-        potentials = ceilings.given_potential(self.outlet_history, read_csv(self.spark, predictions_csv, PREDICTIONS_CSV))
+        predictions = read_csv(self.spark, predictions_csv, PREDICTIONS_CSV)
+        potentials = ceilings.given_potential(self.outlet_history, predictions)
         shared = {name: getattr(self, name) for name in ("model_input", "outlet_history", "coordinates")}
         config = replace(self.config, lake_dir=self.lake.root)
         return Market(self.spark, config, self.run.run_id, potentials=potentials, **shared)

@@ -16,8 +16,8 @@ _MAX_CATEGORIES = 1000
 class LogGrid:
     """A fixed ladder of cells, evenly spaced in the logarithm of a number's magnitude, from 1e-6 to 1e12 either way.
 
-    Counts on it merge by addition, so a quantile read from them does not depend on how the rows were partitioned. Cell 0
-    holds NaN.
+    Counts on it merge by addition, so a quantile read from them does not depend on how the rows were partitioned. Cell
+    0 holds NaN.
     """
 
     cells_per_e_fold: int
@@ -50,7 +50,7 @@ class Features:
 
     @classmethod
     def learn(cls, rows: DataFrame, names: Sequence[str], target: str) -> Features:
-        """Text columns are categorical. Ordering their levels by mean target lets one split part the low from the high."""
+        """Text columns are categorical. With levels ordered by mean target, one split parts the low from the high."""
         levels = {}
         for name in (name for name, sql_type in rows.select(*names).dtypes if sql_type == "string"):
             means = rows.where(F.isnotnull(name)).groupBy(name).agg(F.avg(target).cast("float").alias("_mean"))

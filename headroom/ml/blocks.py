@@ -38,7 +38,8 @@ class Blocks:
         busy_cores = min(table.sparkSession.sparkContext.defaultParallelism, self.rows // _MIN_PARTITION_ROWS)
         partitions = max(1, busy_cores, math.ceil(self.rows / _MAX_PARTITION_ROWS))
         packed = table.repartition(partitions).mapInArrow(_pack, "block binary").rdd
-        self._cached: list[RDD] = [packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
+        unpacked = packed.map(lambda row: pickle.loads(row.block))
+        self._cached: list[RDD] = [unpacked.persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))
         self._updates = 0
 
@@ -52,7 +53,7 @@ class Blocks:
         """One pass: ``measure`` every block and ``combine`` the results. The table must not be empty."""
 
         def task(block: Block) -> Any:
-            # A worker collects garbage after every task. Walking all of pandas each time takes longer than a small pass.
+            # A worker collects garbage after every task, and walking all of pandas takes longer than a small pass.
             if not gc.get_freeze_count():
                 gc.freeze()
             return measure(block)

@@ -1,7 +1,7 @@
 """Weighted k-means whose restarts, and whose different numbers of clusters, all share the same passes over the data.
 
-Spark ML fits one model per scan, so ten restarts would read the data ten times over. Random draws come from hashing each
-point's own tag, which makes the result independent of partitioning and task retries.
+Spark ML fits one model per scan, so ten restarts would read the data ten times over. Random draws come from hashing
+each point's own tag, which makes the result independent of partitioning and task retries.
 """
 
 from __future__ import annotations
@@ -83,7 +83,8 @@ def _draw(block: Block, seeds: list[np.ndarray], salts: np.ndarray) -> np.ndarra
 
 def _errors_with(block: Block, seeds: list[np.ndarray], candidates: np.ndarray) -> np.ndarray:
     gaps = _squared_gaps(block["point"], seeds)
-    return np.array([np.minimum(gaps, _squared_gaps(block["point"], [extra])) @ block["weight"] for extra in candidates])
+    narrowed = [np.minimum(gaps, _squared_gaps(block["point"], [candidate])) for candidate in candidates]
+    return np.array(narrowed) @ block["weight"]
 
 
 def _squared_gaps(points: np.ndarray, centres: Sequence[np.ndarray]) -> np.ndarray:

@@ -17,7 +17,8 @@ class Component:
     variance_share: float | None
 
     def projection(self, point: str) -> Column:
-        return F.expr(" + ".join(f"get({point}, {index}) * {loading!r}D" for index, loading in enumerate(self.loadings)))
+        terms = (f"get({point}, {index}) * {loading!r}D" for index, loading in enumerate(self.loadings))
+        return F.expr(" + ".join(terms))
 
 
 def principal_components(rows: DataFrame, point: str, dimensions: int, count: int) -> list[Component]:

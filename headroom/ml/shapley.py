@@ -1,8 +1,8 @@
 """Exact Shapley values of boosted trees (Lundberg et al., 2020), with absent features following the training rows.
 
 A leaf's contribution is a product with one factor per feature on its path: whether the row satisfies that feature's
-conditions if the feature is present, and the share of training rows that did if it is absent. The Shapley value of such a
-product is the integral of a polynomial (Owen, 1972), which a few Gauss-Legendre nodes give exactly.
+conditions if the feature is present, and the share of training rows that did if it is absent. The Shapley value of such
+a product is the integral of a polynomial (Owen, 1972), which a few Gauss-Legendre nodes give exactly.
 """
 
 from __future__ import annotations

@@ -12,7 +12,9 @@ from headroom.config import BoostingParams
 
 @dataclass
 class Tree:
-    """Node 0 is the root. Split ``i`` is ``(node, feature, bin)``: rows up to that bin go to node ``2i + 1``, the rest to
+    """A regression tree whose nodes are numbered from the root, 0, in the order they were made.
+
+    Split ``i`` is ``(node, feature, bin)``: rows up to that bin go to node ``2i + 1``, the rest to
     ``2i + 2``. ``gains`` has an entry per split, ``rows`` per node and ``values`` per leaf, in the order of ``leaves``.
     """
 

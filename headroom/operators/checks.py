@@ -1,8 +1,8 @@
 """Reusable data-quality checks.
 
 A check never removes a row. It appends a tag, followed by ``"; "``, to the row's ``rejection_reason``, so one row can
-fail several checks and the tags keep the order of the checks. A check on a column that the table lacks is skipped with a
-warning. Chain checks with ``DataFrame.transform``, then split with ``clean_rows`` and ``rejected_rows``.
+fail several checks and the tags keep the order of the checks. A check on a column that the table lacks is skipped with
+a warning. Chain checks with ``DataFrame.transform``, then split with ``clean_rows`` and ``rejected_rows``.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ _SEPARATOR = "; "
 class ParentKeys:
     """The distinct values of a parent table's key, stored once for any number of checks.
 
-    Spark then knows whether they are few enough to broadcast. If they are not, adaptive execution can split a hot key of
-    the join, which it cannot do against an aggregate.
+    Spark then knows whether they are few enough to broadcast. If they are not, adaptive execution can split a hot key
+    of the join, which it cannot do against an aggregate.
     """
 
     name: str

@@ -45,8 +45,8 @@ class Measure:
     def needs_points(self) -> str:
         """SQL for when a block of places must be seen point by point.
 
-        All its distances to the block of sites lie between ``near`` and ``far``, and every site has enough places of this
-        kind within ``horizon``.
+        All its distances to the block of sites lie between ``near`` and ``far``, and every site has enough places of
+        this kind within ``horizon``.
         """
         raise NotImplementedError
 

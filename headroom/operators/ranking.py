@@ -35,8 +35,8 @@ def with_rank(table: DataFrame, name: str, order: Sequence[Column | str]) -> Dat
 def first_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 as ``position``. ``order`` must have no ties.
 
-    Spark cuts each input partition down to ``count`` rows per group before the shuffle, but only up to a limit. Beyond it
-    a group is first cut in independent shares, so that a huge group is never sorted by one task.
+    Spark cuts each input partition down to ``count`` rows per group before the shuffle, but only up to a limit. Beyond
+    it a group is first cut in independent shares, so that a huge group is never sorted by one task.
     """
     cut_early = count <= int(table.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     shares = [] if cut_early else [[*keys, F.pmod(F.xxhash64(*table.columns), F.lit(1024))]]
@@ -73,7 +73,7 @@ def uniform(seed: int, *key: Column | str) -> Column:
 
 
 def sample_rows(table: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows, or all rows if there are fewer; the same for the same keys and seed."""
+    """A uniform sample of exactly ``size`` rows, or all if there are fewer; the same for the same keys and seed."""
     return table.orderBy(uniform(seed, key), key).limit(size)
 
 

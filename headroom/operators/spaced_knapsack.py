@@ -1,10 +1,13 @@
 """Choosing items under a budget and floors when no two chosen ones may be close to each other.
 
-The problem is NP-hard, so the answer is a near-best plan. Spark thins all items to well-spaced sets in several ways (by
-value, by value for money, and within each group and price alone) and keeps the affordable best of each set and of the
-unthinned items. That shortlist's size is bounded by the budget. One task then exchanges items within it, pricing the
-budget and each floor up or down according to whether the last selection broke it (Lagrangian relaxation). Where that
-leaves doubt, as it does in small and tight problems, a limited exhaustive search follows.
+The problem is NP-hard, so the answer is a near-best plan, found by column generation:
+
+1. Spark thins all items to well-spaced sets in several ways, and shortlists the affordable best of each set. How many
+   that is depends on the budget alone.
+2. One task exchanges items within the shortlist, pricing the budget and each floor up or down according to whether the
+   last selection broke it (Lagrangian relaxation). Where that leaves doubt, a limited exhaustive search follows.
+3. Spark tests every other item at those prices. Those that could pay for the chosen items they would displace join the
+   shortlist, and step 2 repeats for as long as the plan improves.
 """
 
 from __future__ import annotations
@@ -15,36 +18,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.knapsack import NEAR_BEST, Knapsack, Plan, Terms, affordable_best
-from headroom.operators.spacing import keep_spaced
+from headroom.operators.ranking import first_per_group
+from headroom.operators.spacing import keep_spaced, pairs_within
+from headroom.sources.storage import materialize
 
 _PRICE_ADJUSTMENTS = 30
 _BRANCHES = 100
 
 
 def choose_spaced_items(items: DataFrame, terms: Terms, spacing: float) -> DataFrame:
-    """The chosen ``item`` values with ``floors_met``, or one null item if nothing is chosen.
+    """The shortlisted items, each with ``is_chosen`` and the plan's ``floors_met``.
 
     Items also have ``x`` and ``y``. Budget and spacing always hold; the floors are waived if no plan that keeps them is
     found.
     """
+
+    def solve(shortlist: pd.DataFrame) -> pd.DataFrame:
+        ranked = shortlist.drop_duplicates("item").sort_values(["value", "item"], ascending=[False, True])
+        plan, worth = best_spaced_plan(ranked, terms, spacing)
+        return ranked.assign(is_chosen=np.isin(range(len(ranked)), plan.rows), floors_met=plan.floors_met, worth=worth)
+
+    def decide(shortlist: DataFrame) -> DataFrame:
+        schema = items.selectExpr("*", "true AS is_chosen", "true AS floors_met", "0D AS worth").schema
+        return materialize(shortlist.select(*items.columns).groupBy().applyInPandas(solve, schema))
+
+    decided = decide(_first_shortlist(items, terms, spacing))
+    while not (challengers := materialize(affordable_best(_challengers(items, decided, spacing), [], terms))).isEmpty():
+        revised = decide(decided.unionByName(challengers, allowMissingColumns=True))
+        if _merit(revised) <= _merit(decided):
+            break
+        decided = revised
+    return decided
+
+
+def _first_shortlist(items: DataFrame, terms: Terms, spacing: float) -> DataFrame:
+    """The best items unthinned, and thinned by value, by value for money, and within each group and price alone."""
     thinnings = F.expr(
         "inline(array(('value' AS pool, -value AS demerit), ('for money' AS pool, -value / price AS demerit), "
         "(concat_ws(' at ', group, price) AS pool, -value AS demerit)))"
     )
     thinned = keep_spaced(items.select("*", thinnings), spacing, ["demerit", "item"], pools=["pool"]).drop("demerit")
-    pools = thinned.unionByName(items.withColumn("pool", F.lit("unthinned")))
-    shortlist = affordable_best(pools, ["pool"], terms)
+    return affordable_best(thinned.unionByName(items.withColumn("pool", F.lit("unthinned"))), ["pool"], terms)
+
+
+def _challengers(items: DataFrame, decided: DataFrame, spacing: float) -> DataFrame:
+    """The items outside the shortlist that are worth half of the chosen items near them, so that two could do better.
+
+    Of those on nearly the same spot only the best is put forward at a time.
+    """
+    charges = decided.groupBy("group", "price").agg(F.expr("max(value - worth) AS charge"))
+    hopefuls = (
+        items.join(F.broadcast(decided.select("item")), "item", "left_anti")
+        .join(F.broadcast(charges), ["group", "price"])
+        .where("value > charge")
+    )
+    in_the_way = pairs_within(hopefuls, decided.where("is_chosen AND worth > 0"), spacing, "item")
+    displaced = in_the_way.groupBy("item").agg(F.sum("other.worth").alias("displaced"))
+    promising = hopefuls.join(displaced, "item", "left").where("value - charge > coalesce(displaced, 0) / 2")
+    located = promising.selectExpr(*items.columns, f"(floor(4 * x / {spacing}), floor(4 * y / {spacing})) AS spot")
+    return first_per_group(located, ["group", "price", "spot"], [F.desc("value"), "item"], 1).select(*items.columns)
 
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        ranked = rows.drop_duplicates("item").sort_values(["value", "item"], ascending=[False, True])
-        plan = best_spaced_plan(ranked, terms, spacing)
-        return pd.DataFrame({"item": ranked["item"].iloc[plan.rows].tolist() or [None], "floors_met": plan.floors_met})
 
-    return shortlist.groupBy().applyInPandas(solve, items.select("item", F.lit(False).alias("floors_met")).schema)
+def _merit(decided: DataFrame) -> tuple[bool, float]:
+    return tuple(decided.selectExpr("bool_and(floors_met)", "float(sum(IF(is_chosen, value, 0)))").first())
 
 
-def best_spaced_plan(items: pd.DataFrame, terms: Terms, spacing: float) -> Plan:
-    """A near-best plan for a shortlist sorted by descending value."""
+def best_spaced_plan(items: pd.DataFrame, terms: Terms, spacing: float) -> tuple[Plan, np.ndarray]:
+    """A near-best plan for a shortlist sorted by descending value, and each item's worth net of the rules' prices."""
     x, y = items["x"].to_numpy(), items["y"].to_numpy()
     rivals = [
         set(np.flatnonzero(np.sqrt((x - x[row]) ** 2 + (y - y[row]) ** 2) <= spacing).tolist()) - {row}
@@ -52,14 +92,14 @@ def best_spaced_plan(items: pd.DataFrame, terms: Terms, spacing: float) -> Plan:
     ]
     knapsack = Knapsack(items, terms)
     usage, limits = _rules(knapsack)
-    plan, ceiling = _search(knapsack, rivals, usage, limits)
+    plan, ceiling, worth = _search(knapsack, rivals, usage, limits)
     if not plan.floors_met:
-        waived, ceiling = _search(knapsack, rivals, usage[:1], limits[:1])
+        waived, ceiling, worth = _search(knapsack, rivals, usage[:1], limits[:1])
         plan = max(plan, waived)
     floors_in_doubt = not plan.floors_met and knapsack.best_plan(np.arange(len(items))).floors_met
     if floors_in_doubt or plan.value < NEAR_BEST * ceiling:
-        return _branch_on_conflicts(knapsack, rivals, plan)
-    return plan
+        plan = _branch_on_conflicts(knapsack, rivals, plan)
+    return plan, worth
 
 
 def _rules(knapsack: Knapsack) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +115,10 @@ def _rules(knapsack: Knapsack) -> tuple[np.ndarray, np.ndarray]:
     return np.array(usage), np.array(limits)
 
 
-def _search(knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limits: np.ndarray) -> tuple[Plan, float]:
-    """The best plan met while the rules' prices settle, and the value that the prices suggest no plan can exceed.
+def _search(
+    knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limits: np.ndarray
+) -> tuple[Plan, float, np.ndarray]:
+    """The best plan met while the rules' prices settle, the most that they suggest is possible, and the final worths.
 
     A price moves faster while its rule stays on the same side, and slower once it has overshot.
     """
@@ -94,11 +136,11 @@ def _search(knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limit
             break
         steps *= np.select([direction * previous > 0, direction * previous < 0], [1.5, 0.5], 1.0)
         prices, previous = (prices + direction * steps).clip(0), direction
-    return max(plans), min(ceilings)
+    return max(plans), min(ceilings), worth
 
 
 def _branch_on_conflicts(knapsack: Knapsack, rivals: list[set[int]], best: Plan) -> Plan:
-    """Plan without spacing; where that beats ``best`` but funds rivals, try again without one, or without its rivals."""
+    """Plan without spacing; where that beats ``best`` but funds rivals, retry without one, and without its rivals."""
     branches = [np.arange(len(rivals))]
     for _ in range(_BRANCHES):
         if not branches:

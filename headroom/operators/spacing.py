@@ -49,8 +49,8 @@ def keep_spaced(
     The result is exactly that of the sequential walk, for each pool on its own. ``order`` must have no ties.
 
     Every map tile walks the leading points of its own cells and of a halo around them, which bounds a task however
-    crowded a place is, and keeps those that nothing unseen could block. Everything near a kept point then drops out, and
-    the few points left open go through the same again.
+    crowded a place is, and keeps those that nothing unseen could block. Everything near a kept point then drops out,
+    and the few points left open go through the same again.
     """
     tiles = [*pools, "tile_x", "tile_y"]
     columns = points.columns

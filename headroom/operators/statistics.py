@@ -109,7 +109,8 @@ def fit_scales(table: DataFrame, values: Mapping[str, Column]) -> dict[str, Scal
     long = table.select(F.posexplode(F.array(*values.values()).cast("array<double>")).alias("position", "v"))
     moments = ("avg(v)", "IF(min(v) < max(v), stddev_pop(v), 0)", "min(v)", "max(v)")
     found = sorted(long.groupBy("position").agg(*map(F.expr, moments)).collect())
-    return {name: Scale(*row[1:]) for name, row in zip(values, found)}
+    # The last digits depend on the order of summation; without them a rerun standardises to the very same numbers.
+    return {name: Scale(*(float(f"{moment:.13g}") for moment in row[1:])) for name, row in zip(values, found)}
 
 
 def standardised(values: Mapping[str, Column], scales: Mapping[str, Scale]) -> Column:

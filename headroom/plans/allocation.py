@@ -15,7 +15,6 @@ from headroom.operators.ranking import first_per_group, with_rank
 from headroom.operators.spaced_knapsack import choose_spaced_items
 from headroom.operators.spacing import keep_spaced, pairs_within
 from headroom.plans.catchment import on_plane
-from headroom.sources.storage import materialize
 
 # Ascending sort keys that put the best score for the money first.
 _PRIORITY = ["minus_density", "minus_score", "outlet_id"]
@@ -102,11 +101,12 @@ def optimised_plan(priced: DataFrame, scored: DataFrame, rules: BudgetRules) ->
     # Dropping the last digits of the score, which depend on the order of summation, makes reruns agree.
     stable = items.withColumn("value", F.expr("double(float(value))"))
     terms = _terms(rules, rules.budget, rules.distributor_floor)
-    chosen = materialize(choose_spaced_items(stable, terms, rules.spacing))
-    return priced.join(F.broadcast(chosen.select("item")), F.expr("outlet_id = item"), "left").select(
+    decided = choose_spaced_items(stable, terms, rules.spacing)
+    chosen = F.broadcast(decided.where("is_chosen").select("item"))
+    return priced.join(chosen, F.expr("outlet_id = item"), "left").select(
         *priced.columns,
         F.expr("IF(item IS NULL, 0, investment_cost) AS trade_spend"),
-        chosen.selectExpr("coalesce(bool_and(floors_met), true)").scalar().alias("floors_met"),
+        decided.selectExpr("coalesce(bool_and(floors_met), true)").scalar().alias("floors_met"),
     )
 
 

@@ -55,7 +55,8 @@ def peer_potential(rows: DataFrame, level: float) -> DataFrame:
 def given_potential(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     """Potentials from elsewhere, next to each outlet's best month. Of several for one outlet the highest counts."""
     best = rows.groupBy("outlet_id").agg(F.max("total_volume").alias("historical_max"))
-    given = predictions.dropna().groupBy("outlet_id").agg(F.max("maximum_monthly_liters").alias("maximum_monthly_liters"))
+    highest = F.max("maximum_monthly_liters").alias("maximum_monthly_liters")
+    given = predictions.dropna().groupBy("outlet_id").agg(highest)
     return best.join(given, "outlet_id")
 
 
@@ -68,7 +69,7 @@ class ClusterSpace:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> ClusterSpace:
-        """The first level of each category gets no indicator, as the others imply it. The checks keep the levels few."""
+        """A category's first level gets no indicator, as the others imply it. The checks keep the levels few."""
         levels = rows.selectExpr(*(f"array_sort(collect_set({name}))" for name in CLUSTER_CATEGORIES)).first()
         indicators = {
             f"{name}_{level}": (name, level) for name, found in zip(CLUSTER_CATEGORIES, levels) for level in found[1:]

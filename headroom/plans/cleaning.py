@@ -32,12 +32,17 @@ from headroom.sources.storage import materialize
 TIERS = ("Tier_4_Small", "Tier_3_Medium", "Tier_2_Large", "Tier_1_ExtraLarge")
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # How netted rows with the same key combine.
-NETTING = ("sum(volume_liters) AS volume_liters", "sum(total_bill_value) AS total_bill_value", "max(is_return) AS is_return")
+NETTING = (
+    "sum(volume_liters) AS volume_liters",
+    "sum(total_bill_value) AS total_bill_value",
+    "bool_or(is_return) AS is_return",
+)
+_AMOUNTS = ("volume_liters", "total_bill_value")
 
 
 def sales_lines(transactions: DataFrame) -> DataFrame:
     """The seven columns that make a sales line, with NaN and infinities as null."""
-    return transactions.select(*SALES_KEY, *(finite(name).alias(name) for name in ("volume_liters", "total_bill_value")))
+    return transactions.select(*SALES_KEY, *(finite(name).alias(name) for name in _AMOUNTS))
 
 
 def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules) -> DataFrame:
@@ -59,8 +64,8 @@ def clean_transactions(
     """The sales history checked and netted. Of a line that was uploaded several times, one copy can pass.
 
     For ordinary outlets all of it takes one shuffle, which also leaves each outlet's rows together for the aggregations
-    that follow. The lines of the few huge outlets are not brought together: they take the same steps on their own, where
-    each aggregation combines them on the map side and spreads them by its full key.
+    that follow. The lines of the few huge outlets are not brought together: they take the same steps on their own,
+    where each aggregation combines them on the map side and spreads them by its full key.
     """
 
     def clean(part: DataFrame, parent: ParentKeys) -> DataFrame:
@@ -77,8 +82,7 @@ def net_sales(checked: DataFrame) -> DataFrame:
 
     Rejected lines stay as they are. ``copies`` goes on counting the lines behind a row, and ``is_return`` is added.
     """
-    amounts = ["volume_liters", "total_bill_value"]
-    apart = {f"_own_{name}": F.expr(f"IF({REASON} = '', NULL, {name})") for name in amounts}
+    apart = {f"_own_{name}": F.expr(f"IF({REASON} = '', NULL, {name})") for name in _AMOUNTS}
     return (
         checked.withColumns({**apart, "is_return": F.expr("coalesce(volume_liters < 0, false)")})
         .groupBy(*SALES_KEY, REASON, *apart)
@@ -135,7 +139,7 @@ def with_exact_tier(outlets: DataFrame) -> DataFrame:
 
 
 def with_approximate_tier(outlets: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Add the quartiles from a one-pass sketch, whose rank error is at most ``1 / accuracy``, and the tier they give."""
+    """Add quartiles from a one-pass sketch, with a rank error of at most ``1 / accuracy``, and the tier they give."""
     sketched = outlets.agg(F.percentile_approx("avg_monthly_volume", list(QUARTILES.values()), accuracy)).first()[0]
     cuts = sketched or [None] * len(QUARTILES)
     quartiles = {name: F.lit(cut).cast("double") for name, cut in zip(QUARTILES, cuts)}

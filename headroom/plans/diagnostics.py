@@ -98,13 +98,18 @@ def flatline_sensitivity(panel: DataFrame, thresholds_pct: Sequence[int]) -> Dat
 
 def censoring_bias(model_input: DataFrame) -> DataFrame:
     """Censored against uncensored months. If they differ much, a model of the one says little about the other."""
-    means = {"mean_cv": "volume_cv", "mean_driver_catchment": "poi_driver_catchment", "mean_cannibal_risk": "poi_cannibal_risk"}
+    means = {
+        "mean_cv": "volume_cv",
+        "mean_driver_catchment": "poi_driver_catchment",
+        "mean_cannibal_risk": "poi_cannibal_risk",
+    }
     sides = model_input.groupBy("is_censored").agg(
         F.count("*").alias("panel_rows"),
         F.count_distinct("outlet_id").alias("outlets"),
         *(F.avg(column).alias(name) for name, column in means.items()),
     )
-    return with_share(sides, "row_pct", "panel_rows", 100).select("is_censored", "panel_rows", "row_pct", "outlets", *means)
+    compared = with_share(sides, "row_pct", "panel_rows", scale=100)
+    return compared.select("is_censored", "panel_rows", "row_pct", "outlets", *means)
 
 
 def feature_correlations(model_input: DataFrame) -> DataFrame:

@@ -76,7 +76,10 @@ def rewrite_narratives(narrated: DataFrame, open_writer: WriterFactory | None, c
     """
     facts = F.to_json(F.struct(*CONTEXT, "cooler_count", "market_class", "risk_class"))
     drafts = narrated.select(
-        "outlet_id", F.concat(F.lit(_BRIEF), facts).alias("prompt"), "narrative", F.lit("rules").alias("narrative_source")
+        "outlet_id",
+        F.concat(F.lit(_BRIEF), facts).alias("prompt"),
+        "narrative",
+        F.lit("rules").alias("narrative_source"),
     )
     if open_writer is None:
         return drafts

@@ -22,7 +22,8 @@ def assign_peer_groups(master: DataFrame, sales: DataFrame) -> DataFrame:
     """Each clean outlet's ``peer_group``: its first distributor, its type and its volume tier."""
     # A numeric month keeps the pass over all sales in a hash aggregation; a minimum of structs would sort them.
     starts = sales.groupBy("outlet_id", "distributor_id").agg(F.expr("min(shiftleft(bigint(yr), 32) + mon) AS since"))
-    firsts = starts.groupBy("outlet_id").agg(F.expr("min((since, distributor_id)).distributor_id AS first_distributor_id"))
+    earliest = F.expr("min((since, distributor_id)).distributor_id AS first_distributor_id")
+    firsts = starts.groupBy("outlet_id").agg(earliest)
     traits = ["first_distributor_id", "outlet_type", "dynamic_tier"]
     outlets = master.join(firsts, "outlet_id", "left").fillna({"first_distributor_id": _NO_DISTRIBUTOR})
     return outlets.select("outlet_id", *traits, F.concat_ws("_", *traits).alias("peer_group"))
@@ -47,7 +48,7 @@ def product_ranges(sales: DataFrame) -> DataFrame:
 
 
 def sku_penetration(sales: DataFrame, peers: DataFrame, ranges: DataFrame, rules: DemandRules) -> DataFrame:
-    """Per peer group and product: the share of outlets that sell it, whether that makes it core, and the median month."""
+    """Per peer group and product: the share of outlets that sell it, whether it is core, and the median month."""
     product = ["peer_group", "sku_id"]
     sellers = ranges.join(peers, "outlet_id").groupBy(*product).agg(F.count("*").alias("shops_selling"))
     volumes = peer_monthly_volumes(sales, peers)

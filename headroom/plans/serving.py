@@ -97,12 +97,13 @@ def saturation_distribution(mart: DataFrame) -> DataFrame:
 
 
 def footfall_percentiles(outlets: DataFrame, surroundings: DataFrame) -> DataFrame:
-    """Each outlet's gravity and its percentile in the network per group of drivers; outlets count by their ``weight``."""
+    """Each outlet's gravity and its percentile per group of footfall drivers. Outlets count by their ``weight``."""
     gravities = ", ".join(f"'{group}', coalesce(gravity_group_{group}, 0)" for group in DRIVER_GROUPS)
     long = outlets.join(surroundings, "outlet_id", "left").selectExpr(
         "outlet_id", "weight", f"stack({len(DRIVER_GROUPS)}, {gravities}) AS (driver_group, gravity)"
     )
-    return with_percentile_rank(materialize(long), "driver_group", "gravity", F.col("weight"), "outlet_id").drop("weight")
+    ranked = with_percentile_rank(materialize(long), "driver_group", "gravity", F.col("weight"), "outlet_id")
+    return ranked.drop("weight")
 
 
 def most_lopsided(percentiles: DataFrame) -> DataFrame:

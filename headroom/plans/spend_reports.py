@@ -101,7 +101,9 @@ def spot_check_list(plan: DataFrame, count: int) -> DataFrame:
     )
 
 
-def scenario_deltas(scenario_plans: DataFrame, baseline: DataFrame, grid: ScenarioGrid, rules: BudgetRules) -> DataFrame:
+def scenario_deltas(
+    scenario_plans: DataFrame, baseline: DataFrame, grid: ScenarioGrid, rules: BudgetRules
+) -> DataFrame:
     """Every scenario's totals, those of a baseline plan, and the differences."""
     base = baseline.agg(*funding_totals()).first()
     scenarios = literal_table(

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the call site of every column expression costs more than planning the wide feature table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spares every pass of a learner the acknowledgement delay of a loopback connection.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,8 +33,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for steps that compute much on few bytes, which adaptive execution would merge into one task."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for steps whose cost adaptive execution cannot judge from their bytes, such as Python and state.
+
+    Spark's default of 200 is meant for a cluster, so a single machine that has not chosen a number gets one per core.
+    """
+    context = spark.sparkContext
+    fallback = "1" if context.master.startswith("local") else "200"
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", fallback)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

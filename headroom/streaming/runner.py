@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from headroom.session import task_count
 from headroom.sources.storage import MARK_SUCCESS, exists, is_file
 from headroom.sources.versioned import UpsertTable
 
@@ -29,8 +30,8 @@ _STATE_ON_DISK = {
 class LiveTable:
     """A stored table, a stream of changes to it, and how one batch of those is applied.
 
-    Whatever ``apply_batch`` writes is a version numbered by the batch, and rests only on earlier versions. Spark replays
-    an unfinished batch under the same number, so a restart neither loses nor doubles a row.
+    Whatever ``apply_batch`` writes is a version numbered by the batch, and rests only on earlier versions. Spark
+    replays an unfinished batch under the same number, so a restart neither loses nor doubles a row.
     """
 
     table: UpsertTable
@@ -40,7 +41,8 @@ class LiveTable:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for instance with ``processingTime="1 minute"``."""
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply_batch).trigger(**trigger)
-        with _defaults(self.table.spark, _STATE_ON_DISK):
+        spark = self.table.spark
+        with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.option("checkpointLocation", f"{self.table.path}_checkpoint").start()
 
     def catch_up(self) -> DataFrame:

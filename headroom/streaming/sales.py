@@ -70,7 +70,8 @@ def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
     table = UpsertTable(folder.spark, folder.path("counts"), schema, keys, summed("line_count"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, with_each_tag(uploads.check(batch)).groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
+        tags = with_each_tag(uploads.check(batch))
+        table.upsert(batch_id, tags.groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
 
     return LiveTable(table, uploads.counted(), apply_batch)
 
@@ -80,7 +81,8 @@ def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTa
     month_schema = "outlet_id string, distributor_id string, yr int, mon int, volume double"
     months = UpsertTable(folder.spark, folder.path("months"), month_schema, PANEL_KEY, summed("volume"))
     outlet_schema = (
-        "outlet_id string, periods bigint, mean_volume double, max_volume double, volume_cv double, is_flatlined boolean"
+        "outlet_id string, periods bigint, mean_volume double, max_volume double, volume_cv double, "
+        "is_flatlined boolean"
     )
     outlets = UpsertTable(folder.spark, folder.path("outlets"), outlet_schema, ["outlet_id"])
 

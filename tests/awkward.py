@@ -66,7 +66,8 @@ def _sales(chance):
     }
     lines += [(*usual[:at], value, *usual[at + 1 :]) for at, values in oddities.items() for value in values] * 2
     lines += [usual] * 500
-    lines += [("OUT_00003", 2025, 7, "DIST_W_03", "SKU_01", 1.0, 1.0), ("OUT_00004", 2024, 13, "DIST_C_01", "SKU_01", 1.0, 1.0)]
+    lines.append(("OUT_00003", 2025, 7, "DIST_W_03", "SKU_01", 1.0, 1.0))
+    lines.append(("OUT_00004", 2024, 13, "DIST_C_01", "SKU_01", 1.0, 1.0))
     lines += [("OUT_00059", 2025, month, "DIST_W_01", "SKU_09", volume, 1.0) for month, volume in ((1, 8.0), (2, -8.0))]
     lines += [("OUT_00060", 2025, month, "DIST_W_01", "SKU_09", -9000.0 + month, 1.0) for month in (1, 2)]
     chance.shuffle(lines)
@@ -87,7 +88,13 @@ def _master(chance):
 
 
 def _coordinates(chance):
-    odd = [("OUT_00005", 80.0, 7.0), ("OUT_00006", nan, 80.0), ("OUT_00007", 5.9, 81.9), (None, None, 80.0), (" ", 0.0, 0.0)]
+    odd = [
+        ("OUT_00005", 80.0, 7.0),
+        ("OUT_00006", nan, 80.0),
+        ("OUT_00007", 5.9, 81.9),
+        (None, None, 80.0),
+        (" ", 0.0, 0.0),
+    ]
     shared = [(outlet, 7.0, 80.0) for outlet in OUTLETS[20:40]]
     return odd + shared + [(outlet, chance.gauss(7, 0.012), chance.gauss(80, 0.012)) for outlet in OUTLETS[1:]]
 
@@ -102,7 +109,10 @@ def _places(chance):
         ("other", None, "School", 80.0, 7.0),
     ]
     stacked = [(f"stall{number}", None, "cafe", 80.0, 7.0) for number in range(60)]
-    crowded = [(f"class{number}", None, "school", chance.gauss(80.015, 0.003), chance.gauss(7.01, 0.003)) for number in range(90)]
+    crowded = [
+        (f"class{number}", None, "school", chance.gauss(80.015, 0.003), chance.gauss(7.01, 0.003))
+        for number in range(90)
+    ]
     spread = [(name, name, name, chance.gauss(79.995, 0.005), chance.gauss(6.995, 0.005)) for name in CATEGORIES]
     return odd + stacked + crowded + spread + [("class0", "Moved", "bar", 80.02, 7.0)]
 
@@ -121,13 +131,16 @@ def _seasons():
 
 
 def _holidays():
-    dates = ["2025-03-01T00:00:00Z", "2025-03-01", "2025-03-31T23:00:00-08:00", "2026-01-14", "2025-02-30", "2025-3-1", "", None]
-    return [(date, name, kind) for date in dates for name, kind in (("Feast", "Public"), ("feast", "Bank"), (" ", None))]
+    dates = ["2025-03-01T00:00:00Z", "2025-03-01", "2025-03-31T23:00:00-08:00", "2026-01-14"]
+    unreadable = ["2025-02-30", "2025-3-1", "", None]
+    labels = [("Feast", "Public"), ("feast", "Bank"), (" ", None)]
+    return [(date, *label) for date in dates + unreadable for label in labels]
 
 
 def _map_places():
     point = struct.pack("<BIdd", 1, 1, 80.123456789, -7.5)
-    geometries = [point, point, struct.pack(">BIdd", 0, 1, 79.5, 9.9), point[:20], struct.pack("<BIdd", 1, 2, 1.0, 1.0), None]
+    big_endian, not_a_point = struct.pack(">BIdd", 0, 1, 79.5, 9.9), struct.pack("<BIdd", 1, 2, 1.0, 1.0)
+    geometries = [point, point, big_endian, point[:20], not_a_point, None]
 
     def place(geometry=point, category="gym", west=79.5, names=None):
         return "id", names, {"primary": category, "alternate": ["gym"]}, {"xmin": west, "ymin": 9.9}, geometry
@@ -152,7 +165,14 @@ def _export_lines(sales):
             "\r",
             None,
         ],
-        "outlet_master": ["OUT_00003,,5,", "OUT_00003,Medium,,", 'OUT_70000,,,"A ""B"", C"', "OUT_00009,Small,,", ",Large,1,Kiosk", "OUT_00010,Large,128,"],
+        "outlet_master": [
+            "OUT_00003,,5,",
+            "OUT_00003,Medium,,",
+            'OUT_70000,,,"A ""B"", C"',
+            "OUT_00009,Small,,",
+            ",Large,1,Kiosk",
+            "OUT_00010,Large,128,",
+        ],
         "holiday_list": [],
         "unknown": ["a,b"],
     }

@@ -68,7 +68,8 @@ def assert_density(curve, values):
     """A 200-point curve is within 0.1% of the exact Gaussian kernel density of the values."""
     values, x = np.array(values, dtype=float), np.array([row.x for row in curve])
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
-    exact = np.array([np.exp(-(((at - values) / bandwidth) ** 2) / 2).mean() for at in x]) / bandwidth / np.sqrt(2 * np.pi)
+    kernels = np.array([np.exp(-(((at - values) / bandwidth) ** 2) / 2).mean() for at in x])
+    exact = kernels / bandwidth / np.sqrt(2 * np.pi)
     assert (curve[0].value_count, curve[0].bandwidth) == pytest.approx((len(values), bandwidth))
     assert x == pytest.approx(np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200))
     assert [row.density for row in curve] == pytest.approx(exact, abs=exact.max() / 1000)

@@ -69,7 +69,8 @@ def test_scenario_deltas_sum_up_the_sweep(spark, sample, scenarios):
     plans, base = scenarios.groupby(["budget", "shock_pct"]), sample.plan.where("trade_spend > 0").toPandas()
     assert deltas.delta_outlets.tolist() == (plans.size() - len(base)).tolist()
     assert deltas.delta_spend.tolist() == (plans.trade_spend.sum() - base.trade_spend.sum()).tolist()
-    assert deltas.delta_revenue.tolist() == pytest.approx((250 * (plans.shocked_lift.sum() - base.volume_lift.sum())).tolist())
+    gained = plans.shocked_lift.sum() - base.volume_lift.sum()
+    assert deltas.delta_revenue.tolist() == pytest.approx((250 * gained).tolist())
 
 
 def test_predictions_file_replaces_the_peer_ceilings(spark, awkward, tmp_path):
@@ -78,11 +79,14 @@ def test_predictions_file_replaces_the_peer_ceilings(spark, awkward, tmp_path):
     mart = sorted(dashboard.outlet_serving_mart(spark, awkward, str(path)).collect())
     assert [row.volume_lift for row in mart] == [90000.5 - mart[0].avg_monthly_volume, 0]
     assert evaluation.network_growth_check(spark, awkward, str(path)).first().potential_total == 90000.5
-    assert [row.has_gap for row in sorted(evaluation.growth_gap_ranking(spark, awkward, str(path)).collect())] == [True, False]
+    ranking = sorted(evaluation.growth_gap_ranking(spark, awkward, str(path)).collect())
+    assert [row.has_gap for row in ranking] == [True, False]
 
 
 def test_dashboard_filters(spark, sample):
-    figures = dashboard.spend_kpis(spark, sample, provinces=["Western"], distributors=["DIST_W_02", "DIST_C_01"], funded_only=True)
+    figures = dashboard.spend_kpis(
+        spark, sample, provinces=["Western"], distributors=["DIST_W_02", "DIST_C_01"], funded_only=True
+    )
     rows = sorted(figures.collect())
     assert [row[:2] for row in rows] == [("All", "All"), ("Western", "All"), ("Western", "DIST_W_02")]
     assert len({row[2:4] for row in rows}) == 1 and rows[0].outlets == rows[0].funded_outlets > 0
@@ -99,7 +103,8 @@ def test_narratives_state_each_outlets_own_facts(spark, sample):
     rows = dashboard.outlet_narratives(spark, sample).join(context, "outlet_id").collect()
     assert {row.market_class for row in rows} == {"goldmine", "saturated", "balanced"}
     for row in rows:
-        assert row.named_drivers == [name for name, score in zip(row.top_drivers[:2], row.top_driver_scores) if score > 0]
+        strongest = zip(row.top_drivers[:2], row.top_driver_scores)
+        assert row.named_drivers == [name for name, score in strongest if score > 0]
         facts = [row.outlet_id, row.dynamic_tier, row.market_class, row.risk_class, *row.named_drivers]
         assert all(fact in row.narrative for fact in facts)
         assert row.narrative.count(" Traffic") == len(row.named_drivers)

@@ -30,7 +30,8 @@ def test_points_survive_a_round_trip_bit_for_bit(spark, order, flag):
     values = [0.0, -0.0, 5e-324, 2.2e-308, 1.7976931348623157e308, math.inf, -math.inf, math.nan]
     values += [chance.uniform(-180, 180) for _ in range(200)]
     points = list(zip(values, reversed(values)))
-    table = literal_table(spark, [[struct.pack(f"{order}BIdd", flag, 1, *point)] for point in points], "geometry binary")
+    geometries = [[struct.pack(f"{order}BIdd", flag, 1, *point)] for point in points]
+    table = literal_table(spark, geometries, "geometry binary")
     assert [repr(tuple(row)) for row in table.select(*wkb_point("geometry")).collect()] == list(map(repr, points))
 
 
@@ -62,7 +63,8 @@ def redfearn(latitude, longitude, grid):
     """The same projection by other formulas: an iterated datum shift, an integrated meridian and Redfearn's series."""
     phi, lam = math.radians(latitude), math.radians(longitude)
     normal = WGS84.semi_major_axis / math.sqrt(1 - WGS84.eccentricity_squared * math.sin(phi) ** 2)
-    axes = [math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), (1 - WGS84.eccentricity_squared) * math.sin(phi)]
+    polar = (1 - WGS84.eccentricity_squared) * math.sin(phi)
+    axes = [math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), polar]
     x, y, z = normal * np.array(axes) + grid.datum_shift
     a, e2 = grid.ellipsoid.semi_major_axis, grid.ellipsoid.eccentricity_squared
     for _ in range(20):
@@ -81,7 +83,8 @@ def test_national_grid_agrees_with_other_formulas_to_a_millimetre(spark, sample)
     rows = project_to_national_grid(spark, sample).join(sample.coordinates, "outlet_id").collect()
     assert len(rows) == sample.coordinates.count()
     for row in rows:
-        assert (row.easting, row.northing) == pytest.approx(redfearn(row.latitude, row.longitude, NATIONAL_GRID), abs=1e-3)
+        expected = redfearn(row.latitude, row.longitude, NATIONAL_GRID)
+        assert (row.easting, row.northing) == pytest.approx(expected, abs=1e-3)
 
 
 def test_grid_reproduces_a_known_utm_position(spark):

@@ -76,7 +76,7 @@ def test_silver_rerun_replaces_tables_but_extends_the_manifest(spark, config, la
 def test_losing_a_row_fails_before_anything_is_replaced(spark, config, lake):
     market = Market(spark, config)
     with pytest.raises(RowsLostError):
-        publish(lake, market.run, "holiday_list", market.raw("holiday_list"), market.checked_holidays.where("row_id > 1"))
+        publish(lake, market.run, "holiday_list", market.raw("holiday_list"), market.checked_holidays.offset(1))
     assert not lake.has("silver/holiday_list")
 
 

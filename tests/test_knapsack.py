@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from headroom.operators.knapsack import Knapsack, Terms
-from headroom.operators.spaced_knapsack import best_spaced_plan
+from headroom.operators.spaced_knapsack import best_spaced_plan, choose_spaced_items
+from headroom.sources.storage import literal_table
 
 ITEMS = 14
 ALL_PLANS = np.array(list(product([0.0, 1.0], repeat=ITEMS)))
@@ -57,4 +58,15 @@ def test_plan_with_spacing(seed):
     x, y = items["x"].to_numpy(), items["y"].to_numpy()
     conflicts = np.triu(np.hypot(x[:, None] - x, y[:, None] - y) <= 1, k=1)
     spaced = ((ALL_PLANS @ conflicts) * ALL_PLANS).sum(axis=1) == 0
-    assert_near_best(best_spaced_plan(items, terms, spacing=1), items, terms, spaced)
+    plan, _ = best_spaced_plan(items, terms, spacing=1)
+    assert_near_best(plan, items, terms, spaced)
+
+
+def test_items_that_miss_the_first_shortlist_can_still_win(spark):
+    """Two flanks together beat the crowd between them, which hides them from every greedy thinning."""
+    crowd = [(f"crowd {number}", 100.0 + number, 0.0) for number in range(20)]
+    rows = [*crowd, ("east flank", 90.0, 0.9), ("west flank", 90.0, -0.9), ("remote", 1.0, 50.0)]
+    items = literal_table(spark, rows, "item string, value double, x double")
+    placed = items.selectExpr("*", "0D AS y", "'all' AS group", "3 AS price")
+    decided = choose_spaced_items(placed, Terms(9, 0, PRICES, (0, 0)), spacing=1)
+    assert {row.item for row in decided.where("is_chosen").collect()} == {"east flank", "west flank", "remote"}

@@ -22,7 +22,8 @@ def made_up_rows(spark, seed, count):
     size, kind, known = chance.integers(0, 20, count), chance.choice(list("abc"), count), chance.random(count) < 0.7
     mean, spread = 5.0 * size + 60 * (kind == "b") - 30 * ~known, 2.0 + size
     sparse = [0.0 if is_known else None for is_known in known]
-    columns = (size, kind, np.array(sparse), chance.random(count), np.ones(count), mean, spread, chance.normal(mean, spread))
+    noise, target = chance.random(count), chance.normal(mean, spread)
+    columns = (size, kind, np.array(sparse), noise, np.ones(count), mean, spread, target)
     schema = "size int, kind string, sparse double, noise double, constant double, mean double, spread double, y double"
     return literal_table(spark, zip(*(column.tolist() for column in columns)), schema)
 

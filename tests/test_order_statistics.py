@@ -73,7 +73,8 @@ def test_histogram_agrees_with_numpy(spark, values):
 def test_density_is_close_to_the_exact_one(spark):
     chance = np.random.default_rng(4)
     series = {"outlier": [*chance.normal(size=20_000).tolist(), 1e5], "pair": [0.0, 1.0], "flat": [2.0, 2.0, None]}
-    table = literal_table(spark, [(name, v) for name, values in series.items() for v in values], "name string, v double")
+    rows = [(name, value) for name, values in series.items() for value in values]
+    table = literal_table(spark, rows, "name string, v double")
     curves = sorted(kernel_density(table, "name", "v").collect())
     assert len(curves) == 400
     assert_density(curves[:200], series["outlier"])

@@ -18,7 +18,7 @@ def test_settings_file_overrides_only_what_it_names(tmp_path):
     assert (spend.distributors, spend.new_cooler.minimum, spend.new_cooler.cost) == (("DIST_C_01",), 3, 90_000)
 
 
-@pytest.mark.parametrize("text", ["", 'raw_dir = "raw"\n[spend]\nbudgit = 1', 'raw_dir = "raw"\n[spend.promotion]\ncost = 0'])
+@pytest.mark.parametrize("text", ["", 'raw_dir = "raw"\nspend.budgit = 1', 'raw_dir = "raw"\nspend.promotion.cost = 0'])
 def test_mistaken_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises(ValueError):
@@ -27,7 +27,7 @@ def test_mistaken_settings_are_refused(tmp_path, text):
 
 def test_distances_can_be_measured_on_the_national_grid(spark, awkward):
     on_grid = Config(awkward.config.raw_dir, catchment=CatchmentRules(plane="national_grid"))
-    local, grid = (spatial.outlet_poi_gravity(spark, source).selectExpr("sum(gravity)").first()[0] for source in (awkward, on_grid))
+    local, grid = (spatial.outlet_poi_gravity(spark, source).toPandas().gravity.sum() for source in (awkward, on_grid))
     assert grid != local and grid == pytest.approx(local, rel=0.01)
 
 

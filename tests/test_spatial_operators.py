@@ -9,7 +9,7 @@ from headroom.sources.storage import literal_table
 
 
 def scatter(seed, count):
-    """A third on one spot, a third in a crowd across a tile corner, the rest far and wide, and two exactly 100 apart."""
+    """A third on one spot, a third in a crowd on a tile corner, the rest far and wide, and two exactly 100 apart."""
     chance = np.random.default_rng(seed)
     stacked = np.full((count // 3, 2), 40.0)
     crowd, wide = chance.normal(0, 90, (count // 3, 2)), chance.uniform(-4000, 4000, (count // 3, 2))
@@ -21,7 +21,7 @@ def distances(left, right):
 
 
 def point_table(spark, points):
-    return literal_table(spark, [(index, *point) for index, point in enumerate(points.tolist())], "id int, x double, y double")
+    return literal_table(spark, zip(range(len(points)), *points.T.tolist()), "id int, x double, y double")
 
 
 @pytest.mark.parametrize("with_mass", [False, True], ids=["collapsing", "exhaustive"])
