@@ -47,7 +47,7 @@ def raw_volume_profile(spark: SparkSession, source: Source) -> DataFrame:
 def log_volume_density(spark: SparkSession, source: Source) -> DataFrame:
     """The density curves of log volume before and after cleaning, at 200 points each."""
     market = open_market(spark, source)
-    return diagnostics.log_volume_density(market.raw("transactions_history"), market.netted_sales)
+    return diagnostics.log_volume_density(raw=market.raw("transactions_history"), clean=market.netted_sales)
 
 
 def volume_spread_histogram(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,3 +58,8 @@ def volume_spread_histogram(spark: SparkSession, source: Source) -> DataFrame:
 def smoothing_effect(spark: SparkSession, source: Source) -> DataFrame:
     """One row comparing the average outlet's month-to-month spread before and after smoothing."""
     return diagnostics.smoothing_effect(*open_market(spark, source).together("netted_sales", "panel"))
+
+
+def smoothing_volume_density(spark: SparkSession, source: Source) -> DataFrame:
+    """The density curves of log monthly volume before and after smoothing, at 200 points each."""
+    return diagnostics.smoothing_density(*open_market(spark, source).together("netted_sales", "panel"))

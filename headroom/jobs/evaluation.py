@@ -21,6 +21,11 @@ def cv_threshold_sensitivity(
     return diagnostics.flatline_sensitivity(open_market(spark, source).panel, thresholds_pct)
 
 
+def volume_cv_histogram(spark: SparkSession, source: Source) -> DataFrame:
+    """A 100-bin histogram of the variation over all selling months, from which to choose the flatline threshold."""
+    return diagnostics.variation_histogram(open_market(spark, source).panel)
+
+
 def censoring_bias_check(spark: SparkSession, source: Source) -> DataFrame:
     """Censored against uncensored months in share, variation and surroundings."""
     return diagnostics.censoring_bias(open_market(spark, source).model_input)

@@ -99,7 +99,7 @@ class Knapsack:
         ranges = [(np.zeros_like(affordable), affordable)]
         while ranges:
             fewest, most = ranges.pop()
-            bracket = _FloorPlanner(values, fewest, most, self.terms, self.minimum_counts).bracket()
+            bracket = _FloorSearch(values, fewest, most, self.terms, self.minimum_counts).bracket()
             if bracket is None:
                 continue
             taken = [rows[:n] for group, counts in zip(classes, bracket.fitting) for rows, n in zip(group, counts)]
@@ -135,7 +135,7 @@ class _Bracket:
     bound: float
 
 
-class _FloorPlanner:
+class _FloorSearch:
     """Finds counts per group and price that keep every floor, by charging for money instead of limiting it."""
 
     def __init__(

@@ -62,7 +62,7 @@ def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = _ROWS_PER_TASK
     A huge count is first cut into portions that go to different tasks.
     """
     portions = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {rows_per_task})) AS _done")
-    copies = portions.repartition(*portions.columns).selectExpr(
+    copies = portions.repartition(task_count(rows.sparkSession), *portions.columns).selectExpr(
         "*", f"explode(sequence(1L, least({times} - _done, {rows_per_task}))) AS _copy"
     )
     return copies.drop(times, "_done", "_copy")

@@ -30,7 +30,9 @@ def histogram(table: DataFrame, value: str, bins: int) -> DataFrame:
     if low == high:
         low, high = low - 0.5, high + 0.5
     edges = np.linspace(low, high, bins + 1).tolist()
-    bin_no = F.expr(" + ".join(f"int({value} >= {edge!r}D)" for edge in edges[:-1]))
+    # Division finds the nearest edge, and comparing with that very edge decides the side exactly.
+    nearest = F.rint((F.col(value) - low) / (high - low) * bins).cast("int")
+    bin_no = F.least(nearest + (F.col(value) >= F.lit(edges)[nearest]).cast("int"), F.lit(bins))
     counts = table.groupBy(bin_no.alias("bin_no")).agg(F.count("*").alias("value_count"))
     layout = literal_table(table.sparkSession, zip(range(1, bins + 1), edges, edges[1:]), schema)
     return layout.join(counts, "bin_no", "left").fillna({"value_count": 0})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,13 +56,26 @@ def master_decay(checked_master: DataFrame) -> DataFrame:
     )
 
 
-def log_volume_density(transactions: DataFrame, sales: DataFrame) -> DataFrame:
-    """The densities of ln(1 + volume) in the ``raw`` lines and in the ``clean`` sales."""
-    raw, clean = (
-        table.select(F.lit(series).alias("series"), F.log1p(finite("volume_liters")).alias("log_volume"))
-        for series, table in (("raw", transactions), ("clean", sales))
+def log_volume_density(**series: DataFrame) -> DataFrame:
+    """The density of ln(1 + ``volume_liters``) in each named table."""
+    logs = (
+        table.select(F.lit(name).alias("series"), F.log1p(finite("volume_liters")).alias("log_volume"))
+        for name, table in series.items()
     )
-    return kernel_density(raw.unionByName(clean), "series", "log_volume")
+    return kernel_density(reduce(DataFrame.unionByName, logs), "series", "log_volume")
+
+
+def smoothing_density(sales: DataFrame, panel: DataFrame) -> DataFrame:
+    """The density of log monthly volume as ``bought`` and as ``smoothed``, where bulk purchases should have shrunk."""
+    return log_volume_density(
+        bought=materialize(_outlet_months(sales)), smoothed=panel.selectExpr("total_volume AS volume_liters")
+    )
+
+
+def variation_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
+    """How many selling months have each coefficient of variation; a good flatline threshold lies in a valley."""
+    counted = histogram(panel.where("total_volume > 0"), "volume_cv", bins)
+    return counted.withColumnRenamed("value_count", "panel_rows")
 
 
 def spread_histogram(sales: DataFrame, bins: int = 50, limit: float = 500.0) -> DataFrame:
@@ -73,8 +87,7 @@ def spread_histogram(sales: DataFrame, bins: int = 50, limit: float = 500.0) ->
 
 def smoothing_effect(sales: DataFrame, panel: DataFrame) -> DataFrame:
     """The average outlet's month-to-month standard deviation, before and after smoothing."""
-    months = sales.groupBy("outlet_id", "yr", "mon").agg(F.sum("volume_liters").alias("volume"))
-    before = months.groupBy("outlet_id").agg(F.stddev_samp("volume").alias("before"))
+    before = _outlet_months(sales).groupBy("outlet_id").agg(F.stddev_samp("volume_liters").alias("before"))
     after = panel.groupBy("outlet_id").agg(F.stddev_samp("total_volume").alias("after"))
     return before.unionByName(after, allowMissingColumns=True).selectExpr(
         "count(before) AS raw_outlets",
@@ -154,3 +167,7 @@ def network_growth(panel: DataFrame, potentials: DataFrame) -> DataFrame:
     )
     growth = "try_divide(100 * (potential_total - max_monthly_total), max_monthly_total) AS growth_pct"
     return totals.selectExpr("*", growth)
+
+
+def _outlet_months(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("outlet_id", "yr", "mon").agg(F.sum("volume_liters").alias("volume_liters"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,6 +20,8 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Quotes are doubled as in RFC 4180, and padding is kept, since it may be the very reason a row was rejected.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -82,7 +86,20 @@ def input_bytes(table: DataFrame) -> int:
 
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path on storage that all executors share."""
-    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables made inside into one new folder and remove it afterwards, as a long run must."""
+    folder = scratch_path(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

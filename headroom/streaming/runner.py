@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.session import task_count
-from headroom.sources.storage import MARK_SUCCESS, exists, is_file
+from headroom.sources.storage import MARK_SUCCESS, exists, is_file, scratch_scope
 from headroom.sources.versioned import UpsertTable
 
 _CUT_FILES_PER_BATCH = 4
@@ -40,8 +40,13 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for instance with ``processingTime="1 minute"``."""
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply_batch).trigger(**trigger)
         spark = self.table.spark
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                self.apply_batch(batch, batch_id)
+
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
         with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.option("checkpointLocation", f"{self.table.path}_checkpoint").start()
 

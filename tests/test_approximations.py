@@ -50,6 +50,14 @@ def test_volume_densities(spark, sample, sample_dir):
         assert_density(curve, np.log1p(volumes[volumes > -1]))
 
 
+def test_smoothing_densities(spark, sample, sample_dir):
+    curves = sorted(data_audits.smoothing_volume_density(spark, sample).collect())
+    bought = exact("silver_transactions", sample_dir).groupby(["outlet_id", "yr", "mon"]).volume_liters.sum()
+    smoothed = exact("outlet_month_panel", sample_dir).total_volume
+    assert_density(curves[:200], np.log1p(bought[bought > -1]))
+    assert_density(curves[200:], np.log1p(smoothed[smoothed > -1]))
+
+
 def test_catchment_densities(spark, sample, sample_dir):
     curves = sorted(evaluation.catchment_density_by_censoring(spark, sample).collect())
     counts = exact("gold_model_input", sample_dir).groupby("is_censored").poi_driver_catchment

@@ -8,6 +8,7 @@ import pytest
 from headroom.config import CatchmentRules, Config
 from headroom.jobs import spatial
 from headroom.plans.ingest import extract_places
+from headroom.session import side_by_side
 from headroom.sources import storage
 
 
@@ -36,6 +37,14 @@ def test_scratch_tables_go_to_the_clusters_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outer = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        (inner,) = side_by_side(spark, lambda: storage.materialize(outer))
+        files = inner.inputFiles()
+    assert outer.count() == 3 and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

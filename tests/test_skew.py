@@ -29,6 +29,7 @@ def test_a_huge_count_is_repeated_in_portions(spark):
     counted = literal_table(spark, [("many", 1001), ("even", 200), ("one", 1)], "name string, times bigint")
     repeated = repeat_rows(counted, "times", rows_per_task=100)
     assert dict(repeated.groupBy("name").count().collect()) == {"many": 1001, "even": 200, "one": 1}
+    assert largest_partition(repeated) < 1001
 
 
 @pytest.mark.parametrize("job", [silver.silver_transactions, silver.quarantine_transactions])
