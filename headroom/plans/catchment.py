@@ -72,7 +72,8 @@ def on_plane(points: DataFrame, rules: CatchmentRules) -> DataFrame:
     if rules.plane == "local":
         return with_local_plane(points, rules.plane_latitude)
     if rules.plane == "national_grid":
-        return with_grid_position(points)
+        # Stored, or the optimizer would copy the whole series into every filter on x and y.
+        return materialize(with_grid_position(points))
     raise ValueError(f"Unknown plane {rules.plane!r}; use 'local' or 'national_grid'")
 
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings when it starts, so two must not start at once.
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class LiveTable:
                 self.apply_batch(batch, batch_id)
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        with _settings_lock, _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.option("checkpointLocation", f"{self.table.path}_checkpoint").start()
 
     def catch_up(self) -> DataFrame:

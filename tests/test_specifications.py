@@ -1,18 +1,22 @@
 """Every job with an exact result returns what its SQL says, on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from headroom.jobs import sql
+from headroom.session import side_by_side
 from tests.support import JOBS, assert_as_specified
 
 EXACT = sorted(JOBS.keys() & sql.definitions().keys())
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_job_matches_its_sql(request, spark, data, name):
-    market = request.getfixturevalue(data)
-    assert_as_specified(JOBS[name](spark, market), name, market.config.raw_dir)
+def test_job_matches_its_sql(spark, sample, awkward, empty, name):
+    def check(market):
+        assert_as_specified(JOBS[name](spark, market), name, market.config.raw_dir)
+
+    side_by_side(spark, partial(check, sample), partial(check, awkward), partial(check, empty))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(EXACT)))
