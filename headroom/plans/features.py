@@ -11,7 +11,7 @@ from headroom.config import DemandRules
 from headroom.functions.scalars import variation, weekend_days
 from headroom.operators.ranking import first_per_group
 from headroom.plans.catchment import CATCHMENT_FLAGS, PLACE_TOTALS, SPATIAL_SUMMARY
-from headroom.sources.schemas import PANEL_KEY, PANEL_ORDER
+from headroom.sources.schemas import MONTH_ORDINAL, PANEL_KEY, PANEL_ORDER
 
 PROFILE = ["outlet_size", "outlet_type", "dynamic_tier", "cooler_count", "avg_monthly_volume"]
 CALENDAR_NUMBERS = ["holiday_count", "number_of_weekends", "is_cultural_month", "is_high_season"]
@@ -162,6 +162,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def with_holdout_split(rows: DataFrame) -> DataFrame:
     """Add ``split_name``: censored rows are excluded, the last uncensored month validates and the rest trains."""
-    last_month = rows.where("is_censored = 0").selectExpr("max(struct(yr, mon))").scalar()
-    split = F.when(F.expr("is_censored = 1"), "excluded").when(F.struct("yr", "mon") == last_month, "validation")
-    return rows.withColumn("split_name", split.otherwise("train"))
+    year, month = rows.where("is_censored = 0").selectExpr("max(yr)", f"max_by(mon, {MONTH_ORDINAL})").first()
+    is_last = (F.col("yr") == year) & (F.col("mon") == month)
+    split = F.when(F.col("is_censored") == 1, "excluded").when(is_last, "validation").otherwise("train")
+    return rows.withColumn("split_name", split)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules
 from headroom.operators.quantiles import grouped_quantiles
-from headroom.sources.schemas import PANEL_KEY, SALES_KEY
+from headroom.sources.schemas import MONTH_ORDINAL, PANEL_KEY, SALES_KEY
 from headroom.sources.storage import materialize
 
 # Stands in for the distributor of an outlet that never bought.
@@ -20,8 +20,7 @@ _NO_DISTRIBUTOR = "nan"
 
 def assign_peer_groups(master: DataFrame, sales: DataFrame) -> DataFrame:
     """Each clean outlet's ``peer_group``: its first distributor, its type and its volume tier."""
-    # A numeric month keeps the pass over all sales in a hash aggregation; a minimum of structs would sort them.
-    starts = sales.groupBy("outlet_id", "distributor_id").agg(F.expr("min(shiftleft(bigint(yr), 32) + mon) AS since"))
+    starts = sales.groupBy("outlet_id", "distributor_id").agg(F.expr(f"min({MONTH_ORDINAL}) AS since"))
     earliest = F.expr("min((since, distributor_id)).distributor_id AS first_distributor_id")
     firsts = starts.groupBy("outlet_id").agg(earliest)
     traits = ["first_distributor_id", "outlet_type", "dynamic_tier"]

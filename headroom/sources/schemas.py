@@ -50,3 +50,5 @@ SALES_LINE = [*SALES_KEY, "volume_liters", "total_bill_value"]
 PANEL_KEY = ["outlet_id", "distributor_id", "yr", "mon"]
 # The order of an outlet's rows in time; the distributor decides within a month that two of them served.
 PANEL_ORDER = ["yr", "mon", "distributor_id"]
+# A number that orders rows by year and month, even impossible ones. Unlike a struct, it aggregates without a sort.
+MONTH_ORDINAL = "shiftleft(bigint(yr), 32) + mon"
