@@ -56,7 +56,7 @@ class CatchmentRules:
 
 @dataclass(frozen=True)
 class DemandRules:
-    """How observed sales are completed, smoothed and judged to be capped by supply."""
+    """How observed sales are completed, smoothed and found to be capped by supply."""
 
     core_penetration: float = 0.5
     smoothing_rows: int = 3

@@ -45,8 +45,8 @@ def spaced_candidate_selection(spark: SparkSession, source: Source) -> DataFrame
 def greedy_spend_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The reproducible plan: spaced candidates fund the floors first, then fill the budget. Also stored as CSV."""
     market = open_market(spark, source)
-    market.lake.write_csv("output/greedy_allocations", market.plan.select("outlet_id", "trade_spend"))
-    return market.plan.select("outlet_id", "distributor_id", "volume_lift", "trade_spend", "funded_by")
+    market.lake.write_csv("output/greedy_allocations", market.greedy_plan.select("outlet_id", "trade_spend"))
+    return market.greedy_plan.select("outlet_id", "distributor_id", "volume_lift", "trade_spend", "funded_by")
 
 
 def allocate_trade_spend(spark: SparkSession, source: Source, predictions_csv: str | None = None) -> DataFrame:

@@ -250,14 +250,18 @@ class Market:
         return allocation.thin_candidates(self.scored_candidates, self.config.spend)
 
     @Derived
-    def plan(self) -> DataFrame:
-        """The plan that reports describe: the reproducible greedy one, unless another is given."""
+    def greedy_plan(self) -> DataFrame:
         return materialize(allocation.greedy_plan(self.priced_outlets, self.spaced_candidates, self.config.spend))
 
     @Derived
     def optimised_plan(self) -> DataFrame:
         return materialize(allocation.optimised_plan(self.priced_outlets, self.scored_candidates, self.config.spend))
 
+    @Derived
+    def plan(self) -> DataFrame:
+        """The plan that reports describe: the reproducible greedy one, unless another is given."""
+        return self.greedy_plan
+
     @Derived
     def mart_with_spend(self) -> DataFrame:
         return serving.with_spend(self.mart, self.plan)

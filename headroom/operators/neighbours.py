@@ -192,8 +192,8 @@ def _pair_blocks(
         pairs = pairs.withColumn("horizon", surely_enough.over(Window.partitionBy("block", "kind")))
     needs_points = " OR ".join(dict.fromkeys(f"({measure.needs_points()})" for measure in measures))
     counted = max((measure.radius for measure in measures if isinstance(measure, CountWithin)), default=-1)
-    judged = pairs.withColumn("needs_points", F.expr(needs_points))
-    return judged.where(f"needs_points OR far <= {counted}").select("block", "place_block", "needs_points")
+    marked = pairs.withColumn("needs_points", F.expr(needs_points))
+    return marked.where(f"needs_points OR far <= {counted}").select("block", "place_block", "needs_points")
 
 
 def _fold_blocks(

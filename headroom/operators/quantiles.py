@@ -30,8 +30,8 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per group, with any further ``aggregates`` and a column per named quantile level of ``value``.
 
-    Values must be finite or null; nulls are skipped. Null keys form groups. ``table`` is judged by the size of what it
-    reads, so store it first if it has many more rows than that.
+    Values must be finite or null; nulls are skipped. Null keys form groups. ``table`` counts as small if what it
+    reads is, so store it first if it has many more rows than that.
     """
     group = (F.struct(*keys) if keys else F.lit(0)).alias("_group")
     counts = table.select(*keys, F.col(value).cast("double").alias("v"), F.lit(1).alias("n"))

@@ -107,7 +107,7 @@ def measure_surroundings(outlets: DataFrame, places: DataFrame, taxonomy: Taxono
 
 
 def catchment_changes(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
-    """By how much places that came or went (``is_removed``) change the driver and competitor counts near outlets."""
+    """By how much places that came or went (``is_removed``) change outlets' counts of drivers and competitors."""
     is_rival = F.col("poi_category").isin(taxonomy.categories(poi_role="competitor"))
     kind = is_rival.cast("int") + 2 * F.col("is_removed").cast("int")
     relevant = on_plane(places, rules).where(F.col("poi_category").isin(taxonomy.categories())).withColumn("kind", kind)

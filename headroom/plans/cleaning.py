@@ -46,7 +46,7 @@ def sales_lines(transactions: DataFrame) -> DataFrame:
 
 
 def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules) -> DataFrame:
-    """The checks that judge each line on its own. A negative volume is a return, not an error."""
+    """The checks that look at each line on its own. A negative volume is a return, not an error."""
     return (
         lines.transform(check_nulls, SALES_LINE)
         .transform(check_format, "outlet_id", rules.outlet_pattern)
@@ -94,7 +94,7 @@ def net_sales(checked: DataFrame) -> DataFrame:
 def outlet_activity(transactions: DataFrame) -> DataFrame:
     """Per raw outlet id, null included: its lines, products, total volume and average month, from one scan.
 
-    All raw lines count, so an outlet is judged on what its sales rep typed in, not on what survives cleaning.
+    All raw lines count, so an outlet is measured by what its sales rep typed in, not by what survives cleaning.
     """
     parts = transactions.groupingSets(
         [["outlet_id", "sku_id"], ["outlet_id", "yr", "mon"]], "outlet_id", "sku_id", "yr", "mon"
@@ -203,7 +203,7 @@ def check_holidays(holidays: DataFrame) -> DataFrame:
 
 
 def check_place_values(places: DataFrame) -> DataFrame:
-    """The checks that judge each place on its own. It needs no name."""
+    """The checks that look at each place on its own. It needs no name."""
     return check_nulls(with_finite_position(places), ["osm_id", "poi_category", "longitude", "latitude"])
 
 

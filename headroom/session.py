@@ -34,7 +34,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for steps whose cost adaptive execution cannot judge from their bytes, such as Python and state.
+    """Partitions for steps whose cost adaptive execution cannot tell from their bytes, such as Python and state.
 
     Spark's default of 200 is meant for a cluster, so a single machine that has not chosen a number gets one per core.
     """

@@ -21,7 +21,7 @@ _COUNTS = ["poi_driver_catchment", "poi_cannibal_risk", "poi_total_catchment"]
 def catchment_counts(
     stream: DataFrame, outlets: DataFrame, taxonomy: Taxonomy, folder: Lake, rules: CatchmentRules
 ) -> LiveTable:
-    """The drivers and competitors near each outlet. Invalid and repeated places go to ``quarantined_places``.
+    """Footfall drivers and competitors near each outlet. Invalid and repeated places go to ``quarantined_places``.
 
     Only the first row of a place id counts. Should an earlier row turn up after a later one, it takes that one's place,
     so the result does not depend on the order of the files.

@@ -20,7 +20,7 @@ from headroom.streaming.runner import LiveTable
 
 @dataclass(frozen=True)
 class Uploads:
-    """A stream of raw sales lines, and what is needed to judge them exactly as the batch job does."""
+    """A stream of raw sales lines, and what is needed to check them exactly as the batch job does."""
 
     stream: DataFrame
     outlets: ParentKeys
