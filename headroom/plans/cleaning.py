@@ -59,19 +59,19 @@ def check_sales_lines(lines: DataFrame, outlets: ParentKeys, rules: QualityRules
 
 
 def clean_transactions(
-    transactions: DataFrame, outlets: ParentKeys, activity: DataFrame, rules: QualityRules
+    transactions: DataFrame, outlets: ParentKeys, outlet_sizes: DataFrame, rules: QualityRules
 ) -> DataFrame:
     """The sales history checked and netted. Of a line that was uploaded several times, one copy can pass.
 
     For ordinary outlets all of it takes one shuffle, which also leaves each outlet's rows together for the aggregations
-    that follow. The lines of the few huge outlets are not brought together: they take the same steps on their own,
-    where each aggregation combines them on the map side and spreads them by its full key.
+    that follow. The lines of the few outlets with a huge ``line_count`` are not brought together: they take the same
+    steps on their own, where each aggregation combines them on the map side and spreads them by its full key.
     """
 
     def clean(part: DataFrame, parent: ParentKeys) -> DataFrame:
         return net_sales(check_retries(check_sales_lines(part, parent, rules)))
 
-    lines, huge = sales_lines(transactions), hot_keys(activity, "outlet_id", "line_count")
+    lines, huge = sales_lines(transactions), hot_keys(outlet_sizes, "outlet_id", "line_count")
     is_huge = is_among("outlet_id", huge)
     ordinary = clean(lines.where(~is_huge).repartition("outlet_id"), outlets)
     return ordinary.unionByName(clean(lines.where(is_huge), outlets.among(huge))) if huge else ordinary

@@ -50,7 +50,8 @@ class LiveTable:
                 self.apply_batch(batch, batch_id)
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        with _settings_lock, _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}
+        with _settings_lock, _defaults(spark, settings):
             return writer.option("checkpointLocation", f"{self.table.path}_checkpoint").start()
 
     def catch_up(self) -> DataFrame:
