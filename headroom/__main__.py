@@ -23,7 +23,8 @@ def main() -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headroom").setLevel(logging.INFO)
-    run_stages(Market(build_session(), config), arguments.stage, resume=not arguments.fresh)
+    with build_session() as spark:
+        run_stages(Market(spark, config), arguments.stage, resume=not arguments.fresh)
 
 
 if __name__ == "__main__":
