@@ -49,7 +49,7 @@ class ChanceLaw:
     decay: float
 
     def passages(self, scan: Column) -> Column:
-        """The segments that chance does not explain, each with its ``surprise``: minus the log of the expected count."""
+        """The segments that chance does not explain, with their ``surprise``: minus the log of the expected count."""
 
         def with_surprise(segment: Column) -> Column:
             return segment.withField("surprise", self.decay * segment["log_odds"] - F.log(self.rate * scan["words"]))
