@@ -71,7 +71,7 @@ class DemandRules:
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings of the boosted trees; ``headroom.ml.boosting`` explains waves."""
+    """Settings of the boosted trees. They draw nothing at random; ``seed`` is for the tests of a model that do."""
 
     max_trees: int = 300
     learning_rate: float = 0.05
@@ -80,8 +80,6 @@ class BoostingParams:
     min_leaf_rows: int = 20
     patience: int = 20
     max_bins: int = 32
-    trees_per_wave: int = 20
-    feature_share: float = 0.3
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -127,6 +125,8 @@ class BudgetRules:
     dominance_min_distance: float = 50.0
     goldmine_weight: float = 1.2
     revenue_per_liter: float = 250.0
+    # The effort spent on a plan that prices alone cannot prove good. What stays unproven is reported with the plan.
+    max_branches: int = 200
 
     def __post_init__(self) -> None:
         if not 0 < self.promotion.cost < self.refurbishment.cost < self.new_cooler.cost or self.promotion.minimum:
@@ -154,12 +154,14 @@ class Config:
 
     ``raw_dir`` holds the raw tables as ``<table>.parquet``. ``exports_dir`` may hold CSV deliveries as
     ``<dataset>/*.csv``, to be read instead of the table ``export_lines``. Results are written under ``lake_dir``;
-    without one they go to a scratch folder that lasts as long as the Spark application.
+    without one they go to a scratch folder that lasts as long as the Spark application. ``narrative_writer`` may name,
+    as ``module:function``, a ``WriterFactory`` that connects to a language model.
     """
 
     raw_dir: str
     lake_dir: str | None = None
     exports_dir: str | None = None
+    narrative_writer: str | None = None
     quality: QualityRules = QualityRules()
     catchment: CatchmentRules = CatchmentRules()
     demand: DemandRules = DemandRules()

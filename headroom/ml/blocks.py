@@ -1,7 +1,7 @@
 """A table cached on the executors as NumPy blocks, for learners that pass over it a hundred times.
 
-This is the one place where the library uses an RDD: a pass is a fold of arrays with no plan to optimise, and it reduces
-through a tree, which DataFrames do not offer.
+The blocks are an RDD: a pass is a fold of arrays with no plan to optimise, and it reduces through a tree, which
+DataFrames do not offer.
 """
 
 from __future__ import annotations
@@ -30,15 +30,21 @@ class Blocks:
     """Each block maps the table's column names to arrays; a column of equally long arrays becomes a matrix.
 
     Use it as a context manager, which releases the cache. The table should be a stored one: it is counted first, and a
-    lost block is rebuilt from it, or from the last checkpoint.
+    lost block is rebuilt from it, or from the last checkpoint. With a ``block_key``, a block holds the rows of one
+    value of that column, and the caller sees to it that they are not too many.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, block_key: str | None = None):
         self.rows = table.count()
-        busy_cores = min(table.sparkSession.sparkContext.defaultParallelism, self.rows // _MIN_PARTITION_ROWS)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        busy_cores = cores if block_key else min(cores, self.rows // _MIN_PARTITION_ROWS)
         partitions = max(1, busy_cores, math.ceil(self.rows / _MAX_PARTITION_ROWS))
-        packed = table.repartition(partitions).mapInArrow(_pack, "block binary").rdd
-        unpacked = packed.map(lambda row: pickle.loads(row.block))
+        if block_key:
+            groups = table.repartition(partitions, block_key).groupBy(block_key)
+            packed = groups.applyInArrow(lambda rows: pa.table(_as_one_row(rows.to_batches())), "block binary")
+        else:
+            packed = table.repartition(partitions).mapInArrow(_pack, "block binary")
+        unpacked = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._cached: list[RDD] = [unpacked.persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))
         self._updates = 0

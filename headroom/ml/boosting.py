@@ -1,18 +1,19 @@
 """Gradient-boosted trees for any quantile, which Spark ML's own booster cannot fit.
 
-Every split and every leaf value rests on all training rows: tasks add up histograms of their blocks, and the splits are
-chosen from the sums. One pass per tree level would mean thousands of Spark jobs, so trees grow in waves. The trees of a
-wave, for all the losses being fitted, start from the same residuals, see different random subsets of the features and
-share their passes. While ``trees_per_wave * learning_rate`` is at most 1, a wave is an average of trees that each lower
-the loss, so by convexity it lowers the loss too. ``trees_per_wave=1`` with ``feature_share=1`` is classical boosting.
+Every split and every leaf value rests on all training rows and all features: tasks add up histograms of their blocks,
+and the splits are chosen from the sums. One pass per tree level would mean thousands of Spark jobs, so trees are
+staggered. Each pass plants one tree, deepens the few that are growing, and finishes the oldest. A tree's shape follows
+the residuals of the pass that planted it. Its leaf values are fitted last, to the residuals that all earlier trees have
+left, so every tree is one boosting round.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections import deque
 from collections.abc import Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,19 @@ from headroom.ml.blocks import Block, Blocks, to_numpy
 from headroom.ml.losses import Loss
 from headroom.ml.trees import Sapling, Tree
 
-# The new trees of each model that is still learning, by the model's position.
-Wave = dict[int, list[Tree]]
+# Trees are subtracted on the fly until so many have gathered that rewriting the cached residuals pays.
+_TREES_PER_UPDATE = 8
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
+    """A fitted model. ``validation_losses`` has one entry per round, those after the best one included."""
+
     features: Features
     binning: Binning
     base: float
     trees: Sequence[Tree]
+    validation_losses: Sequence[float] = ()
 
     def prediction(self, vector: Column | None = None) -> Column:
         """The prediction for a row that has the model's feature columns, or for a ready-made feature vector."""
@@ -54,6 +58,19 @@ class BoostedTrees:
                 totals[self.features.names[feature]] += gain
         return totals
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=np.ndarray.tolist, separators=(",", ":"))
+
+    @classmethod
+    def from_json(cls, text: str) -> BoostedTrees:
+        stored = json.loads(text)
+        trees = [
+            Tree([tuple(split) for split in tree["splits"]], tree["gains"], tree["rows"], np.array(tree["values"]))
+            for tree in stored["trees"]
+        ]
+        binning = Binning(np.array(stored["binning"]["bin_of_cell"], np.uint8))
+        return cls(Features(**stored["features"]), binning, stored["base"], trees, stored["validation_losses"])
+
 
 def fit_boosted_trees(
     training: DataFrame,
@@ -65,136 +82,148 @@ def fit_boosted_trees(
 ) -> list[BoostedTrees]:
     """One model per loss, or none if there are no training rows. Features may be null; the target may not.
 
-    ``validation`` rows only decide when to stop: a model ends ``params.patience`` trees after its best validation loss,
-    and keeps the trees up to that point.
+    ``validation`` rows only decide when to stop: a model ends ``params.patience`` rounds after its best validation
+    loss, and keeps the trees up to that one. All models share their passes.
     """
+    if training.isEmpty():
+        return []
     features = Features.learn(training, feature_names, target)
     columns = [features.vector().alias("features"), F.col(target).cast("double").alias("target")]
-    with ExitStack() as caches:
-        train = caches.enter_context(Blocks(training.select(*columns)))
-        if not train.rows:
-            return []
-        held_out = None if validation is None else caches.enter_context(Blocks(validation.select(*columns)))
-        run = _Training(train, held_out if held_out and held_out.rows else None, losses, params)
-        while run.learning:
-            run.add_wave()
-        return [BoostedTrees(features, run.binning, model.base, model.trees[: model.best_size]) for model in run.models]
-
-
-@dataclass
-class _Progress:
-    loss: Loss
-    base: float
-    trees: list[Tree] = field(default_factory=list)
-    best_size: int = 0
-    best_loss: float = math.inf
-
-    def add(self, tree: Tree, validation_loss: float | None) -> None:
-        self.trees.append(tree)
-        if validation_loss is None or validation_loss < self.best_loss * (1 - 1e-9):
-            self.best_size, self.best_loss = len(self.trees), validation_loss
-
-
-class _Training:
-    """The models being fitted, and the cached blocks of ``bins`` with a row of ``residuals`` for each model."""
+    rows = training.select(*columns, F.lit(False).alias("is_held_out"))
+    validates = validation is not None and not validation.isEmpty()
+    if validates:
+        rows = rows.union(validation.select(*columns, F.lit(True)))
+    with Blocks(rows) as blocks:
+        counts = blocks.sum(lambda block: cell_counts(block["features"][~block["is_held_out"]]))
+        binning, bases = Binning.from_counts(counts, params.max_bins), _best_constants(blocks, losses)
+        blocks.update(lambda block: _binned(block, binning, bases))
+        models = [_Model(index, loss, params, validates) for index, loss in enumerate(losses)]
+        while learning := [model for model in models if not model.is_done]:
+            _one_pass(blocks, learning)
+    return [
+        BoostedTrees(features, binning, float(base), model.trees[: model.best_size], model.validation_losses)
+        for base, model in zip(bases, models)
+    ]
 
-    def __init__(self, train: Blocks, held_out: Blocks | None, losses: Sequence[Loss], params: BoostingParams):
-        self.train, self.held_out, self.params = train, held_out, params
-        self.random = np.random.default_rng(params.seed)
-        self.binning = binning = Binning.from_counts(train.sum(lambda b: cell_counts(b["features"])), params.max_bins)
-        bases = _best_constants(train, losses)
-        self.models = [_Progress(loss, float(base)) for loss, base in zip(losses, bases)]
-        for blocks in filter(None, (train, held_out)):
-            blocks.update(lambda b: {"bins": binning.apply(b["features"]), "residuals": b["target"] - bases[:, None]})
 
-    @property
-    def learning(self) -> dict[int, _Progress]:
-        return {
-            index: model
-            for index, model in enumerate(self.models)
-            if len(model.trees) < min(self.params.max_trees, model.best_size + self.params.patience)
-        }
-
-    def add_wave(self) -> None:
-        wave = self._grow_trees()
-        self._fit_leaves(wave)
-        curves = self._validation_curves(wave) if self.held_out else [[None] * len(trees) for trees in wave.values()]
-        for (index, trees), curve in zip(wave.items(), curves):
-            for tree, loss in zip(trees, curve):
-                self.models[index].add(tree, loss)
-        for blocks in filter(None, (self.train, self.held_out)):
-            blocks.update(lambda block: _subtract(block, wave))
-
-    def _grow_trees(self) -> Wave:
-        features = np.arange(len(self.binning.bin_of_cell))
-        visible = math.ceil(self.params.feature_share * len(features))
-        # All models get the same subsets, so a model does not depend on which others are fitted with it.
-        subsets = [self.random.permutation(features)[:visible] for _ in range(self.params.trees_per_wave)]
-        roots = self._measure([(index, Tree(), features, [0]) for index in self.learning])
-        saplings = [
-            (index, Sapling(subset, root, self.params))
-            for (index, model), (root,) in zip(self.learning.items(), roots)
-            for subset in subsets[: self.params.max_trees - len(model.trees)]
-        ]
-        while growing := [(index, sapling) for index, sapling in saplings if sapling.wanted]:
-            measured = self._measure([(index, s.tree, s.features, s.wanted) for index, s in growing])
-            for (_, sapling), histograms in zip(growing, measured):
-                sapling.grow(histograms)
-        return {model: [sapling.tree for index, sapling in saplings if index == model] for model in self.learning}
-
-    def _measure(self, requests: list[tuple[int, Tree, np.ndarray, list[int]]]) -> list[np.ndarray]:
-        """In one pass, for each model, tree, features and leaves asked for, those leaves' histograms."""
-        losses, width = [model.loss for model in self.models], self.params.max_bins
-        return self.train.sum(lambda block: [_measure_nodes(block, losses, width, *request) for request in requests])
-
-    def _fit_leaves(self, wave: Wave) -> None:
-        losses, leaves = [model.loss for model in self.models], self.params.max_leaves
+@dataclass(frozen=True)
+class _Request:
+    """What one model needs from a pass. The cached residuals lack the ``pending`` trees.
 
-        def leaf_totals(block: Block) -> list[np.ndarray]:
-            bins, residuals = block["bins"], block["residuals"]
-            return [
-                losses[index].leaf_totals((tree.leaf_positions(bins) for tree in trees), residuals[index], leaves)
-                for index, trees in wave.items()
-            ]
+    Each of ``growing`` is a tree, its wanted leaves, and how many pending trees had been finished when it was planted.
+    """
 
-        for (index, trees), totals in zip(wave.items(), self.train.sum(leaf_totals)):
-            for tree, steps in zip(trees, losses[index].leaf_steps(totals)):
-                tree.values = self.params.learning_rate * steps[: len(tree.leaves)]
+    model: int
+    loss: Loss
+    bins: int
+    pending: list[Tree]
+    growing: list[tuple[Tree, list[int], int]]
+    grown: Tree | None
+
+    def measure(self, block: Block) -> list[np.ndarray]:
+        """The validation loss, the leaf totals of the ``grown`` tree if there is one, and the others' histograms."""
+        train, history = block["training_rows"], [block["residuals"][self.model]]
+        for tree in self.pending:
+            history.append(history[-1] - tree.predict(block["bins"]))
+        bins = block["bins"][:, :train]
+        found = [np.array([self.loss.total(history[-1][train:])])]
+        if self.grown:
+            leaves = self.grown.leaf_positions(bins)
+            found.append(self.loss.leaf_totals(leaves, history[-1][:train], len(self.grown.leaves)))
+        return found + [self._histograms(bins, history[age][:train], tree, nodes) for tree, nodes, age in self.growing]
+
+    def _histograms(self, bins: np.ndarray, residuals: np.ndarray, tree: Tree, nodes: list[int]) -> np.ndarray:
+        """Nodes x features x 2 x bins."""
+        members = tree.members(bins, nodes)
+        rows = np.concatenate(members)
+        offsets = np.repeat(np.arange(len(nodes)) * self.bins, [len(of_node) for of_node in members])
+        # The row numbers are in range, and "wrap" skips NumPy's slower check that they are.
+        columns = bins.take(rows, axis=1, mode="wrap") if tree.splits else bins
+        totals = self.loss.histograms(offsets, columns, residuals[rows], len(nodes) * self.bins)
+        return totals.reshape(len(bins), 2, len(nodes), self.bins).transpose(2, 0, 1, 3)
 
-    def _validation_curves(self, wave: Wave) -> list[np.ndarray]:
-        """Each learning model's validation loss after every one of its new trees."""
-        losses = [model.loss for model in self.models]
 
-        def curve(block: Block, index: int) -> np.ndarray:
-            gained = np.cumsum([tree.predict(block["bins"]) for tree in wave[index]], axis=0)
-            return np.array([losses[index].total(residuals) for residuals in block["residuals"][index] - gained])
+@dataclass
+class _Model:
+    """One model's finished trees, and its growing ones with the number of trees that were finished at their start."""
 
-        return self.held_out.sum(lambda block: [curve(block, index) for index in wave])
+    index: int
+    loss: Loss
+    params: BoostingParams
+    validates: bool
+    trees: list[Tree] = field(default_factory=list)
+    saplings: deque[tuple[Sapling, int]] = field(default_factory=deque)
+    subtracted: int = 0
+    validation_losses: list[float] = field(default_factory=list)
+    best_size: int = 0
 
+    @property
+    def is_done(self) -> bool:
+        rounds = len(self.validation_losses if self.validates else self.trees)
+        return rounds >= min(self.params.max_trees, self.best_size + self.params.patience)
 
-def _best_constants(train: Blocks, losses: Sequence[Loss]) -> np.ndarray:
+    @property
+    def settled_trees(self) -> list[Tree]:
+        """The pending trees that come before the start of every growing one."""
+        return self.trees[self.subtracted : self.saplings[0][1] if self.saplings else None]
+
+    def request(self) -> _Request:
+        if len(self.trees) + len(self.saplings) < self.params.max_trees:
+            self.saplings.append((Sapling(self.params), len(self.trees)))
+        growing = [(s.tree, s.wanted, start - self.subtracted) for s, start in self.saplings if s.wanted]
+        grown = self.saplings[0][0].tree if self.saplings and not self.saplings[0][0].wanted else None
+        return _Request(self.index, self.loss, self.params.max_bins, self.trees[self.subtracted :], growing, grown)
+
+    def learn(self, request: _Request, measured: deque[np.ndarray]) -> None:
+        """Take this model's answers from the front of ``measured``."""
+        (loss,) = measured.popleft().tolist()
+        if self.validates and len(self.validation_losses) < len(self.trees):
+            best = self.validation_losses[self.best_size - 1] if self.best_size else math.inf
+            self.validation_losses.append(loss)
+            if loss < best * (1 - 1e-9):
+                self.best_size = len(self.trees)
+        if request.grown:
+            steps = self.loss.leaf_steps(measured.popleft())
+            self.trees.append(replace(self.saplings.popleft()[0].tree, values=self.params.learning_rate * steps))
+            self.best_size = self.best_size if self.validates else len(self.trees)
+        for sapling, _ in self.saplings:
+            if sapling.wanted:
+                sapling.grow(measured.popleft())
+
+
+def _one_pass(blocks: Blocks, models: list[_Model]) -> None:
+    requests = [model.request() for model in models]
+    measured = deque(blocks.sum(lambda block: [totals for request in requests for totals in request.measure(block)]))
+    for model, request in zip(models, requests):
+        model.learn(request, measured)
+    settled = {model.index: model.settled_trees for model in models}
+    if max(map(len, settled.values())) >= _TREES_PER_UPDATE:
+        blocks.update(lambda block: _subtract(block, settled))
+        for model in models:
+            model.subtracted += len(settled[model.index])
+
+
+def _best_constants(blocks: Blocks, losses: Sequence[Loss]) -> np.ndarray:
     def as_one_leaf(block: Block) -> list[np.ndarray]:
-        root = np.zeros(len(block["target"]), dtype=int)
-        return [loss.leaf_totals([root], block["target"], 1) for loss in losses]
+        targets = block["target"][~block["is_held_out"]]
+        return [loss.leaf_totals(np.zeros(len(targets), dtype=int), targets, 1) for loss in losses]
 
-    return np.array([loss.leaf_steps(totals)[0, 0] for loss, totals in zip(losses, train.sum(as_one_leaf))])
+    return np.array([loss.leaf_steps(totals)[0] for loss, totals in zip(losses, blocks.sum(as_one_leaf))])
 
 
-def _measure_nodes(
-    block: Block, losses: list[Loss], width: int, model: int, tree: Tree, features: np.ndarray, nodes: list[int]
-) -> np.ndarray:
-    """The histograms of some leaves of a tree: nodes x features x 2 x bins."""
-    members = tree.members(block["bins"], nodes)
-    rows = np.concatenate(members)
-    offsets = np.repeat(np.arange(len(nodes)) * width, [len(of_node) for of_node in members])
-    # The row numbers are in range, and "wrap" skips NumPy's slower check that they are.
-    columns = (block["bins"][feature].take(rows, mode="wrap") for feature in features)
-    totals = losses[model].histograms(offsets, columns, block["residuals"][model][rows], len(nodes) * width)
-    return totals.reshape(len(features), 2, len(nodes), width).transpose(2, 0, 1, 3)
+def _binned(block: Block, binning: Binning, bases: np.ndarray) -> Block:
+    """The block's ``bins`` and a row of ``residuals`` per model, with its ``training_rows`` first."""
+    order = np.argsort(block["is_held_out"], kind="stable")
+    return {
+        "bins": binning.apply(block["features"][order]),
+        "residuals": block["target"][order] - bases[:, None],
+        "training_rows": np.count_nonzero(~block["is_held_out"]),
+    }
 
 
-def _subtract(block: Block, wave: Wave) -> Block:
+def _subtract(block: Block, trees_by_model: dict[int, list[Tree]]) -> Block:
     residuals = block["residuals"].copy()
-    for index, trees in wave.items():
-        residuals[index] -= sum(tree.predict(block["bins"]) for tree in trees)
+    for model, trees in trees_by_model.items():
+        for tree in trees:
+            residuals[model] -= tree.predict(block["bins"])
     return {**block, "residuals": residuals}

@@ -14,8 +14,8 @@ from headroom.ml.binning import LogGrid
 
 Vectors = Iterable[np.ndarray]
 
-# A leaf's step is read off this grid to within an eighth of its size; later trees correct what is left.
-_STEP_GRID = LogGrid(cells_per_e_fold=4)
+# A leaf's step is read off this grid to within 3% of its size; later trees correct what is left.
+_STEP_GRID = LogGrid(cells_per_e_fold=16)
 
 
 class Loss(Protocol):
@@ -27,11 +27,11 @@ class Loss(Protocol):
     def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
         """For every column of bins, the row count and the summed pull of each ``offset + bin``: columns x 2 x size."""
 
-    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
-        """What ``leaf_steps`` needs to know about the rows in every leaf of every tree."""
+    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
+        """What ``leaf_steps`` needs to know about the rows in every leaf of a tree."""
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
-        """The constant that minimises each leaf's loss: trees x leaves."""
+        """The constant that minimises each leaf's loss."""
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,9 @@ class QuantileLoss:
         counts[:, 0] += counts[:, 1]
         return counts
 
-    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
+    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
         cells, width = _STEP_GRID.cell(residuals), _STEP_GRID.size
-        counts = [np.bincount(leaf * width + cells, minlength=leaves * width) for leaf in leaves_by_tree]
-        return np.array(counts).reshape(-1, leaves, width)
+        return np.bincount(leaf_of_row * width + cells, minlength=leaves * width).reshape(leaves, width)
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
         below = totals.cumsum(axis=-1)
@@ -73,11 +72,11 @@ class SquaredLoss:
     def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
         return np.array([_count_and_sum(offsets + bins, residuals, size) for bins in columns])
 
-    def leaf_totals(self, leaves_by_tree: Vectors, residuals: np.ndarray, leaves: int) -> np.ndarray:
-        return np.array([_count_and_sum(leaf, residuals, leaves) for leaf in leaves_by_tree])
+    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
+        return np.array(_count_and_sum(leaf_of_row, residuals, leaves))
 
     def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
-        return totals[:, 1] / totals[:, 0].clip(1)
+        return totals[1] / totals[0].clip(1)
 
 
 def _count_and_sum(groups: np.ndarray, values: np.ndarray, size: int) -> list[np.ndarray]:

@@ -67,26 +67,24 @@ class _Bud:
     node: int
     histogram: np.ndarray
     gain: float
-    column: int
+    feature: int
     last_left_bin: int
 
 
 class Sapling:
-    """A tree that grows by one level per pass over the data, on its own subset of the features.
+    """A tree that grows by one level per pass over the data.
 
     A histogram holds the row count and the summed pull in every bin: features x 2 x bins. Of two new siblings only the
     smaller is ``wanted``; the other's histogram is their parent's minus that one.
     """
 
-    def __init__(self, features: np.ndarray, root_histogram: np.ndarray, params: BoostingParams):
-        self.features = features
+    def __init__(self, params: BoostingParams):
         self.params = params
-        self.tree = Tree(rows=[float(root_histogram[0, 0].sum())])
+        self.tree = Tree()
         self.wanted = [0]
         self._siblings: list[tuple[int, np.ndarray]] = []
         self._buds: list[_Bud] = []
         self._levels_left = params.max_depth
-        self.grow(root_histogram[None, features])
 
     def grow(self, measured: np.ndarray) -> None:
         """Split the most rewarding leaves, given the histograms of the ``wanted`` nodes.
@@ -94,6 +92,7 @@ class Sapling:
         The splits that the leaf limit still allows are spread over the remaining levels, so that the tree can go deep
         where it pays.
         """
+        self.tree.rows = self.tree.rows or [float(measured[0, 0, 0].sum())]
         histograms = dict(zip(self.wanted, measured))
         histograms.update((node, parent - smaller) for (node, parent), smaller in zip(self._siblings, measured))
         all_gains = _split_gains(np.stack(list(histograms.values())), self.params.min_leaf_rows)
@@ -114,9 +113,9 @@ class Sapling:
         return self.params.max_leaves - 1 - len(self.tree.splits)
 
     def _split(self, bud: _Bud) -> None:
-        left_rows = float(bud.histogram[bud.column, 0, : bud.last_left_bin + 1].sum())
+        left_rows = float(bud.histogram[bud.feature, 0, : bud.last_left_bin + 1].sum())
         left = len(self.tree.rows)
-        self.tree.splits.append((bud.node, int(self.features[bud.column]), bud.last_left_bin))
+        self.tree.splits.append((bud.node, bud.feature, bud.last_left_bin))
         self.tree.gains.append(bud.gain)
         self.tree.rows += [left_rows, self.tree.rows[bud.node] - left_rows]
         smaller, larger = sorted((left, left + 1), key=self.tree.rows.__getitem__)

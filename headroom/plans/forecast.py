@@ -67,13 +67,24 @@ class Forecaster:
     @classmethod
     def fit(cls, model_input: DataFrame, levels: tuple[float, ...], params: BoostingParams) -> Forecaster:
         """Train on the uncensored months before the last, and let the last decide when to stop."""
-        features = list(feature_groups(model_input))
-        rows = with_holdout_split(materialize(model_input.select(*PANEL_KEY, "total_volume", "is_censored", *features)))
+        rows = _split_rows(model_input)
         training, validation = rows.where("split_name = 'train'"), rows.where("split_name = 'validation'")
         losses = [QuantileLoss(level) for level in levels]
-        models = fit_boosted_trees(training, features, "total_volume", losses, params, validation)
+        models = fit_boosted_trees(training, list(feature_groups(rows)), "total_volume", losses, params, validation)
         return cls(rows, levels, dict(zip(levels, models)))
 
+    @classmethod
+    def restore(cls, model_input: DataFrame, stored: DataFrame) -> Forecaster:
+        """From what ``stored_form`` gave, without fitting anything."""
+        texts = dict(sorted(stored.select("level", "model").collect()))
+        models = {level: BoostedTrees.from_json(text) for level, text in texts.items() if text}
+        return cls(_split_rows(model_input), tuple(texts), models)
+
+    def stored_form(self) -> DataFrame:
+        """One row per quantile level, with its model as JSON."""
+        texts = [(level, self.models[level].to_json() if self.models else None) for level in self.levels]
+        return literal_table(self.rows.sparkSession, texts, "level double, model string").coalesce(1)
+
     @property
     def ceiling_level(self) -> float:
         """The highest quantile, which stands for an outlet's potential."""
@@ -109,3 +120,8 @@ class Forecaster:
             "feature_name string, feature_group string, gain double, gain_rank int, in_top_15 boolean, "
             "is_best_interaction boolean",
         )
+
+
+def _split_rows(model_input: DataFrame) -> DataFrame:
+    needed = model_input.select(*PANEL_KEY, "total_volume", "is_censored", *feature_groups(model_input))
+    return with_holdout_split(materialize(needed))
