@@ -6,17 +6,20 @@ each point's own tag, which makes the result independent of partitioning and tas
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import ClusteringParams
-from headroom.ml.blocks import Block, Blocks, to_numpy
+from headroom.ml.blocks import Block, Blocks
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,22 +28,21 @@ class Clustering:
 
     centres: np.ndarray
     squared_error: float
+    has_converged: bool = True
 
-    def nearest(self, point: Column) -> Column:
-        """The position of the centre nearest to an array of coordinates."""
-
-        @F.arrow_udf("int")
-        def nearest_centre(points: pa.Array) -> pa.Array:
-            return pa.array(_nearest(to_numpy(points), self.centres), pa.int32())
-
-        return nearest_centre(point)
+    def nearest(self, point: str) -> Column:
+        """The position of the centre nearest to a column of coordinate arrays."""
+        centres = f"from_json('{json.dumps(self.centres.tolist())}', 'array<array<double>>')"
+        gap = f"aggregate(zip_with({point}, centre, (p, c) -> (p - c) * (p - c)), 0D, (total, part) -> total + part)"
+        return F.expr(f"array_min(transform({centres}, (centre, position) -> ({gap} AS gap, position AS at))).at")
 
 
 def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], params: ClusteringParams) -> list[Clustering]:
     """For each number of clusters, the best of ``params.starts`` runs of Lloyd's algorithm.
 
     ``points`` has the columns ``point`` (an array), ``weight`` and ``tag`` (a stable 64-bit hash of the point's
-    identity). There are fewer centres than asked for only if there are fewer distinct points.
+    identity). There are fewer centres than asked for only if there are fewer distinct points. A result whose centres
+    were still moving after ``params.max_iterations`` is marked so, and warned of.
     """
     with Blocks(points.selectExpr("point", "double(weight) AS weight", "tag")) as blocks:
         if not blocks.rows:
@@ -48,7 +50,11 @@ def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], params: Cluster
         seeds = _spread_seeds(blocks, max(cluster_counts), params)
         runs = _converge(blocks, [np.array(start[:count]) for count in cluster_counts for start in seeds], params)
     by_count = (runs[first : first + params.starts] for first in range(0, len(runs), params.starts))
-    return [min(restarts, key=lambda run: np.float32(run.squared_error)) for restarts in by_count]
+    fits = [min(restarts, key=lambda run: np.float32(run.squared_error)) for restarts in by_count]
+    for count, fit in zip(cluster_counts, fits):
+        if not fit.has_converged:
+            logger.warning("k-means with %d clusters has not converged in %d passes", count, params.max_iterations)
+    return fits
 
 
 def _spread_seeds(blocks: Blocks, count: int, params: ClusteringParams) -> list[list[np.ndarray]]:
@@ -112,10 +118,10 @@ def _converge(blocks: Blocks, starts: list[np.ndarray], params: ClusteringParams
         for (run, centres), total in zip(current.items(), totals):
             weight, squares, sums = total[:, :1], total[:, 1], total[:, 2:]
             error = squares.sum() - 2 * (sums * centres).sum() + (weight * centres**2).sum()
-            runs[run] = Clustering(centres, max(float(error), 0.0))
             means = np.divide(sums, weight, out=centres.copy(), where=weight > 0)
             if ((means - centres) ** 2).sum() > params.tolerance:
                 moving[run] = means
+            runs[run] = Clustering(centres, max(float(error), 0.0), has_converged=run not in moving)
         if not moving:
             break
     return list(runs.values())

@@ -12,6 +12,7 @@ from headroom.config import ClusteringParams
 from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.pca import principal_components
 from headroom.operators.quantiles import grouped_quantiles, quantiles
+from headroom.operators.skew import skew_safe_join
 from headroom.operators.statistics import Scale, fit_scales, standardised
 from headroom.plans.catchment import PLACE_TOTALS
 from headroom.plans.features import FLAG_INTERACTIONS
@@ -94,15 +95,15 @@ class ClusterSpace:
 def cluster_baseline(model_input: DataFrame, params: ClusteringParams, level: float) -> DataFrame:
     """Cluster outlet-months by their circumstances, and lift each censored one to its cluster's ceiling."""
     features = [*CLUSTER_NUMBERS, *CLUSTER_CATEGORIES]
-    rows = materialize(model_input.select(*features, "total_volume", "is_censored"))
-    point = ClusterSpace.fit(rows).point()
-    # Many months share all their features, so k-means runs on the distinct points, weighted by their rows.
-    distinct = materialize(rows.groupBy(*features).agg(F.count("*").alias("weight")))
-    points = distinct.select(point.alias("point"), "weight", F.xxhash64(*features).alias("tag"))
+    rows = materialize(model_input)
+    # Many months share all their features, so only the distinct points are clustered, weighted by their rows.
+    distinct = rows.groupBy(*features).agg(F.count("*").alias("weight"))
+    points = materialize(distinct.withColumns({"point": ClusterSpace.fit(rows).point(), "tag": F.xxhash64(*features)}))
     (clustering,) = fit_kmeans(points, [params.clusters], params)
-    cluster_id = clustering.nearest(point)
-    ceilings = volume_ceilings(rows.withColumn("cluster_id", cluster_id), "cluster_id", level, "cluster_p90")
-    lifted = model_input.withColumn("cluster_id", cluster_id).join(ceilings, "cluster_id", "left")
+    key = F.struct(*features).alias("_features")
+    clusters = materialize(points.select(key, clustering.nearest("point").alias("cluster_id")))
+    assigned = skew_safe_join(rows.select("*", key), clusters, ["_features"], "outlet_id").drop("_features")
+    lifted = assigned.join(volume_ceilings(assigned, "cluster_id", level, "cluster_p90"), "cluster_id", "left")
     predicted = "IF(is_censored = 1, greatest(total_volume, cluster_p90), total_volume)"
     return lifted.selectExpr("*", f"{predicted} AS predicted_volume", f"{predicted} - total_volume AS growth_gap")
 

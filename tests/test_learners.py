@@ -1,3 +1,4 @@
+from functools import partial
 from itertools import permutations
 from statistics import NormalDist
 
@@ -6,7 +7,7 @@ import pytest
 
 from headroom.config import BoostingParams, ClusteringParams
 from headroom.ml import blocks
-from headroom.ml.boosting import fit_boosted_trees
+from headroom.ml.boosting import BoostedTrees, fit_boosted_trees
 from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.losses import QuantileLoss, SquaredLoss
 from headroom.ml.shapley import shapley_values
@@ -68,7 +69,26 @@ def test_a_model_depends_neither_on_row_order_nor_on_its_companions(training, mo
 def test_boosting_stops_when_validation_does_not_improve(training):
     contrary = training.selectExpr(*FEATURES, "120 - y AS y")
     (model,) = fit_boosted_trees(training, FEATURES, "y", [QuantileLoss(0.5)], PARAMS, contrary)
-    assert len(model.trees) == 1
+    assert len(model.trees) == 1 and len(model.validation_losses) == 1 + PARAMS.patience == 21
+
+
+def test_every_tree_is_fitted_to_what_all_earlier_trees_have_left(training, models):
+    median, _, mean = models
+    vectors, targets = map(np.array, zip(*training.select(mean.features.vector(), "y").collect()))
+    bins = mean.binning.apply(vectors.astype(float))
+    lower_median = partial(np.quantile, q=0.5, method="inverted_cdf")
+    for model, best_step, tolerance in ((mean, np.mean, 1e-6), (median, lower_median, 0.033)):
+        residuals = targets - model.base
+        for tree in model.trees:
+            leaves = tree.leaf_positions(bins)
+            steps = [best_step(residuals[leaves == leaf]) for leaf in range(len(tree.leaves))]
+            assert tree.values / PARAMS.learning_rate == pytest.approx(steps, rel=tolerance, abs=1e-6)
+            residuals = residuals - tree.predict(bins)
+
+
+def test_a_stored_model_predicts_the_same(training, models):
+    restored = BoostedTrees.from_json(models[1].to_json())
+    assert training.where(restored.prediction() != models[1].prediction()).isEmpty()
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(models):
@@ -126,3 +146,9 @@ def test_kmeans_finds_weighted_centres_of_separate_clouds(spark):
 def test_kmeans_makes_no_more_centres_than_there_are_distinct_points(spark):
     (fit,) = fit_kmeans(weighted_points(spark, [[1.0], [1.0], [4.0]], [1, 1, 1]), [5], ClusteringParams(starts=2))
     assert (sorted(fit.centres.tolist()), fit.squared_error) == ([[1.0], [4.0]], 0)
+
+
+def test_kmeans_that_runs_out_of_passes_says_so(spark, caplog):
+    points = weighted_points(spark, [[float(value**2)] for value in range(50)], [1] * 50)
+    (fit,) = fit_kmeans(points, [3], ClusteringParams(starts=1, max_iterations=1))
+    assert not fit.has_converged and "has not converged" in caplog.text
