@@ -42,7 +42,7 @@ def bronze_ingest_all(spark: SparkSession, source: Source) -> DataFrame:
 def bronze_extract_places(spark: SparkSession, source: Source) -> DataFrame:
     """Cut the market's relevant places out of a nested, worldwide map release, into a flat bronze table."""
     market = open_market(spark, source)
-    places = extract_places(market.raw("map_places"), market.taxonomy.categories(), market.config.quality.market)
+    places = extract_places(market.raw("map_places"), market.raw("poi_taxonomy"), market.config.quality.market)
     stored = market.lake.write("bronze/poi_raw", places.selectExpr("monotonically_increasing_id() AS row_id", "*"))
     logger.info("Extracted %d places", stored.count())
     return stored.drop("row_id")

@@ -38,11 +38,16 @@ class ParentKeys:
 
     name: str
     values: DataFrame
+    spread: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, parent: DataFrame, parent_name: str, key: str) -> ParentKeys:
         return cls(f"{parent_name}.{key}", materialize(parent.select(F.col(key).alias("_known")).distinct()))
 
+    def spread_by(self, *columns: str) -> ParentKeys:
+        """For checking a stored table in which one key may hold most rows: those are dealt out by these columns."""
+        return ParentKeys(self.name, self.values, columns)
+
     def among(self, few_keys: list) -> ParentKeys:
         """Just enough to check rows that hold only these keys, and so small enough to broadcast."""
         return ParentKeys(self.name, F.broadcast(self.values.where(F.col("_known").isin(few_keys))))
@@ -83,7 +88,12 @@ def check_foreign_key(table: DataFrame, column: str, parent: ParentKeys) -> Data
     """Tag rows whose key is null or missing from the parent table."""
     if not _has_columns(table, column):
         return tag(table, {})
-    marked = table.join(parent.values, F.col(column) == F.col("_known"), "left")
+    if parent.spread:
+        keyed = parent.values.withColumn(column, F.col("_known"))
+        joined = skew_safe_join(table, keyed, [column], ", ".join(parent.spread), how="left")
+        marked = joined.select(*table.columns, "_known")
+    else:
+        marked = table.join(parent.values, F.col(column) == F.col("_known"), "left")
     return tag(marked, {f"REF_INTEGRITY:{column}→{parent.name}": F.isnull("_known")}).drop("_known")
 
 
