@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def file_stamp(spark: SparkSession, uri: str) -> str | None:
+    """The size and time of a file, given as Spark lists it; None if it is gone."""
+    file_system, location = _resolve(spark, unquote(uri))
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]

@@ -31,7 +31,7 @@ def catchment_counts(
     first_rows = UpsertTable(folder.spark, folder.path("first_rows"), RAW_TABLES["poi_raw"], ["osm_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        held = first_rows.current(before=batch_id, matching=batch.select("osm_id"))
+        held = first_rows.current(before=batch_id, matching=batch.select("osm_id").distinct())
         contenders = batch.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
         checked = materialize(check_places(contenders))
         is_repeat = F.col(REASON).contains("DUPLICATE:")

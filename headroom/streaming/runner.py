@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.session import task_count
-from headroom.sources.storage import MARK_SUCCESS, exists, is_file, scratch_scope
-from headroom.sources.versioned import UpsertTable
+from headroom.sources.storage import file_stamp, is_file, literal_table, scratch_scope
+from headroom.sources.versioned import UpsertTable, VersionedLog
 
 _CUT_FILES_PER_BATCH = 4
 _MAX_FILES_PER_BATCH = 10_000
@@ -63,19 +64,43 @@ class LiveTable:
 def follow(spark: SparkSession, path: str, schema: str, landing: str, batches: int = 3) -> DataFrame:
     """A Parquet table as a stream that works off what is there in about ``batches`` batches, oldest files first.
 
-    A folder is followed in place, so files added later are picked up too. A single file cannot be read in parts; it is
-    cut into the folder ``landing`` once, in the order of its rows.
+    A folder is followed in place, so files added later are picked up too. A stream cannot read a file in parts, so a
+    table that starts as a single file is cut into the folder ``landing`` once, in the order of its rows. Should that
+    file change afterwards, its new rows could not be told from the old ones, and the stream refuses to go on.
     """
-    reader = spark.read.schema(schema)
-    if is_file(spark, path):
-        if not exists(spark, f"{landing}/_SUCCESS"):
-            table = reader.parquet(path)
+    files = _files(spark, path, schema)
+    start = VersionedLog(spark, f"{landing}_origin", "file string, stamp string")
+    if not start.versions():
+        single = [(files[0], file_stamp(spark, files[0]))] if len(files) == 1 else []
+        if single:
+            table = spark.read.schema(schema).parquet(path).where(_comes_from(files[0]))
             rows_per_file = math.ceil(table.count() / (batches * _CUT_FILES_PER_BATCH))
-            table.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **MARK_SUCCESS).parquet(landing)
-        path = landing
-    files = len(reader.parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH) or _MAX_FILES_PER_BATCH
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
+        start.write(0, literal_table(spark, single, start.schema))
+
+    def stream(folder: str) -> DataFrame:
+        share = math.ceil(len(_files(spark, folder, schema)) / batches)
+        reader = spark.readStream.option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH) or _MAX_FILES_PER_BATCH)
+        return reader.schema(schema).parquet(folder)
+
+    origin = start.read().first()
+    if origin is None:
+        return stream(path)
+    if file_stamp(spark, origin.file) != origin.stamp:
+        raise RuntimeError(f"{origin.file} has changed since it was read; deliver new rows as new files in a folder")
+    if is_file(spark, path):
+        return stream(landing)
+    return stream(landing).union(stream(path).where(~_comes_from(origin.file)))
+
+
+def _files(spark: SparkSession, path: str, schema: str) -> Sequence[str]:
+    """A table's files. The list stays in the JVM, so counting it copies no name."""
+    return spark.read.schema(schema).parquet(path)._jdf.inputFiles()
+
+
+def _comes_from(uri: str) -> Column:
+    """Whether a row that is read from a table's folder comes from this one of its files."""
+    return F.col("_metadata.file_path").endswith(f"/{uri.rpartition('/')[2]}")
 
 
 @contextmanager

@@ -38,7 +38,8 @@ class Uploads:
     def check(self, batch: DataFrame) -> DataFrame:
         """One batch of ``counted`` with its tags. A line is known if it has more copies than this batch brought."""
         counts = (F.sum(name).alias(name) for name in (COPIES, "copies_ever"))
-        checked = check_sales_lines(batch.groupBy(*SALES_LINE).agg(*counts), self.outlets, self.rules)
+        lines = materialize(batch.groupBy(*SALES_LINE).agg(*counts))
+        checked = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules)
         return materialize(tag_retries(checked, seen_before=F.col("copies_ever") > F.col(COPIES)).drop("copies_ever"))
 
 

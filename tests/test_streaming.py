@@ -68,3 +68,17 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_d
         counts = streams.stream_upload_monitor(spark, Config(awkward_dir, str(tmp_path)))
         assert len(list(tmp_path.glob("live/uploads/counts/version=*"))) == 3
     assert_as_specified(counts, "stream_upload_monitor", awkward_dir)
+
+
+def test_a_folder_of_one_file_comes_in_batches_and_may_grow_but_not_change(spark, tmp_path):
+    rows, config = awkward_tables()["transactions_history"], Config(str(tmp_path / "raw"), str(tmp_path / "lake"))
+
+    def deliver(name, part):
+        write_rows(f"{config.raw_dir}/transactions_history.parquet/{name}.parquet", "transactions_history", part)
+        return streams.stream_upload_monitor(spark, config)
+
+    deliver("first file", rows[:500])
+    assert len(list(tmp_path.glob("lake/live/uploads/counts/version=*"))) == 3
+    assert_as_specified(deliver("second", rows[500:]), "stream_upload_monitor", config.raw_dir)
+    with pytest.raises(RuntimeError, match="has changed"):
+        deliver("first file", rows)
