@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from headroom.config import BudgetRules
 from headroom.market import Source, open_market
+from headroom.operators.spaced_knapsack import GOOD_ENOUGH
 from headroom.plans import allocation, spend_reports
 from headroom.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
 ALLOCATIONS = "output/allocations"
+REPORT = "output/allocation_report"
 
 
 def spend_candidates(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +56,8 @@ def allocate_trade_spend(spark: SparkSession, source: Source, predictions_csv: s
     """The optimised plan: near the highest strategic score within the budget, the spacing rule and the floors.
 
     Potentials are the peer ceilings unless a forecast's are given. Floors that cannot be met are waived, and named in a
-    warning. The plan is stored as the allocations CSV, and its totals are logged.
+    warning. The plan is stored as the allocations CSV. Its totals are logged, and stored as a report that also says
+    what share of the best score is proven, and whether waived floors are proven impossible.
     """
     market = open_market(spark, source).with_predictions(predictions_csv)
     plan = market.optimised_plan
@@ -61,6 +65,7 @@ def allocate_trade_spend(spark: SparkSession, source: Source, predictions_csv: s
         spark,
         lambda: market.lake.write_csv(ALLOCATIONS, plan.select("outlet_id", "trade_spend")),
         lambda: _log_plan(plan, market.config.spend),
+        lambda: _log_proof(market.lake.write(REPORT, spend_reports.plan_report(plan)).first()),
     )
     return plan.select("outlet_id", "distributor_id", "trade_spend", "floors_met")
 
@@ -90,6 +95,34 @@ def scenario_kpi_deltas(spark: SparkSession, source: Source) -> DataFrame:
     return spend_reports.scenario_deltas(plans, market.plan, market.config.scenarios, market.config.spend)
 
 
+def scenario_selection_deltas(
+    spark: SparkSession,
+    source: Source,
+    provinces: Sequence[str] | None = None,
+    distributors: Sequence[str] | None = None,
+    funded_only: bool = False,
+    allocations_csv: str | None = None,
+    predictions_csv: str | None = None,
+) -> DataFrame:
+    """What each distributor, each province and the whole selection gain or lose in every scenario.
+
+    The baseline is the reproducible plan unless ``allocations_csv`` holds another, and ``predictions_csv`` changes the
+    potentials on both sides. The filters narrow the comparison but never the plans; with ``funded_only`` both sides
+    cover just the outlets that the scenario funds.
+    """
+    market = open_market(spark, source).with_predictions(predictions_csv).with_allocations(allocations_csv)
+    outlets = spend_reports.select_outlets(market.mart_with_spend, provinces, distributors, funded_only=False)
+    plans = scenario_allocation_sweep(spark, market)
+    return spend_reports.selection_deltas(plans, outlets, funded_only, market.config.scenarios, market.config.spend)
+
+
+def _log_proof(report: Row) -> None:
+    level = logging.INFO if report.proven_share >= GOOD_ENOUGH else logging.WARNING
+    logger.log(level, "The plan is proven to reach %.1f%% of the best possible score", 100 * report.proven_share)
+    if not (report.floors_met or report.floors_ruled_out):
+        logger.warning("No plan that meets the floors was found, but one may exist; raising max_branches may decide it")
+
+
 def _log_plan(plan: DataFrame, rules: BudgetRules) -> None:
     (outlets, spend, lift), packages, distributors, missed = side_by_side(
         plan.sparkSession,

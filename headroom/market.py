@@ -19,7 +19,7 @@ from headroom.plans import allocation, catchment, ceilings, cleaning, features,
 from headroom.plans.quarantine import Run
 from headroom.session import side_by_side
 from headroom.sources.exports import read_export_lines
-from headroom.sources.schemas import PANEL_KEY, PREDICTIONS_CSV, RAW_TABLES
+from headroom.sources.schemas import ALLOCATIONS_CSV, PANEL_KEY, PREDICTIONS_CSV, RAW_TABLES
 from headroom.sources.storage import Lake, exists, literal_table, materialize, read_csv, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -177,7 +177,8 @@ class Market:
 
     @Derived
     def penetration(self) -> DataFrame:
-        return portfolio.sku_penetration(*self.together("netted_sales", "peers", "product_ranges"), self.config.demand)
+        sales, peers, ranges = self.together("netted_sales", "peers", "product_ranges")
+        return materialize(portfolio.sku_penetration(sales, peers, ranges, self.config.demand))
 
     @Derived
     def range_gaps(self) -> DataFrame:
@@ -206,16 +207,24 @@ class Market:
     def baseline(self) -> DataFrame:
         return ceilings.cluster_baseline(self.model_input, self.config.clustering, self.config.demand.ceiling_quantile)
 
+    @Derived
+    def stored_models(self) -> DataFrame | None:
+        """Models that an earlier run has fitted, if they are given."""
+        return None
+
     @Derived
     def forecaster(self) -> forecast.Forecaster:
+        if self.stored_models is not None:
+            return forecast.Forecaster.restore(self.model_input, self.stored_models)
         return forecast.Forecaster.fit(self.model_input, self.config.demand.forecast_quantiles, self.config.boosting)
 
     @Derived
     def ceiling_forecaster(self) -> forecast.Forecaster:
         """Holds the same model of the highest quantile as ``forecaster``, without fitting the others."""
+        if "forecaster" in vars(self) or self.stored_models is not None:
+            return self.forecaster
         highest = max(self.config.demand.forecast_quantiles)
-        fitted = vars(self).get("forecaster")
-        return fitted or forecast.Forecaster.fit(self.model_input, (highest,), self.config.boosting)
+        return forecast.Forecaster.fit(self.model_input, (highest,), self.config.boosting)
 
     @Derived
     def target_grid(self) -> DataFrame:
@@ -266,6 +275,18 @@ class Market:
     def mart_with_spend(self) -> DataFrame:
         return serving.with_spend(self.mart, self.plan)
 
+    def with_allocations(self, allocations_csv: str | None) -> Market:
+        """This market with the plan in a file as the one that reports describe."""
+        if allocations_csv is None:
+            return self
+        allocations = read_csv(self.spark, allocations_csv, ALLOCATIONS_CSV)
+        funded = {
+            "plan": serving.with_spend(self.priced_outlets, allocations),
+            "mart_with_spend": serving.with_spend(self.mart, allocations),
+        }
+        derived = {name: table for name, table in vars(self).items() if hasattr(Market, name)}
+        return Market(self.spark, replace(self.config, lake_dir=self.lake.root), self.run.run_id, **(derived | funded))
+
     def with_predictions(self, predictions_csv: str | None) -> Market:
         """This market with a forecast's potentials in place of the peer ceilings; outlets the file lacks drop out."""
         if predictions_csv is None:
@@ -273,6 +294,8 @@ class Market:
         predictions = read_csv(self.spark, predictions_csv, PREDICTIONS_CSV)
         potentials = ceilings.given_potential(self.outlet_history, predictions)
         shared = {name: getattr(self, name) for name in ("model_input", "outlet_history", "coordinates")}
+        if "spatial_features" in vars(self):
+            shared["spatial_features"] = self.spatial_features
         config = replace(self.config, lake_dir=self.lake.root)
         return Market(self.spark, config, self.run.run_id, potentials=potentials, **shared)
 

@@ -1,191 +1,247 @@
 """Choosing items under a budget and floors when no two chosen ones may be close to each other.
 
-The problem is NP-hard, so the answer is a near-best plan, found by column generation:
-
-1. Spark thins all items to well-spaced sets in several ways, and shortlists the affordable best of each set. How many
-   that is depends on the budget alone.
-2. One task exchanges items within the shortlist, pricing the budget and each floor up or down according to whether the
-   last selection broke it (Lagrangian relaxation). Where that leaves doubt, a limited exhaustive search follows.
-3. Spark tests every other item at those prices. Those that could pay for the chosen items they would displace join the
-   shortlist, and step 2 repeats for as long as the plan improves.
+Spacing is local, while the budget and the floors are global. So those few rules are given prices (Lagrangian
+relaxation), and at given prices all map tiles pack their own items side by side. Each pass over the tiles yields two
+things: well-spaced items, of which a plan only has to count off the best per group and price, and a value that no plan
+can exceed. The prices are revised until plan and bound are close, or the bound shows that no plan keeps the floors.
+
+The problem is NP-hard, so prices cannot always close the gap. Tiles are then enlarged, and at last conflicts are
+branched on. Whatever is still open after that is stated in the result.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.operators.knapsack import NEAR_BEST, Knapsack, Plan, Terms, affordable_best
-from headroom.operators.ranking import first_per_group
-from headroom.operators.spacing import keep_spaced, pairs_within
+from headroom.ml.blocks import Blocks
+from headroom.operators.knapsack import NEAR_BEST, Knapsack, Terms
+from headroom.operators.tile_packing import BOX, pack_tile, spaced_in_order, surely_too_close
 from headroom.sources.storage import materialize
 
-_PRICE_ADJUSTMENTS = 30
-_BRANCHES = 100
+# The share of the best possible value that a plan has to be proven to reach, and the one that prices and tiles aim at.
+GOOD_ENOUGH, _AIM = 0.95, 0.99
+# Items of one group and price within a sixteenth of the spacing are one spot, so a tile is bounded however crowded.
+_SPOTS_PER_SPACING = 16
+_SPACINGS_PER_TILE = 32
+_SPOTS_PER_ENLARGED_TILE = 20_000
+_PROGRESS = 1e-3
 
+# One pass: applies a function to every tile, and combines the results two at a time.
+TilePass = Callable[[Callable[[Any], Any], Callable[[Any, Any], Any]], Any]
 
-def choose_spaced_items(items: DataFrame, terms: Terms, spacing: float) -> DataFrame:
-    """The shortlisted items, each with ``is_chosen`` and the plan's ``floors_met``.
-
-    Items also have ``x`` and ``y``. Budget and spacing always hold; the floors are waived if no plan that keeps them is
-    found.
-    """
 
-    def solve(shortlist: pd.DataFrame) -> pd.DataFrame:
-        ranked = shortlist.drop_duplicates("item").sort_values(["value", "item"], ascending=[False, True])
-        plan, worth = best_spaced_plan(ranked, terms, spacing)
-        return ranked.assign(is_chosen=np.isin(range(len(ranked)), plan.rows), floors_met=plan.floors_met, worth=worth)
+@dataclass(frozen=True)
+class Selection:
+    """The chosen items, and what is proven about them.
 
-    def decide(shortlist: DataFrame) -> DataFrame:
-        schema = items.selectExpr("*", "true AS is_chosen", "true AS floors_met", "0D AS worth").schema
-        return materialize(shortlist.select(*items.columns).groupBy().applyInPandas(solve, schema))
+    No plan under the rules in force is worth more than ``bound``. If the floors are not met, ``floors_ruled_out``
+    tells whether no plan can meet them, or none was found.
+    """
 
-    decided = decide(_first_shortlist(items, terms, spacing))
-    while not (challengers := materialize(affordable_best(_challengers(items, decided, spacing), [], terms))).isEmpty():
-        revised = decide(decided.unionByName(challengers, allowMissingColumns=True))
-        if _merit(revised) <= _merit(decided):
-            break
-        decided = revised
-    return decided
+    items: list
+    value: float
+    bound: float
+    floors_met: bool
+    floors_ruled_out: bool = False
 
+    @property
+    def proven_share(self) -> float:
+        return min(self.value / self.bound, 1.0) if self.bound > 0 else 1.0
 
-def _first_shortlist(items: DataFrame, terms: Terms, spacing: float) -> DataFrame:
-    """The best items unthinned, and thinned by value, by value for money, and within each group and price alone."""
-    thinnings = F.expr(
-        "inline(array(('value' AS pool, -value AS demerit), ('for money' AS pool, -value / price AS demerit), "
-        "(concat_ws(' at ', group, price) AS pool, -value AS demerit)))"
-    )
-    thinned = keep_spaced(items.select("*", thinnings), spacing, ["demerit", "item"], pools=["pool"]).drop("demerit")
-    return affordable_best(thinned.unionByName(items.withColumn("pool", F.lit("unthinned"))), ["pool"], terms)
+    @property
+    def is_settled(self) -> bool:
+        return (self.floors_met or self.floors_ruled_out) and self.proven_share >= GOOD_ENOUGH
 
 
-def _challengers(items: DataFrame, decided: DataFrame, spacing: float) -> DataFrame:
-    """The items outside the shortlist that are worth half of the chosen items near them, so that two could do better.
+def choose_spaced_items(items: DataFrame, terms: Terms, spacing: float, max_branches: int = 200) -> Selection:
+    """A selection of items, which also have ``x`` and ``y``. Budget and spacing always hold.
 
-    Of those on nearly the same spot only the best is put forward at a time.
+    ``max_branches`` limits the last resort only. A selection that it cuts short is not ``is_settled``.
     """
-    charges = decided.groupBy("group", "price").agg(F.expr("max(value - worth) AS charge"))
-    hopefuls = (
-        items.join(F.broadcast(decided.select("item")), "item", "left_anti")
-        .join(F.broadcast(charges), ["group", "price"])
-        .where("value > charge")
+    side = spacing / _SPOTS_PER_SPACING
+    corners = (F.expr(f"{end}({name[0]}) AS {name}") for name, end in BOX.items())
+    spots = materialize(
+        items.groupBy("group", "price", F.floor(F.col("x") / side), F.floor(F.col("y") / side))
+        .agg(F.expr("min_by((item, value, x, y), (-value, item)) AS best"), *corners)
+        .select("group", "price", "best.*", *BOX)
     )
-    in_the_way = pairs_within(hopefuls, decided.where("is_chosen AND worth > 0"), spacing, "item")
-    displaced = in_the_way.groupBy("item").agg(F.sum("other.worth").alias("displaced"))
-    promising = hopefuls.join(displaced, "item", "left").where("value - charge > coalesce(displaced, 0) / 2")
-    located = promising.selectExpr(*items.columns, f"(floor(4 * x / {spacing}), floor(4 * y / {spacing})) AS spot")
-    return first_per_group(located, ["group", "price", "spot"], [F.desc("value"), "item"], 1).select(*items.columns)
-
-
-def _merit(decided: DataFrame) -> tuple[bool, float]:
-    return tuple(decided.selectExpr("bool_and(floors_met)", "float(sum(IF(is_chosen, value, 0)))").first())
-
-
-def best_spaced_plan(items: pd.DataFrame, terms: Terms, spacing: float) -> tuple[Plan, np.ndarray]:
-    """A near-best plan for a shortlist sorted by descending value, and each item's worth net of the rules' prices."""
-    x, y = items["x"].to_numpy(), items["y"].to_numpy()
-    rivals = [
-        set(np.flatnonzero(np.sqrt((x - x[row]) ** 2 + (y - y[row]) ** 2) <= spacing).tolist()) - {row}
-        for row in range(len(items))
-    ]
-    knapsack = Knapsack(items, terms)
-    usage, limits = _rules(knapsack)
-    plan, ceiling, worth = _search(knapsack, rivals, usage, limits)
-    if not plan.floors_met:
-        waived, ceiling, worth = _search(knapsack, rivals, usage[:1], limits[:1])
-        plan = max(plan, waived)
-    floors_in_doubt = not plan.floors_met and knapsack.best_plan(np.arange(len(items))).floors_met
-    if floors_in_doubt or plan.value < NEAR_BEST * ceiling:
-        plan = _branch_on_conflicts(knapsack, rivals, plan)
-    return plan, worth
-
-
-def _rules(knapsack: Knapsack) -> tuple[np.ndarray, np.ndarray]:
-    """The budget and then the floors as ``usage @ chosen <= limits``, with money counted in average items."""
-    cost = knapsack.prices[knapsack.tier]
-    unit = cost.mean()
-    rules = [(cost / unit, knapsack.terms.budget / unit)]
-    for group in range(len(knapsack.group_names)):
-        rules.append((-cost / unit * (knapsack.group == group), -knapsack.terms.group_floor / unit))
-    for tier, minimum in enumerate(knapsack.minimum_counts, start=1):
-        rules.append((-1.0 * (knapsack.tier == tier), -minimum))
-    usage, limits = zip(*rules)
-    return np.array(usage), np.array(limits)
-
-
-def _search(
-    knapsack: Knapsack, rivals: list[set[int]], usage: np.ndarray, limits: np.ndarray
-) -> tuple[Plan, float, np.ndarray]:
-    """The best plan met while the rules' prices settle, the most that they suggest is possible, and the final worths.
-
-    A price moves faster while its rule stays on the same side, and slower once it has overshot.
-    """
-    prices, previous = np.zeros(len(limits)), np.zeros(len(limits))
-    steps = np.full(len(limits), np.median(knapsack.value) / 4)
-    plans, ceilings = [], []
-    for _ in range(_PRICE_ADJUSTMENTS):
-        worth = knapsack.value - prices @ usage
-        spaced = _heavy_spaced_set(worth, rivals)
-        plans.append(knapsack.best_plan(spaced))
-        ceilings.append(worth[spaced].clip(0).sum() + prices @ limits)
-        direction = np.sign(usage[:, spaced[worth[spaced] > 0]].sum(axis=1) - limits)
-        direction[(prices == 0) & (direction < 0)] = 0
-        if not direction.any():
-            break
-        steps *= np.select([direction * previous > 0, direction * previous < 0], [1.5, 0.5], 1.0)
-        prices, previous = (prices + direction * steps).clip(0), direction
-    return max(plans), min(ceilings), worth
-
-
-def _branch_on_conflicts(knapsack: Knapsack, rivals: list[set[int]], best: Plan) -> Plan:
-    """Plan without spacing; where that beats ``best`` but funds rivals, retry without one, and without its rivals."""
-    branches = [np.arange(len(rivals))]
-    for _ in range(_BRANCHES):
-        if not branches:
-            break
-        allowed = branches.pop()
-        plan = knapsack.best_plan(allowed)
-        if plan <= best:
-            continue
-        chosen = set(plan.rows.tolist())
-        contested = min((row for row in chosen if not chosen.isdisjoint(rivals[row])), default=None)
-        if contested is None:
-            best = plan
-        else:
-            branches += [allowed[allowed != contested], allowed[~np.isin(allowed, list(rivals[contested]))]]
-    return best
-
-
-def _heavy_spaced_set(worth: np.ndarray, rivals: list[set[int]]) -> np.ndarray:
-    """Rows without rivals among them: picked greedily, then improved by swapping one in and refilling the gaps."""
-    order = np.argsort(-worth, kind="stable").tolist()
-    rank, gain = np.argsort(order).tolist(), worth.clip(0).tolist()
-    chosen: set[int] = set()
-
-    def admit(rows: list[int]) -> list[int]:
-        admitted = []
-        for row in rows:
-            if chosen.isdisjoint(rivals[row]):
-                chosen.add(row)
-                admitted.append(row)
-        return admitted
-
-    admit(order)
-    improved = True
-    while improved:
-        improved = False
-        for row in order[: np.count_nonzero(worth > 0)]:
-            if row in chosen:
-                continue
-            evicted = rivals[row] & chosen
-            chosen -= evicted
-            freed = set().union(*(rivals[other] for other in evicted)) - rivals[row] - {row}
-            admitted = admit([row, *sorted(freed, key=rank.__getitem__)])
-            if sum(gain[new] for new in admitted) > sum(gain[old] for old in evicted) * (1 + 1e-9):
-                improved = True
+    west, south = spots.selectExpr("min(x)", "min(y)").first()
+    if west is None:
+        return Selection([], 0.0, 0.0, floors_met=True)
+    search, side = None, float(spacing * _SPACINGS_PER_TILE)
+    while True:
+        tile = F.xxhash64(F.floor((F.col("x") - west) / side), F.floor((F.col("y") - south) / side))
+        with Blocks(spots.withColumn("tile", tile), block_key="tile") as tiles:
+            search = search or Search(tiles.reduce, terms, spacing)
+            search.over_tiles = tiles.reduce
+            selection = search.by_prices()
+            if selection.is_settled and selection.proven_share >= _AIM:
+                return selection
+            largest = tiles.reduce(lambda block: len(block["tile"]), max)
+            if largest == tiles.rows or 4 * largest > _SPOTS_PER_ENLARGED_TILE:
+                return selection if selection.is_settled else search.by_branching(max_branches)
+        # The shift moves every border, since the trouble may be a town that one of them cuts in two.
+        west, south, side = west - side / 2, south - side / 2, 2 * side
+
+
+class Search:
+    """The best plan and the lowest bounds so far. It sees only as many items as the budget could pay for."""
+
+    def __init__(self, over_tiles: TilePass, terms: Terms, spacing: float):
+        self.over_tiles, self.terms, self.spacing = over_tiles, terms, spacing
+        self.unspaced = self._best_allowed(frozenset(), None)
+        self.groups = sorted(set(self.unspaced["group"]))
+        self.best = Selection([], 0.0, math.inf, floors_met=False)
+        relaxed = self._plan(self.unspaced)
+        # The bounds with and without the floors. A negative one means that there is no such plan.
+        self.bounds = {True: relaxed.bound if relaxed.floors_met else -1.0, False: self.unspaced["value"].sum()}
+
+    @property
+    def selection(self) -> Selection:
+        best = self.best
+        return Selection(best.items, best.value, self.bounds[best.floors_met], best.floors_met, self.bounds[True] < 0)
+
+    def by_prices(self) -> Selection:
+        self._adjust_prices(with_floors=True)
+        if not self.best.floors_met:
+            self._adjust_prices(with_floors=False)
+        return self.selection
+
+    def by_branching(self, max_branches: int) -> Selection:
+        """Plan without spacing; where that funds rivals, try again without one of them, and without its rivals."""
+        branches, ceiling = [(frozenset(), self.unspaced[:0])], (False, 0.0)
+        for _ in range(max_branches):
+            banned, kept = branches.pop()
+            allowed = self._best_allowed(banned, kept)
+            relaxed = self._plan(allowed)
+            funded = allowed[allowed["item"].isin(relaxed.items)]
+            self._consider(self._spaced(pd.concat([funded, allowed])))
+            contested = funded[surely_too_close(funded, funded, self.spacing).sum(axis=1) > 1][:1]
+            if len(contested) and (relaxed.floors_met, GOOD_ENOUGH * relaxed.bound) > _merit(self.best):
+                branches += [(banned | set(contested["item"]), kept), (banned, pd.concat([kept, contested]))]
             else:
-                chosen.difference_update(admitted)
-                chosen |= evicted
-    return np.array(sorted(chosen))
+                ceiling = max(ceiling, (relaxed.floors_met, relaxed.bound))
+            if not branches:
+                possible, bound = ceiling
+                self.bounds[possible] = min(self.bounds[possible], bound)
+                self.bounds[True] = self.bounds[True] if possible else -1.0
+                break
+        return self.selection
+
+    def _adjust_prices(self, with_floors: bool) -> None:
+        """Each time, try the prices that the packings seen so far make look best (Kelley's cutting planes)."""
+        limits = _limits(self.unspaced, self.groups, self.terms)[: None if with_floors else 1]
+        groups, terms, spacing = self.groups, self.terms, self.spacing
+        highest = self.unspaced["value"].sum() * terms.prices[-1] / terms.prices[0]
+
+        def packed(block: dict) -> tuple[pd.DataFrame, float]:
+            spots = _ranked(pd.DataFrame(block))
+            charges = prices @ _usage(spots, groups, terms)[: len(prices)]
+            packing, bound = pack_tile(spots.assign(worth=spots["value"] - charges), spacing)
+            return _affordable(packing, terms, spare=2), bound
+
+        def merged(left: tuple, right: tuple) -> tuple[pd.DataFrame, float]:
+            return _affordable(pd.concat([left[0], right[0]]), terms, spare=2), left[1] + right[1]
+
+        offer, seen = self._spaced(self.unspaced), []
+        self._consider(offer)
+        while 0 <= self.bounds[with_floors] and _merit(self.best) < (with_floors, _AIM * self.bounds[with_floors]):
+            latest = offer["value"].to_numpy(), _usage(offer, groups, terms)[: len(limits)]
+            if seen and _surplus([latest], prices)[0] <= (1 + _PROGRESS) * _surplus(seen, prices)[0]:
+                return
+            seen.append(latest)
+            prices = _best_prices(seen, limits, highest)
+            offer, surplus = self.over_tiles(packed, merged)
+            self.bounds[with_floors] = min(self.bounds[with_floors], surplus + prices @ limits)
+            self._consider(self._spaced(offer.sort_values("worth", ascending=False, kind="stable")))
+
+    def _best_allowed(self, banned: frozenset, kept: pd.DataFrame | None) -> pd.DataFrame:
+        """The affordable best of the spots that are neither banned nor surely in the way of a kept one."""
+        terms, spacing = self.terms, self.spacing
+
+        def allowed(block: dict) -> pd.DataFrame:
+            spots = pd.DataFrame(block)
+            if kept is not None:
+                spots = spots[spots["item"].isin(kept["item"]) | ~surely_too_close(spots, kept, spacing).any(axis=1)]
+            return _affordable(spots[~spots["item"].isin(banned)], terms)
+
+        return self.over_tiles(allowed, lambda left, right: _affordable(pd.concat([left, right]), terms))
+
+    def _spaced(self, spots: pd.DataFrame) -> pd.DataFrame:
+        """Without those that clash with an earlier one, as may happen across the border of two tiles."""
+        x, y = spots["x"].to_numpy(), spots["y"].to_numpy()
+        return spots.iloc[spaced_in_order(x, y, np.arange(len(spots)), self.spacing)]
+
+    def _consider(self, spaced: pd.DataFrame) -> None:
+        self.best = max(self.best, self._plan(spaced), key=_merit)
+
+    def _plan(self, spots: pd.DataFrame) -> Selection:
+        """The best of these spots, spacing aside. Floors apply to all groups and prices, even those absent here."""
+        kinds = self.unspaced.drop_duplicates(["group", "price"])
+        listed = _ranked(pd.concat([spots.assign(is_offered=True), kinds.assign(is_offered=False)]))
+        plan = Knapsack(listed, self.terms).best_plan(np.flatnonzero(listed["is_offered"]))
+        bound = plan.value / NEAR_BEST if plan.floors_met else plan.value
+        return Selection(listed["item"].iloc[plan.rows].tolist(), float(plan.value), bound, plan.floors_met)
+
+
+def _merit(plan: Selection) -> tuple[bool, float]:
+    return plan.floors_met, plan.value
+
+
+def _ranked(spots: pd.DataFrame) -> pd.DataFrame:
+    return spots.sort_values(["value", "item"], ascending=[False, True], ignore_index=True)
+
+
+def _affordable(spots: pd.DataFrame, terms: Terms, spare: int = 1) -> pd.DataFrame:
+    """Of each group and price, the most valuable spots that ``spare`` budgets could pay for, and at least one."""
+    ranked = _ranked(spots)
+    return ranked[ranked.groupby(["group", "price"]).cumcount() * ranked["price"] <= spare * terms.budget]
+
+
+def _usage(spots: pd.DataFrame, groups: list, terms: Terms) -> np.ndarray:
+    """The budget and then the floors as ``usage @ chosen <= limits``, with money counted in cheapest items."""
+    price = spots["price"].to_numpy()
+    cost = price / terms.prices[0]
+    in_group = (-cost * (spots["group"] == group).to_numpy() for group in groups)
+    return np.array([cost, *in_group, *(-1.0 * (price == dear) for dear in terms.prices[1:])])
+
+
+def _limits(spots: pd.DataFrame, groups: list, terms: Terms) -> np.ndarray:
+    counts = (-count * (spots["price"] == dear).any() for dear, count in zip(terms.prices[1:], terms.minimum_counts))
+    return np.array([terms.budget / terms.prices[0], *[-terms.group_floor / terms.prices[0]] * len(groups), *counts])
+
+
+def _surplus(packings: list[tuple[np.ndarray, np.ndarray]], prices: np.ndarray) -> tuple[float, np.ndarray]:
+    """The most that the items of any one packing are worth above their charges, and the usage of those items."""
+    worths = [values - prices @ usage for values, usage in packings]
+    totals = [np.maximum(worth, 0).sum() for worth in worths]
+    best = totals.index(max(totals))
+    return totals[best], packings[best][1] @ (worths[best] > 0)
+
+
+def _best_prices(packings: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarray, highest: float) -> np.ndarray:
+    """The prices up to ``highest`` with the lowest bound if there were no other packings, by the ellipsoid method."""
+    rules = len(limits)
+    prices, axes = np.zeros(rules), np.eye(rules) * highest * rules
+    widening = rules / math.sqrt(max(rules * rules - 1, 1))
+    best = (math.inf, prices)
+    for _ in range(40 * rules * (rules + 1)):
+        slope = (prices > highest) * 1.0 - (prices < 0)
+        if not slope.any():
+            surplus, used = _surplus(packings, prices)
+            best, slope = min(best, (surplus + prices @ limits, prices), key=lambda found: found[0]), limits - used
+        direction = axes.T @ slope
+        if not (length := np.linalg.norm(direction)):
+            break
+        step = axes @ direction / length
+        prices = prices - step / (rules + 1)
+        axes = widening * axes + (rules / (rules + 1) - widening) * np.outer(step, direction / length)
+    return best[1]

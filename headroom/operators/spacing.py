@@ -31,8 +31,24 @@ def pairs_within(left: DataFrame, right: DataFrame, radius: float, left_id: str)
 
     Only points in adjacent grid cells are compared, and a crowded cell is shared out among tasks.
     """
+    return _pairs(left, _around_cell(right, radius), radius, left_id)
+
+
+def close_pairs(points: DataFrame, radius: float, point_id: str) -> DataFrame:
+    """As ``pairs_within`` of the points and themselves, but each pair of different points only once, either way round.
+
+    A cell meets only itself and the four of its neighbours that come after it.
+    """
+    ahead = "inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))) AS (east, north)"
+    packed = _in_cell(points, radius).select(F.struct(*points.columns).alias("other"), *_CELL, F.expr(ahead))
+    others = packed.selectExpr("other", "cell_x + east AS cell_x", "cell_y + north AS cell_y", "east", "north")
+    pairs = _pairs(points, others, radius, point_id)
+    return pairs.where(f"east <> 0 OR north <> 0 OR {point_id} < other.{point_id}").drop("east", "north")
+
+
+def _pairs(left: DataFrame, others: DataFrame, radius: float, left_id: str) -> DataFrame:
     spread = _in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
-    near = skew_safe_join(spread, _around_cell(right, radius), _CELL, left_id, _POINTS_PER_TASK)
+    near = skew_safe_join(spread, others, _CELL, left_id, _POINTS_PER_TASK)
     return near.withColumn("distance", F.expr(_DISTANCE)).where(F.col("distance") <= radius).drop(*_CELL)
 
 

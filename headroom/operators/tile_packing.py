@@ -1,0 +1,117 @@
+"""The worthiest well-spaced items of one map tile, and a proof of how much better any others could be.
+
+A tile is a table of spots. A spot is an item at ``x`` and ``y`` that stands for all lesser items of its kind in the box
+from ``x0, y0`` to ``x1, y1``. Only the item itself is ever chosen, but the bound allows for the whole box.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+BOX = {"x0": "min", "x1": "max", "y0": "min", "y1": "max"}
+# A tile with more worthwhile spots than this is bounded on a coarser map, which is looser but just as valid.
+_BOXES_PER_TILE = 1500
+_STEPS_PER_ROUND = 150
+_PROGRESS = 1e-3
+
+
+def pack_tile(spots: pd.DataFrame, spacing: float) -> tuple[pd.DataFrame, float]:
+    """A full packing of spots with a high positive ``worth``, and a sum of it that no packing can exceed.
+
+    Of spots that are all too close to each other, at most one is chosen. The linear programme with these rules gives
+    each spot a share, which guides a greedy packing, and its dual gives the bound. Rules are added where the shares
+    break them, for as long as either side improves.
+    """
+    x, y, worth = (spots[name].to_numpy() for name in ("x", "y", "worth"))
+    boxes = _coarsened(spots.reset_index(drop=True)[worth > 0], spacing)
+    clashes = surely_too_close(boxes, boxes, spacing)
+    programme = _CliqueProgramme(boxes["worth"].to_numpy())
+    best, gain, bound = None, -1.0, np.inf
+    while True:
+        shares = np.zeros(len(spots))
+        shares[boxes.index] = programme.shares
+        packing = spaced_in_order(x, y, np.lexsort([-worth, -shares]), spacing)
+        gap_before = bound - gain
+        if (packed := worth[packing].clip(0).sum()) > gain:
+            best, gain = packing, packed
+        bound = min(bound, programme.bound())
+        if min(bound - gain, gap_before - (bound - gain)) <= _PROGRESS * bound:
+            return spots.iloc[best], max(bound, gain)
+        programme.add(_heavy_cliques(clashes, programme.shares))
+        programme.improve()
+
+
+def spaced_in_order(x: np.ndarray, y: np.ndarray, order: np.ndarray, spacing: float) -> list[int]:
+    """The points that a walk in this order keeps, if it skips those too close to one it has kept."""
+    kept = []
+    while len(order):
+        kept.append(first := order[0])
+        order = order[np.sqrt((x[order] - x[first]) ** 2 + (y[order] - y[first]) ** 2) > spacing]
+    return kept
+
+
+def surely_too_close(boxes: pd.DataFrame, others: pd.DataFrame, spacing: float) -> np.ndarray:
+    """For each box and each of the others, whether even their furthest corners are within ``spacing``."""
+
+    def span(low: str, high: str) -> np.ndarray:
+        reach = boxes[high].to_numpy()[:, None] - others[low].to_numpy()
+        return np.maximum(reach, others[high].to_numpy() - boxes[low].to_numpy()[:, None])
+
+    return np.sqrt(span("x0", "x1") ** 2 + span("y0", "y1") ** 2) <= spacing
+
+
+def _coarsened(spots: pd.DataFrame, spacing: float) -> pd.DataFrame:
+    """Few enough boxes that cover all the spots, each under the index and with the worth of its worthiest."""
+    side = spacing / 16
+    while len(spots) > _BOXES_PER_TILE and side <= spacing / 2:
+        cells = spots.groupby([spots["x"] // side, spots["y"] // side])
+        merged = cells.agg({"worth": "max", "x": "first", "y": "first", **BOX})
+        spots, side = merged.set_axis(cells["worth"].idxmax().to_numpy()), 2 * side
+    return spots
+
+
+def _heavy_cliques(clashes: np.ndarray, shares: np.ndarray) -> set[tuple[int, ...]]:
+    """Sets of mutually clashing boxes whose shares exceed 1, grown from each box by the largest shares first."""
+    order = np.argsort(-shares, kind="stable")
+    rows = np.packbits(clashes[np.ix_(order, order)], axis=1, bitorder="little")
+    neighbours = [int.from_bytes(row, "little") & ~(1 << place) for place, row in enumerate(rows)]
+    cliques = set()
+    for start in range(np.count_nonzero(shares)):
+        members, joinable = [start], neighbours[start]
+        while joinable:
+            members.append((joinable & -joinable).bit_length() - 1)
+            joinable &= neighbours[members[-1]]
+        if shares[order[members]].sum() > 1 + _PROGRESS:
+            cliques.add(tuple(sorted(order[members].tolist())))
+    return cliques
+
+
+class _CliqueProgramme:
+    """The most worth in shares from 0 to 1 that add up to at most 1 in each clique, by primal-dual gradient steps."""
+
+    def __init__(self, worth: np.ndarray):
+        self.worth, self.shares = worth, np.ones(len(worth))
+        self.tolls: dict[tuple[int, ...], float] = {}
+        self.paid = np.zeros(len(worth))
+
+    def add(self, cliques: set[tuple[int, ...]]) -> None:
+        self.tolls = dict.fromkeys(sorted(cliques), 0.0) | self.tolls
+
+    def bound(self) -> float:
+        """Valid for any tolls: a packing pays each clique's toll at most once, and keeps what is left of its worth."""
+        return sum(self.tolls.values()) + (self.worth - self.paid).clip(0).sum()
+
+    def improve(self) -> None:
+        if not self.tolls:
+            return
+        sizes, tolls = np.array([len(clique) for clique in self.tolls]), np.array(list(self.tolls.values()))
+        clique, member = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(list(self.tolls))
+        scale, boxes = self.worth.mean(), len(self.worth)
+        share_steps = 1 / (scale * np.bincount(member, minlength=boxes).clip(1))
+        for _ in range(_STEPS_PER_ROUND):
+            moved = (self.shares + share_steps * (self.worth - self.paid)).clip(0, 1)
+            load = np.bincount(clique, (2 * moved - self.shares)[member])
+            tolls = (tolls + scale / sizes * (load - 1)).clip(0)
+            self.shares, self.paid = moved, np.bincount(member, tolls[clique], boxes)
+        self.tolls = dict(zip(self.tolls, tolls))

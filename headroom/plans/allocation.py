@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,10 @@ from headroom.operators.knapsack import Terms, choose_items
 from headroom.operators.neighbours import CountWithin, MassWithin, summarise_neighbours
 from headroom.operators.ranking import first_per_group, with_rank
 from headroom.operators.spaced_knapsack import choose_spaced_items
-from headroom.operators.spacing import keep_spaced, pairs_within
+from headroom.operators.spacing import close_pairs, keep_spaced, pairs_within
 from headroom.plans.catchment import on_plane
+from headroom.plans.serving import with_spend
+from headroom.sources.storage import literal_table, materialize
 
 # Ascending sort keys that put the best score for the money first.
 _PRIORITY = ["minus_density", "minus_score", "outlet_id"]
@@ -58,8 +61,11 @@ def score_candidates(priced: DataFrame, rules: BudgetRules) -> DataFrame:
 def conflict_pairs(outlets: DataFrame, rules: BudgetRules) -> DataFrame:
     """Every pair of outlets so close that funding both would pay twice for the same customers."""
     points = outlets.where("x IS NOT NULL").select("outlet_id", "x", "y")
-    pairs = pairs_within(points, points, rules.spacing, "outlet_id").where("outlet_id < other.outlet_id")
-    return pairs.selectExpr("outlet_id AS outlet_a", "other.outlet_id AS outlet_b", "distance AS distance_m")
+    return close_pairs(points, rules.spacing, "outlet_id").selectExpr(
+        "least(outlet_id, other.outlet_id) AS outlet_a",
+        "greatest(outlet_id, other.outlet_id) AS outlet_b",
+        "distance AS distance_m",
+    )
 
 
 def thin_candidates(scored: DataFrame, rules: BudgetRules) -> DataFrame:
@@ -94,19 +100,24 @@ def greedy_plan(priced: DataFrame, kept: DataFrame, rules: BudgetRules) -> DataF
 
 
 def optimised_plan(priced: DataFrame, scored: DataFrame, rules: BudgetRules) -> DataFrame:
-    """A plan with close to the highest strategic score that budget, spacing and floors allow, and ``floors_met``."""
+    """A plan with close to the highest strategic score that budget, spacing and floors allow.
+
+    All rows tell whether ``floors_met`` or else ``floors_ruled_out``, and the ``proven_share`` of the best score.
+    """
     items = scored.selectExpr(
         "outlet_id AS item", "distributor_id AS group", "investment_cost AS price", "strategic_score AS value", "x", "y"
     )
     # Dropping the last digits of the score, which depend on the order of summation, makes reruns agree.
     stable = items.withColumn("value", F.expr("double(float(value))"))
     terms = _terms(rules, rules.budget, rules.distributor_floor)
-    decided = choose_spaced_items(stable, terms, rules.spacing)
-    chosen = F.broadcast(decided.where("is_chosen").select("item"))
+    selection = choose_spaced_items(stable, terms, rules.spacing, rules.max_branches)
+    chosen = literal_table(priced.sparkSession, zip(selection.items), "item string")
     return priced.join(chosen, F.expr("outlet_id = item"), "left").select(
         *priced.columns,
         F.expr("IF(item IS NULL, 0, investment_cost) AS trade_spend"),
-        decided.selectExpr("coalesce(bool_and(floors_met), true)").scalar().alias("floors_met"),
+        F.lit(bool(selection.floors_met)).alias("floors_met"),
+        F.lit(bool(selection.floors_ruled_out)).alias("floors_ruled_out"),
+        F.lit(float(selection.proven_share)).alias("proven_share"),
     )
 
 
@@ -124,20 +135,23 @@ def score_bound(scored: DataFrame, plan: DataFrame, rules: BudgetRules) -> DataF
     return totals.selectExpr("*", "IF(candidates > 0, least(1, plan_score / upper_bound), NULL) AS attained_share")
 
 
+def under_shock(outlets: DataFrame, grid: ScenarioGrid, rules: BudgetRules) -> DataFrame:
+    """For mart rows with a ``shock_pct``: the changed ``volume_lift``, and the package and candidacy that follow."""
+    shocked = outlets.withColumn("volume_lift", F.expr("volume_lift * (1 + shock_pct / 100)"))
+    is_candidate = (F.col("province") == grid.province) & (F.col("volume_lift") > rules.min_lift)
+    return shocked.withColumns({"investment_cost": package_cost("volume_lift", rules), "is_candidate": is_candidate})
+
+
 def scenario_plans(mart: DataFrame, grid: ScenarioGrid, rules: BudgetRules) -> DataFrame:
     """The outlets funded under every budget and demand shock. A shock changes lifts, and with them packages."""
-    shocked = (
-        mart.where(F.col("province") == grid.province)
-        .withColumn("shock_pct", F.explode(F.lit(list(grid.shocks_pct))))
-        .withColumn("shocked_lift", F.expr("volume_lift * (1 + shock_pct / 100)"))
-    )
-    items = shocked.where(f"shocked_lift > {rules.min_lift}").select(
+    shocked = under_shock(mart.withColumn("shock_pct", F.explode(F.lit(list(grid.shocks_pct)))), grid, rules)
+    items = shocked.where("is_candidate").selectExpr(
         "shock_pct",
-        "shocked_lift",
-        F.col("outlet_id").alias("item"),
-        F.col("distributor_id").alias("group"),
-        package_cost("shocked_lift", rules).alias("price"),
-        F.expr(f"shocked_lift * {_goldmine_weight(rules)} AS value"),
+        "volume_lift AS shocked_lift",
+        "outlet_id AS item",
+        "distributor_id AS group",
+        "investment_cost AS price",
+        f"volume_lift * {_goldmine_weight(rules)} AS value",
     )
     alternatives = [_terms(rules, budget, budget * grid.distributor_floor_pct / 100) for budget in grid.budgets]
     return choose_items(items, ["shock_pct"], alternatives).selectExpr(
@@ -151,6 +165,16 @@ def scenario_plans(mart: DataFrame, grid: ScenarioGrid, rules: BudgetRules) -> D
     )
 
 
+def one_scenario(mart: DataFrame, budget: int, shock_pct: int, grid: ScenarioGrid, rules: BudgetRules) -> DataFrame:
+    """Every outlet as ``under_shock`` has it, with its ``trade_spend`` and the plan's ``floors_met``."""
+    funded = materialize(scenario_plans(mart, replace(grid, budgets=(budget,), shocks_pct=(shock_pct,)), rules))
+    outlets = under_shock(mart.withColumn("shock_pct", F.lit(shock_pct)), grid, rules)
+    # A plan that funds nothing keeps the floors only if none applies.
+    verdict = funded.first()
+    floors_met = verdict.floors_met if verdict else outlets.where("is_candidate").isEmpty()
+    return with_spend(outlets, funded).withColumn("floors_met", F.lit(floors_met))
+
+
 def audit_plan(plan: DataFrame, rules: BudgetRules) -> DataFrame:
     """One row per rule that applies to a plan, with its limit, the plan's figure and whether the rule is met."""
     budget = plan.selectExpr("'budget'", f"{rules.budget}L", "coalesce(sum(trade_spend), 0)")

@@ -50,8 +50,8 @@ def serving_mart(history: DataFrame, coordinates: DataFrame, potentials: DataFra
 
 
 def with_spend(mart: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add each outlet's ``trade_spend`` under a plan; 0 if the plan does not fund it."""
-    funded = plan.where("trade_spend > 0").select("outlet_id", "trade_spend")
+    """Add each outlet's ``trade_spend`` under a plan; 0 if it is not funded, the highest if it is listed twice."""
+    funded = plan.where("trade_spend > 0").groupBy("outlet_id").agg(F.max("trade_spend").alias("trade_spend"))
     return mart.join(funded, "outlet_id", "left").fillna({"trade_spend": 0})
 
 
@@ -65,13 +65,17 @@ def map_layers(outlets: DataFrame, rules: BudgetRules) -> DataFrame:
     )
 
 
-def hotspots(sales: DataFrame, coordinates: DataFrame, surroundings: DataFrame, window: Box) -> DataFrame:
-    """The selling outlets strictly inside a window, with their number of footfall drivers and of months."""
-    inside = coordinates.where(
+def inside(coordinates: DataFrame, window: Box) -> DataFrame:
+    """The outlets strictly inside a map window."""
+    return coordinates.where(
         f"latitude > {window.south} AND latitude < {window.north} "
         f"AND longitude > {window.west} AND longitude < {window.east}"
     )
-    outlets = inside.join(surroundings, "outlet_id").join(months_per_outlet(sales), "outlet_id")
+
+
+def hotspots(sales: DataFrame, coordinates: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Those of some outlets that sell, with their number of footfall drivers and of months."""
+    outlets = coordinates.join(drivers, "outlet_id").join(months_per_outlet(sales), "outlet_id")
     return outlets.select("outlet_id", "latitude", "longitude", "poi_driver_catchment", "panel_rows")
 
 

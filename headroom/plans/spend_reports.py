@@ -25,6 +25,22 @@ def funding_totals(lift: str = "volume_lift", where: str = "trade_spend > 0") ->
     ]
 
 
+def plan_report(plan: DataFrame) -> DataFrame:
+    """One row with an optimised plan's totals, what is proven about it, and a digest of the potentials behind it."""
+    return plan.agg(
+        *funding_totals(),
+        F.expr("coalesce(bool_and(floors_met), true) AS floors_met"),
+        F.expr("coalesce(bool_and(floors_ruled_out), false) AS floors_ruled_out"),
+        F.expr("coalesce(min(proven_share), 1) AS proven_share"),
+        potentials_digest(),
+    )
+
+
+def potentials_digest() -> Column:
+    """An aggregate that tells whether two tables hold the same outlets with the same potentials."""
+    return F.expr("coalesce(bit_xor(xxhash64(outlet_id, maximum_monthly_liters)), 0) AS potentials_digest")
+
+
 def by_distributor(plan: DataFrame) -> DataFrame:
     goldmines = F.expr("sum(is_isolated_goldmine) AS goldmines")
     totals = plan.where("trade_spend > 0").groupBy("distributor_id").agg(*funding_totals(), goldmines)
@@ -113,8 +129,38 @@ def scenario_deltas(
     )
     totals = scenario_plans.groupBy("budget", "shock_pct").agg(*funding_totals("shocked_lift"))
     compared = scenarios.join(totals, ["budget", "shock_pct"], "left").fillna(0)
-    return compared.selectExpr(
-        *totals.columns,
+    return compared.selectExpr(*totals.columns, *_against_base(rules))
+
+
+def selection_deltas(
+    scenario_plans: DataFrame, outlets: DataFrame, funded_only: bool, grid: ScenarioGrid, rules: BudgetRules
+) -> DataFrame:
+    """Per scenario and row of ``headline_figures``: its totals over some outlets, those of their own plan, the gaps."""
+    scenario, region = ["budget", "shock_pct"], ["province", "distributor_id"]
+    listed = ", ".join(f"({budget}L, {shock})" for budget, shock in product(grid.budgets, grid.shocks_pct))
+    base = ["outlets", "base_outlets", "base_spend", "base_lift"]
+    regions = headline_figures(outlets, rules).select(*region, "outlets", "funded_outlets", "total_spend", "total_lift")
+    rows = regions.toDF(*region, *base).selectExpr("*", f"inline(array({listed})) AS (budget, shock_pct)")
+
+    own = outlets.selectExpr("outlet_id", *region, "volume_lift", "trade_spend AS own_spend")
+    funded = scenario_plans.drop("distributor_id").join(own, "outlet_id")
+    levels = funded.groupingSets([scenario + region, scenario + region[:1], scenario], *scenario, *region)
+    totals = levels.agg(
+        *funding_totals("shocked_lift"),
+        F.expr("count(*) AS outlets"),
+        F.expr("count_if(own_spend > 0) AS base_outlets"),
+        F.expr("sum(own_spend) AS base_spend"),
+        F.expr("sum(IF(own_spend > 0, volume_lift, 0)) AS base_lift"),
+    ).fillna("All")
+    rows, totals = (rows.drop(*base), totals) if funded_only else (rows, totals.drop(*base))
+    compared = rows.join(totals, scenario + region, "left").fillna(0)
+    payback = f"coalesce(try_divide(total_spend, {rules.revenue_per_liter} * total_lift), 0) AS payback_months"
+    figures = ["outlets", "funded_outlets", "total_spend", "total_lift", *_against_base(rules), payback]
+    return compared.selectExpr(*scenario, *region, *figures)
+
+
+def _against_base(rules: BudgetRules) -> tuple[str, ...]:
+    return (
         *("base_outlets", "base_spend", "base_lift"),
         "funded_outlets - base_outlets AS delta_outlets",
         "total_spend - base_spend AS delta_spend",

@@ -1,13 +1,14 @@
 """The budget searches against every possible plan of small problems."""
 
+from functools import reduce
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from headroom.operators.knapsack import Knapsack, Terms
-from headroom.operators.spaced_knapsack import best_spaced_plan, choose_spaced_items
+from headroom.operators.knapsack import Knapsack, Plan, Terms
+from headroom.operators.spaced_knapsack import Search, choose_spaced_items
 from headroom.sources.storage import literal_table
 
 ITEMS = 14
@@ -43,6 +44,7 @@ def assert_near_best(plan, items, terms, spaced):
     assert plan.floors_met == fair.any()
     assert in_force[number]
     assert values[number] >= 0.95 * values[in_force].max()
+    return values[in_force].max()
 
 
 @pytest.mark.parametrize("seed", range(100))
@@ -58,15 +60,62 @@ def test_plan_with_spacing(seed):
     x, y = items["x"].to_numpy(), items["y"].to_numpy()
     conflicts = np.triu(np.hypot(x[:, None] - x, y[:, None] - y) <= 1, k=1)
     spaced = ((ALL_PLANS @ conflicts) * ALL_PLANS).sum(axis=1) == 0
-    plan, _ = best_spaced_plan(items, terms, spacing=1)
-    assert_near_best(plan, items, terms, spaced)
-
-
-def test_items_that_miss_the_first_shortlist_can_still_win(spark):
-    """Two flanks together beat the crowd between them, which hides them from every greedy thinning."""
-    crowd = [(f"crowd {number}", 100.0 + number, 0.0) for number in range(20)]
-    rows = [*crowd, ("east flank", 90.0, 0.9), ("west flank", 90.0, -0.9), ("remote", 1.0, 50.0)]
-    items = literal_table(spark, rows, "item string, value double, x double")
-    placed = items.selectExpr("*", "0D AS y", "'all' AS group", "3 AS price")
-    decided = choose_spaced_items(placed, Terms(9, 0, PRICES, (0, 0)), spacing=1)
-    assert {row.item for row in decided.where("is_chosen").collect()} == {"east flank", "west flank", "remote"}
+    tile = items.assign(item=range(ITEMS), x0=x, x1=x, y0=y, y1=y)
+    tiles = [part for part in (tile[x < 2.5], tile[x >= 2.5]) if len(part)]
+    search = Search(lambda measure, combine: reduce(combine, map(measure, tiles)), terms, spacing=1)
+    selection = search.selection if search.by_prices().is_settled else search.by_branching(200)
+    assert selection.is_settled
+    best = assert_near_best(Plan(selection.floors_met, selection.value, selection.items), items, terms, spaced)
+    assert selection.bound >= best * (1 - 1e-9)
+
+
+def placed_items(spark, rows, price=3):
+    items = literal_table(spark, rows, "item string, value double, x double, y double")
+    return items.selectExpr("*", "'all' AS group", f"{price} AS price")
+
+
+def test_two_flanks_together_beat_the_crowd_between_them(spark):
+    crowd = [(f"crowd {number}", 100.0 + number, 0.0, 0.0) for number in range(20)]
+    rows = [*crowd, ("east flank", 90.0, 0.9, 0.0), ("west flank", 90.0, -0.9, 0.0), ("remote", 1.0, 50.0, 0.0)]
+    selection = choose_spaced_items(placed_items(spark, rows), Terms(9, 0, PRICES, (0, 0)), spacing=1)
+    assert set(selection.items) == {"east flank", "west flank", "remote"}
+
+
+@pytest.mark.parametrize(("side", "seed", "outpost"), [(12, 0, None), (12, 1, None), (20, 0, None), (12, 2, -14_100.0)])
+def test_a_street_grid_is_funded_like_a_checkerboard(spark, side, seed, outpost):
+    """Only a nearly perfect checkerboard meets the floor. The outpost moves the corner of four tiles onto the grid."""
+    values = np.random.default_rng(seed).uniform(100, 110, side * side)
+    east, north = np.divmod(np.arange(side * side), side)
+    rows = list(zip(map(str, range(side * side)), values, 400.0 * east, 400.0 * north))
+    rows += [("outpost", 1.0, outpost, outpost)] if outpost else []
+    terms = Terms(5_000_000, 1_000_000, (15_000, 40_000, 90_000), (20, 10))
+    selection = choose_spaced_items(placed_items(spark, rows, 15_000), terms, spacing=500)
+    funded = np.array([int(item) for item in selection.items if item != "outpost"])
+    steps = abs(east[funded, None] - east[funded]) + abs(north[funded, None] - north[funded])
+    checkerboard = max(values[(east + north) % 2 == colour].sum() for colour in (0, 1))
+    assert selection.floors_met and selection.is_settled and 1 not in steps
+    assert selection.bound >= checkerboard * (1 - 1e-9) and values[funded].sum() >= 0.95 * checkerboard
+
+
+def test_a_crowded_town_is_planned_from_bounded_tiles(spark):
+    """A third of the items share one spot, and the town has no room for what the floor asks."""
+    place = "IF(id % 3 = 0, 0, pmod(xxhash64(id, {}), 3000) / 1000)"
+    items = spark.range(60_000).selectExpr(
+        "string(id) AS item",
+        "exp(pmod(xxhash64(id), 1000) / 200) AS value",
+        f"{place.format(1)} AS x",
+        f"{place.format(2)} AS y",
+        "'all' AS group",
+        "3 AS price",
+    )
+    selection = choose_spaced_items(items, Terms(24, 100, PRICES, (0, 0)), spacing=1)
+    assert len(selection.items) == 8 and selection.floors_ruled_out and selection.is_settled
+
+
+def test_what_the_search_could_not_decide_is_stated(spark):
+    """Of five items in a ring two fit, but by halves two and a half would. Only branching can rule the floor out."""
+    ring = [(str(corner), 1.0, *(0.8 * f(corner * 2 * np.pi / 5) for f in (np.cos, np.sin))) for corner in range(5)]
+    items, terms = placed_items(spark, ring), Terms(15, 7, PRICES, (0, 0))
+    hasty, patient = (choose_spaced_items(items, terms, 1, max_branches) for max_branches in (1, 200))
+    assert len(hasty.items) == 2 and not (hasty.floors_met or hasty.floors_ruled_out or hasty.is_settled)
+    assert len(patient.items) == 2 and patient.floors_ruled_out and patient.is_settled
