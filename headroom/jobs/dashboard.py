@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,7 @@ from pyspark.sql import functions as F
 from headroom.config import Box
 from headroom.market import Market, Source, open_market
 from headroom.operators.ranking import sample_rows
-from headroom.plans import narratives, serving, spend_reports
-from headroom.sources.schemas import ALLOCATIONS_CSV
-from headroom.sources.storage import read_csv
+from headroom.plans import catchment, narratives, serving, spend_reports
 
 
 def outlet_serving_mart(spark: SparkSession, source: Source, predictions_csv: str | None = None) -> DataFrame:
@@ -31,14 +30,14 @@ def spend_kpis(
     provinces: Sequence[str] | None = None,
     distributors: Sequence[str] | None = None,
     funded_only: bool = False,
+    predictions_csv: str | None = None,
 ) -> DataFrame:
     """Spend, lift, revenue and payback per distributor, per province and overall, for the outlets the filters select.
 
-    ``allocations_csv`` puts another plan in place of the market's.
+    ``allocations_csv`` puts another plan in place of the market's, and ``predictions_csv`` other potentials.
     """
-    market = open_market(spark, source)
-    plan = read_csv(spark, allocations_csv, ALLOCATIONS_CSV) if allocations_csv else market.plan
-    selected = spend_reports.select_outlets(serving.with_spend(market.mart, plan), provinces, distributors, funded_only)
+    market = open_market(spark, source).with_predictions(predictions_csv).with_allocations(allocations_csv)
+    selected = spend_reports.select_outlets(market.mart_with_spend, provinces, distributors, funded_only)
     return spend_reports.headline_figures(selected, market.config.spend)
 
 
@@ -77,8 +76,10 @@ def investment_map_layers(spark: SparkSession, source: Source) -> DataFrame:
 def catchment_hotspot_map(spark: SparkSession, source: Source, window: Box = serving.METROPOLITAN_WINDOW) -> DataFrame:
     """The selling outlets inside a map window, with their count of footfall drivers."""
     market = open_market(spark, source)
-    sales, surroundings = market.together("netted_sales", "surroundings")
-    return serving.hotspots(sales, market.coordinates, surroundings, window)
+    sales, coordinates, taxonomy = market.together("netted_sales", "coordinates", "taxonomy")
+    shown = serving.inside(coordinates, window)
+    drivers = catchment.count_drivers(shown, market.places, taxonomy, market.config.catchment)
+    return serving.hotspots(sales, shown, drivers)
 
 
 def saturation_ecdf(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,9 +129,13 @@ def outlet_narratives_llm(
 ) -> DataFrame:
     """Every outlet's prompt, and its explanation by the language model that ``open_writer`` connects to.
 
-    Without a model, and wherever a call fails, the rule-based text stands; ``narrative_source`` tells which it is.
+    By default that is the configuration's ``narrative_writer``. Without a model, and wherever a call fails, the
+    rule-based text stands; ``narrative_source`` tells which it is.
     """
-    return narratives.rewrite_narratives(_narrated(open_market(spark, source)), open_writer)
+    market = open_market(spark, source)
+    if open_writer is None and market.config.narrative_writer:
+        open_writer = resolve_name(market.config.narrative_writer)
+    return narratives.rewrite_narratives(_narrated(market), open_writer)
 
 
 def _context(market: Market) -> DataFrame:

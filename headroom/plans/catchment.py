@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import CatchmentRules
 from headroom.functions.geo import with_grid_position, with_local_plane
-from headroom.operators.neighbours import CountWithin, NearestSum, summarise_neighbours
+from headroom.operators.neighbours import CountWithin, Measure, NearestSum, summarise_neighbours
 from headroom.operators.quantiles import quantiles
 from headroom.sources.storage import materialize
 
@@ -44,6 +45,7 @@ SPATIAL_SUMMARY = [
 _MAX_CATEGORIES = 500
 # Keeps the opportunity ratio of an outlet without competitors finite.
 _SATURATION_OFFSET = 0.1
+_FOUND = "struct<gravity double, poi_count bigint, in_reach bigint>"
 
 
 @dataclass(frozen=True)
@@ -83,27 +85,30 @@ def measure_surroundings(outlets: DataFrame, places: DataFrame, taxonomy: Taxono
     A category's gravity decays exponentially with distance, as walking trade does. Saturation follows Huff's inverse
     power law, and is taken over all competitors and again over each group of them.
     """
+    decayed = [*_gravities(taxonomy, rules), *_saturations(taxonomy, rules)]
+    measured = _measure(outlets, places, taxonomy, rules, [*decayed, *_counts(taxonomy, rules.count_radius)])
+    return _with_totals(measured, taxonomy)
 
-    def footfall(distance: np.ndarray) -> np.ndarray:
-        return np.exp(-rules.gravity_decay * distance)
 
-    def rivalry(distance: np.ndarray) -> np.ndarray:
-        return 1 / (distance + 1) ** rules.rival_exponent
+def measure_competition(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
+    """Only the ``COMPETITION`` columns of ``measure_surroundings``, from the competitors alone."""
+    rivals = CountWithin("competitor_count_flat", taxonomy.kinds(poi_role="competitor"), rules.count_radius)
+    return _measure(outlets, places, taxonomy, rules, [*_saturations(taxonomy, rules), rivals])
+
+
+def flag_catchments(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
+    """Only the ``CATCHMENT_FLAGS`` of ``measure_surroundings``, from plain counts."""
+    roles = [taxonomy.kinds(poi_role=role) for role in ("driver", "competitor")]
+    kinds = [*roles, *(taxonomy.kinds(poi_group=group) for group in FLAGGED_GROUPS)]
+    counts = [CountWithin(flag, of_flag, rules.count_radius) for flag, of_flag in zip(CATCHMENT_FLAGS, kinds)]
+    counted = _measure(outlets, places, taxonomy, rules, counts)
+    return counted.selectExpr("outlet_id", *(f"int({flag} > 0) AS {flag}" for flag in CATCHMENT_FLAGS))
 
-    categories = list(enumerate(taxonomy.categories()))
-    rivals = {"competitive_saturation_index": taxonomy.kinds(poi_role="competitor")}
-    rivals.update((f"comp_saturation_{group}", taxonomy.kinds(poi_group=group)) for group in COMPETITOR_GROUPS)
-    counts = [CountWithin(f"poi_count_{name}", [kind], rules.count_radius) for kind, name in categories]
-    decayed = [
-        NearestSum(f"gravity_{name}", [kind], rules.gravity_radius, footfall, rules.gravity_nearest)
-        for kind, name in categories
-    ] + [NearestSum(name, kinds, rules.rival_radius, rivalry, rules.rival_nearest) for name, kinds in rivals.items()]
-    position = F.array_position(F.lit(taxonomy.categories()), F.col("poi_category"))
-    relevant = on_plane(places, rules).withColumn("kind", position - 1).where("kind >= 0")
-    measured = summarise_neighbours(on_plane(outlets, rules), "outlet_id", relevant, [*decayed, *counts]).selectExpr(
-        "outlet_id", *(f"round(`{m.name}`, 4) AS `{m.name}`" for m in decayed), *(f"`{m.name}`" for m in counts)
-    )
-    return _with_totals(measured, taxonomy)
+
+def count_drivers(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
+    """Only the ``poi_driver_catchment`` of ``measure_surroundings``."""
+    drivers = CountWithin("poi_driver_catchment", taxonomy.kinds(poi_role="driver"), rules.count_radius)
+    return _measure(outlets, places, taxonomy, rules, [drivers])
 
 
 def catchment_changes(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
@@ -126,13 +131,17 @@ def with_goldmines(surroundings: DataFrame) -> DataFrame:
     return stored.withColumn("is_isolated_goldmine", F.when(busy & F.expr("competitor_count_flat = 0"), 1).otherwise(0))
 
 
-def gravity_by_category(surroundings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """One row per outlet and category that has a place within the gravity radius."""
+def gravity_by_category(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
+    """One row per outlet and category that has a place strictly within the gravity radius, however weak its pull."""
+    in_reach = _counts(taxonomy, math.nextafter(rules.gravity_radius, 0), "in_reach")
+    measures = [*_gravities(taxonomy, rules), *_counts(taxonomy, rules.count_radius), *in_reach]
     categories = taxonomy.categories()
-    pairs = ", ".join(f"(`gravity_{name}` AS gravity, `poi_count_{name}` AS poi_count)" for name in categories)
-    long = surroundings.selectExpr("outlet_id", f"posexplode(array({pairs})) AS (kind, found)")
-    named = long.select("outlet_id", F.lit(categories)[F.col("kind")].alias("poi_category"), "found.*")
-    return named.where("gravity > 0 OR poi_count > 0")
+    found = ", ".join(f"(`gravity_{name}`, `poi_count_{name}`, `in_reach_{name}`)::{_FOUND}" for name in categories)
+    long = _measure(outlets, places, taxonomy, rules, measures).selectExpr(
+        "outlet_id", f"posexplode(array({found})) AS (kind, found)"
+    )
+    category = F.lit(categories)[F.col("kind")].alias("poi_category")
+    return long.where("found.in_reach > 0").select("outlet_id", category, "found.gravity", "found.poi_count")
 
 
 def summarise_network(spatial: DataFrame, rules: CatchmentRules) -> DataFrame:
@@ -153,6 +162,41 @@ def summarise_network(spatial: DataFrame, rules: CatchmentRules) -> DataFrame:
     )
 
 
+def _gravities(taxonomy: Taxonomy, rules: CatchmentRules) -> list[Measure]:
+    def footfall(distance: np.ndarray) -> np.ndarray:
+        return np.exp(-rules.gravity_decay * distance)
+
+    return [
+        NearestSum(f"gravity_{name}", [kind], rules.gravity_radius, footfall, rules.gravity_nearest)
+        for kind, name in enumerate(taxonomy.categories())
+    ]
+
+
+def _saturations(taxonomy: Taxonomy, rules: CatchmentRules) -> list[Measure]:
+    def rivalry(distance: np.ndarray) -> np.ndarray:
+        return 1 / (distance + 1) ** rules.rival_exponent
+
+    rivals = {"competitive_saturation_index": taxonomy.kinds(poi_role="competitor")}
+    rivals.update((f"comp_saturation_{group}", taxonomy.kinds(poi_group=group)) for group in COMPETITOR_GROUPS)
+    return [NearestSum(name, kinds, rules.rival_radius, rivalry, rules.rival_nearest) for name, kinds in rivals.items()]
+
+
+def _counts(taxonomy: Taxonomy, radius: float, prefix: str = "poi_count") -> list[Measure]:
+    return [CountWithin(f"{prefix}_{name}", [kind], radius) for kind, name in enumerate(taxonomy.categories())]
+
+
+def _measure(
+    outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules, measures: list[Measure]
+) -> DataFrame:
+    """Each outlet's measures, sums to four decimals. Places that no measure looks at are dropped before any shuffle."""
+    kinds = sorted({kind for measure in measures for kind in measure.kinds})
+    position = F.array_position(F.lit(taxonomy.categories()), F.col("poi_category"))
+    relevant = on_plane(places.withColumn("kind", position - 1).where(F.col("kind").isin(kinds)), rules)
+    columns = (f"round(`{m.name}`, 4) AS `{m.name}`" if m.sql_type == "double" else f"`{m.name}`" for m in measures)
+    measured = summarise_neighbours(on_plane(outlets, rules), "outlet_id", relevant, measures)
+    return measured.selectExpr("outlet_id", *columns)
+
+
 def _with_totals(measured: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     def gravity(**wanted: str) -> str:
         # Rounding again removes the float noise of adding up, so that equal surroundings compare as equal.

@@ -60,15 +60,13 @@ class Calendar:
     def describe(self, months: DataFrame) -> DataFrame:
         """Add the calendar features to rows with ``distributor_id``, ``yr`` and ``mon``.
 
-        Both lookups are broadcast: one has a row per calendar month, the other per valid distributor and month.
+        Both lookups rest on stored tables, so Spark knows their size and broadcasts them while they are small.
         """
         seasons = self.seasonality.select("distributor_id", "yr", "mon", "seasonality_index")
         holidays = self.holidays.groupBy(F.expr("year(dt) AS yr"), F.expr("month(dt) AS mon")).agg(
             F.expr("int(count(*)) AS holiday_count")
         )
-        known = months.join(F.broadcast(seasons), ["distributor_id", "yr", "mon"], "left").join(
-            F.broadcast(holidays), ["yr", "mon"], "left"
-        )
+        known = months.join(seasons, ["distributor_id", "yr", "mon"], "left").join(holidays, ["yr", "mon"], "left")
         return known.fillna({"seasonality_index": "Moderate", "holiday_count": 0}).select(
             *months.columns,
             "seasonality_index",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules
 from headroom.operators.quantiles import grouped_quantiles
+from headroom.operators.skew import skew_safe_join
 from headroom.sources.schemas import MONTH_ORDINAL, PANEL_KEY, SALES_KEY
 from headroom.sources.storage import materialize
 
@@ -29,8 +30,13 @@ def assign_peer_groups(master: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def group_sizes(peers: DataFrame) -> DataFrame:
-    """The number of outlets per peer group, broadcast: the checks allow only so many distributors, types and tiers."""
-    return F.broadcast(peers.groupBy("peer_group").agg(F.count("*").alias("group_size")))
+    """The number of outlets per peer group."""
+    return peers.groupBy("peer_group").agg(F.count("*").alias("group_size"))
+
+
+def with_group_size(peers: DataFrame) -> DataFrame:
+    sized = skew_safe_join(peers, materialize(group_sizes(peers)), ["peer_group"], spread_by="outlet_id")
+    return sized.select(*peers.columns, "group_size")
 
 
 def peer_monthly_volumes(sales: DataFrame, peers: DataFrame) -> DataFrame:
@@ -75,9 +81,9 @@ def approximate_medians(volumes: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def range_gaps(peers: DataFrame, ranges: DataFrame, penetration: DataFrame) -> DataFrame:
     """The core products that each outlet has never ordered, with its peers' ``median_monthly_volume``."""
-    # Like the groups, the products are limited by their id's format.
-    core = F.broadcast(penetration.where("is_core AND median_monthly_volume > 0"))
-    gaps = peers.join(core, "peer_group").join(ranges, ["outlet_id", "sku_id"], "left_anti")
+    core = penetration.where("is_core AND median_monthly_volume > 0")
+    expected = skew_safe_join(peers, core, ["peer_group"], spread_by="outlet_id")
+    gaps = expected.join(ranges, ["outlet_id", "sku_id"], "left_anti")
     return gaps.select("outlet_id", "sku_id", "median_monthly_volume")
 
 

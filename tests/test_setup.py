@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from headroom.config import CatchmentRules, Config
-from headroom.jobs import spatial
+from headroom.jobs import dashboard, spatial
 from headroom.plans.ingest import extract_places
 from headroom.session import side_by_side
 from headroom.sources import storage
@@ -63,6 +63,21 @@ def test_sales_are_checked_and_netted_in_one_shuffle(sample, capsys):
 
 
 def test_place_extract_pushes_its_filters_into_the_scan(sample, capsys):
-    plan = plan_of(extract_places(sample.raw("map_places"), ["gym", "bar"], sample.config.quality.market), capsys)
+    places = extract_places(sample.raw("map_places"), sample.raw("poi_taxonomy"), sample.config.quality.market)
+    plan = plan_of(places, capsys)
     assert "GreaterThanOrEqual(bbox.xmin,79.5)" in plan and "In(categories.primary" in plan
     assert "alternate" not in plan
+
+
+def test_place_extract_takes_a_taxonomy_of_any_length(spark, awkward):
+    places, taxonomy, box = awkward.raw("map_places"), awkward.raw("poi_taxonomy"), awkward.config.quality.market
+    longer = spark.range(600).selectExpr("string(id) AS poi_category").union(taxonomy.select("poi_category"))
+    assert extract_places(places, longer, box).collect() == extract_places(places, taxonomy, box).collect() != []
+
+
+@pytest.mark.parametrize(
+    "job", [spatial.outlet_competition, spatial.outlet_catchment_flags, dashboard.catchment_hotspot_map]
+)
+def test_jobs_that_show_no_gravity_compute_none(spark, awkward, capsys, job):
+    plan = plan_of(job(spark, awkward), capsys)
+    assert "MapInArrow" in plan and "gravity_" not in plan and "poi_count_" not in plan
