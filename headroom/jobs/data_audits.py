@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom.market import Source, open_market
 from headroom.operators.checks import audit_duplicates
+from headroom.operators.profiling import profile_columns, value_counts
 from headroom.plans import cleaning, diagnostics
+from headroom.session import side_by_side
+from headroom.sources.schemas import DATASETS
+
+# The columns whose every value is worth a look, as they should come from a short list.
+_CODED_COLUMNS = ("outlet_size", "outlet_type", "seasonality_index", "holiday_type")
 
 
 def lazy_rep_outlets(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,6 +47,42 @@ def duplicate_key_audit(
     return audit_duplicates(open_market(spark, source).raw(table), keys)
 
 
+def raw_data_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """For every business column of the six raw tables: its gaps, blanks, distinct values, commonest value and range.
+
+    Also stores how often each size, outlet type, season and holiday type occurs, as a basis for the cleaning rules.
+    """
+    market = open_market(spark, source)
+    tables = {name: market.raw(name).drop("row_id", "uploaded_at") for name in DATASETS.values()}
+    counts = side_by_side(spark, *(partial(value_counts, table) for table in tables.values()))
+
+    def of_all_tables(parts: Iterable[DataFrame]) -> DataFrame:
+        named = (part.select(F.lit(name).alias("table_name"), "*") for name, part in zip(tables, parts))
+        return reduce(DataFrame.union, named)
+
+    coded = of_all_tables(counts).where(F.col("column_name").isin(*_CODED_COLUMNS))
+    market.lake.write("audits/raw_value_counts", coded.select("table_name", "column_name", "text", "row_count"))
+    return of_all_tables(map(profile_columns, tables.values(), counts))
+
+
+def sales_volume_outliers(spark: SparkSession, source: Source, threshold: float = 3.5) -> DataFrame:
+    """The valid sales lines whose volume is extreme for their outlet and product, with the ``z_score`` that shows it.
+
+    They are listed for review and stay in the sales: a bulk purchase looks just like a slip of the pen.
+    """
+    market = open_market(spark, source)
+    lines = cleaning.accepted_lines(market.raw("transactions_history"), market.known_outlets, market.config.quality)
+    return diagnostics.volume_outliers(lines, threshold)
+
+
+def outlet_volume_plateaus(spark: SparkSession, source: Source, min_months: int = 3) -> DataFrame:
+    """The stretches in which an outlet bought the very same net volume month after month, a sign of a delivery cap.
+
+    ``is_at_peak`` marks those that the outlet has never exceeded.
+    """
+    return diagnostics.volume_plateaus(open_market(spark, source).netted_sales, min_months)
+
+
 def raw_volume_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each distributor's raw volumes: the missing ones, returns, fee lines, exact quartiles and extremes."""
     return diagnostics.volume_profile(open_market(spark, source).raw("transactions_history"))

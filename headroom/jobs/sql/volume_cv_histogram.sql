@@ -1,14 +1,9 @@
-WITH selling AS (
-    SELECT volume_cv AS cv FROM outlet_month_panel WHERE total_volume > 0
-), extent AS (
-    SELECT if(min(cv) = max(cv), 0.5, 0) AS pad, min(cv) - pad AS low, max(cv) + pad AS high
-    FROM selling
-    HAVING count(*) > 0
-), bins AS (
-    SELECT bin_no, low + (bin_no - 1) * ((high - low) / 100) AS lower_edge,
-           if(bin_no = 100, high, low + bin_no * ((high - low) / 100)) AS upper_edge
-    FROM (SELECT low, high, unnest(range(1, 101))::INT AS bin_no FROM extent)
+WITH bins AS (
+    SELECT bin_no, if(bin_no > 0, (bin_no - 1) / 100, NULL) AS lower_edge,
+           if(bin_no <= 100, bin_no / 100, NULL) AS upper_edge
+    FROM (SELECT unnest(range(102))::INT AS bin_no)
 )
-SELECT bin_no, lower_edge, upper_edge, count(cv) AS panel_rows
-FROM bins LEFT JOIN selling ON cv >= lower_edge AND (cv < upper_edge OR bin_no = 100)
+SELECT bin_no, lower_edge, upper_edge, count(volume_cv) AS panel_rows
+FROM bins LEFT JOIN outlet_month_panel
+  ON total_volume > 0 AND volume_cv >= coalesce(lower_edge, '-inf') AND volume_cv < coalesce(upper_edge, 'inf')
 GROUP BY ALL

@@ -77,6 +77,12 @@ def clean_transactions(
     return ordinary.unionByName(clean(lines.where(is_huge), outlets.among(huge))) if huge else ordinary
 
 
+def accepted_lines(transactions: DataFrame, outlets: ParentKeys, rules: QualityRules) -> DataFrame:
+    """The sales lines that pass every check, each once and not netted."""
+    distinct = materialize(sales_lines(transactions).distinct())
+    return materialize(clean_rows(check_sales_lines(distinct, outlets.spread_by(*SALES_LINE), rules)))
+
+
 def net_sales(checked: DataFrame) -> DataFrame:
     """Sum the clean lines per outlet, month, distributor and product, so that returns cancel their sales.
 

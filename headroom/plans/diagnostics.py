@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.scalars import finite
 from headroom.operators.quantiles import grouped_quantiles
 from headroom.operators.ranking import with_rank, with_share
+from headroom.operators.skew import skew_safe_join
 from headroom.operators.statistics import histogram, kernel_density, trend_line
 from headroom.plans.catchment import PLACE_TOTALS
 from headroom.plans.cleaning import QUARTILES, TIERS
 from headroom.plans.features import FLAG_INTERACTIONS
+from headroom.sources.schemas import SALES_LINE
 from headroom.sources.storage import literal_table, materialize
 
 _CORRELATED_FEATURES = [
@@ -73,9 +76,69 @@ def smoothing_density(sales: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def variation_histogram(panel: DataFrame, bins: int = 100) -> DataFrame:
-    """How many selling months have each coefficient of variation; a good flatline threshold lies in a valley."""
-    counted = histogram(panel.where("total_volume > 0"), "volume_cv", bins)
-    return counted.withColumnRenamed("value_count", "panel_rows")
+    """How many selling months have each coefficient of variation; a good flatline threshold lies in a valley.
+
+    The bins divide 0 to 1, whatever outliers there are. Two more, with a null edge, hold all that is below and above.
+    """
+    edges = [None, *(step / bins for step in range(bins + 1)), None]
+    listed = literal_table(
+        panel.sparkSession,
+        [(number, *limits) for number, limits in enumerate(pairwise(edges))],
+        "bin_no int, lower_edge double, upper_edge double",
+    )
+    outlets = panel.where("total_volume > 0").groupBy("volume_cv").count()
+    bin_no = F.size(F.filter(F.lit(edges[1:-1]), lambda edge: edge <= F.col("volume_cv"))).alias("bin_no")
+    counted = outlets.groupBy(bin_no).agg(F.sum("count").alias("panel_rows"))
+    return listed.join(counted, "bin_no", "left").fillna({"panel_rows": 0})
+
+
+def volume_plateaus(sales: DataFrame, min_months: int) -> DataFrame:
+    """The longest possible runs of at least ``min_months`` calendar months in which an outlet bought the same volume.
+
+    Sales are summed first, so the windows hold only an outlet's months, however many lines it has.
+    """
+    months = _outlet_months(sales.where("mon BETWEEN 1 AND 12")).selectExpr(
+        "outlet_id", "yr * 12L + mon - 1 AS month_no", "round(volume_liters, 6) AS plateau_volume"
+    )
+    outlet = Window.partitionBy("outlet_id")
+    # Among an outlet's months of one volume, consecutive ones have the same lead of month over row number.
+    run = F.col("month_no") - F.row_number().over(outlet.orderBy("plateau_volume", "month_no"))
+    at_peak = F.col("plateau_volume") == F.max("plateau_volume").over(outlet)
+    marked = months.withColumns({"run": run, "is_at_peak": at_peak}).where("plateau_volume > 0")
+    runs = marked.groupBy("outlet_id", "plateau_volume", "is_at_peak", "run").agg(
+        F.min("month_no").alias("start"), F.max("month_no").alias("end"), F.expr("int(count(*)) AS months")
+    )
+    return runs.where(F.col("months") >= min_months).selectExpr(
+        "outlet_id",
+        "int(floor(`start` / 12)) AS start_yr",
+        "int(pmod(`start`, 12) + 1) AS start_mon",
+        "int(floor(`end` / 12)) AS end_yr",
+        "int(pmod(`end`, 12) + 1) AS end_mon",
+        *("months", "plateau_volume", "is_at_peak"),
+    )
+
+
+def volume_outliers(lines: DataFrame, threshold: float) -> DataFrame:
+    """The stored sales lines more than ``threshold`` standard deviations from the mean of their outlet and product."""
+    group = ["outlet_id", "sku_id"]
+    spreads = lines.groupBy(*group).agg(
+        F.count("*").alias("group_lines"),
+        F.avg("volume_liters").alias("mean_volume"),
+        F.stddev_samp("volume_liters").alias("std_volume"),
+        F.min("volume_liters").alias("least"),
+        F.max("volume_liters").alias("most"),
+    )
+
+    def is_extreme(volume: str) -> Column:
+        return F.abs(F.try_divide(F.col(volume) - F.col("mean_volume"), "std_volume")) > threshold
+
+    # Only the few groups that have an outlier are joined back to their lines.
+    suspects = spreads.where((F.col("least") < F.col("most")) & (is_extreme("least") | is_extreme("most")))
+    judged = skew_safe_join(lines, materialize(suspects), group, spread_by=", ".join(SALES_LINE))
+    z_score = "(volume_liters - mean_volume) / std_volume AS z_score"
+    return judged.where(is_extreme("volume_liters")).selectExpr(
+        *SALES_LINE, "group_lines", "mean_volume", "std_volume", z_score
+    )
 
 
 def spread_histogram(sales: DataFrame, bins: int = 50, limit: float = 500.0) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from headroom.jobs import sql
+from headroom.operators.quantiles import grouped_quantiles
 from headroom.session import side_by_side
 from tests.support import JOBS, assert_as_specified
 
@@ -19,6 +20,11 @@ def test_job_matches_its_sql(spark, sample, awkward, empty, name):
     side_by_side(spark, partial(check, sample), partial(check, awkward), partial(check, empty))
 
 
+def test_the_mart_is_the_same_on_the_paths_that_large_data_takes(spark, awkward_dir, monkeypatch, no_broadcasts):
+    monkeypatch.setitem(grouped_quantiles.__kwdefaults__, "small_input_bytes", 0)
+    assert_as_specified(JOBS["outlet_serving_mart"](spark, awkward_dir), "outlet_serving_mart", awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(EXACT)))
 def test_other_jobs_cope_with_empty_tables(spark, empty, name):
     fixed_rows = {
@@ -27,6 +33,8 @@ def test_other_jobs_cope_with_empty_tables(spark, empty, name):
         "feature_gain_importance": 54,
         "permutation_importance": 54,
         "quantile_holdout_scores": 3,
+        "raw_data_profile": 26,
         "scenario_kpi_deltas": 171,
+        "scenario_selection_deltas": 171,
     }
     assert len(JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
