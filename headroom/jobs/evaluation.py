@@ -22,7 +22,7 @@ def cv_threshold_sensitivity(
 
 
 def volume_cv_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """A 100-bin histogram of the variation over all selling months, from which to choose the flatline threshold."""
+    """All selling months by their variation, in steps of 0.01 up to 1, from which to choose the flatline threshold."""
     return diagnostics.variation_histogram(open_market(spark, source).panel)
 
 
@@ -71,7 +71,10 @@ def permutation_importance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def prediction_attributions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each outlet's highest-quantile prediction for the target month, split into exact Shapley values per feature."""
+    """Each outlet's highest-quantile prediction for the target month, split into exact Shapley values per feature.
+
+    Each comes with the outlet's value of the feature, which shows whether high or low values raise a prediction.
+    """
     market = open_market(spark, source)
     return evaluation.attributions(market.ceiling_forecaster, market.target_grid)
 

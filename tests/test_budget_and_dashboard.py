@@ -1,9 +1,14 @@
 import logging
+import sys
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from headroom.jobs import budget, dashboard, evaluation
+from headroom.config import BoostingParams, Config
+from headroom.jobs import budget, dashboard, evaluation, potential, publishing
+from headroom.market import Market
 from tests.support import specified
 
 
@@ -12,6 +17,29 @@ def scenarios(spark, sample):
     return budget.scenario_allocation_sweep(spark, sample).toPandas()
 
 
+def independent_bound(candidates):
+    """The best score with the package minimums but no distributor floors, if only some of the conflicts counted.
+
+    Candidates are parted into groups that all conflict, and a dynamic program takes at most one of each.
+    """
+    groups = []
+    for row in candidates.sort_values("strategic_score", ascending=False).itertuples():
+        rivals = next((g for g in groups if all(np.hypot(row.x - o.x, row.y - o.y) <= 500 for o in g)), None)
+        if rivals is None:
+            groups.append(rivals := [])
+        rivals.append(row)
+    # By money in steps of 5000, and by the least numbers of middle and top packages.
+    best = np.full((1001, 21, 11), -np.inf)
+    best[:, 0, 0] = 0
+    for group in groups:
+        before = best.copy()
+        for row in group:
+            steps = row.investment_cost // 5000
+            middle, top = (np.arange(21) - (steps == 8)).clip(0), (np.arange(11) - (steps == 18)).clip(0)
+            best[steps:] = np.maximum(best[steps:], before[:-steps, middle][:, :, top] + row.strategic_score)
+    return best[-1, -1, -1]
+
+
 def test_optimised_plan_keeps_every_rule_and_beats_the_greedy_one(spark, sample, sample_dir, caplog):
     caplog.set_level(logging.INFO, "headroom")
     plan = budget.allocate_trade_spend(spark, sample).toPandas()
@@ -24,6 +52,8 @@ def test_optimised_plan_keeps_every_rule_and_beats_the_greedy_one(spark, sample,
     assert (funded.trade_spend == 90_000).sum() >= 10 and (funded.trade_spend == 40_000).sum() >= 20
     assert funded.strategic_score.sum() > budget.allocation_upper_bound(spark, sample).first().plan_score
     assert f"Funded {len(funded)} outlets" in caplog.text
+    assert funded.strategic_score.sum() >= 0.95 * independent_bound(sample.scored_candidates.toPandas())
+    assert sample.lake.read(budget.REPORT).first().proven_share >= 0.95
 
     figures = dashboard.spend_kpis(spark, sample, allocations_csv=sample.lake.csv_path(budget.ALLOCATIONS))
     assert figures.where("province = 'All'").first().total_lift == pytest.approx(funded.volume_lift.sum())
@@ -73,6 +103,66 @@ def test_scenario_deltas_sum_up_the_sweep(spark, sample, scenarios):
     assert deltas.delta_revenue.tolist() == pytest.approx((250 * gained).tolist())
 
 
+@pytest.mark.parametrize("funded_only", [False, True])
+def test_selection_deltas_compare_the_selected_outlets_only(spark, sample, scenarios, funded_only):
+    chosen = ["DIST_W_01", "DIST_W_03", "DIST_C_01"]
+    deltas = budget.scenario_selection_deltas(spark, sample, distributors=chosen, funded_only=funded_only).toPandas()
+    outlets = sample.mart_with_spend.toPandas().query("distributor_id in @chosen")
+    assert len(deltas) == 171 * 6
+    for row in deltas.query("budget in (1_000_000, 7_500_000) and shock_pct == -15").itertuples():
+        here = outlets[(outlets.province == row.province) | (row.province == "All")]
+        here = here[(here.distributor_id == row.distributor_id) | (row.distributor_id == "All")]
+        plan = scenarios[(scenarios.budget == row.budget) & (scenarios.shock_pct == -15)]
+        funded = plan[plan.outlet_id.isin(here.outlet_id)]
+        here = here[here.outlet_id.isin(funded.outlet_id)] if funded_only else here
+        base = here[here.trade_spend > 0]
+        assert (row.outlets, row.funded_outlets, row.base_outlets) == (len(here), len(funded), len(base))
+        assert row.delta_spend == funded.trade_spend.sum() - base.trade_spend.sum()
+        assert row.delta_revenue == pytest.approx(250 * (funded.shocked_lift.sum() - base.volume_lift.sum()))
+        assert row.payback_months * 250 * row.total_lift == pytest.approx(row.total_spend)
+
+
+def test_one_scenario_is_that_of_the_sweep_and_has_views_of_its_own(spark, sample, scenarios):
+    outlets = publishing.simulate_budget_scenario(spark, sample).toPandas().set_index("outlet_id").sort_index()
+    mart, funded = sample.mart.toPandas().set_index("outlet_id").sort_index(), outlets[outlets.trade_spend > 0]
+    swept = scenarios.query("budget == 3_000_000 and shock_pct == -10")
+    assert funded.trade_spend.to_dict() == dict(zip(swept.outlet_id, swept.trade_spend)) and outlets.floors_met.all()
+    assert outlets.shocked_lift.to_numpy() == pytest.approx(0.9 * mart.volume_lift.to_numpy())
+    assert outlets.layer.isna().equals(mart.latitude.isna())
+    assert outlets.package_name.notna().equals(outlets.trade_spend > 0)
+    package_means = funded.groupby("package_name").lift_per_1000.transform("mean")
+    assert funded.package_lift_per_1000.to_numpy() == pytest.approx(package_means.to_numpy())
+    packages = sample.lake.read("scenarios/budget_3000000_shock_-10/allocation_by_package").toPandas()
+    assert packages.candidates.sum() == len(outlets.query("province == 'Western' and shocked_lift > 10"))
+
+
+def test_the_dashboard_follows_the_stored_forecast_and_its_plan(spark, awkward, tmp_path):
+    config = Config(awkward.config.raw_dir, str(tmp_path), boosting=BoostingParams(max_trees=5))
+    shared = {name: getattr(awkward, name) for name in ("model_input", "coordinates", "calendar", "spatial_features")}
+    market = Market(spark, config, **shared)
+    outlets = publishing.dashboard_refresh(spark, market).toPandas()
+    funded = outlets[outlets.trade_spend > 0]
+    overall = market.lake.read("dashboard/spend_kpis").where("province = 'All'")
+    assert outlets.maximum_monthly_liters.equals(outlets[["historical_max", "p90"]].max(axis=1))
+    assert set(outlets.plan_spend) == {funded.trade_spend.sum()} == {overall.first().total_spend}
+    assert outlets.plan_lift[0] == pytest.approx(funded.volume_lift.sum()) and len(funded) > 0
+    assert len(list(tmp_path.glob("dashboard/*.parquet"))) == 9
+
+    # A new forecast that sees no potential anywhere must not be shown with the old plan.
+    hopeless = market.lake.read(potential.FORECAST).selectExpr("outlet_id", "0D AS maximum_monthly_liters")
+    market.lake.write_csv(potential.PREDICTIONS, hopeless)
+    refreshed = publishing.dashboard_refresh(spark, market, distributors=["DIST_W_01"]).toPandas()
+    assert len(refreshed) == len(outlets) and refreshed.query("volume_lift <= 10").trade_spend.sum() == 0
+    assert market.lake.read("dashboard/outlet_narratives").count() == (outlets.distributor_id == "DIST_W_01").sum()
+
+
+def test_an_outlet_listed_twice_in_an_allocations_file_counts_once(spark, awkward, tmp_path):
+    path = tmp_path / "allocations.csv"
+    path.write_text("outlet_id,trade_spend\nOUT_00001,15000\nOUT_00001,40000\n")
+    overall = dashboard.spend_kpis(spark, awkward, allocations_csv=str(path)).where("province = 'All'").first()
+    assert (overall.outlets, overall.funded_outlets, overall.total_spend) == (awkward.mart.count(), 1, 40_000)
+
+
 def test_predictions_file_replaces_the_peer_ceilings(spark, awkward, tmp_path):
     path = tmp_path / "predictions.csv"
     path.write_text("outlet_id,maximum_monthly_liters\nOUT_00001,90000.5\nOUT_00002,0\nOUT_88888,5\n")
@@ -124,3 +214,10 @@ def test_language_model_failures_fall_back_to_the_rules(spark, awkward):
         failed = row.outlet_id in ("OUT_00001", "OUT_00002")
         assert row[2:] == ((by_rules[row.outlet_id], "rules") if failed else ("A fine outlet.", "model"))
     assert dict(dashboard.outlet_narratives_llm(spark, awkward).select("outlet_id", "narrative").collect()) == by_rules
+
+
+def test_the_configuration_can_name_the_language_model(spark, awkward, monkeypatch):
+    # A stand-in for a user's module; its answer is made up for this test.
+    monkeypatch.setitem(sys.modules, "our_models", SimpleNamespace(connect=lambda: lambda prompt: "A fine outlet."))
+    monkeypatch.setattr(awkward, "config", replace(awkward.config, narrative_writer="our_models:connect"))
+    assert {row.narrative_source for row in dashboard.outlet_narratives_llm(spark, awkward).collect()} == {"model"}
