@@ -18,7 +18,7 @@ from headroom.sources.versioned import UpsertTable, VersionedLog
 
 _CUT_FILES_PER_BATCH = 4
 _MAX_FILES_PER_BATCH = 10_000
-# A retry may come months after its original, so state is never dropped and must live on disk rather than on the heap.
+# No row is too late to count, so state is never dropped and must live on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

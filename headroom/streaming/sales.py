@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from headroom.config import DemandRules, QualityRules
 from headroom.functions.scalars import finite, variation
-from headroom.operators.checks import COPIES, REASON, ParentKeys, clean_rows, rejected_rows, tag_retries, with_each_tag
+from headroom.operators.checks import (
+    COPIES,
+    REASON,
+    RETRY_TAG,
+    ParentKeys,
+    clean_rows,
+    rejected_rows,
+    tag_retries,
+    with_each_tag,
+)
 from headroom.plans.cleaning import NETTING, check_sales_lines, net_sales, sales_lines
 from headroom.session import side_by_side
 from headroom.sources.schemas import PANEL_KEY, SALES_KEY, SALES_LINE, SALES_LINE_SCHEMA
@@ -17,30 +26,47 @@ from headroom.sources.storage import Lake, materialize
 from headroom.sources.versioned import UpsertTable, VersionedLog, summed
 from headroom.streaming.runner import LiveTable
 
+# The ledger's folders. All impossible years share one, and so do all impossible months.
+_PERIOD = {"period_yr": "IF(yr BETWEEN 1970 AND 2199, yr, 0)", "period_mon": "IF(mon BETWEEN 1 AND 12, mon, 0)"}
+
 
 @dataclass(frozen=True)
 class Uploads:
-    """A stream of raw sales lines, and what is needed to check them exactly as the batch job does."""
+    """A stream of raw sales lines, and what is needed to check them exactly as the batch job does.
+
+    A retry may come months after its original, so no line can ever be forgotten. Rather than in the stream's state, the
+    lines are kept in a ledger by sales month, of which a batch reads only the months that it has lines for.
+    """
 
     stream: DataFrame
     outlets: ParentKeys
     rules: QualityRules
 
-    def counted(self) -> DataFrame:
-        """Each arriving line, and next to it how often Spark's state has seen that line, this batch included.
+    def check(self, batch: DataFrame, batch_id: int, folder: Lake) -> DataFrame:
+        """One batch with its tags, equal lines folded into one. Its new lines are entered in the ledger."""
+        counted = sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES))
+        lines = materialize(counted.selectExpr("*", *(f"{period} AS {name}" for name, period in _PERIOD.items())))
+        # As a struct, a line equals another that has nulls in the same places.
+        whole = F.struct(*SALES_LINE).alias("_line")
+        known = earlier_lines(folder, batch_id, lines).select(whole).join(lines.select(whole), "_line", "left_semi")
+        valid = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules).select("*", whole)
+        marked = valid.join(known.withColumn("_known", F.lit(True)), "_line", "left").drop("_line")
+        checked = materialize(tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known"))
+        new = checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE, *_PERIOD)
+        _ledger(folder).write(batch_id, new.hint("rebalance", *_PERIOD), folders_by=list(_PERIOD))
+        return checked.drop(*_PERIOD)
+
+
+def earlier_lines(folder: Lake, batch_id: int, lines: DataFrame) -> DataFrame:
+    """The distinct lines that the batches before one have brought for the same sales months as some ``lines``."""
+    ledger, month = _ledger(folder), "{} * 100 + {}"
+    months = [row[0] for row in lines.selectExpr(month.format(*_PERIOD.values())).distinct().collect()]
+    earlier = ledger.read([version for version in ledger.versions() if version < batch_id])
+    return earlier.where(F.expr(month.format(*_PERIOD)).isin(months)).select(*SALES_LINE)
 
-        Unlike ``dropDuplicates``, a count is combined before the shuffle and leaves the retries there to be reported.
-        """
-        lines = sales_lines(self.stream)
-        totals = lines.groupBy(*SALES_LINE).agg(F.count("*").alias("copies_ever"))
-        return totals.unionByName(lines.withColumn(COPIES, F.lit(1)), allowMissingColumns=True)
 
-    def check(self, batch: DataFrame) -> DataFrame:
-        """One batch of ``counted`` with its tags. A line is known if it has more copies than this batch brought."""
-        counts = (F.sum(name).alias(name) for name in (COPIES, "copies_ever"))
-        lines = materialize(batch.groupBy(*SALES_LINE).agg(*counts))
-        checked = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules)
-        return materialize(tag_retries(checked, seen_before=F.col("copies_ever") > F.col(COPIES)).drop("copies_ever"))
+def _ledger(folder: Lake) -> VersionedLog:
+    return VersionedLog(folder.spark, folder.path("seen"), f"{SALES_LINE_SCHEMA}, period_yr int, period_mon int")
 
 
 def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
@@ -49,7 +75,7 @@ def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
     table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, [*NETTING, *summed("line_count")])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = uploads.check(batch)
+        checked = uploads.check(batch, batch_id, folder)
         netted = clean_rows(net_sales(checked).withColumnRenamed(COPIES, "line_count"))
         side_by_side(
             folder.spark,
@@ -57,7 +83,7 @@ def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
             lambda: table.upsert(batch_id, netted),
         )
 
-    return LiveTable(table, uploads.counted(), apply_batch)
+    return LiveTable(table, uploads.stream, apply_batch)
 
 
 def quarantined_lines(folder: Lake) -> VersionedLog:
@@ -71,10 +97,10 @@ def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
     table = UpsertTable(folder.spark, folder.path("counts"), schema, keys, summed("line_count"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tags = with_each_tag(uploads.check(batch))
+        tags = with_each_tag(uploads.check(batch, batch_id, folder))
         table.upsert(batch_id, tags.groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
 
-    return LiveTable(table, uploads.counted(), apply_batch)
+    return LiveTable(table, uploads.stream, apply_batch)
 
 
 def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTable:
@@ -88,7 +114,7 @@ def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTa
     outlets = UpsertTable(folder.spark, folder.path("outlets"), outlet_schema, ["outlet_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = clean_rows(uploads.check(batch))
+        accepted = clean_rows(uploads.check(batch, batch_id, folder))
         added = materialize(accepted.groupBy(*PANEL_KEY).agg(F.sum("volume_liters").alias("volume")))
         months.upsert(batch_id, added)
         histories = months.current(before=batch_id + 1, matching=added.select("outlet_id").distinct())
@@ -101,7 +127,7 @@ def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTa
         flat = f"volume_cv < {rules.flatline_cv} AND mean_volume > 0 AS is_flatlined"
         outlets.upsert(batch_id, revised.selectExpr("*", flat))
 
-    return LiveTable(outlets, uploads.counted(), apply_batch)
+    return LiveTable(outlets, uploads.stream, apply_batch)
 
 
 def upload_monitor(stream: DataFrame, folder: Lake) -> LiveTable:

@@ -1,16 +1,18 @@
 """Streams end at the batch result although files arrive out of order, in several runs, and a batch dies halfway."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from headroom.config import Config
 from headroom.jobs import streams
+from headroom.plans.cleaning import sales_lines
 from headroom.sources.storage import Lake
 from headroom.streaming.places import quarantined_places
 from headroom.streaming.runner import LiveTable
-from headroom.streaming.sales import quarantined_lines
+from headroom.streaming.sales import earlier_lines, quarantined_lines
 from tests.awkward import awkward_tables
 from tests.support import assert_as_specified, assert_same_rows, rows_of, specified, write_rows, write_tables
 
@@ -49,6 +51,14 @@ def test_netting_and_its_quarantine(spark, run_with_a_crash):
     assert rejected.versions() == [0, 1, 2]
     assert_as_specified(rejected.read().drop("version"), "quarantine_transactions", config.raw_dir)
 
+    # With every other month's files spoiled on purpose, a batch of March lines still finds its earlier ones.
+    for file in Path(config.lake_dir).glob("live/netting/seen/*/*/*/*.parquet"):
+        if file.parent.name != "period_mon=3":
+            file.write_bytes(b"spoiled")
+    march = sales_lines(spark.read.parquet(f"{config.raw_dir}/transactions_history.parquet")).where("mon = 3")
+    found = earlier_lines(Lake(spark, f"{config.lake_dir}/live/netting"), 3, march)
+    assert len(found.collect()) == march.distinct().count() > 0
+
 
 @pytest.mark.parametrize(
     "job", [streams.stream_rejection_counts, streams.stream_flatline_watch, streams.stream_upload_monitor]
