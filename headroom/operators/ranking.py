@@ -49,12 +49,12 @@ def first_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def distribution(table: DataFrame, key: str, value: str, weight: Column) -> DataFrame:
     """Each group's distinct values with their summed ``weight``, the ``cumulative_weight`` and the ``group_weight``.
 
-    The groups must be few, as provinces are; each may hold any number of values.
+    There may be any number of groups, each with any number of values.
     """
     counts = table.groupBy(key, value).agg(F.sum(weight).alias("weight"))
     running = with_running_total(counts, "_running", F.col("weight"), [key, value])
     groups = running.groupBy(key).agg(F.expr("min(_running - weight) AS _start"), F.sum("weight").alias("group_weight"))
-    return running.join(F.broadcast(groups), key).selectExpr(
+    return skew_safe_join(running, materialize(groups), [key], spread_by=value).selectExpr(
         key, value, "weight", "_running - _start AS cumulative_weight", "group_weight"
     )
 

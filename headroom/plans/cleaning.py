@@ -21,10 +21,11 @@ from headroom.operators.checks import (
     check_range,
     check_retries,
     check_zero_volume,
+    clean_rows,
     flag_repeats,
 )
 from headroom.operators.quantiles import quantiles
-from headroom.operators.skew import hot_keys, is_among
+from headroom.operators.skew import hot_keys, is_among, skew_safe_join
 from headroom.sources.schemas import SALES_KEY, SALES_LINE
 from headroom.sources.storage import materialize
 
@@ -134,7 +135,7 @@ def flag_lazy_reps(rows: DataFrame, lazy_reps: DataFrame) -> DataFrame:
 
 def with_average_volume(outlet_master: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``avg_monthly_volume``, over the months in which an outlet has raw lines; 0 if it has none."""
-    return outlet_master.join(activity, "outlet_id", "left").selectExpr(
+    return skew_safe_join(outlet_master, activity, ["outlet_id"], spread_by="row_id", how="left").selectExpr(
         *outlet_master.columns, "coalesce(avg_monthly_volume, 0) AS avg_monthly_volume"
     )
 
