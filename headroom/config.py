@@ -75,6 +75,8 @@ class BoostingParams:
 
     max_trees: int = 300
     learning_rate: float = 0.05
+    # The diagnostic models have only 50 or 100 trees, with which they would not get there at the forecast's rate.
+    diagnostic_learning_rate: float = 0.1
     max_depth: int = 7
     max_leaves: int = 31
     min_leaf_rows: int = 20
