@@ -64,6 +64,15 @@ def assert_same_rows(actual, expected):
         assert found == wanted or _close(found, wanted), f"{found} != {wanted}"
 
 
+def assert_same_numbers(actual, expected):
+    """As ``assert_same_rows``, for expected values that are written without regard to int and float."""
+
+    def as_floats(rows):
+        return [tuple(float(value) if type(value) is int else value for value in row) for row in rows]
+
+    assert_same_rows(as_floats(actual), as_floats(expected))
+
+
 def assert_density(curve, values):
     """A 200-point curve is within 0.1% of the exact Gaussian kernel density of the values."""
     values, x = np.array(values, dtype=float), np.array([row.x for row in curve])

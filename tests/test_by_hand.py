@@ -13,16 +13,13 @@ from headroom.plans import allocation, catchment, ceilings, cleaning, diagnostic
 from headroom.plans import spend_reports as reports
 from headroom.sources.schemas import RAW_TABLES, SALES_LINE_SCHEMA
 from headroom.sources.storage import literal_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_numbers, rows_of
 
 DEMAND, BUDGET = DemandRules(), BudgetRules()
 
 
 def assert_rows(frame, columns, expected):
-    def as_floats(rows):
-        return [tuple(float(value) if type(value) is int else value for value in row) for row in rows]
-
-    assert_same_rows(as_floats(rows_of(frame.select(*columns.split()))), as_floats(expected))
+    assert_same_numbers(rows_of(frame.select(*columns.split())), expected)
 
 
 def sales_table(spark, rows):
