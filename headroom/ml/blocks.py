@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from headroom.sources.storage import enable_checkpoints
+
 Block = dict[str, np.ndarray]
 
 _BLOCK_ROWS = 50_000
@@ -35,8 +37,8 @@ class Blocks:
     """
 
     def __init__(self, table: DataFrame, block_key: str | None = None):
-        self.rows = table.count()
-        cores = table.sparkSession.sparkContext.defaultParallelism
+        self.rows, self._spark = table.count(), table.sparkSession
+        cores = self._spark.sparkContext.defaultParallelism
         busy_cores = cores if block_key else min(cores, self.rows // _MIN_PARTITION_ROWS)
         partitions = max(1, busy_cores, math.ceil(self.rows / _MAX_PARTITION_ROWS))
         if block_key:
@@ -82,6 +84,7 @@ class Blocks:
         self._cached.append(changed)
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            enable_checkpoints(self._spark)
             changed.checkpoint()
 
     def _release(self, keep: int) -> None:

@@ -103,6 +103,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give RDDs a checkpoint folder, which they lack if ``spark.checkpoint.dir`` was set after the context started."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
