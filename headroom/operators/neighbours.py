@@ -29,6 +29,7 @@ Decay = Callable[[np.ndarray], np.ndarray]
 _TILE_IN_RADII = 16
 _CURVE_STEPS = 2**16
 _SITE_BLOCKS_PER_TASK = 256
+_PLACE_BLOCKS_PER_TASK = 4096
 _PLACES_PER_MATRIX = 512
 
 
@@ -137,18 +138,36 @@ def summarise_neighbours(
     )
 
     pairs = _pair_blocks(site_blocks.drop("points"), place_blocks.drop("points"), tile, reach, measures)
+    hosts = site_blocks.select("block", F.col("points").alias("sites"))
+    # Sums over all places in reach have no horizon, so in a crowd several tasks each add up a share of them.
+    adds_up = not any(isinstance(measure, NearestSum) for measure in measures)
+    in_shares = adds_up and place_blocks.count() > _PLACE_BLOCKS_PER_TASK
+    if in_shares:
+        hosts, pairs = _shared_out(hosts, pairs)
     collapsed = F.array(F.col("points")[0].withField("copies", F.col("copies")))
     deliveries = pairs.join(place_blocks.withColumnRenamed("block", "place_block"), "place_block").select(
         "block", F.when(F.col("needs_points"), F.col("points")).otherwise(collapsed).alias("places")
     )
     stream = (
-        site_blocks.select("block", F.col("points").alias("sites"))
-        .unionByName(deliveries, allowMissingColumns=True)
+        hosts.unionByName(deliveries, allowMissingColumns=True)
         .repartition(task_count(spark), "block")
         .sortWithinPartitions("block", F.isnull("sites"))
     )
     columns = [f"`{site_id}` {dict(sites.dtypes)[site_id]}", *(f"`{m.name}` {m.sql_type}" for m in measures)]
-    return stream.mapInArrow(lambda batches: _fold_blocks(batches, site_id, measures), ", ".join(columns))
+    folded = stream.mapInArrow(lambda batches: _fold_blocks(batches, site_id, measures), ", ".join(columns))
+    return folded.groupBy(site_id).agg(*(F.sum(f"`{m.name}`").alias(m.name) for m in measures)) if in_shares else folded
+
+
+def _shared_out(hosts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each block of sites once per share of its blocks of places, every share under a ``block`` number of its own."""
+    turn = F.row_number().over(Window.partitionBy("block").orderBy("place_block")) - 1
+    dealt = materialize(pairs.withColumn("share", F.floor(turn / _PLACE_BLOCKS_PER_TASK)))
+    listed = dealt.select("block", "share").union(hosts.selectExpr("block", "0L")).distinct()
+    shares = materialize(listed.withColumn("number", F.monotonically_increasing_id()))
+    return (
+        hosts.join(shares, "block").selectExpr("number AS block", "sites"),
+        dealt.join(shares, ["block", "share"]).selectExpr("number AS block", "place_block", "needs_points"),
+    )
 
 
 def _pack(points: DataFrame, keys: Sequence[str], tile: float, block_size: int, *totals: str) -> DataFrame:

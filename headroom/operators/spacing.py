@@ -46,6 +46,13 @@ def close_pairs(points: DataFrame, radius: float, point_id: str) -> DataFrame:
     return pairs.where(f"east <> 0 OR north <> 0 OR {point_id} < other.{point_id}").drop("east", "north")
 
 
+def in_cells_near(points: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+    """All points that have one of the ``others`` within ``radius``, and some that are a little further from them."""
+    # Positions far beyond any map have no cell number.
+    touched = _around_cell(others.where("abs(x) + abs(y) < 1e15"), radius).select(*_CELL).distinct()
+    return _in_cell(points, radius).join(touched, _CELL, "left_semi").drop(*_CELL)
+
+
 def _pairs(left: DataFrame, others: DataFrame, radius: float, left_id: str) -> DataFrame:
     spread = _in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
     near = skew_safe_join(spread, others, _CELL, left_id, _POINTS_PER_TASK)

@@ -13,6 +13,7 @@ from headroom.config import CatchmentRules
 from headroom.functions.geo import with_grid_position, with_local_plane
 from headroom.operators.neighbours import CountWithin, Measure, NearestSum, summarise_neighbours
 from headroom.operators.quantiles import quantiles
+from headroom.operators.spacing import in_cells_near
 from headroom.sources.storage import materialize
 
 # The groups of place categories, in the order in which they are shown.
@@ -118,7 +119,8 @@ def catchment_changes(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy,
     relevant = on_plane(places, rules).where(F.col("poi_category").isin(taxonomy.categories())).withColumn("kind", kind)
     names = ("drivers_in", "rivals_in", "drivers_out", "rivals_out")
     counts = [CountWithin(name, [kind], rules.count_radius) for kind, name in enumerate(names)]
-    changes = summarise_neighbours(on_plane(outlets, rules), "outlet_id", relevant, counts).selectExpr(
+    affected = in_cells_near(on_plane(outlets, rules), relevant, rules.count_radius)
+    changes = summarise_neighbours(affected, "outlet_id", relevant, counts).selectExpr(
         "outlet_id", "drivers_in - drivers_out AS poi_driver_catchment", "rivals_in - rivals_out AS poi_cannibal_risk"
     )
     return changes.where("poi_driver_catchment <> 0 OR poi_cannibal_risk <> 0")

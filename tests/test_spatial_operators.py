@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from headroom.operators import neighbours
 from headroom.operators.neighbours import CountWithin, MassWithin, NearestSum, summarise_neighbours
-from headroom.operators.spacing import keep_spaced, pairs_within
+from headroom.operators.spacing import close_pairs, keep_spaced, pairs_within
 from headroom.sources.storage import literal_table
 
 
@@ -51,6 +52,23 @@ def test_neighbour_summaries_are_exact(spark, no_broadcasts, with_mass):
         assert result["mass"].to_numpy() == pytest.approx((np.sqrt(apart) * (apart <= 100)) @ (masses * (kinds == 2)))
 
 
+def test_sums_over_a_crowd_are_the_same_when_tasks_share_them(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PLACE_BLOCKS_PER_TASK", 5)
+    sites, places = scatter(1, 300), scatter(2, 900)
+    measures = [CountWithin("near", [0], 100), MassWithin("pull", [0], 100, np.sqrt)]
+    place_table = point_table(spark, places).selectExpr("0 AS kind", "2D AS mass", "x", "y")
+    found = summarise_neighbours(point_table(spark, sites), "id", place_table, measures, block_size=8)
+    result, apart = found.toPandas().sort_values("id"), distances(sites, places)
+    assert result["near"].tolist() == (apart <= 100).sum(axis=1).tolist()
+    assert result["pull"].to_numpy() == pytest.approx((2 * np.sqrt(apart) * (apart <= 100)).sum(axis=1))
+
+
+def test_every_close_pair_is_built_exactly_once(spark):
+    points = scatter(3, 450)
+    pairs = close_pairs(point_table(spark, points), 100, "id").select("id", "other.id").collect()
+    assert sorted(map(sorted, pairs)) == np.argwhere(np.triu(distances(points, points) <= 100, k=1)).tolist()
+
+
 def test_pairs_include_the_radius_itself(spark, no_broadcasts):
     points = scatter(3, 450)
     table = point_table(spark, points)
