@@ -38,7 +38,8 @@ class ByteBpe:
     """A byte-level vocabulary. It is broadcast, and its methods work row by row, without a shuffle.
 
     Special tokens are never produced: their spelling in a text is ordinary text. Every row is returned, repeated ones
-    too. A null text or id list counts as empty, and bytes of a text that are not UTF-8 as U+FFFD.
+    too. A null text or id list counts as empty, and bytes of a text that are not UTF-8 as U+FFFD. No text is truncated.
+    An empty table stays empty, and new columns replace any of their names.
     """
 
     def __init__(self, vocabulary: Mapping[str, int], merges: list[tuple[str, str]], pattern: str, whole_words: bool):

@@ -28,7 +28,8 @@ def mark_exact_copies(
     """For every row: its id, ``keep_id``, ``group_size``, ``kept``, ``fully_hashed`` and the columns in ``carry``.
 
     Of identical texts, the row with the largest id stays. Nothing is normalised, except that null equals empty. A null
-    id is the smallest. Exactly one row of each group is ``kept``, even where that row is repeated.
+    id is the smallest. Exactly one row of each group is ``kept``, even where that row is repeated. Texts of any
+    length are compared whole. An empty table gives no rows, and other columns play no part, whatever their names.
 
     A first pass takes only each text's length and a hash of its first ``prefix_bytes``. Texts that are alone with
     their length drop out, then those alone with their prefix. A second pass digests the whole text of the survivors,

@@ -33,7 +33,8 @@ def remove_boilerplate(
     does everything else, byte for byte and in order. ``removed_lines`` lists the numbers of the others, from 0.
 
     Every row is returned, repeated ones too. A text of nothing but boilerplate becomes empty, and a null text stays
-    null. All rows with a null site count as one site.
+    null. All rows with a null site count as one site; ids may be null or repeated, and lines of any length. An empty
+    table gives no rows. Other columns come back unchanged, unless one is called ``removed_lines``.
     """
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
     keyed = docs.withColumn(key, document_key(id_column, text_column))

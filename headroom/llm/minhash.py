@@ -38,7 +38,10 @@ class MinHash:
             raise ValueError("shingle_words must be at least 1")
 
     def with_fingerprint(self, docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Add the fingerprint to every row, as an array of 64-bit words."""
+        """Add the fingerprint as an array of 64-bit words, in place of any column of that name.
+
+        Only the text is looked at, so every row comes back, repeated ones too, and an empty table stays empty.
+        """
         minima = self._bin_minima(shingle_hashes(text_column, self.shingle_words))
         return docs.withColumn(name, once(once(minima, self._densified), self._packed))
 

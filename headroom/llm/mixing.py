@@ -68,7 +68,8 @@ def with_copies(
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw is a hash of the id
     and the seed, so reruns and retried tasks agree, as do rows with equal or null ids. A source that ``rates`` lacks
-    gets no copies.
+    gets no copies; a null source is one like any other. The text plays no part here, so an empty one is copied as often
+    as a long one. An empty table stays empty, and the four new columns replace any of their names.
     """
     key, plan = unused_name(docs, "source"), unused_name(docs, "plan")
     fields = ("source_size", "target", "rate")

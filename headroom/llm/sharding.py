@@ -26,7 +26,8 @@ def assign_shards(
     are neighbours. A cut then goes around a group of them, unless the group outweighs the largest document: balance
     comes first, so the bound above still holds.
 
-    A null text has size 1. Repeated rows each get a slot of their own. Full rows are shuffled once.
+    A null or empty text has size 1, and no text is ever split, however long. Repeated rows each get a slot of their
+    own. An empty table gives no rows. The four new columns replace any of their names. Full rows are shuffled once.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")

@@ -49,6 +49,7 @@ def near_duplicate_components(
     Fingerprints at most ``max_distance`` bits apart are linked, and no link is missed. A component is everything that
     links connect, and is named after its smallest id; a null id counts as the largest. Texts without words share
     fingerprint 0 and are linked like any others. Exactly one row per component is ``kept``, even if it is repeated.
+    Texts of any length are read whole. An empty table gives no rows, and other columns play no part.
     """
     marked = _mark(docs, max_distance, shingle_words, id_column, text_column)
     return marked.select(F.col("document.id").alias(id_column), "fingerprint", "component_id", "component_size", "kept")

@@ -50,7 +50,8 @@ def write_token_files(
 
     Ids are integers; null ones come first. Rows with the same id are all stored, in a fixed order. A null or empty
     text is the end id alone, and a document longer than ``block_tokens`` gets a longer block. No special tokens are
-    added, though the tokenizer recognises its own where a text spells them out.
+    added, though the tokenizer recognises its own where a text spells them out. An empty table gives a folder without
+    blocks. Other columns play no part, whatever their names.
 
     Texts are tokenized once and only their ids are shuffled. Spark's own writer commits the files, so they can lie on
     any storage, and a task that is run again leaves nothing twice.

@@ -70,6 +70,7 @@ class ToxicityModel:
 
         A passage has a ``start`` and an ``end`` in code points, its ``log_odds`` and its ``surprise``. Texts without
         passages, such as null and empty ones, all get the lowest score. Every row is returned, and none is shuffled.
+        Equal texts score alike, an empty table stays empty, and the two new columns replace any of their names.
         """
         scan = unused_name(docs, "scan")
         scanned = docs.withColumn(scan, _scan(docs.sparkSession, [self.lexicon], readable(text_column), F.lit(0)))

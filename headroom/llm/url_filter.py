@@ -56,6 +56,9 @@ def judge_urls(
 
     The longest rule wins. Ties go to the longer host, and then to blocking. Without a rule the verdict is ``default``.
     Rules beyond ``max_trie_characters`` go into further tries, broadcast one by one. Nothing is shuffled.
+
+    URLs may be of any length. Repeated rows all come back, an empty table stays empty, and the four new columns replace
+    any of their names.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default must be {ALLOW} or {BLOCK}")
