@@ -31,7 +31,7 @@ GOOD_ENOUGH, _AIM = 0.95, 0.99
 # Items of one group and price within a sixteenth of the spacing are one spot, so a tile is bounded however crowded.
 _SPOTS_PER_SPACING = 16
 _SPACINGS_PER_TILE = 32
-_SPOTS_PER_ENLARGED_TILE = 20_000
+_SPOTS_PER_ENLARGED_TILE = 8_000
 _PROGRESS = 1e-3
 
 # One pass: applies a function to every tile, and combines the results two at a time.

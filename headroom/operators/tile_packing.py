@@ -12,6 +12,7 @@ import pandas as pd
 BOX = {"x0": "min", "x1": "max", "y0": "min", "y1": "max"}
 # A tile with more worthwhile spots than this is bounded on a coarser map, which is looser but just as valid.
 _BOXES_PER_TILE = 1500
+_BOXES_AT_ONCE = 512
 _STEPS_PER_ROUND = 150
 _PROGRESS = 1e-3
 
@@ -25,7 +26,8 @@ def pack_tile(spots: pd.DataFrame, spacing: float) -> tuple[pd.DataFrame, float]
     """
     x, y, worth = (spots[name].to_numpy() for name in ("x", "y", "worth"))
     boxes = _coarsened(spots.reset_index(drop=True)[worth > 0], spacing)
-    clashes = surely_too_close(boxes, boxes, spacing)
+    strips = (boxes.iloc[start : start + _BOXES_AT_ONCE] for start in range(0, len(boxes) + 1, _BOXES_AT_ONCE))
+    clashes = np.vstack([surely_too_close(strip, boxes, spacing) for strip in strips])
     programme = _CliqueProgramme(boxes["worth"].to_numpy())
     best, gain, bound = None, -1.0, np.inf
     while True:
