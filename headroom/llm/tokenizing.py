@@ -3,31 +3,37 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from headroom.llm.batches import joined_bytes, offsets_of, split_bytes
 
 _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_BYTES = 1 << 24
-_PIECES_PER_CALL = 512
-_PROBE = "It's 42, dear  Señor: café déjà vu!\n\n Stop. 日本語 x  y\t z;  w?! 7.5 a\n"
-
-
-def _byte_table(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_GAP = _byte_table(b" \n")
-_STOP = _byte_table(b".,;:!?")
-_ALPHANUMERIC = _byte_table((ascii_letters + digits).encode())
-# The bytes that can end white space in UTF-8, and the first bytes of two-byte characters that are never white space.
-_MAY_END_SPACE = _byte_table(bytes([*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]))
-_STARTS_NO_SPACE = _byte_table(bytes(range(0xC3, 0xE0)))
+_PIECES_PER_CALL = 128
+_IDS = pa.list_(pa.int32())
+_PROBE = "It's 42, dear  Señor: café déjà vu!\n\n Stop. 日本語 x  y\t z;  w?! 7.5 a\nNé, b\n"
+# Latin and Cyrillic letters. None of them combines with its neighbours or has a case that depends on them.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-žЀ-џ]"
+
+# What a byte of UTF-8 can tell of a word's end. Each kind is one bit of the byte's flags.
+_BYTE_KINDS = {
+    "gap": b" \n",
+    "stop": b".,;:!?",
+    "alphanumeric": (ascii_letters + digits).encode(),
+    "ends_no_space": set(range(0x21, 0x100)) - {*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF},
+    "starts_no_space": range(0xC3, 0xE0),
+    # But for the signs for times and divided by, the characters that start so are letters in either case.
+    "starts_letter": [0xC3, *range(0xC5, 0xCA), 0xD0, 0xD1],
+    "ends_no_sign": set(range(0x100)) - {0x97, 0xB7},
+}
+_FLAGS = bytes(sum(1 << bit for bit, kind in enumerate(_BYTE_KINDS.values()) if byte in kind) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,8 +45,9 @@ class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole Arrow arrays.
 
     Most tokenizers never merge across the end of a word. Texts are then cut there into pieces, the library encodes
-    only the pieces that this task has not met yet, and Arrow puts the ids together. A tokenizer that shows on a probe
-    text that it does not split like this gets whole texts.
+    only the pieces that this task has not met yet, and Arrow puts the ids together. Most also just respell a word of
+    plain letters, letter by letter, before their model sees it. Such words then go to the library's model directly.
+    Both shortcuts are tried on probe texts first, and a tokenizer that behaves otherwise does without them.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -49,56 +56,84 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self.cuts_words = self._splits_at_word_ends()
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.cuts_words = self._tokenizer.pre_tokenizer is not None and self._splits_at_word_ends(added)
+        self.spelling = self._letter_spelling(added) if self.cuts_words else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, none of which is null."""
         pieces, first_pieces = _cut(texts, self.cuts_words)
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = coded.dictionary[known:]
-        calls = (new[start : start + _PIECES_PER_CALL] for start in range(0, len(new), _PIECES_PER_CALL))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *map(self._encode_pieces, calls)])
+        self._pieces = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
         ids = self._ids.take(coded.indices[known:])
         # Frequent pieces are met early, so the newest are forgotten.
         while len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._pieces, self._ids = (known[: len(known) * 3 // 4] for known in (self._pieces, self._ids))
+            self._pieces, self._ids = (held[: len(held) * 3 // 4] for held in (self._pieces, self._ids))
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoding.ids, pa.int32()))
-
-    def _splits_at_word_ends(self) -> bool:
-        tokenizer = self._tokenizer
-        if tokenizer.pre_tokenizer is None:
-            return False
-
-        def split(text: str) -> list[str]:
-            normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
-        probe = " ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        if self.spelling is None:
+            return self._by_tokenizer(pieces)
+        is_plain = pc.match_substring_regex(pieces, rf"\A ?{_PLAIN_LETTER}+\z").to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._by_tokenizer(pieces.filter(~is_plain)), self._by_model(pieces.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+
+    def _by_model(self, words: pa.Array) -> pa.ListArray:
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self.spelling))]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+
+    def _by_tokenizer(self, pieces: pa.Array) -> pa.ListArray:
+        found = [pa.array([], _IDS)]
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[start : start + _PIECES_PER_CALL].to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
+            found.append(pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoding.ids, pa.int32())))
+        return pa.concat_arrays(found)
+
+    def _model_input(self, text: str) -> list[str]:
+        normalized = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _splits_at_word_ends(self, added_tokens: list[str]) -> bool:
+        probe = " ".join([*added_tokens, _PROBE])
         pieces, _ = _cut(pa.array([probe]), at_word_ends=True)
-        same_words = split(probe) == list(chain.from_iterable(map(split, pieces.to_pylist())))
-        whole_ids = tokenizer.encode(probe, add_special_tokens=False).ids
-        return same_words and whole_ids == self._encode_pieces(pieces).values.to_pylist()
+        same_words = self._model_input(probe) == list(chain.from_iterable(map(self._model_input, pieces.to_pylist())))
+        whole_ids = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        return same_words and whole_ids == self._by_tokenizer(pieces).values.to_pylist()
+
+    def _letter_spelling(self, added_tokens: list[str]) -> dict[int, str | None] | None:
+        """How the model sees each plain letter and a leading space; None unless that is all there is to a word."""
+        if any(token.strip().isalpha() or token.isspace() for token in added_tokens):
+            return None
+        letters = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500)))))
+        spelling = {ord(letter): "".join(self._model_input(letter)) or None for letter in f" {letters}"}
+        words = (f"{space}{word}" for space in ("", " ") for word in ("a", letters, letters[::-1], "aAaa" * 99))
+        return spelling if all(self._model_input(word) == [word.translate(spelling)] for word in words) else None
 
 
 def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the index of each text's first piece.
 
-    A word ends before a space or line feed that follows no white space, and between a letter or digit and a stop.
+    A word ends before a space or line feed that follows no white space, and between a letter or digit and a stop. A
+    lone line feed between two words is a piece of its own.
     """
     data, bounds = joined_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
     if at_word_ends:
-        ends_word = ~_MAY_END_SPACE[data]
-        ends_word[1:] |= _STARTS_NO_SPACE[data[:-1]]
-        is_edge[1:-1] = ends_word[:-1] & _GAP[data[1:]] | _ALPHANUMERIC[data[:-1]] & _STOP[data[1:]]
+        flags = np.frombuffer(data.tobytes().translate(_FLAGS), np.uint8)
+        kind = {name: flags & (1 << bit) > 0 for bit, name in enumerate(_BYTE_KINDS)}
+        ends_word, ends_letter = kind["ends_no_space"], kind["alphanumeric"].copy()
+        ends_word[1:] |= kind["starts_no_space"][:-1]
+        ends_letter[1:] |= kind["starts_letter"][:-1] & kind["ends_no_sign"][1:]
+        is_edge[1:-1] = ends_word[:-1] & kind["gap"][1:] | ends_letter[:-1] & kind["stop"][1:]
+        is_edge[1:-1] |= is_edge[:-2] & (data[:-1] == ord("\n")) & kind["alphanumeric"][1:]
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return split_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)

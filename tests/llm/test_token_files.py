@@ -42,8 +42,9 @@ def test_numbers_of_every_width_come_back(count):
 def test_remembering_pieces_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 300)
     encoder = BatchEncoder(tokenizer.to_str())
-    assert encoder.cuts_words
-    for texts in (["", ""], *(tricky_texts(seed, 1_000) for seed in range(4))):
+    assert encoder.cuts_words and encoder.spelling
+    in_context = [f"a{sign}, {sign} x\n{sign}{sign}1" for sign in map(chr, range(0x3400))]
+    for texts in (["", ""], in_context, *(tricky_texts(seed, 1_000) for seed in range(4))):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(tokenizer, texts)
 
 
