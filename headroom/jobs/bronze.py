@@ -13,6 +13,7 @@ from headroom.plans.ingest import Delivery, extract_places
 from headroom.session import side_by_side
 from headroom.sources.exports import read_export_lines
 from headroom.sources.schemas import EXPORTS
+from headroom.sources.storage import list_files
 
 logger = logging.getLogger(__name__)
 
@@ -55,8 +56,8 @@ def merge_late_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     delivery = Delivery.parse(market.export_lines, "transactions")
-    history = market.raw("transactions_history")
-    return deliveries.merge_sales(market.lake, history, market.known_outlets, delivery, market.config.quality)
+    history, files = market.raw("transactions_history"), list_files(spark, market.raw_path("transactions_history"))
+    return deliveries.merge_sales(market.lake, history, files, market.known_outlets, delivery, market.config.quality)
 
 
 def upsert_outlet_master(spark: SparkSession, source: Source) -> DataFrame:

@@ -119,6 +119,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path, time and length of every file of a table. None of them is opened."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def file_stamp(spark: SparkSession, uri: str) -> str | None:
     """The size and time of a file, given as Spark lists it; None if it is gone."""
     file_system, location = _resolve(spark, unquote(uri))

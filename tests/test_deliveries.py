@@ -1,6 +1,5 @@
 """Merges end in the same state however the files were split, ordered or repeated. All lines are made up."""
 
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -15,8 +14,8 @@ MASTER = [(1, "OUT_00001", "Small", 1, "Kiosk"), (2, "OUT_00002", "Large", 2, No
 
 @pytest.fixture
 def deliver(spark, tmp_path_factory):
-    """Runs a job on one lake, each time with other raw tables and the files given by name."""
-    config = Config("", str(tmp_path_factory.mktemp("lake")))
+    """Runs a job on one lake with the files given by name. A raw table is rewritten only if it has changed."""
+    config, stored = Config(*(str(tmp_path_factory.mktemp(name)) for name in ("raw", "lake"))), {}
 
     def run(job, dataset, files, history=(), master=MASTER):
         lines = [(name, number, text) for name in files for number, text in enumerate(["header", *files[name]], 1)]
@@ -25,8 +24,9 @@ def deliver(spark, tmp_path_factory):
             "transactions_history": [(*sale(*line), datetime(2025, 9, 1)) for line in history],
             "outlet_master": master,
         }
-        raw_dir = write_tables(tmp_path_factory.mktemp("raw"), tables)
-        return sorted(job(spark, replace(config, raw_dir=raw_dir)).collect())
+        write_tables(config.raw_dir, {name: rows for name, rows in tables.items() if stored.get(name) != rows})
+        stored.update(tables)
+        return sorted(job(spark, config).collect())
 
     run.lake = Lake(spark, config.lake_dir)
     return run
@@ -59,14 +59,11 @@ def test_sales_over_several_deliveries(deliver):
         assert merged(files) == [(1, 7, False, "updated"), (2, 6, True, "inserted"), (3, 4, False, "unchanged")]
         assert quarantined() == (reasons, ["broken", "torn"])
 
-    # The history gains a line that was delivered before and one that is delivered now, and the master an outlet.
-    grown = merged({"c": [csv_line(3, 9)]}, [(1, 5), (3, 4), (1, 2), (3, 9)], [*MASTER, (3, "OUT_00003")])
-    assert grown == [
-        (1, 7, False, "unchanged"),
-        (2, 6, True, "inserted"),
-        (3, 13, False, "unchanged"),
-        (4, 3, False, "inserted"),
-    ]
+    # The history gains a line that was delivered before and one that is delivered now. Then the master gains an outlet.
+    history = [(1, 5), (3, 4), (1, 2), (3, 9)]
+    grown = [(1, 7, False, "unchanged"), (2, 6, True, "inserted"), (3, 13, False, "unchanged")]
+    assert merged({"c": [csv_line(3, 9)]}, history) == grown
+    assert merged({}, history, [*MASTER, (3, "OUT_00003")]) == [*grown, (4, 3, False, "inserted")]
 
 
 def test_master_changes_over_several_deliveries(deliver):

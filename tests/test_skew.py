@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom.jobs import silver
+from headroom.operators.checks import REASON, ParentKeys, check_foreign_key
 from headroom.operators.skew import hot_keys, repeat_rows, skew_safe_join
 from headroom.plans import cleaning
 from headroom.sources.storage import literal_table
@@ -37,3 +38,12 @@ def test_a_huge_count_is_repeated_in_portions(spark):
 def test_huge_outlets_are_cleaned_like_any_other(spark, awkward_dir, no_broadcasts, monkeypatch, job, rows_per_task):
     monkeypatch.setattr(cleaning, "hot_keys", partial(hot_keys, rows_per_task=rows_per_task))
     assert_as_specified(job(spark, awkward_dir), job.__name__, awkward_dir)
+
+
+def test_a_hot_outlet_is_checked_against_the_master_by_several_tasks(spark, no_broadcasts):
+    lines = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS outlet")
+    master = ParentKeys.of(spark.range(999), "master", "id").spread_by("id")
+    checked = check_foreign_key(lines, "outlet", master).withColumn("task", F.spark_partition_id())
+    loads = checked.groupBy("task").agg(F.expr("count_if(outlet = 0)"), F.expr(f"count_if({REASON} <> '')")).collect()
+    _, hot, orphans = zip(*loads)
+    assert sum(orphans) == 2_000 and sum(hot) == 1_002_000 and max(hot) < 0.65 * sum(hot)
