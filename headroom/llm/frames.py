@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.session import broadcast_limit, task_count
-from headroom.sources.storage import input_bytes, literal_table
+from headroom.sources.storage import input_bytes, literal_table, scratch_path, scratch_scope, write_parquet
 
 # A hot key is dealt out in shares of a quarter of an average task, and a share is recognised by this many probed rows.
 _SHARES_PER_TASK = 4
@@ -23,13 +25,27 @@ def unused_name(rows: DataFrame, hint: str) -> str:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """Identifies a document even where ids are null or repeated. Such keys join null to null."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    # A nullable hash gives the key the type of its stored copy. Otherwise a join casts it, and shuffles once more.
+    text_hash = F.when(F.isnotnull(text_column), F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """One row of ``docs`` for each key in the only column of ``chosen``."""
+    """One row of ``docs`` for each of the distinct keys in the only column of ``chosen``, in one shuffle."""
     name = unused_name(docs, "key")
-    return docs.withColumn(name, key).dropDuplicates([name]).join(chosen.toDF(name), name, "left_semi").drop(name)
+    return docs.withColumn(name, key).dropDuplicates([name]).join(never_broadcast(chosen.toDF(name)), name).drop(name)
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus, and whose stored size says little about its size in memory."""
+    return table.hint("merge")
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a step computes, and release the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_parquet(compute(), path)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "left") -> DataFrame:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.frames import document_key, look_up, unused_name
+from headroom.llm.frames import document_key, look_up, never_broadcast, stored_result, unused_name
 from headroom.llm.text import ASCII_SPACE, once
 from headroom.sources.storage import materialize
 
@@ -38,17 +38,20 @@ def remove_boilerplate(
     """
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
     keyed = docs.withColumn(key, document_key(id_column, text_column))
-    lines = materialize(_line_hashes(keyed, key, text_column, site_column))
-    boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits))
-    found = look_up(lines, boilerplate, "line", F.struct("document", "number"), "left_semi")
-    removals = found.groupBy(F.col("document").alias(key)).agg(F.sort_array(F.collect_set("number")).alias(numbers))
 
+    def numbers_by_document() -> DataFrame:
+        lines = materialize(_line_hashes(keyed, key, text_column, site_column))
+        boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits))
+        found = look_up(lines, boilerplate, "line", F.struct("document", "number"), "left_semi")
+        return found.groupBy(F.col("document").alias(key)).agg(F.sort_array(F.collect_set("number")).alias(numbers))
+
+    removals = never_broadcast(stored_result(docs.sparkSession, numbers_by_document))
     text, removed = F.col(text_column), F.col(numbers)
     cleaned = {
         text_column: F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return keyed.join(materialize(removals), key, "left").withColumns(cleaned).drop(key, numbers)
+    return keyed.join(removals, key, "left").withColumns(cleaned).drop(key, numbers)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:

@@ -25,7 +25,7 @@ from headroom.llm.lexicon import STEM_LENGTHS, WORD, Lexicon, learn_lexicons, te
 from headroom.llm.segments import maximal_segments
 from headroom.llm.text import shingle_hashes
 from headroom.operators.ranking import sample_rows
-from headroom.sources.storage import materialize
+from headroom.sources.storage import materialize, scratch_scope
 
 _FOLDS = 5
 # What an ordinary word costs a segment, in log-odds.
@@ -94,14 +94,15 @@ def fit_toxicity(
     near copies count as one example. The chance law and the curve are fitted on examples that their lexicon has not
     seen. Without any toxic example, every text gets the same low score.
     """
-    examples = materialize(_examples(docs, labels, max_examples, id_column, text_column, label_column))
-    *held_out_lexicons, lexicon = learn_lexicons(examples, _FOLDS, max_terms)
-    scan = _scan(docs.sparkSession, held_out_lexicons, F.col("text"), F.col("fold"))
-    scans = materialize(examples.select("toxic", scan.alias("scan")))
-    chance = _fit_chance(scans.where("NOT toxic").select("scan.*"))
-    # Beyond this evidence the curve is flat, so the histogram has at most a thousand steps.
-    steps = F.round(F.least(_evidence(chance.passages(F.col("scan"))), F.lit(100.0)), 1)
-    histogram = scans.groupBy(steps.alias("evidence")).agg(F.count("*"), F.count_if("toxic")).collect()
+    with scratch_scope(docs.sparkSession):
+        examples = materialize(_examples(docs, labels, max_examples, id_column, text_column, label_column))
+        *held_out_lexicons, lexicon = learn_lexicons(examples, _FOLDS, max_terms)
+        scan = _scan(docs.sparkSession, held_out_lexicons, F.col("text"), F.col("fold"))
+        scans = materialize(examples.select("toxic", scan.alias("scan")))
+        chance = _fit_chance(scans.where("NOT toxic").select("scan.*"))
+        # Beyond this evidence the curve is flat, so the histogram has at most a thousand steps.
+        steps = F.round(F.least(_evidence(chance.passages(F.col("scan"))), F.lit(100.0)), 1)
+        histogram = scans.groupBy(steps.alias("evidence")).agg(F.count("*"), F.count_if("toxic")).collect()
     return ToxicityModel(lexicon, chance, *_fit_curve(np.array(sorted(histogram), float).reshape(-1, 3)))
 
 
