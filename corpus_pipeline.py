@@ -23,7 +23,7 @@ from headroom.sources.storage import scratch_path, scratch_scope, write_parquet
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels takes for toxic. Without labels, all stay."""
+    """Drop the documents that a model learned from the folder's labels takes for toxic. If no label fits, all stay."""
     scored = queries.toxicity_model(docs, sf_dir).score(_beside_whole_row(docs, "text"))
     return scored.where(F.col("score") < queries.TOXICITY_THRESHOLD).select("row.*")
 
