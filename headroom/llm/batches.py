@@ -8,12 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm.text import or_empty
 
 _SLICE_LENGTH = 1 << 22
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice of text at a time, unless the session has chosen a size of its own.
+
+    Spark's default is sixteen times that, and it keeps several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_LENGTH)
 
 
 def readable(text: Column | str) -> Column:
@@ -31,7 +41,11 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
         conversion = prepare()
         for batch in batches:
             yield from map(conversion, _slices(batch))
+        # The worker lives on, and should not sit on this task's memory while others need it.
+        del conversion
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from running the function again for each filter or field that uses its result.
     return F.arrow_udf(convert, result_type).asNondeterministic()(values)
 

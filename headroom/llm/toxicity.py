@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.llm.batches import readable
+from headroom.llm.batches import limit_batches, readable
 from headroom.llm.frames import unused_name
 from headroom.llm.lexicon import STEM_LENGTHS, WORD, Lexicon, learn_lexicons, terms_of
 from headroom.llm.segments import maximal_segments
@@ -163,6 +163,7 @@ def _scan(spark: SparkSession, lexicons: Sequence[Lexicon], text: Column, lexico
         rows = zip(texts, indexes.to_pylist())
         return pa.array([_scan_text(pattern, text.as_py(), *shared.value[index]) for text, index in rows], _SCAN)
 
+    limit_batches(spark)
     return F.arrow_udf(scan, _SCAN_DDL).asNondeterministic()(text, lexicon_index)
 
 
