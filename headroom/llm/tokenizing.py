@@ -18,14 +18,16 @@ _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_BYTES = 1 << 24
 _PIECES_PER_CALL = 128
 _IDS = pa.list_(pa.int32())
-_PROBE = "It's 42, dear  Señor: café déjà vu!\n\n Stop. 日本語 x  y\t z;  w?! 7.5 a\nNé, b\n"
+# The signs that end a word. Those that occur in contractions and special tokens are left out.
+_STOPS = '!"#$%&()*+,-./:;=?@'
+_PROBE = "It's 42, dear  Señor: déjà vu!\n\n 日本語 x  y\t z\nNé\n" + " ".join(f"a{s}é{s}1{s}2 b{s}{s}" for s in _STOPS)
 # Latin and Cyrillic letters. None of them combines with its neighbours or has a case that depends on them.
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-žЀ-џ]"
 
 # What a byte of UTF-8 can tell of a word's end. Each kind is one bit of the byte's flags.
 _BYTE_KINDS = {
     "gap": b" \n",
-    "stop": b".,;:!?",
+    "stop": _STOPS.encode(),
     "alphanumeric": (ascii_letters + digits).encode(),
     "ends_no_space": set(range(0x21, 0x100)) - {*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF},
     "starts_no_space": range(0xC3, 0xE0),

@@ -67,7 +67,7 @@ def nulls_first(row):
 def tricky_texts(seed, count):
     """Short texts that are thick with the characters at which tokenizers split, or seem to."""
     draw = random.Random(seed)
-    characters = "aAbéÀàß×÷İЖΣ日😀1٣.,:!?'-_   \n\r\t\x1f\x85\xa0\u0301\u2003\u2028\u3000"
+    characters = "aAbéÀàß×÷İЖΣ日😀1٣.,:!?&='-_|   \n\r\t\x1f\x85\xa0\u0301\u2003\u2028\u3000"
     parts = [*characters, "'s", "'ll", "the", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(count)]
 
