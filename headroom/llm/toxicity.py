@@ -32,6 +32,10 @@ _FOLDS = 5
 _GAP_COST = 0.02
 # A segment is a passage if a clean text of the same length would hold such a one less often than this.
 _MAX_EXPECTED = 0.1
+# True log-odds decay at a rate of 1. A far flatter tail comes from wrong labels, not from chance.
+_MIN_DECAY = 0.25
+# A clean example with a sum or evidence beyond this is taken for wrongly labelled, and its pull on the fits is limited.
+_BEYOND_CHANCE = 20.0
 # The logistic curve before any label is seen, as intercept and slope, and how firmly each is held.
 _PRIOR_CURVE = np.array([-3.0, 1.0])
 _PRIOR_PRECISION = np.diag([0.1, 2.0])
@@ -100,8 +104,7 @@ def fit_toxicity(
         scan = _scan(docs.sparkSession, held_out_lexicons, F.col("text"), F.col("fold"))
         scans = materialize(examples.select("toxic", scan.alias("scan")))
         chance = _fit_chance(scans.where("NOT toxic").select("scan.*"))
-        # Beyond this evidence the curve is flat, so the histogram has at most a thousand steps.
-        steps = F.round(F.least(_evidence(chance.passages(F.col("scan"))), F.lit(100.0)), 1)
+        steps = F.round(F.least(_evidence(chance.passages(F.col("scan"))), F.lit(_BEYOND_CHANCE)), 1)
         histogram = scans.groupBy(steps.alias("evidence")).agg(F.count("*"), F.count_if("toxic")).collect()
     return ToxicityModel(lexicon, chance, *_fit_curve(np.array(sorted(histogram), float).reshape(-1, 3)))
 
@@ -122,10 +125,11 @@ def _examples(
 
 def _fit_chance(clean_scans: DataFrame) -> ChanceLaw:
     """Maximum likelihood for the number and the sums of chance segments, with one imagined segment of sum 1 added."""
-    sums = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment["log_odds"])
-    totals = clean_scans.agg(F.sum("words"), F.sum(F.size("segments")), F.sum(sums.cast("decimal(20, 6)"))).first()
+    chance = F.filter("segments", lambda segment: segment["log_odds"] < _BEYOND_CHANCE)
+    sums = F.aggregate(chance, F.lit(0.0), lambda total, segment: total + segment["log_odds"])
+    totals = clean_scans.agg(F.sum("words"), F.sum(F.size(chance)), F.sum(sums.cast("decimal(20, 6)"))).first()
     words, segments, log_odds = (float(total or 0) + 1 for total in totals)
-    return ChanceLaw(rate=segments / words, decay=segments / log_odds)
+    return ChanceLaw(rate=segments / words, decay=max(segments / log_odds, _MIN_DECAY))
 
 
 def _fit_curve(histogram: np.ndarray) -> tuple[float, float]:

@@ -57,6 +57,14 @@ def test_only_the_insults_are_learned(model):
     assert "snarf" in model.lexicon and all(term.startswith(("snar", "blor")) for term in model.lexicon)
 
 
+def test_wrong_labels_do_not_blunt_the_model(spark):
+    rows, labels = labelled_rows(300)
+    # One tirade is marked clean on purpose.
+    rows, labels = [*rows, (300, "snarf " * 500, "s")], [*labels, (300, 0)]
+    misled = fit_toxicity(documents(spark, rows), literal_table(spark, labels, LABELS))
+    assert misled.score(documents(spark, [(0, f"{prose(1, 5_000)} snarf blorgen snarf", "s")])).first().score > 0.3
+
+
 def test_held_out_documents_of_the_corpus_are_classified_well(spark, sample_dir):
     folder = sample_dir.with_name("sf0.1")
     rows = toxicity_scores(spark, str(folder)).drop("passages").toPandas()
