@@ -16,6 +16,7 @@ from headroom.sources.storage import Lake, materialize, write_parquet
 logger = logging.getLogger(__name__)
 
 MANIFEST = "silver/rejection_manifest"
+_STORED_BY_MONTH = {"transactions"}
 
 
 class RowsLostError(RuntimeError):
@@ -54,9 +55,10 @@ def publish(lake: Lake, run: Run, dataset: str, raw: DataFrame, checked: DataFra
     if clean + rejected != input_rows:
         raise RowsLostError(f"{dataset}: {input_rows} rows came in, but {clean} are clean and {rejected} rejected")
     logger.info("%s: %d clean and %d rejected rows", dataset, clean, rejected)
+    write = lake.write_by_month if dataset in _STORED_BY_MONTH else lake.write
     silver, entries, _ = side_by_side(
         lake.spark,
-        lambda: lake.write(f"silver/{dataset}", clean_rows(checked)),
+        lambda: write(f"silver/{dataset}", clean_rows(checked)),
         lambda: _extend_manifest(lake, run, dataset, checked),
         lambda: write_rejects(lake, f"silver/rejected/{dataset}", rejected_rows(checked), rejected > 0),
     )

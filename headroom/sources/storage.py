@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from headroom.sources.months import FOLDERS, in_folders_of, monthly_writer
+
 # A write option that leaves a _SUCCESS file behind a finished write, even where the cluster has turned that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Quotes are doubled as in RFC 4180, and padding is kept, since it may be the very reason a row was rejected.
@@ -38,12 +40,27 @@ class Lake:
         return exists(self.spark, self.path(f"{name}.parquet"))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+        return self.spark.read.parquet(self.path(f"{name}.parquet")).drop(*FOLDERS)
+
+    def read_months(self, name: str, months: Iterable[tuple[int, int]]) -> DataFrame:
+        """A table's rows for some pairs of year and month. If it is stored by month, no other folder is read."""
+        wanted = literal_table(self.spark, months, "yr int, mon int")
+        stored = self.spark.read.parquet(self.path(f"{name}.parquet"))
+        if set(FOLDERS) <= set(stored.columns):
+            stored = stored.where(in_folders_of(wanted)).drop(*FOLDERS)
+        return stored.join(wanted, wanted.columns, "left_semi").select(stored.columns)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""
         return write_parquet(table, self.path(f"{name}.parquet"))
 
+    def write_by_month(self, name: str, table: DataFrame) -> DataFrame:
+        """As ``write``, with a folder for each sales month. An empty table has none, and one file for its schema."""
+        if table.isEmpty():
+            return self.write(name, table)
+        monthly_writer(table).mode("overwrite").parquet(self.path(f"{name}.parquet"))
+        return self.read(name)
+
     def csv_path(self, name: str) -> str:
         return self.path(f"{name}.csv")
 

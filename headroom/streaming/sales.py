@@ -26,8 +26,8 @@ from headroom.sources.storage import Lake, materialize
 from headroom.sources.versioned import UpsertTable, VersionedLog, summed
 from headroom.streaming.runner import LiveTable
 
-# The ledger's folders. All impossible years share one, and so do all impossible months.
-_PERIOD = {"period_yr": "IF(yr BETWEEN 1970 AND 2199, yr, 0)", "period_mon": "IF(mon BETWEEN 1 AND 12, mon, 0)"}
+# The sums from which an outlet's figures are brought up to date.
+RUNNING_SUMS = ("volume_sum", "volume_squares")
 
 
 @dataclass(frozen=True)
@@ -44,35 +44,33 @@ class Uploads:
 
     def check(self, batch: DataFrame, batch_id: int, folder: Lake) -> DataFrame:
         """One batch with its tags, equal lines folded into one. Its new lines are entered in the ledger."""
-        counted = sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES))
-        lines = materialize(counted.selectExpr("*", *(f"{period} AS {name}" for name, period in _PERIOD.items())))
+        lines = materialize(sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES)))
         # As a struct, a line equals another that has nulls in the same places.
         whole = F.struct(*SALES_LINE).alias("_line")
         known = earlier_lines(folder, batch_id, lines).select(whole).join(lines.select(whole), "_line", "left_semi")
         valid = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules).select("*", whole)
         marked = valid.join(known.withColumn("_known", F.lit(True)), "_line", "left").drop("_line")
         checked = materialize(tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known"))
-        new = checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE, *_PERIOD)
-        _ledger(folder).write(batch_id, new.hint("rebalance", *_PERIOD), folders_by=list(_PERIOD))
-        return checked.drop(*_PERIOD)
+        _ledger(folder).write(batch_id, checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE))
+        return checked
 
 
 def earlier_lines(folder: Lake, batch_id: int, lines: DataFrame) -> DataFrame:
     """The distinct lines that the batches before one have brought for the same sales months as some ``lines``."""
-    ledger, month = _ledger(folder), "{} * 100 + {}"
-    months = [row[0] for row in lines.selectExpr(month.format(*_PERIOD.values())).distinct().collect()]
-    earlier = ledger.read([version for version in ledger.versions() if version < batch_id])
-    return earlier.where(F.expr(month.format(*_PERIOD)).isin(months)).select(*SALES_LINE)
+    ledger = _ledger(folder)
+    earlier = [version for version in ledger.versions() if version < batch_id]
+    return ledger.read(earlier, months_of=lines).select(*SALES_LINE)
 
 
 def _ledger(folder: Lake) -> VersionedLog:
-    return VersionedLog(folder.spark, folder.path("seen"), f"{SALES_LINE_SCHEMA}, period_yr int, period_mon int")
+    return VersionedLog(folder.spark, folder.path("seen"), SALES_LINE_SCHEMA, by_month=True)
 
 
 def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
-    """The netted sales table. Rejected lines go to ``quarantined_lines``."""
+    """The netted sales table, in folders by month. Rejected lines go to ``quarantined_lines``."""
     schema = f"{SALES_LINE_SCHEMA}, line_count bigint, is_return boolean"
-    table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, [*NETTING, *summed("line_count")])
+    combine = [*NETTING, *summed("line_count")]
+    table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, combine, by_month=True)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         checked = uploads.check(batch, batch_id, folder)
@@ -104,32 +102,70 @@ def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
 
 
 def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTable:
-    """Each outlet's variation in monthly volume. Monthly sums are kept too, since a late line revises its month."""
-    month_schema = "outlet_id string, distributor_id string, yr int, mon int, volume double"
-    months = UpsertTable(folder.spark, folder.path("months"), month_schema, PANEL_KEY, summed("volume"))
+    """Each outlet's variation in monthly volume, with the ``RUNNING_SUMS`` behind it.
+
+    Monthly sums are kept too, since a late line revises its month. A batch reads those of its own months, and exchanges
+    their old values for the new ones in the running sums. Other months are looked up only for an outlet whose best
+    month has shrunk.
+    """
+    spark, month_schema = folder.spark, "outlet_id string, distributor_id string, yr int, mon int, volume double"
+    months = UpsertTable(spark, folder.path("months"), month_schema, PANEL_KEY, summed("volume"), by_month=True)
     outlet_schema = (
         "outlet_id string, periods bigint, mean_volume double, max_volume double, volume_cv double, "
-        "is_flatlined boolean"
+        "is_flatlined boolean, volume_sum double, volume_squares double"
     )
-    outlets = UpsertTable(folder.spark, folder.path("outlets"), outlet_schema, ["outlet_id"])
+    outlets = UpsertTable(spark, folder.path("outlets"), outlet_schema, ["outlet_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         accepted = clean_rows(uploads.check(batch, batch_id, folder))
         added = materialize(accepted.groupBy(*PANEL_KEY).agg(F.sum("volume_liters").alias("volume")))
-        months.upsert(batch_id, added)
-        histories = months.current(before=batch_id + 1, matching=added.select("outlet_id").distinct())
-        revised = histories.groupBy("outlet_id").agg(
-            F.count("*").alias("periods"),
-            F.avg("volume").alias("mean_volume"),
-            F.max("volume").alias("max_volume"),
-            variation(F.stddev_samp("volume"), F.avg("volume")).alias("volume_cv"),
+        old_months = months.current(before=batch_id, matching=added.select(*PANEL_KEY))
+        old_outlets = outlets.current(before=batch_id, matching=added.select("outlet_id").distinct())
+        sums, _ = side_by_side(
+            spark,
+            lambda: materialize(_revised_sums(added, old_months, old_outlets)),
+            lambda: months.upsert(batch_id, added),
         )
-        flat = f"volume_cv < {rules.flatline_cv} AND mean_volume > 0 AS is_flatlined"
-        outlets.upsert(batch_id, revised.selectExpr("*", flat))
+        peak_lost = sums.where("max_volume IS NULL").select("outlet_id")
+        if not peak_lost.isEmpty():
+            histories = months.current(before=batch_id + 1, matching=materialize(peak_lost))
+            peaks = histories.groupBy("outlet_id").agg(F.max("volume").alias("peak"))
+            sums = sums.join(peaks, "outlet_id", "left").withColumn("max_volume", F.coalesce("max_volume", "peak"))
+        outlets.upsert(batch_id, _with_variation(sums, rules))
 
     return LiveTable(outlets, uploads.stream, apply_batch)
 
 
+def _revised_sums(added: DataFrame, old_months: DataFrame, old_outlets: DataFrame) -> DataFrame:
+    """The changed outlets' running sums. ``max_volume`` is null where the revised months alone cannot tell it."""
+    paired = added.join(old_months.withColumnRenamed("volume", "old"), PANEL_KEY, "left")
+    changes = paired.groupBy("outlet_id").agg(
+        F.expr("count_if(old IS NULL) AS more_periods"),
+        F.expr("sum(volume) AS more_volume"),
+        F.expr("sum(volume * (volume + 2 * nvl(old, 0))) AS more_squares"),
+        F.expr("max(volume + nvl(old, 0)) AS best_revised"),
+        F.expr("max(old) FILTER (WHERE volume < 0) AS best_shrunk"),
+    )
+    return changes.join(old_outlets, "outlet_id", "left").selectExpr(
+        "outlet_id",
+        "nvl(periods, 0) + more_periods AS periods",
+        "nvl(volume_sum, 0) + more_volume AS volume_sum",
+        "nvl(volume_squares, 0) + more_squares AS volume_squares",
+        # A month's sum may differ in its last bits from the copy in max_volume, as it is added up in another order.
+        "IF(best_revised < max_volume AND best_shrunk >= max_volume - 1e-9 * (1 + abs(max_volume)), "
+        "NULL, greatest(max_volume, best_revised)) AS max_volume",
+    )
+
+
+def _with_variation(sums: DataFrame, rules: DemandRules) -> DataFrame:
+    mean = F.expr("volume_sum / periods")
+    spread = F.expr("greatest(periods * volume_squares - volume_sum * volume_sum, 0)")
+    cv = variation(F.sqrt(F.try_divide(spread, F.expr("periods * (periods - 1)"))), mean)
+    flat = ((cv < rules.flatline_cv) & (mean > 0)).alias("is_flatlined")
+    figures = (mean.alias("mean_volume"), "max_volume", cv.alias("volume_cv"), flat)
+    return sums.select("outlet_id", "periods", *figures, *RUNNING_SUMS)
+
+
 def upload_monitor(stream: DataFrame, folder: Lake) -> LiveTable:
     """Each distributor's lines per upload day, unvalidated, and how many were late, returns or fees."""
     schema = (
