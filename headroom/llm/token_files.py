@@ -48,10 +48,10 @@ def write_token_files(
 ) -> None:
     """Tokenize every whole text, append ``end_id``, and store the result in the new folder ``path``.
 
-    Ids are integers; null ones come first. Rows with the same id are all stored, in a fixed order. A null or empty
-    text is the end id alone, and a document longer than ``block_tokens`` gets a longer block. No special tokens are
-    added, though the tokenizer recognises its own where a text spells them out. An empty table gives a folder without
-    blocks. Other columns play no part, whatever their names.
+    Ids are integers; null ones come first. Rows with the same id are all stored, in a fixed order, by several tasks if
+    they are many. A null or empty text is the end id alone, and a document longer than ``block_tokens`` gets a longer
+    block. No special tokens are added, though the tokenizer recognises its own where a text spells them out. An empty
+    table gives a folder without blocks. Other columns play no part, whatever their names.
 
     Texts are tokenized once and only their ids are shuffled. Spark's own writer commits the files, so they can lie on
     any storage, and a task that is run again leaves nothing twice.
@@ -146,10 +146,13 @@ def _tokenized_in_order(texts: DataFrame, tokenizer_json: str, end_id: int, widt
 
         return token_bytes
 
-    ranges = KeyRanges.of(texts, F.struct("id"))
+    # The rows of one id are ordered by their hash, so a hot id is shared among ranges. Any other hash is spread just as
+    # evenly, which lets the ranges be found without reading a text.
+    key = F.struct("id", "spread")
+    ranges = KeyRanges.of(texts.select("id", F.xxhash64(F.monotonically_increasing_id()).alias("spread")), key)
     tokenized = texts.select("id", map_slices(F.col("text"), prepare, "binary").alias("tokens"))
-    dealt = tokenized.repartitionById(ranges.count, ranges.index(F.struct("id")))
-    return dealt.sortWithinPartitions("id", "tokens").rdd
+    dealt = tokenized.withColumn("spread", F.xxhash64("tokens")).repartitionById(ranges.count, ranges.index(key))
+    return dealt.sortWithinPartitions("id", "spread", "tokens").drop("spread").rdd
 
 
 def _blocks(rows: Iterable, width: np.dtype, block_tokens: int) -> Iterator[tuple[list, list[int], np.ndarray]]:

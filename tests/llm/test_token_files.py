@@ -89,6 +89,22 @@ def test_odd_rows_are_all_stored(spark, odd_docs, tmp_path, tokenizer):
     assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in sorted(expected, key=nulls_first)]
 
 
+@pytest.mark.parametrize("hot_id", [None, 400])
+def test_a_hot_id_is_shared_among_tasks_in_a_fixed_order(spark, tmp_path, hot_id):
+    rows = [(i if i % 2 else hot_id, prose(i, 10), "s") for i in range(800)]
+
+    def stored(name, rows):
+        write_token_files(documents(spark, rows), str(tmp_path / name), tokenizer_file(WORD_VOCABULARY), 2)
+        files = sorted((tmp_path / name / "blocks").glob("part-*"))
+        _, doc_ids, _, ranks = zip(*(block for file in files for block in read_blocks(file.read_bytes())))
+        assert max(map(len, doc_ids)) < len(rows) / 4
+        return pa.concat_arrays(doc_ids).to_pylist(), np.concatenate(ranks).tolist()
+
+    doc_ids, ranks = stored("forwards", rows)
+    assert doc_ids == [row[0] for row in sorted(rows, key=nulls_first)]
+    assert stored("backwards", rows[::-1]) == (doc_ids, ranks)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path), tokenizer_file(WORD_VOCABULARY), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
