@@ -66,6 +66,7 @@ def keep_spaced(
     pools: Sequence[str] = (),
     tile_cells: int = 64,
     leaders_per_cell: int = 128,
+    points_per_tile: int = 20_000,
 ) -> DataFrame:
     """The points that a walk in ascending ``order`` keeps if it skips any within ``radius`` of one already kept.
 
@@ -74,6 +75,9 @@ def keep_spaced(
     Every map tile walks the leading points of its own cells and of a halo around them, which bounds a task however
     crowded a place is, and keeps those that nothing unseen could block. Everything near a kept point then drops out,
     and the few points left open go through the same again.
+
+    Tiles are at most ``tile_cells`` wide. They are narrowed while one has more than ``points_per_tile`` points to walk,
+    and more than a task's share, so a denser map keeps more executors busy.
     """
     tiles = [*pools, "tile_x", "tile_y"]
     columns = points.columns
@@ -84,13 +88,25 @@ def keep_spaced(
 
     kept = []
     while True:
-        leaders = first_per_group(_in_cell(points, radius), [*pools, *_CELL], order, leaders_per_cell + 1)
-        tiled = _in_tiles(leaders, tile_cells).repartition(task_count(points.sparkSession), *tiles)
+        leaders = materialize(first_per_group(_in_cell(points, radius), [*pools, *_CELL], order, leaders_per_cell + 1))
+        side = _tile_side(leaders, tiles, tile_cells, points_per_tile)
+        tiled = _in_tiles(leaders, side).repartition(task_count(points.sparkSession), *tiles)
         survivors = materialize(tiled.groupBy(*tiles).applyInPandas(walk, schema))
         kept.append(survivors.where("is_settled").drop("is_settled"))
         if survivors.where("NOT is_settled").isEmpty():
             return reduce(DataFrame.unionByName, kept)
-        points = materialize(_beyond(points, kept[-1], radius, pools))
+        points = materialize(_beyond(points, kept[-1], radius, pools, order))
+
+
+def _tile_side(points: DataFrame, tiles: Sequence[str], widest: int, points_per_tile: int) -> int:
+    """The cells along a tile. Below twice the halo's width, a narrower tile would hardly have less to walk."""
+    total, side = points.count(), widest
+    share = max(points_per_tile, total / task_count(points.sparkSession))
+    while total > share and side // 2 >= 2 * _HALO_CELLS:
+        if _in_tiles(points, side).groupBy(*tiles).count().where(F.col("count") > share).isEmpty():
+            break
+        side //= 2
+    return side
 
 
 def _walk_tile(tile: pd.DataFrame, radius: float, leaders_per_cell: int) -> pd.DataFrame:
@@ -143,9 +159,15 @@ def _in_tiles(points: DataFrame, side: int) -> DataFrame:
     return points.withColumn("outside", F.expr(f"greatest(0, {', '.join(gaps)})"))
 
 
-def _beyond(points: DataFrame, others: DataFrame, radius: float, pools: Sequence[str]) -> DataFrame:
-    """The points that have none of the ``others`` of their pool within ``radius``."""
-    same_place = [f"own.{axis} = near.{axis}" for axis in _CELL] + [f"{pool} = other.{pool}" for pool in pools]
-    blocked = F.expr(" AND ".join(same_place)) & (F.expr(_DISTANCE) <= radius)
-    near = _around_cell(others, radius).alias("near")
-    return _in_cell(points, radius).alias("own").join(near, blocked, "left_anti").drop(*_CELL)
+def _beyond(
+    points: DataFrame, others: DataFrame, radius: float, pools: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The points that have none of the ``others`` of their pool within ``radius``.
+
+    The others are spaced, so a cell has only some twenty around it. A crowded cell's points are shared among tasks.
+    """
+    placed = _around_cell(others, radius).withColumns({pool: F.col("other")[pool] for pool in pools})
+    near = placed.groupBy(*pools, *_CELL).agg(F.expr("collect_list((other.x, other.y)) AS _near"))
+    paired = skew_safe_join(_in_cell(points, radius), near, [*pools, *_CELL], ", ".join(order), how="left")
+    blocked = F.expr(f"exists(_near, other -> {_DISTANCE} <= {radius!r}D)")
+    return paired.where(~blocked.eqNullSafe(True)).select(points.columns)

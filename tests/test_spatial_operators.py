@@ -1,10 +1,13 @@
 """The spatial operators against brute force, on crowds, stacks and exact boundary distances."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from headroom.operators import neighbours
+from headroom.operators import neighbours, spacing
 from headroom.operators.neighbours import CountWithin, MassWithin, NearestSum, summarise_neighbours
+from headroom.operators.skew import skew_safe_join
 from headroom.operators.spacing import close_pairs, keep_spaced, pairs_within
 from headroom.sources.storage import literal_table
 
@@ -96,3 +99,18 @@ def test_thinning_follows_a_chain_across_many_tiles_in_each_pool(spark):
     both_ways = chain.selectExpr("*", "explode(array(1, -1)) AS direction").selectExpr("*", "direction * id AS turn")
     kept = keep_spaced(both_ways, 100, ["turn"], pools=["direction"]).select("id", "direction")
     assert sorted(kept.collect()) == [(index, -1 if index % 2 else 1) for index in range(300)]
+
+
+def test_a_dense_map_is_thinned_alike_in_narrower_tiles_and_shared_cells(spark, no_broadcasts, monkeypatch):
+    sides, tile_side = [], spacing._tile_side
+
+    def recorded_side(*arguments):
+        sides.append(tile_side(*arguments))
+        return sides[-1]
+
+    monkeypatch.setattr(spacing, "_tile_side", recorded_side)
+    monkeypatch.setattr(spacing, "skew_safe_join", partial(skew_safe_join, rows_per_task=50))
+    points = scatter(5, 1500)
+    kept = keep_spaced(point_table(spark, points), 100, ["id"], leaders_per_cell=8, points_per_tile=50)
+    assert sorted(row.id for row in kept.collect()) == walk(points, 100)
+    assert sides[0] == 8 and len(sides) > 1
