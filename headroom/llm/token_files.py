@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from headroom.llm import varbyte
 from headroom.llm.batches import map_slices, offsets_of, readable, split_bytes
 from headroom.llm.ranges import KeyRanges
-from headroom.llm.tokenizing import BatchEncoder
+from headroom.llm.tokenizing import lasting_encoder
 
 _MAGIC = b"HTK1"
 _HEADER = "<4sQIIII"
@@ -133,10 +133,10 @@ def read_blocks(content: bytes | pa.Buffer) -> Iterator[tuple[int, pa.Array, np.
 
 def _tokenized_in_order(texts: DataFrame, tokenizer_json: str, end_id: int, width: np.dtype) -> RDD:
     """Each id with the bytes of its tokens, sorted. Two passes over an RDD share one shuffle and need no copy."""
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
+    worker_encoder = lasting_encoder(texts.sparkSession, tokenizer_json)
 
     def prepare():
-        encoder = BatchEncoder(shared.value)
+        encoder = worker_encoder()
 
         def token_bytes(batch: pa.Array) -> pa.Array:
             ids = encoder.encode(batch)

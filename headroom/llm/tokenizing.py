@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from collections.abc import Callable
+from itertools import chain, repeat
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from headroom.llm.batches import joined_bytes, offsets_of, split_bytes
 
 _REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_BYTES = 1 << 24
+_REMEMBERED_CHARACTERS = 1 << 23
+# Word ends are sought in windows whose working arrays stay in the processor's cache.
+_WINDOW_BYTES = 1 << 16
+_BYTES_LOOKED_BACK = 3
 _PIECES_PER_CALL = 128
 _IDS = pa.list_(pa.int32())
 # The signs that end a word. Those that occur in contractions and special tokens are left out.
@@ -47,7 +52,7 @@ class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole Arrow arrays.
 
     Most tokenizers never merge across the end of a word. Texts are then cut there into pieces, the library encodes
-    only the pieces that this task has not met yet, and Arrow puts the ids together. Most also just respell a word of
+    only the pieces that this encoder has not met yet, and Arrow puts the ids together. Most also just respell a word of
     plain letters, letter by letter, before their model sees it. Such words then go to the library's model directly.
     Both shortcuts are tried on probe texts first, and a tokenizer that behaves otherwise does without them.
     """
@@ -58,7 +63,8 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._places: dict[str, int] = {}
+        self._ids, self._characters = pa.array([], _IDS), 0
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.cuts_words = self._tokenizer.pre_tokenizer is not None and self._splits_at_word_ends(added)
         self.spelling = self._letter_spelling(added) if self.cuts_words else None
@@ -66,16 +72,28 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, none of which is null."""
         pieces, first_pieces = _cut(texts, self.cuts_words)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
-        ids = self._ids.take(coded.indices[known:])
-        # Frequent pieces are met early, so the newest are forgotten.
-        while len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._pieces, self._ids = (held[: len(held) * 3 // 4] for held in (self._pieces, self._ids))
+        coded = pieces.dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        self._forget()
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of some distinct pieces. New ones are encoded and remembered."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._places) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(distinct.take(new))])
+        self._places.update(zip(pieces[new], places[new].tolist()))
+        self._characters += sum(map(len, pieces[new]))
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        """Keep the memory bounded. Frequent pieces are met early, so the newest go."""
+        while len(self._places) > _REMEMBERED_PIECES or self._characters > _REMEMBERED_CHARACTERS:
+            self._ids = self._ids[: len(self._places) * 3 // 4]
+            self._characters -= sum(len(self._places.popitem()[0]) for _ in range(len(self._places) - len(self._ids)))
+
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
         if self.spelling is None:
             return self._by_tokenizer(pieces)
@@ -120,6 +138,22 @@ class BatchEncoder:
         return spelling if all(self._model_input(word) == [word.translate(spelling)] for word in words) else None
 
 
+def lasting_encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[], BatchEncoder]:
+    """For tasks: the encoder that their Python worker used for the task before, with the pieces it knows by now.
+
+    It lives in the worker's copy of a broadcast, which Spark drops when the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer_json})
+
+    def encoder() -> BatchEncoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = BatchEncoder(held["tokenizer"])
+        return held["encoder"]
+
+    return encoder
+
+
 def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the index of each text's first piece.
 
@@ -129,13 +163,21 @@ def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     data, bounds = joined_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
     if at_word_ends:
-        flags = np.frombuffer(data.tobytes().translate(_FLAGS), np.uint8)
-        kind = {name: flags & (1 << bit) > 0 for bit, name in enumerate(_BYTE_KINDS)}
-        ends_word, ends_letter = kind["ends_no_space"], kind["alphanumeric"].copy()
-        ends_word[1:] |= kind["starts_no_space"][:-1]
-        ends_letter[1:] |= kind["starts_letter"][:-1] & kind["ends_no_sign"][1:]
-        is_edge[1:-1] = ends_word[:-1] & kind["gap"][1:] | ends_letter[:-1] & kind["stop"][1:]
-        is_edge[1:-1] |= is_edge[:-2] & (data[:-1] == ord("\n")) & kind["alphanumeric"][1:]
+        for start in range(0, len(data), _WINDOW_BYTES):
+            back, stop = min(start, _BYTES_LOOKED_BACK), min(start + _WINDOW_BYTES, len(data))
+            is_edge[start:stop] = _follows_word_end(data[start - back : stop])[back:]
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return split_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)
+
+
+def _follows_word_end(data: np.ndarray) -> np.ndarray:
+    flags = np.frombuffer(data.tobytes().translate(_FLAGS), np.uint8)
+    kind = {name: flags & (1 << bit) > 0 for bit, name in enumerate(_BYTE_KINDS)}
+    ends_word, ends_letter = kind["ends_no_space"], kind["alphanumeric"].copy()
+    ends_word[1:] |= kind["starts_no_space"][:-1]
+    ends_letter[1:] |= kind["starts_letter"][:-1] & kind["ends_no_sign"][1:]
+    is_edge = np.zeros(len(data), bool)
+    is_edge[1:] = ends_word[:-1] & kind["gap"][1:] | ends_letter[:-1] & kind["stop"][1:]
+    is_edge[1:] |= is_edge[:-1] & (data[:-1] == ord("\n")) & kind["alphanumeric"][1:]
+    return is_edge

@@ -48,6 +48,13 @@ def test_remembering_pieces_changes_no_id(tokenizer, monkeypatch):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(tokenizer, texts)
 
 
+def test_word_ends_do_not_depend_on_the_window(monkeypatch):
+    texts = pa.array([*tricky_texts(0, 100), "voilà\nx " * 7])
+    pieces, _ = tokenizing._cut(texts, at_word_ends=True)
+    monkeypatch.setattr(tokenizing, "_WINDOW_BYTES", 7)
+    assert tokenizing._cut(texts, at_word_ends=True)[0] == pieces
+
+
 def test_a_tokenizer_that_keeps_stops_with_their_words_gets_whole_texts(tokenizer):
     other = Tokenizer.from_str(tokenizer.to_str())
     other.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
