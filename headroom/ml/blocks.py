@@ -21,9 +21,9 @@ from headroom.sources.storage import enable_checkpoints
 
 Block = dict[str, np.ndarray]
 
-_BLOCK_ROWS = 50_000
+_BLOCK_NUMBERS = 3_200_000
+_MAX_BLOCKS_PER_PARTITION = 40
 _MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 2_000_000
 _REDUCE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 20
 
@@ -33,19 +33,21 @@ class Blocks:
 
     Use it as a context manager, which releases the cache. The table should be a stored one: it is counted first, and a
     lost block is rebuilt from it, or from the last checkpoint. With a ``block_key``, a block holds the rows of one
-    value of that column, and the caller sees to it that they are not too many.
+    value of that column, and the caller sees to it that they are not too many. Otherwise blocks are sized for rows of
+    ``width`` numbers.
     """
 
-    def __init__(self, table: DataFrame, block_key: str | None = None):
+    def __init__(self, table: DataFrame, block_key: str | None = None, width: int = 64):
         self.rows, self._spark = table.count(), table.sparkSession
         cores = self._spark.sparkContext.defaultParallelism
         busy_cores = cores if block_key else min(cores, self.rows // _MIN_PARTITION_ROWS)
-        partitions = max(1, busy_cores, math.ceil(self.rows / _MAX_PARTITION_ROWS))
+        block_rows = math.ceil(_BLOCK_NUMBERS / width)
+        partitions = max(1, busy_cores, math.ceil(self.rows / block_rows / _MAX_BLOCKS_PER_PARTITION))
         if block_key:
             groups = table.repartition(partitions, block_key).groupBy(block_key)
             packed = groups.applyInArrow(lambda rows: pa.table(_as_one_row(rows.to_batches())), "block binary")
         else:
-            packed = table.repartition(partitions).mapInArrow(_pack, "block binary")
+            packed = table.repartition(partitions).mapInArrow(lambda rows: _pack(rows, block_rows), "block binary")
         unpacked = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._cached: list[RDD] = [unpacked.persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))
@@ -104,11 +106,11 @@ def _narrowed(array: np.ndarray) -> np.ndarray:
     return array.astype(np.min_scalar_type(array.max())) if is_count else array
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         pending.append(batch)
-        if sum(len(part) for part in pending) >= _BLOCK_ROWS:
+        if sum(len(part) for part in pending) >= block_rows:
             yield _as_one_row(pending)
             pending = []
     if pending:
