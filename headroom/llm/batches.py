@@ -31,8 +31,13 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """Convert a column of strings or lists, a few million bytes or elements at a time.
+def map_slices(
+    values: Column,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    slice_length: int = _SLICE_LENGTH,
+) -> Column:
+    """Convert a column of strings or lists, about ``slice_length`` bytes or elements at a time.
 
     ``prepare`` runs once per task and returns the conversion.
     """
@@ -40,7 +45,7 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         conversion = prepare()
         for batch in batches:
-            yield from map(conversion, _slices(batch))
+            yield from map(conversion, _slices(batch, slice_length))
         # The worker lives on, and should not sit on this task's memory while others need it.
         del conversion
         pa.default_memory_pool().release_unused()
@@ -69,8 +74,8 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _slices(batch: pa.Array) -> Iterator[pa.Array]:
+def _slices(batch: pa.Array, slice_length: int) -> Iterator[pa.Array]:
     lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
-    slice_of_row = offsets_of(lengths.fill_null(0).to_numpy())[:-1] // _SLICE_LENGTH
+    slice_of_row = offsets_of(lengths.fill_null(0).to_numpy())[:-1] // slice_length
     for start, stop in pairwise([*np.unique(slice_of_row, return_index=True)[1], len(batch)]):
         yield batch[start:stop]

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table with its production settings, and a report that can be verified.
 
-Every query takes a session and a folder that holds ``documents.parquet``, ``labels.parquet`` and ``pages.parquet``. The
-SQL constants state the same results by brute force for DuckDB; the tests hold the queries to them.
+Every query takes a session and a folder that holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet.
+The SQL constants state the same results by brute force for DuckDB; the tests hold the queries to them.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm import mixing
+from headroom.llm.alignment import TokenAligner
 from headroom.llm.byte_bpe import ByteBpe
 from headroom.llm.exact_dedup import mark_exact_copies
 from headroom.llm.line_dedup import remove_boilerplate
+from headroom.llm.ranges import long_array
 from headroom.llm.sharding import assign_shards
 from headroom.llm.simhash import near_duplicate_components
 from headroom.llm.text import or_empty, word_count
@@ -20,6 +22,8 @@ from headroom.llm.token_files import read_token_files, write_token_files
 from headroom.llm.tokenizing import tokenizer_file
 from headroom.llm.toxicity import ToxicityModel, fit_toxicity
 from headroom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from headroom.llm.whitening import fit_whitener, identity_error
+from headroom.llm.word_bpe import WordTableBpe
 from headroom.sources.storage import materialize, scratch_path
 
 SHARDS = 8
@@ -29,6 +33,8 @@ WORD_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_THRESHOLD = 0.3
 MIX_WEIGHTS, MIX_TOTAL_SHARE, MIX_MAX_RATE = (3, 1, 2), 1.5, 2
+WHITENED_COMPONENTS, FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 8, 1024, 100_000
+BPE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -175,3 +181,62 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = mixing.emit_copies(planned).groupBy("row").agg(F.sum("size").alias("taken"))
     report = planned.join(taken, "row", "left").fillna({"taken": 0})
     return report.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per embedding and leading component: its whitened coordinate, with figures that let it be verified.
+
+    Entries are first put in fixed point, x, so that ``deviation``, the sum of ``(n * x - sum of all x) ** 2``, is
+    exact; it is null where no long holds it. Vectors that the whitener leaves out, or that no longs hold, have no rows.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * FIXED_POINT_SCALE
+        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(FIXED_POINT_OFFSET)))
+
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = materialize(embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("x")))
+    whitener = fit_whitener(vectors, WHITENED_COMPONENTS, "x")
+    fitted = vectors.where(whitener.accepts(F.col("x")))
+    measured = fitted.withColumn("deviation", _exact_deviation(fitted, whitener.rows))
+    whitened = materialize(whitener.whiten(measured, "x").drop("x"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitener.rows).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitener.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened)).cast("double").alias("identity_error"),
+    )
+
+
+def _exact_deviation(vectors: DataFrame, rows: int) -> Column:
+    """Each sum is split into whole means and a remainder, so that nothing overflows unless the result does."""
+    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)"))).collect()
+    means, remainders = (long_array([divmod(int(total), rows)[at] for _, total in sorted(sums)]) for at in (0, 1))
+
+    def square(x: Column, at: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.lit(rows), F.try_subtract(x, means[at])), remainders[at])
+        return F.try_multiply(gap, gap)
+
+    return F.aggregate(F.transform("x", square), F.lit(0).cast("bigint"), lambda total, term: F.try_add(total, term))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, groups and links between two vocabularies, and how usual its links are in the corpus."""
+    aligner = TokenAligner(tokenizer_file(BPE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    aligned = aligner.align(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    links = materialize(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    rated = aligner.rate(links, materialize(aligner.count_pairs(links)))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def word_table_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens by the word table, and digests of its ids and of the text they decode to."""
+    bpe = WordTableBpe(tokenizer_file(BPE_TOKENIZER))
+    coded = bpe.encode(read_table(spark, folder, "documents"), packed=True)
+    decoded = bpe.decode(coded.select("doc_id", "ids", F.sha2("packed_ids", 256).alias("ids_sha256")))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

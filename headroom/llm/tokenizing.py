@@ -154,18 +154,23 @@ def lasting_encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[], Ba
     return encoder
 
 
-def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the index of each text's first piece.
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For every offset into some UTF-8 bytes, the one past the last included, whether a word surely ends there.
 
     A word ends before a space or line feed that follows no white space, and between a letter or digit and a stop. A
-    lone line feed between two words is a piece of its own.
+    lone line feed between two words is a word of its own.
     """
-    data, bounds = joined_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
-    if at_word_ends:
-        for start in range(0, len(data), _WINDOW_BYTES):
-            back, stop = min(start, _BYTES_LOOKED_BACK), min(start + _WINDOW_BYTES, len(data))
-            is_edge[start:stop] = _follows_word_end(data[start - back : stop])[back:]
+    for start in range(0, len(data), _WINDOW_BYTES):
+        back, stop = min(start, _BYTES_LOOKED_BACK), min(start + _WINDOW_BYTES, len(data))
+        is_edge[start:stop] = _follows_word_end(data[start - back : stop])[back:]
+    return is_edge
+
+
+def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the index of each text's first piece."""
+    data, bounds = joined_bytes(texts)
+    is_edge = word_ends(data) if at_word_ends else np.zeros(len(data) + 1, bool)
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return split_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)
