@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -48,6 +49,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
+    """For tasks: a function that returns what ``build`` makes, built once per Python worker and not once per task.
+
+    It lives in the worker's copy of a broadcast, which Spark drops when the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> Any:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = pickle.loads(held["recipe"])()
+        return held["built"]
+
+    return built
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
