@@ -8,6 +8,7 @@ tells those, and they are counted in vectors as long as A's vocabulary. Only the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from headroom.llm.frames import never_broadcast, unused_name
 from headroom.llm.popular import split_popular
 from headroom.llm.token_groups import ALIGNED, NO_TWIN, Grouper, identity_map
 from headroom.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
+from headroom.session import per_worker
 from headroom.sources.storage import materialize
 
 _RATED = "n_best bigint, count_sum bigint, unrated array<struct<pair: bigint, links: bigint>>"
@@ -47,18 +49,10 @@ class TokenAligner:
         Both sides encode a space and the text, in which special tokens are plain text and bytes that are not UTF-8
         count as U+FFFD. A text that is null or empty, or that either side does not give back, has no tokens.
         """
-        # A worker keeps its copy of a broadcast from task to task, and with it the words that its grouper knows.
-        shared = docs.sparkSession.sparkContext.broadcast({"vocabularies": (self.a, self.b, self.twin_of)})
-
-        def prepare():
-            held = shared.value
-            if "grouper" not in held:
-                held["grouper"] = Grouper(*held["vocabularies"])
-            return held["grouper"].align
-
+        grouper = per_worker(docs.sparkSession, partial(Grouper, self.a, self.b, self.twin_of))
         spaced = readable(F.concat(F.lit(" "), F.nullif(F.col(text_column), F.lit(""))))
         result, names = unused_name(docs, "result"), StructType.fromDDL(ALIGNED).names
-        aligned = docs.withColumn(result, map_slices(spaced, prepare, ALIGNED, slice_length=1 << 20))
+        aligned = docs.withColumn(result, map_slices(spaced, lambda: grouper().align, ALIGNED, slice_length=1 << 20))
         return aligned.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
     def count_pairs(self, aligned: DataFrame) -> DataFrame:

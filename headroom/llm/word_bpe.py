@@ -22,7 +22,7 @@ from headroom.llm.batches import joined_bytes, limit_batches, map_slices, offset
 from headroom.llm.frames import document_key, never_broadcast, unused_name
 from headroom.llm.popular import split_popular
 from headroom.llm.vocabularies import ByteLevelVocabulary
-from headroom.session import task_count
+from headroom.session import per_worker, task_count
 from headroom.sources.storage import literal_table, materialize, short_lived_shuffles
 
 # Word numbers: padding, any rare word, and then the common words by falling use.
@@ -53,9 +53,9 @@ class WordTableBpe:
 
     def word_table(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Each distinct ``word`` with its ``uses`` and its ``ids``. Uses are added up before the shuffle."""
-        shared = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
+        encoder = per_worker(docs.sparkSession, partial(self.vocabulary.encoder, plain_specials=False))
         words = docs.select(F.explode(self.words(text_column)).alias("word"))
-        ids = map_slices(F.col("word"), lambda: shared.value.encoder(plain_specials=False), "array<int>")
+        ids = map_slices(F.col("word"), encoder, "array<int>")
         return words.groupBy("word").agg(F.count("*").alias("uses")).withColumn("ids", ids)
 
     def encode(
