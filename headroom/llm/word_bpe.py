@@ -29,6 +29,8 @@ from headroom.sources.storage import literal_table, materialize, short_lived_shu
 _NO_WORD, _RARE_WORD, _FIRST_COMMON = 0, 1, 2
 _NUMBERED = "control binary, data binary, rare_words array<string>"
 _BYTES_PER_ENTRY = 16
+# Handing Python a row costs a hundred times as much as joining an id, so ids are joined several to a row.
+_IDS_PER_RUN = 16
 
 
 class WordTableBpe:
@@ -100,15 +102,17 @@ class WordTableBpe:
         """
         spark, skipped = rows.sparkSession, self.vocabulary.special_ids if skip_special else ()
         listed = ((token_id, piece) for token_id, piece in enumerate(self.vocabulary.tokens) if token_id not in skipped)
-        pieces = F.broadcast(literal_table(spark, listed, "id bigint, piece binary"))
-        tokens = rows.select(F.struct("*").alias("row")).select(
-            "row", F.posexplode_outer(F.col("row")[ids_column]).alias("position", "id")
-        )
-        # A broadcast join leaves each row's tokens together and in order, so only the first need carry the row.
-        spelled = tokens.join(pieces, "id", "left").select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-            F.coalesce("piece", F.lit(b"")).alias("piece"),
-        )
+        pieces = literal_table(spark, listed, "id bigint, piece binary")
+        ids, places = F.col(ids_column), range(_IDS_PER_RUN)
+        starts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(_IDS_PER_RUN))
+        runs = F.transform(starts, lambda start: F.array(*(F.get(ids, start + place) for place in places)))
+        # Broadcast joins leave a row's runs together and in order, so only the first need carry the row.
+        spelled = rows.select(F.inline(F.arrays_zip(runs, F.array(F.struct("*")))).alias("run", "row"))
+        for place in places:
+            of_place = F.broadcast(pieces.toDF("id", f"piece{place}"))
+            spelled = spelled.join(of_place, F.expr(f"run[{place}] = id"), "left").drop("id")
+        joined = F.concat(*(F.coalesce(f"piece{place}", F.lit(b"")) for place in places))
+        spelled = spelled.select("row", joined.alias("piece"))
         limit_batches(spark)
         text, schema = unused_name(rows, "text"), spelled.select("row", F.lit("").alias("text")).schema
         texts = spelled.mapInArrow(_concatenate, schema).toDF("row", text)
