@@ -1,9 +1,10 @@
 """BPE through a table of the corpus's distinct words, so that no word is ever merged twice.
 
-Spark splits the texts into words and counts them. Each distinct word is encoded once, and the ids are joined back to
-the words' positions. The table grows with the corpus, so that join has two parts. The common words, which include all
-hot ones, are broadcast within a fixed number of bytes. Only the uses of rare words are shuffled, and while a document
-waits for their ids, it travels as one or two bytes per word. Decoding joins every id to its piece of the vocabulary.
+Tasks split the texts into words, at places where the tokenizer always splits, and Spark gathers the distinct ones. Each
+is encoded once, and the ids are joined back to the words' positions. The table grows with the corpus, so that join has
+two parts. The common words, which include all hot ones, are broadcast within a fixed number of bytes. Only the uses of
+rare words are shuffled, and while a document waits for their ids, it travels as one or two bytes per word. Decoding
+joins every id to its piece of the vocabulary.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm import varbyte
 from headroom.llm.batches import joined_bytes, limit_batches, map_slices, offsets_of, readable, split_bytes
 from headroom.llm.frames import document_key, never_broadcast, unused_name
 from headroom.llm.popular import split_popular
+from headroom.llm.tokenizing import word_ends
 from headroom.llm.vocabularies import ByteLevelVocabulary
 from headroom.session import per_worker, task_count
 from headroom.sources.storage import literal_table, materialize, short_lived_shuffles
@@ -29,6 +31,7 @@ from headroom.sources.storage import literal_table, materialize, short_lived_shu
 _NO_WORD, _RARE_WORD, _FIRST_COMMON = 0, 1, 2
 _NUMBERED = "control binary, data binary, rare_words array<string>"
 _BYTES_PER_ENTRY = 16
+_COUNTED_BYTES = 16 << 20
 # Handing Python a row costs a hundred times as much as joining an id, so ids are joined several to a row.
 _IDS_PER_RUN = 16
 
@@ -43,22 +46,18 @@ class WordTableBpe:
     def __init__(self, tokenizer_path: str, common_bytes: int = 24 << 20):
         self.vocabulary = ByteLevelVocabulary.load(tokenizer_path)
         self.common_bytes = common_bytes
-
-    def words(self, text: Column | str) -> Column:
-        """A text's words, each with the white space before it. Joined, they are the text.
-
-        They end only where the tokenizer splits in every version of Unicode, and never inside an added token.
-        """
-        reserved = "".join(f"\\x{{{ord(sign):x}}}" for sign in sorted({" ", *"".join(self.vocabulary.added.values())}))
-        pattern = rf"(?U)\s*\p{{P}}*\p{{L}}+(?=\s|[\p{{P}}&&[^{reserved}]])|\s*\S+|\s+"
-        return F.regexp_extract_all(readable(text), F.lit(pattern), 0)
+        added = pa.array(self.vocabulary.added.values(), pa.string())
+        if len(_words(added)[0]) > len(added):
+            raise ValueError(f"{tokenizer_path} has an added token that reaches beyond a word")
 
     def word_table(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Each distinct ``word`` with its ``uses`` and its ``ids``. Uses are added up before the shuffle."""
-        encoder = per_worker(docs.sparkSession, partial(self.vocabulary.encoder, plain_specials=False))
-        words = docs.select(F.explode(self.words(text_column)).alias("word"))
-        ids = map_slices(F.col("word"), encoder, "array<int>")
-        return words.groupBy("word").agg(F.count("*").alias("uses")).withColumn("ids", ids)
+        """Each distinct ``word``, with the white space before it, its ``uses`` and its ``ids``."""
+        spark = docs.sparkSession
+        limit_batches(spark)
+        counted = docs.select(readable(text_column).alias("text")).mapInArrow(_count_words, "word string, uses bigint")
+        encoder = per_worker(spark, partial(self.vocabulary.encoder, plain_specials=False))
+        words = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+        return words.withColumn("ids", map_slices(F.col("word"), encoder, "array<int>"))
 
     def encode(
         self, docs: DataFrame, *, packed: bool = False, id_column: str = "doc_id", text_column: str = "text"
@@ -75,7 +74,7 @@ class WordTableBpe:
             common, rare = split_popular(table, F.col("uses"), size, self.common_bytes)
             ranked = common.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
             words, ids = (spark.sparkContext.broadcast(ranked[name].combine_chunks()) for name in ("word", "ids"))
-            numbered = map_slices(self.words(text_column), lambda: partial(_number, words.value), _NUMBERED)
+            numbered = map_slices(readable(text_column), lambda: partial(_number, words.value), _NUMBERED)
             keyed = docs.withColumn(key, document_key(id_column, text_column)).withColumn(split, numbered)
             waiting = keyed.withColumn(split, F.col(split).dropFields("rare_words"))
             if rare is None:
@@ -125,18 +124,42 @@ def _ids_by_document(uses: DataFrame, table: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("ids"))
 
 
-def _number(common_words: pa.Array, words: pa.ListArray) -> pa.StructArray:
-    """Each document's word numbers, padded to whole control bytes, and its rare words in order."""
-    flat, counts = words.flatten(), words.value_lengths().to_numpy()
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the index of each text's first word. Joined, a text's words are the text."""
+    data, bounds = joined_bytes(texts)
+    is_edge = word_ends(data)
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    return split_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses are added up over many batches, so that a hot word costs the shuffle a few rows per task."""
+    counts = nothing = pa.record_batch({"word": pa.array([], pa.string()), "uses": pa.array([], pa.int64())})
+    for batch in batches:
+        coded = pa.concat_arrays([counts["word"], _words(batch["text"])[0]]).dictionary_encode()
+        uses = np.bincount(coded.indices.to_numpy()[len(counts) :], minlength=len(coded.dictionary))
+        uses[: len(counts)] += counts["uses"].to_numpy()
+        counts = pa.record_batch({"word": coded.dictionary, "uses": uses})
+        if counts.nbytes > _COUNTED_BYTES:
+            yield counts
+            counts = nothing
+    yield counts
+
+
+def _number(common_words: pa.Array, texts: pa.Array) -> pa.StructArray:
+    """Each text's word numbers, padded to whole control bytes, and its rare words in order."""
+    flat, first_words = _words(texts)
+    counts = np.diff(first_words)
     numbers = pc.index_in(flat, common_words).fill_null(_RARE_WORD - _FIRST_COMMON).to_numpy() + _FIRST_COMMON
     rare, spare = np.flatnonzero(numbers == _RARE_WORD), -counts % 4
-    padded, bounds = np.insert(numbers, np.repeat(np.cumsum(counts), spare), _NO_WORD), offsets_of(counts + spare)
+    padded, bounds = np.insert(numbers, np.repeat(first_words[1:], spare), _NO_WORD), offsets_of(counts + spare)
     control, data = varbyte.encode(padded)
     widths = sum((padded >= 1 << bits).view(np.uint8) for bits in (8, 16, 24)) + 1
     parts = [
         split_bytes(control, bounds // 4),
         split_bytes(data, offsets_of(widths)[bounds]),
-        pa.ListArray.from_arrays(np.searchsorted(rare, offsets_of(counts)), flat.take(rare)),
+        pa.ListArray.from_arrays(np.searchsorted(rare, first_words), flat.take(rare)),
     ]
     return pa.StructArray.from_arrays(parts, ["control", "data", "rare_words"])
 
