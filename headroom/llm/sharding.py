@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.llm.frames import unused_name
 from headroom.llm.ranges import KeyRanges, last_not_above, long_array
 from headroom.llm.text import or_empty
+from headroom.session import task_count
 from headroom.sources.storage import materialize
 
 # Two numbers per shard travel with the plan.
@@ -23,8 +25,8 @@ def assign_shards(
     size; shards stay empty only where a document outweighs the target or there are too few.
 
     With ``copies_together`` the order is that of the texts' hashes instead, a repeatable shuffle in which equal texts
-    are neighbours. A cut then goes around a group of them, unless the group outweighs the largest document: balance
-    comes first, so the bound above still holds.
+    are neighbours. A group of them then goes whole where its middle byte lies, and counts as one document in the bound
+    above. Only a group that alone outweighs the target is cut.
 
     A null or empty text has size 1, and no text is ever split, however long. Repeated rows each get a slot of their
     own. An empty table gives no rows. The four new columns replace any of their names. Full rows are shuffled once.
@@ -34,11 +36,15 @@ def assign_shards(
     text = or_empty(text_column)
     identity = [F.xxhash64(text).alias("text_hash"), F.col("size")]
     id_field = F.col(id_column).alias("id")
-    key = F.struct(*identity, id_field) if copies_together else F.struct(id_field, *identity)
-    weights = {"byte_offset": F.col("size"), "slot": F.lit(1)}
+    fields = [*identity, id_field] if copies_together else [id_field, *identity]
+    key, weights = F.struct(*fields), {"byte_offset": F.col("size"), "slot": F.lit(1)}
 
-    sized = docs.withColumn("size", F.octet_length(text).cast("bigint") + 1)
+    sized, serial = docs.withColumn("size", F.octet_length(text).cast("bigint") + 1), unused_name(docs, "serial")
     ledger = materialize(sized.select(key.alias("key"), "size"))
+    if _has_hot_key(ledger):
+        # Only a stored number tells repeated rows apart in every pass, which lets several tasks share them.
+        sized, key = materialize(sized.withColumn(serial, F.monotonically_increasing_id())), F.struct(*fields, serial)
+        ledger = materialize(sized.select(key.alias("key"), "size"))
     ranges = KeyRanges.of(ledger, F.col("key"), weights)
     laid_out = ranges.with_prefix_sums(ledger, F.col("key"), weights)
     firsts = _first_slots(laid_out, ranges.totals["byte_offset"], shards, copies_together)
@@ -46,7 +52,7 @@ def assign_shards(
     first_slots = long_array([slot for _, slot in firsts])
     filled = last_not_above(first_slots, len(firsts), F.col("slot"))
     shard = long_array([shard for shard, _ in firsts])[filled].cast("int")
-    placed = ranges.with_prefix_sums(sized, key, weights)
+    placed = ranges.with_prefix_sums(sized, key, weights).drop(serial)
     return placed.withColumns({"shard": shard, "slot": F.col("slot") - first_slots[filled]})
 
 
@@ -55,6 +61,11 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _has_hot_key(ledger: DataFrame) -> bool:
+    most, rows = ledger.groupBy("key").count().agg(F.max("count"), F.sum("count")).first()
+    return bool(rows) and most > max(1, rows / task_count(ledger.sparkSession))
+
+
 def _first_slots(laid_out: DataFrame, total: int, shards: int, copies_together: bool) -> list[tuple[int, int]]:
     """Every shard that gets a document, with the number of documents before it."""
 
@@ -70,7 +81,7 @@ def _first_slots(laid_out: DataFrame, total: int, shards: int, copies_together:
             (F.min(shard) < F.max(shard)).alias("cut"),
         )
         # At most one group lies across each cut.
-        moved = groups.where(F.col("cut") & (F.col("bytes") <= laid_out.agg(F.max("size")).scalar()))
+        moved = groups.where(F.col("cut") & (F.col("bytes") <= total // shards))
         moves = moved.select("text_hash", "size", shard_of_middle("start", "bytes").alias("group_shard"))
         laid_out = laid_out.join(F.broadcast(moves), ["text_hash", "size"], "left")
         shard = F.coalesce("group_shard", shard)

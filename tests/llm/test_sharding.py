@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,3 +66,37 @@ def test_shard_files_list_the_documents_in_order_after_one_shuffle(spark, tmp_pa
     assert [i for file in files for i in pq.ParquetFile(file).read()["doc_id"].to_pylist()] == list(range(200))
     assigned.explain("formatted")
     assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
+def plain_cut(rows, shards):
+    """The shard of each id, from the rows in their byte order."""
+    rows = sorted(rows, key=lambda row: row.byte_offset)
+    total, offset, found = sum(row.size for row in rows), 0, {}
+    for _, group in groupby(rows, key=lambda row: row.text):
+        group = list(group)
+        for unit in [group] if len(group) * group[0].size <= total / shards else zip(group):
+            size = sum(row.size for row in unit)
+            found.update((row.doc_id, int((offset + size / 2) * shards // total)) for row in unit)
+            offset += size
+    return found
+
+
+def test_groups_heavier_than_any_document_stay_whole(spark, sample_texts):
+    triples = [(i, f"{i // 3:06}", "s") for i in range(4_001)]
+    for rows in (triples, [(i, text, "s") for i, text in sample_texts.items()]):
+        placed = assign_shards(documents(spark, rows), 8, copies_together=True).collect()
+        assert {row.doc_id: row.shard for row in placed} == plain_cut(placed, 8)
+        assert len({(row.text, row.shard) for row in placed}) == len({text for _, text, _ in rows})
+
+
+def test_repeated_rows_are_shared_among_tasks(spark):
+    docs = documents(spark, [(max(i, 15_000), "text", "s") for i in range(30_000)])
+    rows = assign_shards(docs, 8).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_balanced_and_contiguous(rows, 8)
+    assert len(rows) == 30_000 and max(Counter(row.task for row in rows).values()) < 7_500
+
+
+def test_odd_rows_with_copies_together(odd_docs):
+    rows = assign_shards(odd_docs, 3, copies_together=True).collect()
+    assert_balanced_and_contiguous(rows, 3)
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(row[:2] for row in odd_rows())
