@@ -39,7 +39,7 @@ def terms_of(word: str) -> list[str]:
 def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
     """From rows of ``text``, ``toxic`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
 
-    A word counts once per text. Only the ``max_terms`` most telling terms leave Spark.
+    A word counts once per text. Only the telling terms leave Spark, and more than ``max_terms`` of them are an error.
     """
     cells = {
         f"{kind}_{fold}": (F.col("toxic") == (kind == "toxic")) & (F.col("fold") == fold)
@@ -64,7 +64,9 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
     lead = F.greatest(*(_lead(viewed.toxic[at], viewed.clean[at], share) for at, share in enumerate(shares)))
     # The Bayes factor of the two priors is all but certain to stay below this best-case likelihood ratio.
     telling = viewed.withColumn("lead", lead).where(F.col("lead") >= _LISTED_LOG_ODDS - _PRIOR_LOG_ODDS)
-    rows = telling.orderBy(F.desc("lead"), "term").limit(max_terms).collect()
+    rows = telling.take(max_terms + 1)
+    if len(rows) > max_terms:
+        raise ValueError(f"More than {max_terms} terms tell toxic from clean texts; raise max_terms to keep them all")
     return [
         {row.term: score for row in rows if (score := _log_odds(row.toxic[at], row.clean[at], share)) > 0}
         for at, share in enumerate(shares)

@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm.batches import limit_batches, readable
-from headroom.llm.frames import unused_name
+from headroom.llm.frames import look_up, stored_result, unused_name
 from headroom.llm.lexicon import STEM_LENGTHS, WORD, Lexicon, learn_lexicons, terms_of
 from headroom.llm.segments import maximal_segments
 from headroom.llm.text import shingle_hashes
 from headroom.operators.ranking import sample_rows
-from headroom.sources.storage import materialize, scratch_scope
+from headroom.sources.storage import materialize, scratch_scope, short_lived_shuffles
 
 _FOLDS = 5
+_SKETCHED_SHINGLES, _COPY_LIKENESS = 128, 0.8
 # What an ordinary word costs a segment, in log-odds.
 _GAP_COST = 0.02
 # A segment is a passage if a clean text of the same length would hold such a one less often than this.
@@ -92,16 +93,18 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn at most ``max_terms`` terms from a repeatable sample of at most ``max_examples`` labelled ids.
+    """Learn every telling term from a repeatable sample of at most ``max_examples`` labelled ids.
 
     Labels other than 0 and 1, and those of null or unknown ids, are ignored; an id with both is toxic. Copies and most
     near copies count as one example. The chance law and the curve are fitted on examples that their lexicon has not
-    seen. Without any toxic example, every text gets the same low score.
+    seen. Without any toxic example, every text gets the same low score. The lexicon is broadcast, so more than
+    ``max_terms`` telling terms are an error.
     """
-    with scratch_scope(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, max_examples, id_column, text_column, label_column))
+    spark, columns = docs.sparkSession, (id_column, text_column, label_column)
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        examples = stored_result(spark, lambda: _examples(docs, labels, max_examples, *columns))
         *held_out_lexicons, lexicon = learn_lexicons(examples, _FOLDS, max_terms)
-        scan = _scan(docs.sparkSession, held_out_lexicons, F.col("text"), F.col("fold"))
+        scan = _scan(spark, held_out_lexicons, F.col("text"), F.col("fold"))
         scans = materialize(examples.select("toxic", scan.alias("scan")))
         chance = _fit_chance(scans.where("NOT toxic").select("scan.*"))
         steps = F.round(F.least(_evidence(chance.passages(F.col("scan"))), F.lit(_BEYOND_CHANCE)), 1)
@@ -117,10 +120,29 @@ def _examples(
     usable = marks.where("label IN (0, 1)").groupBy("id").agg((F.max("label") == 1).alias("toxic"))
     sample = sample_rows(usable.join(texts.select("id").distinct(), "id"), "id", max_examples, seed=0)
     labelled = texts.join(F.broadcast(materialize(sample)), "id").select("toxic", readable("text").alias("text"))
-    # Near copies mostly share their smallest shingle hash. Counted one by one, all their rare words would look toxic.
-    signed = labelled.withColumn("signature", F.array_min(shingle_hashes("text", 5)))
-    distinct = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
-    return distinct.select("text", "toxic", F.pmod(F.hash("signature"), F.lit(_FOLDS)).alias("fold"))
+    smallest = F.slice(F.sort_array(F.array_distinct(shingle_hashes("text", 5))), 1, _SKETCHED_SHINGLES)
+    added = {"sketch": smallest, "text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    sketched = materialize(labelled.withColumns(added))
+    # Related texts mostly share their smallest hash, and so a fold. Otherwise held-out examples would not be new.
+    fold = F.pmod(F.hash(F.col("sketch")[0]), F.lit(_FOLDS))
+    return sketched.join(_originals(sketched), "row", "left_semi").select("text", "toxic", fold.alias("fold"))
+
+
+def _originals(sketched: DataFrame) -> DataFrame:
+    """The rows that count. If near copies counted one by one, all their rare words would look toxic.
+
+    A text is compared with the first of those that share its label and its smallest shingle hash, by the share of the
+    smallest hashes of their union that both have. Only if that confirms their likeness do the two count as one.
+    """
+    signed = sketched.selectExpr("(text_hash, row) AS rank", "sketch", "xxhash64(toxic, sketch[0]) AS signature")
+    leaders = signed.groupBy("signature").agg(F.min("rank").alias("rank"), F.count("*").alias("texts"))
+    shared = signed.join(leaders.where("texts > 1").select("rank"), "rank")
+    firsts = materialize(shared.selectExpr("signature", "sketch AS first"))
+    union = F.slice(F.sort_array(F.array_union("sketch", "first")), 1, _SKETCHED_SHINGLES)
+    likeness = F.size(F.array_intersect(union, F.array_intersect("sketch", "first"))) / F.size(union)
+    family = F.xxhash64(F.when(likeness >= _COPY_LIKENESS, F.col("first")).otherwise(F.col("sketch")))
+    compared = look_up(signed, firsts, "signature", "rank")
+    return compared.groupBy("signature", family).agg(F.min("rank")["row"].alias("row")).select("row")
 
 
 def _fit_chance(clean_scans: DataFrame) -> ChanceLaw:

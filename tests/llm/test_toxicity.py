@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from headroom.llm.lexicon import terms_of
 from headroom.llm.queries import read_table, toxicity_model, toxicity_scores
 from headroom.llm.segments import maximal_segments
 from headroom.llm.toxicity import fit_toxicity
@@ -91,3 +92,28 @@ def test_odd_rows_without_toxic_examples_all_score_low(spark, odd_docs):
 
 def test_no_documents(spark, no_docs):
     assert fit_toxicity(no_docs, literal_table(spark, [], LABELS)).score(no_docs).collect() == []
+
+
+def test_different_texts_that_share_a_line_all_count(spark):
+    # Most of the toxic texts have their smallest shingle hash in the shared line, and each insult is in only ten.
+    line, insults = prose(0, 90), [f"{letter}zorg" for letter in "bcfghjqwx"]
+    toxic = [(i, f"{line}\n{prose(i + 1, 25)} {insults[i % 9]}", "s") for i in range(90)]
+    clean = [(i, f"{prose(i + 1, 25)}\n{line}\n{prose(-i, 400)}", "s") for i in range(90, 400)]
+    docs, labels = documents(spark, toxic + clean), literal_table(spark, [(i, int(i < 90)) for i in range(400)], LABELS)
+    lexicon = fit_toxicity(docs, labels).lexicon
+    assert len({lexicon[insult] for insult in insults}) == 1
+    with pytest.raises(ValueError, match="raise max_terms"):
+        fit_toxicity(docs, labels, max_terms=5)
+
+
+def test_scores_follow_from_the_lexicon_by_plain_arithmetic(spark, model):
+    def score(text):
+        words = text.split()
+        odds = [max(model.lexicon.get(term, 0) for term in terms_of(word)) or -0.02 for word in words]
+        counts = [model.chance.rate * len(words) * np.exp(-model.chance.decay * s) for _, _, s in plain_segments(odds)]
+        evidence = sum(-np.log(expected) for expected in counts if expected < 0.1)
+        return 1 / (1 + np.exp(-model.intercept - model.slope * evidence))
+
+    rows = [*labelled_rows(12)[0], (12, f"snarf {prose(1, 300)} blorgu", "s"), (13, "blorgas", "s")]
+    found = dict(model.score(documents(spark, rows)).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: score(text) for doc_id, text, _ in rows})
