@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.llm.frames import document_key, look_up, never_broadcast, stored_result, unused_name
@@ -22,6 +22,7 @@ def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = 10,
     *,
+    spare_copies: bool = False,
     sketch_bits: int = 10,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -32,6 +33,10 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without the ASCII white space around them. Blank lines always stay, and so
     does everything else, byte for byte and in order. ``removed_lines`` lists the numbers of the others, from 0.
 
+    An article that many sites carry consists of such lines. With ``spare_copies``, all texts that are mostly made of
+    them count as one site. The article then stays for near-dedup to thin out, while a banner, which also stands beside
+    the own text of enough sites, still goes everywhere.
+
     Every row is returned, repeated ones too. A text of nothing but boilerplate becomes empty, and a null text stays
     null. All rows with a null site count as one site; ids may be null or repeated, and lines of any length. An empty
     table gives no rows. Other columns come back unchanged, unless one is called ``removed_lines``.
@@ -39,10 +44,14 @@ def remove_boilerplate(
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
     keyed = docs.withColumn(key, document_key(id_column, text_column))
 
-    def numbers_by_document() -> DataFrame:
-        lines = materialize(_line_hashes(keyed, key, text_column, site_column))
+    def widespread(lines: DataFrame) -> DataFrame:
+        lines = materialize(lines)
         boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits))
-        found = look_up(lines, boilerplate, "line", F.struct("document", "number"), "left_semi")
+        return look_up(lines, boilerplate, "line", F.struct("document", "number"), "left_semi")
+
+    def numbers_by_document() -> DataFrame:
+        lines = _line_hashes(keyed, key, text_column, site_column)
+        found = widespread(_copies_as_one_site(widespread(lines)) if spare_copies else lines.drop("share"))
         return found.groupBy(F.col("document").alias(key)).agg(F.sort_array(F.collect_set("number")).alias(numbers))
 
     removals = never_broadcast(stored_result(docs.sparkSession, numbers_by_document))
@@ -76,10 +85,17 @@ def _line_hashes(docs: DataFrame, key: str, text_column: str, site_column: str)
     lines = docs.select(
         F.col(key).alias("document"),
         F.xxhash64(site_column).alias("site"),
+        F.octet_length(text_column).alias("text_bytes"),
         F.posexplode(F.split(text_column, "\n")).alias("number", "line"),
     )
     content = F.btrim("line", F.lit(ASCII_SPACE))
-    return lines.where(content != "").withColumn("line", F.unhex(F.md5(content)))
+    share = (F.octet_length("line") / F.col("text_bytes")).cast("float")
+    return lines.where(content != "").withColumns({"line": F.unhex(F.md5(content)), "share": share}).drop("text_bytes")
+
+
+def _copies_as_one_site(widespread: DataFrame) -> DataFrame:
+    is_copy = F.sum("share").over(Window.partitionBy("document", "site")) > 0.5
+    return widespread.distinct().withColumn("site", F.when(is_copy, 0).otherwise(F.col("site")))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

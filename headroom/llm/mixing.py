@@ -81,5 +81,8 @@ def with_copies(
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: every row as often as its ``copies`` say, numbered from 0 as ``copy``. Nothing is shuffled."""
+    """The mix itself: every row as often as its ``copies`` say. Nothing is shuffled.
+
+    The copies are numbered from 0 as ``copy``, which replaces a column of that name.
+    """
     return planned.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from headroom.llm.line_dedup import remove_boilerplate, widespread_lines
@@ -41,3 +43,25 @@ def test_no_documents_and_a_senseless_threshold(no_docs):
     assert remove_boilerplate(no_docs).collect() == []
     with pytest.raises(ValueError):
         remove_boilerplate(no_docs, 1)
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_the_corpus_loses_the_lines_that_plain_counting_finds(spark, sample_dir, spare_copies):
+    docs = spark.read.parquet(str(sample_dir.with_name("sf0.1") / "documents.parquet"))
+    rows = [(row.doc_id, row.source, row.text.encode().split(b"\n")) for row in docs.dropna(subset="text").collect()]
+
+    def widespread(site_of):
+        sites = Counter(line for line, _ in {(line.strip(), site_of(row)) for row in rows for line in row[2]})
+        return {line for line, count in sites.items() if line and count >= 10}
+
+    def site_unless_copy(row):
+        shared = sum(len(line) for line in row[2] if line.strip() in boilerplate)
+        return "a copy" if shared > len(b"\n".join(row[2])) / 2 else row[1]
+
+    boilerplate = widespread(lambda row: row[1])
+    boilerplate &= widespread(site_unless_copy) if spare_copies else boilerplate
+    kept = {i: b"\n".join(line for line in lines if line.strip() not in boilerplate).decode() for i, _, lines in rows}
+    cleaned = remove_boilerplate(docs, spare_copies=spare_copies).dropna(subset="text")
+    assert dict(cleaned.select("doc_id", "text").collect()) == kept
+    erased_articles = [i for i, _, lines in rows if sum(map(len, lines)) > 500 and not kept[i].strip()]
+    assert bool(erased_articles) != spare_copies and boilerplate

@@ -65,3 +65,18 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert len(rows) == len(odd_rows()) and {row.source: row.source_size for row in rows} == sizes
     assert mixing.emit_copies(planned).where("_plan = 'extra'").count() == sum(row.copies for row in rows)
     assert mixing.with_copies(no_docs, mix_rates(no_docs, F.lit(1))).collect() == []
+
+
+def test_the_targets_are_those_of_plain_resharing(spark, sample_dir):
+    docs, sizes = spark.read.parquet(str(sample_dir / "documents.parquet")).collect(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(words_of(doc.text))
+    sources = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = {source: (3, 1, 2)[at % 3] for at, source in enumerate(sources)}, {}
+    while len(targets) < len(sources):
+        rest = {source: weight for source, weight in weights.items() if source not in targets}
+        unit = (1.5 * sizes.total() - sum(targets.values())) / sum(rest.values())
+        full = {source: 2 * sizes[source] for source, weight in rest.items() if unit * weight > 2 * sizes[source]}
+        targets |= full or {source: unit * weight for source, weight in rest.items()}
+    found = dict(source_mix(spark, str(sample_dir)).select("doc_id", "target").collect())
+    assert found == pytest.approx({doc.doc_id: targets[doc.source] for doc in docs})
