@@ -4,7 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the last return the columns they were given. Each stage's result is stored as Parquet before the next reads it, so a
 lost executor never costs more than part of one stage.
 
-A null text counts as empty, and an empty table passes through as an empty one. Further columns travel along untouched,
+In every stage a null text counts as empty, a text of any length is read whole, and an empty table passes through as an
+empty one. Repeated rows fare alike, except that near-dedup keeps one of them. Further columns travel along untouched,
 whatever their names.
 """
 
@@ -29,14 +30,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and count the characters anew. Emptied documents stay."""
+    """Take out the lines that many sources share, count the characters anew, and drop the documents that this empties.
+
+    A widely copied article is no boilerplate: it stays, and the next stage keeps one copy. A document that came without
+    words stays too, and so does each of some repeated rows.
+    """
     rows = _beside_whole_row(docs, "doc_id", "source", "text")
     # The text is left out of the row meanwhile, so that it is not shuffled twice.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = remove_boilerplate(rows, queries.BOILERPLATE_SITES)
-    length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    cleaned = remove_boilerplate(rows, queries.BOILERPLATE_SITES, spare_copies=True)
+    is_untouched = F.size("removed_lines") == 0
+    length = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    return cleaned.withColumn("row", row).select("row.*")
+    return cleaned.where(is_untouched | F.col("text").rlike(r"\S")).withColumn("row", row).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
