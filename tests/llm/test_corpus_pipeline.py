@@ -8,7 +8,7 @@ from headroom.llm.byte_bpe import ByteBpe
 from headroom.llm.queries import BYTE_VOCABULARY
 from headroom.llm.tokenizing import tokenizer_file
 from headroom.sources.storage import literal_table
-from tests.llm.corpora import CLASHING_NAMES, LABELS, documents, labelled_rows
+from tests.llm.corpora import CLASHING_NAMES, LABELS, documents, labelled_rows, odd_rows, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -49,3 +49,21 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == odd_docs.dtypes
         assert {row[extra] for row in rows for extra in CLASHING_NAMES} == {"extra"}
+    found, given = Counter(row.doc_id for row in rows), Counter(doc_id for doc_id, _, _ in odd_rows())
+    if name == "simhash_near_dedup":
+        assert found == dict.fromkeys([1, 4, 5, 6, 7, 8, 9, None, -(2**63)], 1)
+    elif name == "source_mixing":
+        # All sources but that of the very long text are small, and so are used twice.
+        assert all(found[doc_id] == 2 * given[doc_id] for doc_id, _, source in odd_rows() if source != "a")
+        assert found[7] in (1, 2) and found[8] in (2, 4)
+    else:
+        assert found == given
+
+
+def test_one_copy_of_a_widely_copied_article_stays_and_a_page_of_banners_goes(spark, folder):
+    article = "\n".join(prose(seed, 60) for seed in range(5))
+    pages = [(i, f"Subscribe now\n{prose(100 + i, 30)}", f"site{i}") for i in range(12)]
+    copies = [(20 + i, article + "\nSubscribe now" * (i % 2), f"site{i}") for i in range(12)]
+    docs = documents(spark, [*pages, *copies, (40, "Subscribe now\n", "site0")])
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.strip_boilerplate(spark, docs, folder), folder)
+    assert dict(kept.select("doc_id", "text").collect()) == {20: article, **{i: prose(100 + i, 30) for i in range(12)}}
