@@ -81,12 +81,14 @@ class BoostingParams:
     max_leaves: int = 31
     min_leaf_rows: int = 20
     patience: int = 20
-    max_bins: int = 32
+    max_bins: int = 255
+    # With 1, every tree's shape follows the very latest residuals, at the price of a pass for each of its levels.
+    trees_at_once: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (2 <= self.max_leaves <= 128 and 3 <= self.max_bins <= 255):
-            raise ValueError("Nodes and bins are numbered in one byte: use 2 to 128 leaves and 3 to 255 bins")
+        if not (2 <= self.max_leaves <= 128 and self.max_bins >= 3 and self.trees_at_once >= 1):
+            raise ValueError("Use 2 to 128 leaves, at least 3 bins, and at least one tree at once")
 
 
 @dataclass(frozen=True)

@@ -1,97 +1,98 @@
-"""Turning feature columns into a few ordered bins each, which is all that a histogram tree looks at."""
+"""Turning feature columns into a few bins each, which is all that a histogram tree looks at."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CATEGORIES = 1000
-
-
-@dataclass(frozen=True)
-class LogGrid:
-    """A fixed ladder of cells, evenly spaced in the logarithm of a number's magnitude, from 1e-6 to 1e12 either way.
-
-    Counts on it merge by addition, so a quantile read from them does not depend on how the rows were partitioned. Cell
-    0 holds NaN.
-    """
-
-    cells_per_e_fold: int
-
-    @property
-    def size(self) -> int:
-        return 2 * self._zero
-
-    def cell(self, values: np.ndarray) -> np.ndarray:
-        position = np.rint(np.arcsinh(values * 1e6) * self.cells_per_e_fold) + self._zero
-        return np.nan_to_num(position.clip(1, self.size - 1)).astype(np.int16)
-
-    def centre(self, cells: np.ndarray) -> np.ndarray:
-        return np.sinh((cells - self._zero) / self.cells_per_e_fold) / 1e6
+from headroom.ml import sketches
 
-    @property
-    def _zero(self) -> int:
-        return 43 * self.cells_per_e_fold
-
-
-FEATURE_GRID = LogGrid(cells_per_e_fold=48)
+_MAX_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns a model reads. The levels of a categorical one are listed in the order that gives them numbers."""
+    """The columns a model reads. The levels of a categorical one are numbered from 1, in alphabetical order."""
 
     names: Sequence[str]
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, rows: DataFrame, names: Sequence[str], target: str) -> Features:
-        """Text columns are categorical. With levels ordered by mean target, one split parts the low from the high."""
+    def learn(cls, rows: DataFrame, names: Sequence[str]) -> Features:
+        """Text columns are categorical."""
         levels = {}
         for name in (name for name, sql_type in rows.select(*names).dtypes if sql_type == "string"):
-            means = rows.where(F.isnotnull(name)).groupBy(name).agg(F.avg(target).cast("float").alias("_mean"))
-            levels[name] = [row[0] for row in means.orderBy("_mean", name).limit(_MAX_CATEGORIES + 1).collect()]
+            levels[name] = sorted(row[0] for row in rows.select(name).dropna().distinct().take(_MAX_CATEGORIES + 1))
             if len(levels[name]) > _MAX_CATEGORIES:
                 raise ValueError(f"{name} has more than {_MAX_CATEGORIES} categories")
         return cls(names, levels)
 
     def vector(self) -> Column:
-        """A row's features as an array of numbers. Nulls and unseen levels sort below everything else."""
-        values = (
-            F.array_position(F.lit(self.levels[name]).cast("array<string>"), F.col(name)).cast("double")
-            if name in self.levels
-            else F.expr(f"double(`{name}`)")
-            for name in self.names
-        )
-        return F.array(*values)
+        """A row's features as an array of numbers. An unseen level is null, like any missing value."""
+
+        def value(name: str) -> Column:
+            if name not in self.levels:
+                return F.expr(f"double(`{name}`)")
+            number = F.array_position(F.lit(self.levels[name]).cast("array<string>"), F.col(name))
+            return F.nullifzero(number).cast("double")
+
+        return F.array(*map(value, self.names))
 
 
 @dataclass(frozen=True)
 class Binning:
-    """For every feature, the bin of each cell of ``FEATURE_GRID``. Bin 0 is kept for missing values."""
+    """For every feature, the ascending upper edges of all its bins but the last. Bin 0 is kept for missing values.
 
-    bin_of_cell: np.ndarray
+    The features at the positions ``categorical`` have a bin per level, in no meaningful order.
+    """
+
+    edges: Sequence[Sequence[float]]
+    categorical: Sequence[int]
 
     @classmethod
-    def from_counts(cls, counts: Sequence[np.ndarray], max_bins: int) -> Binning:
-        """Give each occupied cell a bin if there are enough; otherwise pool neighbours, leaning towards rare values."""
-        tables = np.zeros((len(counts), FEATURE_GRID.size), dtype=np.uint8)
-        for table, cell_counts in zip(tables, counts):
-            occupied = cell_counts[1:] > 0
-            weights = occupied * 1.0 if occupied.sum() < max_bins else np.sqrt(cell_counts[1:])
-            midpoints = (np.cumsum(weights) - weights / 2) / max(weights.sum(), 1)
-            table[1:] = 1 + np.minimum(midpoints * (max_bins - 1), max_bins - 2).astype(int)
-        return cls(tables)
+    def from_sketch(cls, features: Features, sketch: np.ndarray, max_bins: int) -> Binning:
+        """Give each distinct value a bin if there are enough; otherwise cut at quantiles."""
+        edges = [
+            np.arange(1, len(features.levels[name])) + 0.5
+            if name in features.levels
+            else _quantile_edges(*sketches.points(sketch, feature), max_bins - 1)
+            for feature, name in enumerate(features.names)
+        ]
+        categorical = [feature for feature, name in enumerate(features.names) if name in features.levels]
+        return cls([of_feature.tolist() for of_feature in edges], categorical)
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """With the bins of all features in one row: where those of each begin, and where the last end."""
+        return np.cumsum([0, *(len(edges) + 2 for edges in self.edges)])
+
+    @cached_property
+    def feature_of_bin(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.edges)), np.diff(self.starts))
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         """The bins of a rows-by-features matrix, as one contiguous row per feature."""
-        return np.stack([table[cells] for table, cells in zip(self.bin_of_cell, FEATURE_GRID.cell(matrix.T))])
+        bins = [(np.searchsorted(edges, values) + 1) * ~np.isnan(values) for edges, values in zip(self.edges, matrix.T)]
+        return np.array(bins, np.min_scalar_type(np.diff(self.starts).max()))
+
+
+def feature_sketch(matrix: np.ndarray, size: int) -> np.ndarray:
+    """A sketch of a rows-by-features matrix, with a group for each feature."""
+    known = (values[~np.isnan(values)] for values in matrix.T)
+    return np.hstack([sketches.sketch_of(np.full(len(values), at), values, size) for at, values in enumerate(known)])
 
 
-def cell_counts(matrix: np.ndarray) -> list[np.ndarray]:
-    """For each feature of a rows-by-features matrix, its number of values in every cell of ``FEATURE_GRID``."""
-    return [np.bincount(cells, minlength=FEATURE_GRID.size) for cells in FEATURE_GRID.cell(matrix.T)]
+def _quantile_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
+    lasts = np.arange(len(values) - 1)
+    if len(values) > bins:
+        # A value that outweighs a bin still fills only one, which leaves more for the others.
+        through = np.cumsum(np.minimum(weights, weights.sum() / bins))
+        lasts = np.intersect1d(np.searchsorted(through, through[-1] * np.arange(1, bins) / bins), lasts)
+    low, high = values[lasts], values[lasts + 1]
+    middle = np.nan_to_num(low) / 2 + np.nan_to_num(high) / 2
+    return np.where(middle < high, middle, low)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -34,10 +34,11 @@ class Blocks:
     Use it as a context manager, which releases the cache. The table should be a stored one: it is counted first, and a
     lost block is rebuilt from it, or from the last checkpoint. With a ``block_key``, a block holds the rows of one
     value of that column, and the caller sees to it that they are not too many. Otherwise blocks are sized for rows of
-    ``width`` numbers.
+    ``width`` numbers. With an ``order``, rows are dealt out by its first column and sorted, so that the blocks do not
+    depend on how the table was partitioned.
     """
 
-    def __init__(self, table: DataFrame, block_key: str | None = None, width: int = 64):
+    def __init__(self, table: DataFrame, block_key: str | None = None, order: Sequence[str] = (), width: int = 64):
         self.rows, self._spark = table.count(), table.sparkSession
         cores = self._spark.sparkContext.defaultParallelism
         busy_cores = cores if block_key else min(cores, self.rows // _MIN_PARTITION_ROWS)
@@ -47,7 +48,9 @@ class Blocks:
             groups = table.repartition(partitions, block_key).groupBy(block_key)
             packed = groups.applyInArrow(lambda rows: pa.table(_as_one_row(rows.to_batches())), "block binary")
         else:
-            packed = table.repartition(partitions).mapInArrow(lambda rows: _pack(rows, block_rows), "block binary")
+            dealt = table.repartition(partitions, *order[:1])
+            ordered = dealt.sortWithinPartitions(*order) if order else dealt
+            packed = ordered.mapInArrow(lambda rows: _pack(rows, block_rows), "block binary")
         unpacked = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._cached: list[RDD] = [unpacked.persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))

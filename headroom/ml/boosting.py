@@ -1,19 +1,19 @@
 """Gradient-boosted trees for any quantile, which Spark ML's own booster cannot fit.
 
-Every split and every leaf value rests on all training rows and all features: tasks add up histograms of their blocks,
-and the splits are chosen from the sums. One pass per tree level would mean thousands of Spark jobs, so trees are
-staggered. Each pass plants one tree, deepens the few that are growing, and finishes the oldest. A tree's shape follows
-the residuals of the pass that planted it. Its leaf values are fitted last, to the residuals that all earlier trees have
-left, so every tree is one boosting round.
+Every split and every leaf value rests on all training rows and all features. Tasks sketch their blocks' features for
+the bin edges, add up histograms for the splits, and sketch the residuals for the leaf values. One pass per tree level
+would mean thousands of Spark jobs, so trees are staggered. Each pass plants one tree, deepens the few that are growing,
+and finishes the oldest. A tree's shape follows the residuals of the pass that planted it. Its leaf values are fitted
+last, to the residuals that all earlier trees have left, so every tree is one boosting round.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections import deque
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams
-from headroom.ml.binning import Binning, Features, cell_counts
+from headroom.ml import bundles, sketches
+from headroom.ml.binning import Binning, Features, feature_sketch
 from headroom.ml.blocks import Block, Blocks, to_numpy
+from headroom.ml.expressions import sum_of_trees
 from headroom.ml.losses import Loss
-from headroom.ml.trees import Sapling, Tree
+from headroom.ml.trees import Sapling, Tree, grow, moved
+from headroom.session import per_worker
 
-# Trees are subtracted on the fly until so many have gathered that rewriting the cached residuals pays.
-_TREES_PER_UPDATE = 8
+_SKETCH_POINTS_PER_BIN = 4
+# The blocks hold each row's residual and its node in every growing tree. Caching them anew costs more than catching up
+# on a pass or two.
+_PASSES_PER_UPDATE = 4
+
+# What a model asks of a pass: the node values of the tree that it has just finished, if any, and for each growing tree,
+# oldest first, the index of its first new split, those splits, and its wanted nodes. Last come the oldest tree's
+# leaves, if it is fully grown. Plain values keep the passes free of pickled classes.
+Request = tuple[np.ndarray | None, list[tuple[int, list, list[int]]], list[int] | None]
+# The validation loss, the histograms of all wanted nodes, and the summary of those leaves.
+Answer = tuple[float, np.ndarray, np.ndarray | None]
 
 
 @dataclass(frozen=True)
@@ -40,8 +52,12 @@ class BoostedTrees:
     trees: Sequence[Tree]
     validation_losses: Sequence[float] = ()
 
-    def prediction(self, vector: Column | None = None) -> Column:
-        """The prediction for a row that has the model's feature columns, or for a ready-made feature vector."""
+    def prediction(self) -> Column:
+        """The prediction for a row that has the model's feature columns, as an expression that needs no Python."""
+        return sum_of_trees(self.trees, self.binning, self.features.vector(), self.base)
+
+    def batch_prediction(self, vector: Column | None = None) -> Column:
+        """The very same number from NumPy, which is quicker on many rows; also for a ready-made feature vector."""
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
@@ -59,7 +75,8 @@ class BoostedTrees:
         return totals
 
     def to_json(self) -> str:
-        return json.dumps(asdict(self), default=np.ndarray.tolist, separators=(",", ":"))
+        parts = {"features": asdict(self.features), "binning": asdict(self.binning), "trees": [*map(vars, self.trees)]}
+        return json.dumps(vars(self) | parts, default=np.ndarray.tolist, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> BoostedTrees:
@@ -68,8 +85,8 @@ class BoostedTrees:
             Tree([tuple(split) for split in tree["splits"]], tree["gains"], tree["rows"], np.array(tree["values"]))
             for tree in stored["trees"]
         ]
-        binning = Binning(np.array(stored["binning"]["bin_of_cell"], np.uint8))
-        return cls(Features(**stored["features"]), binning, stored["base"], trees, stored["validation_losses"])
+        features, binning = Features(**stored["features"]), Binning(**stored["binning"])
+        return cls(features, binning, stored["base"], trees, stored["validation_losses"])
 
 
 def fit_boosted_trees(
@@ -79,151 +96,165 @@ def fit_boosted_trees(
     losses: Sequence[Loss],
     params: BoostingParams,
     validation: DataFrame | None = None,
+    subject: str | None = None,
 ) -> list[BoostedTrees]:
     """One model per loss, or none if there are no training rows. Features may be null; the target may not.
 
     ``validation`` rows only decide when to stop: a model ends ``params.patience`` rounds after its best validation
-    loss, and keeps the trees up to that one. All models share their passes.
+    loss, and keeps the trees up to that one. All models share their passes. In a panel, name the column that tells the
+    ``subject`` of a row: a subject's rows then stay together, and the features that they share cost little.
     """
     if training.isEmpty():
         return []
-    features = Features.learn(training, feature_names, target)
-    columns = [features.vector().alias("features"), F.col(target).cast("double").alias("target")]
+    features = Features.learn(training, feature_names)
+    columns = [
+        features.vector().alias("features"),
+        F.col(target).cast("double").alias("target"),
+        (F.xxhash64(subject) if subject else F.xxhash64(features.vector(), target)).alias("subject"),
+    ]
     rows = training.select(*columns, F.lit(False).alias("is_held_out"))
     validates = validation is not None and not validation.isEmpty()
     if validates:
         rows = rows.union(validation.select(*columns, F.lit(True)))
-    with Blocks(rows) as blocks:
-        counts = blocks.sum(lambda block: cell_counts(block["features"][~block["is_held_out"]]))
-        binning, bases = Binning.from_counts(counts, params.max_bins), _best_constants(blocks, losses)
+    with Blocks(rows, order=["subject", "target"], width=len(feature_names) + 10) as blocks:
+        binning, bases = _learn_bins(blocks, features, params.max_bins), _best_constants(blocks, losses)
         blocks.update(lambda block: _binned(block, binning, bases))
-        models = [_Model(index, loss, params, validates) for index, loss in enumerate(losses)]
-        while learning := [model for model in models if not model.is_done]:
-            _one_pass(blocks, learning)
+        worker = per_worker(training.sparkSession, partial(_BlockWorker, losses, binning.starts))
+        models = [_Model(loss, params, binning, validates) for loss in losses]
+        passes = []
+        while requests := {index: model.request() for index, model in enumerate(models) if not model.is_done}:
+            if len(passes) == _PASSES_PER_UPDATE:
+                blocks.update(lambda block, done=passes: worker().advanced(block, done))
+                passes = []
+            passes.append(requests)
+            answers = blocks.reduce(lambda block: worker().answers(block, passes), lambda *both: worker().merged(*both))
+            for index, answer in answers.items():
+                models[index].learn(*answer)
     return [
-        BoostedTrees(features, binning, float(base), model.trees[: model.best_size], model.validation_losses)
+        BoostedTrees(features, binning, base, model.trees[: model.best_size], model.validation_losses)
         for base, model in zip(bases, models)
     ]
 
 
-@dataclass(frozen=True)
-class _Request:
-    """What one model needs from a pass. The cached residuals lack the ``pending`` trees.
-
-    Each of ``growing`` is a tree, its wanted leaves, and how many pending trees had been finished when it was planted.
-    """
-
-    model: int
-    loss: Loss
-    bins: int
-    pending: list[Tree]
-    growing: list[tuple[Tree, list[int], int]]
-    grown: Tree | None
-
-    def measure(self, block: Block) -> list[np.ndarray]:
-        """The validation loss, the leaf totals of the ``grown`` tree if there is one, and the others' histograms."""
-        train, history = block["training_rows"], [block["residuals"][self.model]]
-        for tree in self.pending:
-            history.append(history[-1] - tree.predict(block["bins"]))
-        bins = block["bins"][:, :train]
-        found = [np.array([self.loss.total(history[-1][train:])])]
-        if self.grown:
-            leaves = self.grown.leaf_positions(bins)
-            found.append(self.loss.leaf_totals(leaves, history[-1][:train], len(self.grown.leaves)))
-        return found + [self._histograms(bins, history[age][:train], tree, nodes) for tree, nodes, age in self.growing]
-
-    def _histograms(self, bins: np.ndarray, residuals: np.ndarray, tree: Tree, nodes: list[int]) -> np.ndarray:
-        """Nodes x features x 2 x bins."""
-        members = tree.members(bins, nodes)
-        rows = np.concatenate(members)
-        offsets = np.repeat(np.arange(len(nodes)) * self.bins, [len(of_node) for of_node in members])
-        # The row numbers are in range, and "wrap" skips NumPy's slower check that they are.
-        columns = bins.take(rows, axis=1, mode="wrap") if tree.splits else bins
-        totals = self.loss.histograms(offsets, columns, residuals[rows], len(nodes) * self.bins)
-        return totals.reshape(len(bins), 2, len(nodes), self.bins).transpose(2, 0, 1, 3)
-
-
-@dataclass
 class _Model:
-    """One model's finished trees, and its growing ones with the number of trees that were finished at their start."""
-
-    index: int
-    loss: Loss
-    params: BoostingParams
-    validates: bool
-    trees: list[Tree] = field(default_factory=list)
-    saplings: deque[tuple[Sapling, int]] = field(default_factory=deque)
-    subtracted: int = 0
-    validation_losses: list[float] = field(default_factory=list)
-    best_size: int = 0
+    """One model's finished trees, and its growing ones with the number of their splits that the blocks have applied."""
+
+    def __init__(self, loss: Loss, params: BoostingParams, binning: Binning, validates: bool):
+        self.loss, self.params, self.binning, self.validates = loss, params, binning, validates
+        self.trees: list[Tree] = []
+        self.validation_losses: list[float] = []
+        self.best_size = 0
+        self._saplings: dict[Sapling, int] = {}
+        self._just_finished: np.ndarray | None = None
 
     @property
     def is_done(self) -> bool:
         rounds = len(self.validation_losses if self.validates else self.trees)
         return rounds >= min(self.params.max_trees, self.best_size + self.params.patience)
 
-    @property
-    def settled_trees(self) -> list[Tree]:
-        """The pending trees that come before the start of every growing one."""
-        return self.trees[self.subtracted : self.saplings[0][1] if self.saplings else None]
-
-    def request(self) -> _Request:
-        if len(self.trees) + len(self.saplings) < self.params.max_trees:
-            self.saplings.append((Sapling(self.params), len(self.trees)))
-        growing = [(s.tree, s.wanted, start - self.subtracted) for s, start in self.saplings if s.wanted]
-        grown = self.saplings[0][0].tree if self.saplings and not self.saplings[0][0].wanted else None
-        return _Request(self.index, self.loss, self.params.max_bins, self.trees[self.subtracted :], growing, grown)
-
-    def learn(self, request: _Request, measured: deque[np.ndarray]) -> None:
-        """Take this model's answers from the front of ``measured``."""
-        (loss,) = measured.popleft().tolist()
+    def request(self) -> Request:
+        if len(self._saplings) < min(self.params.trees_at_once, self.params.max_trees - len(self.trees)):
+            self._saplings[Sapling(self.params, self.binning)] = 0
+        growing = [(done, sapling.tree.splits[done:], sapling.wanted) for sapling, done in self._saplings.items()]
+        self._saplings = {sapling: len(sapling.tree.splits) for sapling in self._saplings}
+        oldest = next(iter(self._saplings), None)
+        return self._just_finished, growing, oldest.tree.leaves if oldest and not oldest.wanted else None
+
+    def learn(self, validation_loss: float, histograms: np.ndarray, leaf_summary: np.ndarray | None) -> None:
         if self.validates and len(self.validation_losses) < len(self.trees):
             best = self.validation_losses[self.best_size - 1] if self.best_size else math.inf
-            self.validation_losses.append(loss)
-            if loss < best * (1 - 1e-9):
+            self.validation_losses.append(validation_loss)
+            if validation_loss < best * (1 - 1e-9):
                 self.best_size = len(self.trees)
-        if request.grown:
-            steps = self.loss.leaf_steps(measured.popleft())
-            self.trees.append(replace(self.saplings.popleft()[0].tree, values=self.params.learning_rate * steps))
+        self._just_finished = None
+        if leaf_summary is not None:
+            oldest = next(iter(self._saplings))
+            del self._saplings[oldest]
+            steps = self.loss.leaf_steps(leaf_summary)
+            self.trees.append(replace(oldest.tree, values=self.params.learning_rate * steps))
+            self._just_finished = self.trees[-1].value_of_node
             self.best_size = self.best_size if self.validates else len(self.trees)
-        for sapling, _ in self.saplings:
-            if sapling.wanted:
-                sapling.grow(measured.popleft())
-
-
-def _one_pass(blocks: Blocks, models: list[_Model]) -> None:
-    requests = [model.request() for model in models]
-    measured = deque(blocks.sum(lambda block: [totals for request in requests for totals in request.measure(block)]))
-    for model, request in zip(models, requests):
-        model.learn(request, measured)
-    settled = {model.index: model.settled_trees for model in models}
-    if max(map(len, settled.values())) >= _TREES_PER_UPDATE:
-        blocks.update(lambda block: _subtract(block, settled))
-        for model in models:
-            model.subtracted += len(settled[model.index])
+        grow([sapling for sapling in self._saplings if sapling.wanted], histograms.astype(float, copy=False))
 
 
-def _best_constants(blocks: Blocks, losses: Sequence[Loss]) -> np.ndarray:
+@dataclass(frozen=True)
+class _BlockWorker:
+    """The tasks' side. A block's state for a model is its residuals, and each growing tree's nodes and pulls."""
+
+    losses: Sequence[Loss]
+    bin_starts: np.ndarray
+
+    def advanced(self, block: Block, passes: Sequence[dict[int, Request]]) -> Block:
+        """The block with the finished trees and new splits of some passes applied."""
+        bins_of, states = bundles.columns(bundles.for_indexing(block["bundles"])), {}
+        for model in passes[-1]:
+            residuals, trees = block["states"][model]
+            for finished, growing, _ in (requests[model] for requests in passes):
+                if finished is not None:
+                    residuals, trees = residuals - finished.take(trees[0][0]), trees[1:]
+                if len(growing) > len(trees):
+                    pulls = self.losses[model].pulls(residuals[: block["training_rows"]])
+                    trees = [*trees, (np.zeros(len(residuals), np.uint8), pulls)]
+                trees = [(moved(nodes, bins_of, *news[:2]), pulls) for (nodes, pulls), news in zip(trees, growing)]
+            states[model] = residuals, trees
+        return {**block, "states": states}
+
+    def answers(self, block: Block, passes: Sequence[dict[int, Request]]) -> dict[int, Answer]:
+        """What the last of some passes asks."""
+        rows, training, found = bundles.for_indexing(block["bundles"]), block["training_rows"], {}
+        for model, (residuals, trees) in self.advanced(block, passes)["states"].items():
+            loss, (_, growing, leaves) = self.losses[model], passes[-1][model]
+            found[model] = (
+                float(loss.total(residuals[training:])),
+                self._histograms(rows, trees, [wanted for _, _, wanted in growing]),
+                leaves and loss.leaf_summary(trees[0][0][:training], residuals[:training], leaves),
+            )
+        return found
+
+    def merged(self, left: dict[int, Answer], right: dict[int, Answer]) -> dict[int, Answer]:
+        def both(loss: Loss, one: Answer, other: Answer) -> Answer:
+            summary = None if one[2] is None else loss.merged(one[2], other[2])
+            return one[0] + other[0], np.add(one[1], other[1], dtype=float), summary
+
+        return {model: both(self.losses[model], left[model], right[model]) for model in left}
+
+    def _histograms(self, rows: list[bundles.Bundle], trees: list, wanted: list[list[int]]) -> np.ndarray:
+        listed = [(nodes, pulls, node) for (nodes, pulls), of_tree in zip(trees, wanted) for node in of_tree]
+        if not listed:
+            return np.empty((0, 2, self.bin_starts[-1]))
+        members = [np.flatnonzero(nodes[: len(pulls)] == node) for nodes, pulls, node in listed]
+        pulls = np.concatenate([pulls.take(own) for (_, pulls, _), own in zip(listed, members)])
+        summed = partial(bundles.histograms, rows, self.bin_starts, members)
+        if pulls.dtype != bool:
+            return np.stack([summed(np.ones(len(pulls))), summed(pulls)], axis=1)
+        # Two counts fit into one double, and travel in the narrowest type that holds them.
+        both, narrow = summed(pulls * 2.0**26 + 1).astype(np.int64), np.min_scalar_type(max(map(len, members)))
+        return np.stack([both & 2**26 - 1, both >> 26], axis=1, dtype=narrow, casting="unsafe")
+
+
+def _learn_bins(blocks: Blocks, features: Features, max_bins: int) -> Binning:
+    size = max_bins * _SKETCH_POINTS_PER_BIN
+    merged = partial(sketches.merged, size=size)
+    sketch = blocks.reduce(lambda block: feature_sketch(block["features"][~block["is_held_out"]], size), merged)
+    return Binning.from_sketch(features, sketch, max_bins)
+
+
+def _best_constants(blocks: Blocks, losses: Sequence[Loss]) -> list[float]:
     def as_one_leaf(block: Block) -> list[np.ndarray]:
         targets = block["target"][~block["is_held_out"]]
-        return [loss.leaf_totals(np.zeros(len(targets), dtype=int), targets, 1) for loss in losses]
+        return [loss.leaf_summary(np.zeros(len(targets), np.uint8), targets, [0]) for loss in losses]
+
+    def merged(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+        return [loss.merged(*pair) for loss, *pair in zip(losses, left, right)]
 
-    return np.array([loss.leaf_steps(totals)[0] for loss, totals in zip(losses, blocks.sum(as_one_leaf))])
+    return [float(loss.leaf_steps(summary)[0]) for loss, summary in zip(losses, blocks.reduce(as_one_leaf, merged))]
 
 
-def _binned(block: Block, binning: Binning, bases: np.ndarray) -> Block:
-    """The block's ``bins`` and a row of ``residuals`` per model, with its ``training_rows`` first."""
+def _binned(block: Block, binning: Binning, bases: list[float]) -> Block:
+    """The block's ``bundles`` and every model's first state, with its ``training_rows`` first."""
     order = np.argsort(block["is_held_out"], kind="stable")
     return {
-        "bins": binning.apply(block["features"][order]),
-        "residuals": block["target"][order] - bases[:, None],
+        "bundles": bundles.bundled(binning.apply(block["features"][order]), block["subject"][order]),
+        "states": {model: (block["target"][order] - base, []) for model, base in enumerate(bases)},
         "training_rows": np.count_nonzero(~block["is_held_out"]),
     }
-
-
-def _subtract(block: Block, trees_by_model: dict[int, list[Tree]]) -> Block:
-    residuals = block["residuals"].copy()
-    for model, trees in trees_by_model.items():
-        for tree in trees:
-            residuals[model] -= tree.predict(block["bins"])
-    return {**block, "residuals": residuals}

@@ -1,8 +1,7 @@
-"""What boosted trees can minimise, expressed as totals that add up across blocks of rows."""
+"""What boosted trees can minimise, expressed as summaries that merge across blocks of rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,12 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headroom.ml.binning import LogGrid
-
-Vectors = Iterable[np.ndarray]
-
-# A leaf's step is read off this grid to within 3% of its size; later trees correct what is left.
-_STEP_GRID = LogGrid(cells_per_e_fold=16)
+from headroom.ml import sketches
 
 
 class Loss(Protocol):
@@ -24,21 +18,28 @@ class Loss(Protocol):
     def total(self, residuals: np.ndarray) -> float:
         """The summed loss."""
 
-    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
-        """For every column of bins, the row count and the summed pull of each ``offset + bin``: columns x 2 x size."""
+    def pulls(self, residuals: np.ndarray) -> np.ndarray:
+        """How hard each row pulls the prediction upwards: the loss's negative gradient, up to a constant."""
+
+    def leaf_summary(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: list[int]) -> np.ndarray:
+        """What ``leaf_steps`` needs to know about some of the rows in the leaves of a tree."""
 
-    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
-        """What ``leaf_steps`` needs to know about the rows in every leaf of a tree."""
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The summary of the rows of two summaries."""
 
-    def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
+    def leaf_steps(self, summary: np.ndarray) -> np.ndarray:
         """The constant that minimises each leaf's loss."""
 
 
 @dataclass(frozen=True)
 class QuantileLoss:
-    """The pinball loss, whose minimiser is the ``alpha`` quantile. A row pulls upwards or not, whatever its size."""
+    """The pinball loss, whose minimiser is the ``alpha`` quantile. A row pulls upwards or not, whatever its size.
+
+    A leaf's step is one of its residuals, from a sketch with ``sketch_size`` points per leaf and block.
+    """
 
     alpha: float
+    sketch_size: int = 128
 
     def column(self, actual: Column, predicted: Column) -> Column:
         """Each row's loss."""
@@ -47,19 +48,17 @@ class QuantileLoss:
     def total(self, residuals: np.ndarray) -> float:
         return np.maximum(self.alpha * residuals, (self.alpha - 1) * residuals).sum()
 
-    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
-        offsets = offsets + size * (residuals > 0)
-        counts = np.array([np.bincount(offsets + bins, minlength=2 * size) for bins in columns]).reshape(-1, 2, size)
-        counts[:, 0] += counts[:, 1]
-        return counts
+    def pulls(self, residuals: np.ndarray) -> np.ndarray:
+        return residuals > 0
+
+    def leaf_summary(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: list[int]) -> np.ndarray:
+        return sketches.sketch_of(leaf_of_row, residuals, self.sketch_size)
 
-    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
-        cells, width = _STEP_GRID.cell(residuals), _STEP_GRID.size
-        return np.bincount(leaf_of_row * width + cells, minlength=leaves * width).reshape(leaves, width)
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return sketches.merged(left, right, self.sketch_size)
 
-    def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
-        below = totals.cumsum(axis=-1)
-        return _STEP_GRID.centre((below >= self.alpha * below[..., -1:]).argmax(axis=-1))
+    def leaf_steps(self, summary: np.ndarray) -> np.ndarray:
+        return sketches.quantiles(summary, self.alpha)
 
 
 @dataclass(frozen=True)
@@ -69,15 +68,14 @@ class SquaredLoss:
     def total(self, residuals: np.ndarray) -> float:
         return residuals @ residuals
 
-    def histograms(self, offsets: np.ndarray, columns: Vectors, residuals: np.ndarray, size: int) -> np.ndarray:
-        return np.array([_count_and_sum(offsets + bins, residuals, size) for bins in columns])
-
-    def leaf_totals(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: int) -> np.ndarray:
-        return np.array(_count_and_sum(leaf_of_row, residuals, leaves))
+    def pulls(self, residuals: np.ndarray) -> np.ndarray:
+        return residuals
 
-    def leaf_steps(self, totals: np.ndarray) -> np.ndarray:
-        return totals[1] / totals[0].clip(1)
+    def leaf_summary(self, leaf_of_row: np.ndarray, residuals: np.ndarray, leaves: list[int]) -> np.ndarray:
+        return np.array([np.bincount(leaf_of_row, weights, leaves[-1] + 1)[leaves] for weights in (None, residuals)])
 
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left + right
 
-def _count_and_sum(groups: np.ndarray, values: np.ndarray, size: int) -> list[np.ndarray]:
-    return [np.bincount(groups, minlength=size), np.bincount(groups, values, minlength=size)]
+    def leaf_steps(self, summary: np.ndarray) -> np.ndarray:
+        return summary[1] / summary[0]

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from headroom.ml.blocks import to_numpy
 from headroom.ml.boosting import BoostedTrees
-from headroom.ml.trees import Tree
+from headroom.ml.trees import Tree, is_among
 
-# For each feature on a path: the lowest and highest bin allowed, and the share of training rows that passed its splits.
-Conditions = dict[int, tuple[int, int, float]]
+# For each feature on a path: the bins ruled out, as bits, and the share of training rows that passed its splits.
+Conditions = dict[int, tuple[int, float]]
 
 
 def expected_prediction(model: BoostedTrees) -> float:
@@ -41,7 +41,8 @@ def contributions(model: BoostedTrees) -> Column:
 
 def shapley_values(trees: list[Tree], bins: np.ndarray) -> np.ndarray:
     """Features x rows. Rows differ only in which of a leaf's conditions they meet, so each pattern is solved once."""
-    paths = [(value, conditions) for tree in trees for value, conditions in zip(tree.values, _leaf_conditions(tree))]
+    all_bins = (2 << int(bins.max(initial=0))) - 1
+    paths = [path for tree in trees for path in zip(tree.values, _leaf_conditions(tree, all_bins))]
     longest = max((len(conditions) for _, conditions in paths), default=0)
     nodes, weights = np.polynomial.legendre.leggauss(longest // 2 + 1)
     presence, weights = (nodes[:, None, None] + 1) / 2, weights[:, None, None] / 2
@@ -50,22 +51,22 @@ def shapley_values(trees: list[Tree], bins: np.ndarray) -> np.ndarray:
     totals = np.zeros(bins.shape)
     for value, conditions in paths:
         met = patterns[len(conditions)]
-        shares = np.array([share for _, _, share in conditions.values()])[:, None]
+        shares = np.array([share for _, share in conditions.values()])[:, None]
         factors = presence * met + (1 - presence) * shares
         others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
         pattern = np.zeros(bins.shape[1], dtype=np.intp)
-        for bit, (feature, (low, high, _)) in enumerate(conditions.items()):
-            pattern += ((bins[feature] >= low) & (bins[feature] <= high)) * (1 << bit)
+        for bit, (feature, (ruled_out, _)) in enumerate(conditions.items()):
+            pattern += ~is_among(bins[feature], ruled_out) * (1 << bit)
         for feature, by_pattern in zip(conditions, value * (met - shares) * others):
             totals[feature] += by_pattern.take(pattern)
     return totals
 
 
-def _leaf_conditions(tree: Tree) -> Iterator[Conditions]:
+def _leaf_conditions(tree: Tree, all_bins: int) -> Iterator[Conditions]:
     paths: list[Conditions] = [{}]
-    for node, feature, last_left_bin in tree.splits:
-        low, high, share = paths[node].get(feature, (0, 255, 1.0))
-        for bounds in ((low, last_left_bin), (last_left_bin + 1, high)):
+    for node, feature, right_bins in tree.splits:
+        ruled_out, share = paths[node].get(feature, (0, 1.0))
+        for other_side in (right_bins, all_bins & ~right_bins):
             passed = tree.rows[len(paths)] / tree.rows[node]
-            paths.append({**paths[node], feature: (*bounds, share * passed)})
+            paths.append({**paths[node], feature: (ruled_out | other_side, share * passed)})
     return (paths[leaf] for leaf in tree.leaves)

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
 from headroom.config import BoostingParams
+from headroom.ml.binning import Binning
+
+# A category's mean pull is drawn towards its node's as if by this many rows, so that rare ones do not sort to the ends.
+_CATEGORY_SMOOTHING = 10
+_FEW_COMPARISONS = 6
 
 
 @dataclass
 class Tree:
     """A regression tree whose nodes are numbered from the root, 0, in the order they were made.
 
-    Split ``i`` is ``(node, feature, bin)``: rows up to that bin go to node ``2i + 1``, the rest to
-    ``2i + 2``. ``gains`` has an entry per split, ``rows`` per node and ``values`` per leaf, in the order of ``leaves``.
+    Split ``i`` is ``(node, feature, right_bins)``: rows whose bin's bit is set in that number go to node ``2i + 2``,
+    the rest to ``2i + 1``. So a split has its own subset of categories, or its threshold and side for missing values.
+    ``gains`` has an entry per split, ``rows`` per node and ``values`` per leaf, in the order of ``leaves``.
     """
 
     splits: list[tuple[int, int, int]] = field(default_factory=list)
@@ -27,83 +36,79 @@ class Tree:
     def leaves(self) -> list[int]:
         return sorted(set(range(2 * len(self.splits) + 1)) - {node for node, _, _ in self.splits})
 
+    @property
+    def value_of_node(self) -> np.ndarray:
+        """``values`` by node number; 0 for nodes that are no leaves."""
+        by_node = np.zeros(len(self.rows))
+        by_node[self.leaves] = self.values
+        return by_node
+
     def route(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's leaf node.
+        """Each row's leaf node."""
+        return moved(np.zeros(bins.shape[1], np.uint8), bins.__getitem__, 0, self.splits)
 
-        Whole byte columns are compared once per split, which is several times faster than following rows down the tree.
-        """
-        at = np.zeros(bins.shape[1], dtype=np.uint8)
-        for index, (node, feature, last_left_bin) in enumerate(self.splits):
-            hop = (bins[feature] > last_left_bin).view(np.uint8) + (2 * index + 1 - node)
-            at += (at == node).view(np.uint8) * hop
-        return at
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        return self.value_of_node.take(self.route(bins))
 
-    def leaf_positions(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's position in ``leaves``."""
-        return np.searchsorted(self.leaves, range(len(self.rows))).take(self.route(bins), mode="wrap")
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        by_node = np.zeros(len(self.rows))
-        by_node[self.leaves] = self.values
-        return by_node.take(self.route(bins), mode="wrap")
+def moved(nodes: np.ndarray, bins_of: Callable[[int], np.ndarray], first_split: int, splits: list) -> np.ndarray:
+    """Each row's node after some more splits, given a way to all rows' bins of a feature.
+
+    Whole byte columns are compared once per split, which is several times faster than following rows down the tree.
+    """
+    for index, (node, feature, right_bins) in enumerate(splits, first_split):
+        hop = is_among(bins_of(feature), right_bins).view(np.uint8) + (2 * index + 1 - node)
+        nodes = nodes + (nodes == node).view(np.uint8) * hop
+    return nodes
 
-    def members(self, bins: np.ndarray, nodes: list[int]) -> list[np.ndarray]:
-        """The numbers of the rows in each of some nodes, looking only at the splits above those."""
-        masks = {0: np.ones(bins.shape[1], dtype=bool)}
-        return [np.flatnonzero(self._mask(bins, node, masks)) for node in nodes]
 
-    def _mask(self, bins: np.ndarray, node: int, known: dict[int, np.ndarray]) -> np.ndarray:
-        if node not in known:
-            parent, feature, last_left_bin = self.splits[(node - 1) // 2]
-            side = bins[feature] <= last_left_bin if node % 2 else bins[feature] > last_left_bin
-            known[node] = self._mask(bins, parent, known) & side
-        return known[node]
+def is_among(bins: np.ndarray, bits: int) -> np.ndarray:
+    """For each of some bins, whether its bit is set in a number that is not negative."""
+    found, changes = np.zeros(len(bins), bool), bits ^ bits << 1
+    if changes.bit_count() > _FEW_COMPARISONS:
+        return np.array([bits >> at & 1 for at in range(changes.bit_length())], bool).take(bins, mode="clip")
+    while changes:
+        found ^= bins >= changes.bit_length() - 1
+        changes ^= 1 << changes.bit_length() - 1
+    return found
 
 
-@dataclass(frozen=True)
-class _Bud:
-    """A leaf with its histogram, and the best way to split it."""
+class _Bud(NamedTuple):
+    """The best way to split a leaf."""
 
-    node: int
-    histogram: np.ndarray
     gain: float
     feature: int
-    last_left_bin: int
+    right_bins: int
+    left_rows: float
 
 
 class Sapling:
     """A tree that grows by one level per pass over the data.
 
-    A histogram holds the row count and the summed pull in every bin: features x 2 x bins. Of two new siblings only the
-    smaller is ``wanted``; the other's histogram is their parent's minus that one.
+    A histogram holds the row count and the summed pull in every bin of every feature: 2 x bins. Of two new siblings
+    only the smaller is ``wanted``; the other's histogram is their parent's minus that one.
     """
 
-    def __init__(self, params: BoostingParams):
-        self.params = params
+    def __init__(self, params: BoostingParams, binning: Binning):
+        self.params, self.binning = params, binning
         self.tree = Tree()
         self.wanted = [0]
         self._siblings: list[tuple[int, np.ndarray]] = []
-        self._buds: list[_Bud] = []
+        self._buds: list[tuple[_Bud, int, np.ndarray]] = []
         self._levels_left = params.max_depth
 
-    def grow(self, measured: np.ndarray) -> None:
-        """Split the most rewarding leaves, given the histograms of the ``wanted`` nodes.
-
-        The splits that the leaf limit still allows are spread over the remaining levels, so that the tree can go deep
-        where it pays.
-        """
-        self.tree.rows = self.tree.rows or [float(measured[0, 0, 0].sum())]
+    def _new_leaves(self, measured: np.ndarray) -> dict[int, np.ndarray]:
+        self.tree.rows = self.tree.rows or [float(measured[0, 0, : self.binning.starts[1]].sum())]
         histograms = dict(zip(self.wanted, measured))
-        histograms.update((node, parent - smaller) for (node, parent), smaller in zip(self._siblings, measured))
-        all_gains = _split_gains(np.stack(list(histograms.values())), self.params.min_leaf_rows)
-        for (node, histogram), gains in zip(histograms.items(), all_gains):
-            best = divmod(int(gains.argmax()), gains.shape[1])
-            if gains[best] > 0:
-                self._buds.append(_Bud(node, histogram, float(gains[best]), *best))
-        self._buds.sort(key=lambda bud: bud.gain)
+        return histograms | {node: parent - smaller for (node, parent), smaller in zip(self._siblings, measured)}
+
+    def _deepen(self, histograms: dict[int, np.ndarray], buds: Iterable[_Bud]) -> None:
+        """The splits that the leaf limit still allows are spread over the levels left, to go deep where it pays."""
+        self._buds += [(bud, *leaf) for bud, leaf in zip(buds, histograms.items()) if bud.gain > 0]
+        self._buds.sort(key=lambda entry: entry[0].gain)
         self.wanted, self._siblings = [], []
         for _ in range(min(len(self._buds), math.ceil(self._splits_left / self._levels_left))):
-            self._split(self._buds.pop())
+            self._split(*self._buds.pop())
         self._levels_left -= 1
         if not (self._levels_left and self._splits_left):
             self.wanted = []
@@ -112,23 +117,77 @@ class Sapling:
     def _splits_left(self) -> int:
         return self.params.max_leaves - 1 - len(self.tree.splits)
 
-    def _split(self, bud: _Bud) -> None:
-        left_rows = float(bud.histogram[bud.feature, 0, : bud.last_left_bin + 1].sum())
+    def _split(self, bud: _Bud, node: int, histogram: np.ndarray) -> None:
         left = len(self.tree.rows)
-        self.tree.splits.append((bud.node, bud.feature, bud.last_left_bin))
+        self.tree.splits.append((node, bud.feature, bud.right_bins))
         self.tree.gains.append(bud.gain)
-        self.tree.rows += [left_rows, self.tree.rows[bud.node] - left_rows]
+        self.tree.rows += [bud.left_rows, self.tree.rows[node] - bud.left_rows]
         smaller, larger = sorted((left, left + 1), key=self.tree.rows.__getitem__)
         self.wanted.append(smaller)
-        self._siblings.append((larger, bud.histogram))
-
-
-def _split_gains(histograms: np.ndarray, min_leaf_rows: int) -> np.ndarray:
-    """By how much each possible split reduces the squared spread of the rows' pulls: nodes x features x bins."""
-    left = histograms.cumsum(axis=-1)
-    right = left[..., -1:] - left
-    (left_rows, left_pull), (right_rows, right_pull) = np.moveaxis(left, 2, 0), np.moveaxis(right, 2, 0)
-    contrast = (left_pull * right_rows - right_pull * left_rows) ** 2
-    allowed = np.minimum(left_rows, right_rows) >= min_leaf_rows
-    weight = left_rows * right_rows * (left_rows + right_rows)
-    return np.divide(contrast, weight, out=np.zeros_like(contrast), where=allowed)
+        self._siblings.append((larger, histogram))
+
+
+def grow(saplings: list[Sapling], measured: np.ndarray) -> None:
+    """Split the most rewarding leaves of some trees with equal settings, given the histograms of all wanted nodes."""
+    ends = np.cumsum([len(sapling.wanted) for sapling in saplings], dtype=int)
+    leaves = [sapling._new_leaves(own) for sapling, own in zip(saplings, np.split(measured, ends))]
+    if leaves:
+        stacked = np.array([histogram for of_tree in leaves for histogram in of_tree.values()])
+        buds = iter(_best_splits(stacked, saplings[0].binning, saplings[0].params.min_leaf_rows))
+        for sapling, of_tree in zip(saplings, leaves):
+            sapling._deepen(of_tree, list(islice(buds, len(of_tree))))
+
+
+def _best_splits(histograms: np.ndarray, binning: Binning, min_leaf_rows: int) -> list[_Bud]:
+    """For each of some nodes' histograms, the best threshold or subset of categories."""
+    totals = histograms[..., : binning.starts[1]].sum(axis=-1, keepdims=True)
+    choices = [_best_thresholds(histograms, totals, binning, min_leaf_rows)]
+    for feature in binning.categorical:
+        own = histograms[..., binning.starts[feature] : binning.starts[feature + 1]]
+        choices.append(_best_subsets(own, totals, feature, min_leaf_rows))
+    return [max(buds, key=lambda bud: bud.gain) for buds in zip(*choices)]
+
+
+def _best_thresholds(histograms: np.ndarray, totals: np.ndarray, binning: Binning, min_leaf_rows: int) -> list[_Bud]:
+    """Low values go left. Missing ones are tried on both sides, in the nodes that have any."""
+    starts, feature_of_bin = binning.starts, binning.feature_of_bin
+    restarted = histograms.copy()
+    restarted[..., starts[1:-1]] -= totals
+    left = restarted.cumsum(axis=-1)
+    for feature in binning.categorical:
+        left[..., starts[feature] : starts[feature + 1]] = 0
+    left[..., starts[:-1]] = 0
+    missing = histograms[..., starts[:-1]]
+    with_missing = np.flatnonzero(missing[:, 0].any(axis=-1))
+    left = np.concatenate([left, left[with_missing] - missing[with_missing].take(feature_of_bin, axis=-1)])
+    nodes = [*range(len(totals)), *with_missing.tolist()]
+    gains = _gains(left, totals[nodes], min_leaf_rows)
+    best = [_Bud(0.0, 0, 0, 0.0)] * len(totals)
+    for row, (node, last) in enumerate(zip(nodes, gains.argmax(axis=-1).tolist())):
+        if gains[row, last] > best[node].gain:
+            feature = int(feature_of_bin[last])
+            start, stop = starts[feature : feature + 2].tolist()
+            right_bins = (1 << stop - start) - (2 << last - start) + (row >= len(totals))
+            best[node] = _Bud(float(gains[row, last]), feature, right_bins, float(left[row, 0, last]))
+    return best
+
+
+def _best_subsets(histograms: np.ndarray, totals: np.ndarray, feature: int, min_leaf_rows: int) -> list[_Bud]:
+    """With the categories ordered by their mean pull in a node, its best subset is a run of them (Fisher, 1958)."""
+    rows, pulls = histograms[:, 0], histograms[:, 1]
+    order = np.argsort((pulls - rows * totals[:, 1] / totals[:, 0]) / (rows + _CATEGORY_SMOOTHING), kind="stable")
+    left = np.take_along_axis(histograms, order[:, None], axis=-1).cumsum(axis=-1)
+    gains = _gains(left, totals, min_leaf_rows)
+    return [
+        _Bud(float(gains[node, last]), feature, sum(1 << at for at in levels[last + 1 :]), float(left[node, 0, last]))
+        for node, (last, levels) in enumerate(zip(gains.argmax(axis=-1).tolist(), order.tolist()))
+    ]
+
+
+def _gains(left: np.ndarray, totals: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """By how much each possible left side reduces the squared spread of the rows' pulls: nodes x sides."""
+    rows, left_rows = totals[:, 0], left[:, 0]
+    right_rows = rows - left_rows
+    contrast = np.square(left[:, 1] * rows - left_rows * totals[:, 1])
+    contrast *= np.minimum(left_rows, right_rows) >= max(min_leaf_rows, 1)
+    return contrast / np.maximum(left_rows * right_rows * rows, 1)

@@ -19,6 +19,7 @@ from headroom.plans.features import (
     with_flag_interactions,
     with_holdout_split,
 )
+from headroom.session import task_count
 from headroom.sources.schemas import PANEL_KEY
 from headroom.sources.storage import literal_table, materialize
 
@@ -48,10 +49,6 @@ def month_grid(model_input: DataFrame, calendar: Calendar, year: int, month: int
     return with_flag_interactions(calendar.describe(moved))
 
 
-def prediction_or_null(model: BoostedTrees | None) -> Column:
-    return model.prediction() if model else F.lit(None).cast("double")
-
-
 def percent(level: float) -> int:
     return round(100 * level)
 
@@ -69,8 +66,8 @@ class Forecaster:
         """Train on the uncensored months before the last, and let the last decide when to stop."""
         rows = _split_rows(model_input)
         training, validation = rows.where("split_name = 'train'"), rows.where("split_name = 'validation'")
-        losses = [QuantileLoss(level) for level in levels]
-        models = fit_boosted_trees(training, list(feature_groups(rows)), "total_volume", losses, params, validation)
+        names, losses = list(feature_groups(rows)), [QuantileLoss(level) for level in levels]
+        models = fit_boosted_trees(training, names, "total_volume", losses, params, validation, subject="outlet_id")
         return cls(rows, levels, dict(zip(levels, models)))
 
     @classmethod
@@ -92,19 +89,21 @@ class Forecaster:
 
     def prediction(self, level: float) -> Column:
         """A feature row's predicted quantile; null without models."""
-        return prediction_or_null(self.models.get(level))
+        return self.models[level].prediction() if self.models else F.lit(None).cast("double")
 
-    def potentials(self, grid: DataFrame) -> DataFrame:
+    def potentials(self, grid: DataFrame, *carried: str) -> DataFrame:
         """Every outlet's predicted quantiles, and its potential: the highest one, but at least its best month so far.
 
-        If there was nothing to learn from, that best month is the only estimate there is.
+        If there was nothing to learn from, that best month is the only estimate there is. The grid's ``carried``
+        columns come along.
         """
         best = self.rows.groupBy("outlet_id").agg(F.max("total_volume").alias("historical_max"))
         predictions = (
             F.round(F.coalesce(self.prediction(level), "historical_max"), 2).alias(f"p{percent(level)}")
             for level in self.levels
         )
-        predicted = grid.join(best, "outlet_id").select("outlet_id", *predictions, "historical_max")
+        outlets = grid.repartition(task_count(grid.sparkSession), "outlet_id").join(best, "outlet_id")
+        predicted = outlets.select("outlet_id", *carried, *predictions, "historical_max")
         potential = F.greatest("historical_max", f"p{percent(self.ceiling_level)}")
         return predicted.withColumn("maximum_monthly_liters", potential)
 

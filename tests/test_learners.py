@@ -1,9 +1,9 @@
-from functools import partial
 from itertools import permutations
 from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams, ClusteringParams
 from headroom.ml import blocks
@@ -40,7 +40,7 @@ def models(training):
 
 
 def test_boosting_recovers_true_quantiles_on_fresh_rows(spark, models):
-    fresh = made_up_rows(spark, 2, 4000).withColumns({f"m{index}": m.prediction() for index, m in enumerate(models)})
+    fresh = made_up_rows(spark, 2, 4000).withColumns({f"m{at}": m.batch_prediction() for at, m in enumerate(models)})
     rows = fresh.toPandas()
     for column, level in (("m0", 0.5), ("m1", 0.9), ("m2", 0.5)):
         truth = rows["mean"] + rows["spread"] * NormalDist().inv_cdf(level)
@@ -76,35 +76,79 @@ def test_every_tree_is_fitted_to_what_all_earlier_trees_have_left(training, mode
     median, _, mean = models
     vectors, targets = map(np.array, zip(*training.select(mean.features.vector(), "y").collect()))
     bins = mean.binning.apply(vectors.astype(float))
-    lower_median = partial(np.quantile, q=0.5, method="inverted_cdf")
-    for model, best_step, tolerance in ((mean, np.mean, 1e-6), (median, lower_median, 0.033)):
+    for model in (mean, median):
         residuals = targets - model.base
         for tree in model.trees:
-            leaves = tree.leaf_positions(bins)
-            steps = [best_step(residuals[leaves == leaf]) for leaf in range(len(tree.leaves))]
-            assert tree.values / PARAMS.learning_rate == pytest.approx(steps, rel=tolerance, abs=1e-6)
+            nodes = tree.route(bins)
+            for leaf, step in zip(tree.leaves, tree.values / PARAMS.learning_rate):
+                own = residuals[nodes == leaf]
+                assert len(own) == tree.rows[leaf]
+                if model is mean:
+                    assert step == pytest.approx(own.mean(), rel=1e-6, abs=1e-6)
+                else:
+                    assert (own < step - 1e-9).mean() - 1 / 128 <= 0.5 <= (own <= step + 1e-9).mean() + 1 / 128
             residuals = residuals - tree.predict(bins)
 
 
+def test_a_category_effect_that_reverses_between_branches_is_learned(spark):
+    """All kinds have the same mean, so no single order of them lets a tree of two levels fit both halves."""
+    favoured = "IF(id % 2 = 0, kind IN ('a', 'c', 'e'), kind IN ('b', 'd', 'f'))"
+    rows = spark.range(1200).selectExpr("id", "id % 2 AS half", "char(97 + id DIV 2 % 6) AS kind")
+    rows = rows.selectExpr("half", "kind", f"100 * half + IF({favoured}, 10, 0) AS y")
+    params = BoostingParams(max_trees=1, learning_rate=1.0, max_depth=2, max_leaves=4)
+    (model,) = fit_boosted_trees(rows, ["half", "kind"], "y", [SquaredLoss()], params)
+    assert rows.where(F.abs(model.prediction() - F.col("y")) > 1e-9).isEmpty()
+
+
+@pytest.mark.parametrize(("origin", "unit"), [(1e15, 1.0), (0.0, 1e-12), (0.0, 1e30)])
+def test_neither_features_nor_targets_have_a_range_or_resolution(spark, origin, unit):
+    values = (f"{origin!r}D + {unit!r}D * ({steps})" for steps in ("id % 50", "IF(id % 50 < 17, 3, 8)"))
+    rows = spark.range(1000).selectExpr(*values).toDF("x", "y")
+    params = BoostingParams(max_trees=1, learning_rate=1.0)
+    (model,) = fit_boosted_trees(rows, ["x"], "y", [QuantileLoss(0.2)], params)
+    assert rows.where(F.abs(model.prediction() - F.col("y")) > 1e-9 * unit).isEmpty()
+
+
+def test_trees_grown_one_by_one_split_on_the_very_latest_residuals(training):
+    params = BoostingParams(max_trees=6, learning_rate=0.5, max_depth=1, max_leaves=2, trees_at_once=1)
+    (model,) = fit_boosted_trees(training, ["size"], "y", [SquaredLoss()], params)
+    sizes, targets = map(np.array, zip(*training.select("size", "y").collect()))
+    residuals, bins = targets - model.base, model.binning.apply(sizes[:, None].astype(float))
+    for tree in model.trees:
+        splits = ((residuals[sizes <= limit], residuals[sizes > limit]) for limit in range(19))
+        spreads = [sum(side.var() * len(side) for side in sides) for sides in splits]
+        assert tree.rows[1] == (sizes <= np.argmin(spreads)).sum()
+        residuals = residuals - tree.predict(bins)
+
+
+def test_the_expression_predicts_what_numpy_does_without_python(spark, training, models):
+    unusual = [(None, "new", np.nan, np.inf, None), (99, None, -np.inf, -np.inf, 0.0), (3, "b", None, None, 1.0)]
+    rows = training.select(FEATURES).limit(300)
+    rows = rows.union(literal_table(spark, unusual, rows.schema.toDDL()))
+    native = rows.select(*(model.prediction().alias(f"m{at}") for at, model in enumerate(models)))
+    assert native.collect() == rows.select(*(model.batch_prediction() for model in models)).collect()
+    assert "Python" not in native._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stored_model_predicts_the_same(training, models):
     restored = BoostedTrees.from_json(models[1].to_json())
-    assert training.where(restored.prediction() != models[1].prediction()).isEmpty()
+    assert training.where(restored.batch_prediction() != models[1].batch_prediction()).isEmpty()
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(models):
     tree = models[2].trees[25]
     values = dict(zip(tree.leaves, tree.values))
-    splits = {node: (feature, limit, 2 * index + 1) for index, (node, feature, limit) in enumerate(tree.splits)}
+    splits = {node: (feature, right, 2 * index + 1) for index, (node, feature, right) in enumerate(tree.splits)}
 
     def expectation(row, present, node=0):
         if node in values:
             return values[node]
-        feature, limit, left = splits[node]
+        feature, right, left = splits[node]
         if feature in present:
-            return expectation(row, present, left + int(row[feature] > limit))
+            return expectation(row, present, left + (right >> int(row[feature]) & 1))
         return sum(tree.rows[child] * expectation(row, present, child) for child in (left, left + 1)) / tree.rows[node]
 
-    bins = np.random.default_rng(5).integers(0, PARAMS.max_bins, (len(FEATURES), 6), dtype=np.uint8)
+    bins = np.random.default_rng(5).integers(0, np.diff(models[2].binning.starts), (6, len(FEATURES))).T
     orders = list(permutations(range(len(FEATURES))))
     expected = np.zeros(bins.shape)
     for column, row in enumerate(bins.T):
