@@ -6,6 +6,7 @@ import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom.market import Market, Source, open_market
 from headroom.plans import deliveries
@@ -13,7 +14,7 @@ from headroom.plans.ingest import Delivery, extract_places
 from headroom.session import side_by_side
 from headroom.sources.exports import read_export_lines
 from headroom.sources.schemas import EXPORTS
-from headroom.sources.storage import list_files
+from headroom.sources.storage import counting, list_files
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def bronze_extract_places(spark: SparkSession, source: Source) -> DataFrame:
     """Cut the market's relevant places out of a nested, worldwide map release, into a flat bronze table."""
     market = open_market(spark, source)
     places = extract_places(market.raw("map_places"), market.raw("poi_taxonomy"), market.config.quality.market)
-    stored = market.lake.write("bronze/poi_raw", places.selectExpr("monotonically_increasing_id() AS row_id", "*"))
-    logger.info("Extracted %d places", stored.count())
+    numbered = places.selectExpr("monotonically_increasing_id() AS row_id", "*")
+    stored, counts = counting(partial(market.lake.write, "bronze/poi_raw"), numbered, F.count("*"))
+    logger.info("Extracted %d places", *counts)
     return stored.drop("row_id")
 
 

@@ -113,13 +113,16 @@ def count_drivers(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rul
 
 
 def catchment_changes(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy, rules: CatchmentRules) -> DataFrame:
-    """By how much places that came or went (``is_removed``) change outlets' counts of drivers and competitors."""
+    """By how much places that came or went (``is_removed``) change outlets' counts of drivers and competitors.
+
+    Both tables are ``on_plane`` already.
+    """
     is_rival = F.col("poi_category").isin(taxonomy.categories(poi_role="competitor"))
     kind = is_rival.cast("int") + 2 * F.col("is_removed").cast("int")
-    relevant = on_plane(places, rules).where(F.col("poi_category").isin(taxonomy.categories())).withColumn("kind", kind)
+    relevant = places.where(F.col("poi_category").isin(taxonomy.categories())).withColumn("kind", kind)
     names = ("drivers_in", "rivals_in", "drivers_out", "rivals_out")
     counts = [CountWithin(name, [kind], rules.count_radius) for kind, name in enumerate(names)]
-    affected = in_cells_near(on_plane(outlets, rules), relevant, rules.count_radius)
+    affected = in_cells_near(outlets, relevant, rules.count_radius)
     changes = summarise_neighbours(affected, "outlet_id", relevant, counts).selectExpr(
         "outlet_id", "drivers_in - drivers_out AS poi_driver_catchment", "rivals_in - rivals_out AS poi_cannibal_risk"
     )
@@ -129,7 +132,7 @@ def catchment_changes(outlets: DataFrame, places: DataFrame, taxonomy: Taxonomy,
 def with_goldmines(surroundings: DataFrame) -> DataFrame:
     """Add ``is_isolated_goldmine``: more footfall than the median outlet that has any, and no competitor nearby."""
     stored = materialize(surroundings)
-    busy = F.col("total_driver_gravity") > F.lit(_median_positive_gravity(stored))
+    busy = F.col("total_driver_gravity") > F.lit(median_positive_gravity(stored))
     return stored.withColumn("is_isolated_goldmine", F.when(busy & F.expr("competitor_count_flat = 0"), 1).otherwise(0))
 
 
@@ -154,7 +157,7 @@ def summarise_network(spatial: DataFrame, rules: CatchmentRules) -> DataFrame:
         F.expr("count(*) AS outlets"),
         F.expr("count_if(total_driver_gravity > 0) AS outlets_with_signal"),
         F.expr("count_if(is_isolated_goldmine = 1) AS goldmines"),
-        F.lit(_median_positive_gravity(spatial)).cast("double").alias("median_positive_gravity"),
+        F.lit(median_positive_gravity(spatial)).cast("double").alias("median_positive_gravity"),
         F.lit(p75).cast("double").alias("saturation_p75"),
         F.count_if(saturation > F.lit(p75)).alias("highly_saturated"),
         F.count_if(saturation > 0).alias("contested"),
@@ -226,5 +229,5 @@ def _with_totals(measured: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
-def _median_positive_gravity(spatial: DataFrame) -> float | None:
+def median_positive_gravity(spatial: DataFrame) -> float | None:
     return quantiles(spatial.where("total_driver_gravity > 0"), "total_driver_gravity", [0.5])[0]

@@ -5,18 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.checks import REASON, clean_rows, rejected_rows, row_weight, with_each_tag
 from headroom.session import side_by_side
-from headroom.sources.storage import Lake, materialize, write_parquet
+from headroom.sources.storage import Lake, counting, materialize, write_parquet
 
 logger = logging.getLogger(__name__)
 
 MANIFEST = "silver/rejection_manifest"
-_STORED_BY_MONTH = {"transactions"}
+_WRITERS = {"transactions": Lake.write_by_month, "outlet_coordinates": Lake.write_by_area, "poi": Lake.write_by_area}
 
 
 class RowsLostError(RuntimeError):
@@ -39,6 +40,7 @@ class Receipt:
     input_rows: int
     clean_rows: int
     rejected_rows: int
+    silver_rows: int
     checked: DataFrame
     silver: DataFrame
     manifest_entries: DataFrame
@@ -47,29 +49,31 @@ class Receipt:
 def publish(lake: Lake, run: Run, dataset: str, raw: DataFrame, checked: DataFrame) -> Receipt:
     """Write the clean rows as the silver table, quarantine the others, and extend the manifest.
 
-    Nothing is replaced unless every raw row is accounted for.
+    Nothing is replaced unless every raw row is accounted for. The checked rows are counted as they are stored, and held
+    against the row counts in the raw files' footers.
     """
-    input_rows, checked = side_by_side(lake.spark, raw.count, lambda: materialize(checked))
-    counts = dict(checked.groupBy(F.col(REASON) == "").agg(F.sum(row_weight(checked))).collect())
-    clean, rejected = counts.get(True, 0), counts.get(False, 0)
+    is_clean, weight = F.col(REASON) == "", row_weight(checked)
+    totals = F.sum(F.when(is_clean, weight)), F.sum(F.when(~is_clean, weight)), F.count_if(is_clean)
+    input_rows, (checked, (clean, rejected, silver_rows)) = side_by_side(
+        lake.spark, raw.count, partial(counting, materialize, checked, *totals)
+    )
     if clean + rejected != input_rows:
         raise RowsLostError(f"{dataset}: {input_rows} rows came in, but {clean} are clean and {rejected} rejected")
     logger.info("%s: %d clean and %d rejected rows", dataset, clean, rejected)
-    write = lake.write_by_month if dataset in _STORED_BY_MONTH else lake.write
+    write = partial(_WRITERS.get(dataset, Lake.write), lake)
     silver, entries, _ = side_by_side(
         lake.spark,
         lambda: write(f"silver/{dataset}", clean_rows(checked)),
         lambda: _extend_manifest(lake, run, dataset, checked),
         lambda: write_rejects(lake, f"silver/rejected/{dataset}", rejected_rows(checked), rejected > 0),
     )
-    return Receipt(dataset, input_rows, clean, rejected, checked, silver, entries)
+    return Receipt(dataset, input_rows, clean, rejected, silver_rows, checked, silver, entries)
 
 
 def write_rejects(lake: Lake, name: str, rows: DataFrame, any_rows: bool | None = None) -> DataFrame:
     """Store rows as Parquet and, for people to read, as CSV. Without rows, only an earlier quarantine is emptied."""
     if any_rows is None:
-        rows = materialize(rows)
-        any_rows = not rows.isEmpty()
+        rows, (any_rows,) = counting(materialize, rows, F.count("*"))
     if any_rows or lake.has(name):
         rows = lake.write(name, rows)
         lake.write_csv(name, rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -12,16 +12,20 @@ from functools import cache
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from headroom.config import Box
+from headroom.session import task_count
+from headroom.sources.areas import AREA_FOLDERS, POINTS_PER_AREA, area_writer, within
 from headroom.sources.months import FOLDERS, in_folders_of, monthly_writer
 
 # A write option that leaves a _SUCCESS file behind a finished write, even where the cluster has turned that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Quotes are doubled as in RFC 4180, and padding is kept, since it may be the very reason a row was rejected.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DEGREES = ("longitude", "latitude")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -41,7 +45,12 @@ class Lake:
         return exists(self.spark, self.path(f"{name}.parquet"))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"{name}.parquet")).drop(*FOLDERS)
+        return self.spark.read.parquet(self.path(f"{name}.parquet")).drop(*FOLDERS, *AREA_FOLDERS)
+
+    def read_area(self, name: str, box: Box) -> DataFrame:
+        """A table's points inside a box. If it is stored by area, no folder outside the box is read."""
+        stored = self.spark.read.parquet(self.path(f"{name}.parquet"))
+        return within(stored, _DEGREES, [(box.west, box.east), (box.south, box.north)])
 
     def read_months(self, name: str, months: Iterable[tuple[int, int]]) -> DataFrame:
         """A table's rows for some pairs of year and month. If it is stored by month, no other folder is read."""
@@ -62,6 +71,11 @@ class Lake:
         monthly_writer(table).mode("overwrite").parquet(self.path(f"{name}.parquet"))
         return self.read(name)
 
+    def write_by_area(self, name: str, table: DataFrame, points_per_area: int = POINTS_PER_AREA) -> DataFrame:
+        """As ``write``, for a stored table of points. A large one gets a folder for each square of the map."""
+        area_writer(table, _DEGREES, points_per_area).mode("overwrite").parquet(self.path(f"{name}.parquet"))
+        return self.read(name)
+
     def csv_path(self, name: str) -> str:
         return self.path(f"{name}.csv")
 
@@ -97,6 +111,37 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_parquet(table, scratch_path(table.sparkSession))
 
 
+def materialize_by(table: DataFrame, key: str) -> DataFrame:
+    """As ``materialize``, in one bucket per task. Joins, windows and groupings on ``key`` then need no shuffle.
+
+    The table should be partitioned that way already, as one that is derived from such a copy is. Otherwise every task
+    writes a file for every bucket.
+    """
+    spark, name = table.sparkSession, f"headroom_{uuid.uuid4().hex}"
+    table.write.bucketBy(task_count(spark), key).saveAsTable(name, format="parquet", path=scratch_path(spark))
+    # Only a catalog can tell a reader about buckets. Once it has, the entry can go; the files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def materialize_by_area(points: DataFrame, axes: Sequence[str], points_per_area: int = POINTS_PER_AREA) -> DataFrame:
+    """As ``materialize``, in folders by which ``areas.around`` and ``areas.within`` skip the far points."""
+    path = scratch_path(points.sparkSession)
+    area_writer(points, axes, points_per_area).parquet(path)
+    return points.sparkSession.read.parquet(path)
+
+
+def counting(store: Callable[[DataFrame], DataFrame], table: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
+    """Store a table, and take some counts or sums of its rows from that very write; 0 where there is no row."""
+    observation = Observation()
+    stored = store(table.observe(observation, *(total.alias(f"total{at}") for at, total in enumerate(totals))))
+    # An empty table may be planned away, observer and all.
+    found = observation.get if observation._jo.getRow().length() else {}
+    return stored, [found.get(f"total{at}") or 0 for at in range(len(totals))]
+
+
 def input_bytes(table: DataFrame) -> int:
     """The size of everything a table is computed from, as the optimizer knows it; an unknown size counts as huge."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from headroom.config import CatchmentRules
 from headroom.operators.checks import REASON, clean_rows, rejected_rows
-from headroom.plans.catchment import Taxonomy, catchment_changes
+from headroom.plans.catchment import Taxonomy, catchment_changes, on_plane
 from headroom.plans.cleaning import check_place_values, check_places
 from headroom.session import side_by_side
+from headroom.sources.areas import POINTS_PER_AREA, around
 from headroom.sources.schemas import RAW_TABLES
-from headroom.sources.storage import Lake, materialize
+from headroom.sources.storage import Lake, materialize, materialize_by_area
 from headroom.sources.versioned import UpsertTable, summed
 from headroom.streaming.runner import LiveTable
 
@@ -19,16 +20,22 @@ _COUNTS = ["poi_driver_catchment", "poi_cannibal_risk", "poi_total_catchment"]
 
 
 def catchment_counts(
-    stream: DataFrame, outlets: DataFrame, taxonomy: Taxonomy, folder: Lake, rules: CatchmentRules
+    stream: DataFrame,
+    outlets: DataFrame,
+    taxonomy: Taxonomy,
+    folder: Lake,
+    rules: CatchmentRules,
+    outlets_per_area: int = POINTS_PER_AREA,
 ) -> LiveTable:
     """Footfall drivers and competitors near each outlet. Invalid and repeated places go to ``quarantined_places``.
 
     Only the first row of a place id counts. Should an earlier row turn up after a later one, it takes that one's place,
-    so the result does not depend on the order of the files.
+    so the result does not depend on the order of the files. A batch reads only the outlets around its places.
     """
     schema = ", ".join(["outlet_id string", *(f"{name} bigint" for name in _COUNTS)])
     table = UpsertTable(folder.spark, folder.path("outlets"), schema, ["outlet_id"], summed(*_COUNTS))
     first_rows = UpsertTable(folder.spark, folder.path("first_rows"), RAW_TABLES["poi_raw"], ["osm_id"])
+    mapped = materialize_by_area(on_plane(outlets, rules), "xy", outlets_per_area)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         held = first_rows.current(before=batch_id, matching=batch.select("osm_id").distinct())
@@ -39,7 +46,9 @@ def catchment_counts(
 
         def update_counts() -> None:
             moves = clean_rows(check_place_values(replacements)).withColumn("is_removed", ~F.col("is_new"))
-            changes = catchment_changes(outlets, moves, taxonomy, rules).withColumn(
+            placed = on_plane(moves, rules)
+            nearby = around(mapped, "xy", placed, rules.count_radius)
+            changes = catchment_changes(nearby, placed, taxonomy, rules).withColumn(
                 "poi_total_catchment", F.expr("poi_driver_catchment + poi_cannibal_risk")
             )
             table.upsert(batch_id, changes)
