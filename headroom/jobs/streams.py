@@ -29,7 +29,7 @@ def stream_flatline_watch(spark: SparkSession, source: Source) -> DataFrame:
     """Each outlet's variation in monthly volume so far, flagging those that seem stuck at a supply cap."""
     market = open_market(spark, source)
     live = sales.flatline_watch(*_uploads(market, "flatlines"), market.config.demand)
-    return live.catch_up().drop(*sales.RUNNING_SUMS)
+    return live.catch_up()
 
 
 def stream_upload_monitor(spark: SparkSession, source: Source) -> DataFrame:

@@ -35,12 +35,14 @@ class LiveTable:
     """A stored table, a stream of changes to it, and how one batch of those is applied.
 
     Whatever ``apply_batch`` writes is a version numbered by the batch, and rests only on earlier versions. Spark
-    replays an unfinished batch under the same number, so a restart neither loses nor doubles a row.
+    replays an unfinished batch under the same number, so a restart neither loses nor doubles a row. If the changes come
+    from an ``upstream`` table, that one has to be started too.
     """
 
-    table: UpsertTable
+    table: UpsertTable | VersionedLog
     changes: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
+    upstream: LiveTable | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for instance with ``processingTime="1 minute"``."""
@@ -57,7 +59,8 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        for live in filter(None, (self.upstream, self)):
+            live.start(availableNow=True).awaitTermination()
         return self.table.current()
 
 

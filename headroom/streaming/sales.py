@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from headroom.config import DemandRules, QualityRules
 from headroom.functions.scalars import finite, variation
@@ -21,49 +27,49 @@ from headroom.operators.checks import (
 )
 from headroom.plans.cleaning import NETTING, check_sales_lines, net_sales, sales_lines
 from headroom.session import side_by_side
+from headroom.sources.ledger import Ledger
 from headroom.sources.schemas import PANEL_KEY, SALES_KEY, SALES_LINE, SALES_LINE_SCHEMA
 from headroom.sources.storage import Lake, materialize
 from headroom.sources.versioned import UpsertTable, VersionedLog, summed
 from headroom.streaming.runner import LiveTable
 
-# The sums from which an outlet's figures are brought up to date.
-RUNNING_SUMS = ("volume_sum", "volume_squares")
-
 
 @dataclass(frozen=True)
 class Uploads:
     """A stream of raw sales lines, and what is needed to check them exactly as the batch job does.
 
     A retry may come months after its original, so no line can ever be forgotten. Rather than in the stream's state, the
-    lines are kept in a ledger by sales month, of which a batch reads only the months that it has lines for.
+    lines are kept in a ledger on shared storage, of which a batch reads only the parts that may hold one of its own.
     """
 
     stream: DataFrame
     outlets: ParentKeys
     rules: QualityRules
 
-    def check(self, batch: DataFrame, batch_id: int, folder: Lake) -> DataFrame:
-        """One batch with its tags, equal lines folded into one. Its new lines are entered in the ledger."""
-        lines = materialize(sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES)))
+    def feed(self, table: VersionedLog, folder: Lake, *writers: Callable[[int, DataFrame], None]) -> LiveTable:
+        """A live table whose ``writers`` get each batch's number and its lines, tagged and with equal ones folded."""
+        ledger = seen_lines(folder)
+
+        def enter(batch_id: int, checked: DataFrame) -> None:
+            ledger.enter(batch_id, checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE))
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            lines = materialize(sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES)))
+            checked = self._checked(lines, ledger.known(lines.drop(COPIES), before=batch_id))
+            side_by_side(folder.spark, *(partial(write, batch_id, checked) for write in (enter, *writers)))
+
+        return LiveTable(table, self.stream, apply_batch)
+
+    def _checked(self, lines: DataFrame, known: DataFrame) -> DataFrame:
         # As a struct, a line equals another that has nulls in the same places.
         whole = F.struct(*SALES_LINE).alias("_line")
-        known = earlier_lines(folder, batch_id, lines).select(whole).join(lines.select(whole), "_line", "left_semi")
         valid = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules).select("*", whole)
-        marked = valid.join(known.withColumn("_known", F.lit(True)), "_line", "left").drop("_line")
-        checked = materialize(tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known"))
-        _ledger(folder).write(batch_id, checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE))
-        return checked
+        marked = valid.join(known.select(whole, F.lit(True).alias("_known")), "_line", "left").drop("_line")
+        return materialize(tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known"))
 
 
-def earlier_lines(folder: Lake, batch_id: int, lines: DataFrame) -> DataFrame:
-    """The distinct lines that the batches before one have brought for the same sales months as some ``lines``."""
-    ledger = _ledger(folder)
-    earlier = [version for version in ledger.versions() if version < batch_id]
-    return ledger.read(earlier, months_of=lines).select(*SALES_LINE)
-
-
-def _ledger(folder: Lake) -> VersionedLog:
-    return VersionedLog(folder.spark, folder.path("seen"), SALES_LINE_SCHEMA, by_month=True)
+def seen_lines(folder: Lake) -> Ledger:
+    return Ledger(folder.spark, folder.path("seen_lines"), SALES_LINE_SCHEMA)
 
 
 def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
@@ -72,16 +78,13 @@ def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
     combine = [*NETTING, *summed("line_count")]
     table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, combine, by_month=True)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = uploads.check(batch, batch_id, folder)
-        netted = clean_rows(net_sales(checked).withColumnRenamed(COPIES, "line_count"))
-        side_by_side(
-            folder.spark,
-            lambda: quarantined_lines(folder).write(batch_id, rejected_rows(checked)),
-            lambda: table.upsert(batch_id, netted),
-        )
+    def net(batch_id: int, checked: DataFrame) -> None:
+        table.upsert(batch_id, clean_rows(net_sales(checked).withColumnRenamed(COPIES, "line_count")))
 
-    return LiveTable(table, uploads.stream, apply_batch)
+    def quarantine(batch_id: int, checked: DataFrame) -> None:
+        quarantined_lines(folder).write(batch_id, rejected_rows(checked))
+
+    return uploads.feed(table, folder, net, quarantine)
 
 
 def quarantined_lines(folder: Lake) -> VersionedLog:
@@ -94,76 +97,57 @@ def rejection_counts(uploads: Uploads, folder: Lake) -> LiveTable:
     schema = "yr int, mon int, tag string, line_count bigint"
     table = UpsertTable(folder.spark, folder.path("counts"), schema, keys, summed("line_count"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tags = with_each_tag(uploads.check(batch, batch_id, folder))
-        table.upsert(batch_id, tags.groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
+    def count(batch_id: int, checked: DataFrame) -> None:
+        table.upsert(batch_id, with_each_tag(checked).groupBy(*keys).agg(F.sum(COPIES).alias("line_count")))
 
-    return LiveTable(table, uploads.stream, apply_batch)
+    return uploads.feed(table, folder, count)
 
 
 def flatline_watch(uploads: Uploads, folder: Lake, rules: DemandRules) -> LiveTable:
-    """Each outlet's variation in monthly volume, with the ``RUNNING_SUMS`` behind it.
+    """Each outlet's variation in monthly volume. It takes two streams.
 
-    Monthly sums are kept too, since a late line revises its month. A batch reads those of its own months, and exchanges
-    their old values for the new ones in the running sums. Other months are looked up only for an outlet whose best
-    month has shrunk.
+    The first checks the uploads and logs by how much each batch changes each outlet's months, so even a huge outlet
+    leaves it as a few rows. The second follows that log and holds every outlet's months as keyed state. A late line or
+    a return then costs a look at its own outlet, and nothing else is read again.
     """
-    spark, month_schema = folder.spark, "outlet_id string, distributor_id string, yr int, mon int, volume double"
-    months = UpsertTable(spark, folder.path("months"), month_schema, PANEL_KEY, summed("volume"), by_month=True)
-    outlet_schema = (
-        "outlet_id string, periods bigint, mean_volume double, max_volume double, volume_cv double, "
-        "is_flatlined boolean, volume_sum double, volume_squares double"
-    )
-    outlets = UpsertTable(spark, folder.path("outlets"), outlet_schema, ["outlet_id"])
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = clean_rows(uploads.check(batch, batch_id, folder))
-        added = materialize(accepted.groupBy(*PANEL_KEY).agg(F.sum("volume_liters").alias("volume")))
-        old_months = months.current(before=batch_id, matching=added.select(*PANEL_KEY))
-        old_outlets = outlets.current(before=batch_id, matching=added.select("outlet_id").distinct())
-        sums, _ = side_by_side(
-            spark,
-            lambda: materialize(_revised_sums(added, old_months, old_outlets)),
-            lambda: months.upsert(batch_id, added),
-        )
-        peak_lost = sums.where("max_volume IS NULL").select("outlet_id")
-        if not peak_lost.isEmpty():
-            histories = months.current(before=batch_id + 1, matching=materialize(peak_lost))
-            peaks = histories.groupBy("outlet_id").agg(F.max("volume").alias("peak"))
-            sums = sums.join(peaks, "outlet_id", "left").withColumn("max_volume", F.coalesce("max_volume", "peak"))
-        outlets.upsert(batch_id, _with_variation(sums, rules))
-
-    return LiveTable(outlets, uploads.stream, apply_batch)
-
-
-def _revised_sums(added: DataFrame, old_months: DataFrame, old_outlets: DataFrame) -> DataFrame:
-    """The changed outlets' running sums. ``max_volume`` is null where the revised months alone cannot tell it."""
-    paired = added.join(old_months.withColumnRenamed("volume", "old"), PANEL_KEY, "left")
-    changes = paired.groupBy("outlet_id").agg(
-        F.expr("count_if(old IS NULL) AS more_periods"),
-        F.expr("sum(volume) AS more_volume"),
-        F.expr("sum(volume * (volume + 2 * nvl(old, 0))) AS more_squares"),
-        F.expr("max(volume + nvl(old, 0)) AS best_revised"),
-        F.expr("max(old) FILTER (WHERE volume < 0) AS best_shrunk"),
+    spark, change = folder.spark, "outlet_id string, period string, batch bigint, volume double"
+    log = VersionedLog(spark, folder.path("month_changes"), change)
+    schema = "outlet_id string, periods bigint, mean_volume double, max_volume double"
+    judged = f"{schema}, volume_cv double, is_flatlined boolean"
+    outlets = UpsertTable(spark, folder.path("figures"), judged, ["outlet_id"])
+
+    def log_changes(batch_id: int, checked: DataFrame) -> None:
+        months = clean_rows(checked).groupBy("outlet_id", F.concat_ws(" ", *PANEL_KEY[1:]).alias("period"))
+        log.write(batch_id, months.agg(F.expr(f"{batch_id}L AS batch"), F.sum("volume_liters").alias("volume")))
+
+    changes = spark.readStream.schema(log.schema).option("ignoreMissingFiles", True).parquet(f"{log.path}/version=*")
+    state = "periods array<string>, batches array<bigint>, volumes array<double>"
+    revised = changes.groupBy("outlet_id").applyInPandasWithState(
+        _revise_months, f"{schema}, deviation double", state, "update", "NoTimeout"
     )
-    return changes.join(old_outlets, "outlet_id", "left").selectExpr(
-        "outlet_id",
-        "nvl(periods, 0) + more_periods AS periods",
-        "nvl(volume_sum, 0) + more_volume AS volume_sum",
-        "nvl(volume_squares, 0) + more_squares AS volume_squares",
-        # A month's sum may differ in its last bits from the copy in max_volume, as it is added up in another order.
-        "IF(best_revised < max_volume AND best_shrunk >= max_volume - 1e-9 * (1 + abs(max_volume)), "
-        "NULL, greatest(max_volume, best_revised)) AS max_volume",
+    cv = variation(F.col("deviation"), F.col("mean_volume"))
+    is_flat = (cv < rules.flatline_cv) & (F.col("mean_volume") > 0)
+    return LiveTable(
+        outlets,
+        revised.withColumns({"volume_cv": cv, "is_flatlined": is_flat}).drop("deviation"),
+        lambda batch, batch_id: outlets.upsert(batch_id, batch),
+        upstream=uploads.feed(log, folder, log_changes),
     )
 
 
-def _with_variation(sums: DataFrame, rules: DemandRules) -> DataFrame:
-    mean = F.expr("volume_sum / periods")
-    spread = F.expr("greatest(periods * volume_squares - volume_sum * volume_sum, 0)")
-    cv = variation(F.sqrt(F.try_divide(spread, F.expr("periods * (periods - 1)"))), mean)
-    flat = ((cv < rules.flatline_cv) & (mean > 0)).alias("is_flatlined")
-    figures = (mean.alias("mean_volume"), "max_volume", cv.alias("volume_cv"), flat)
-    return sums.select("outlet_id", "periods", *figures, *RUNNING_SUMS)
+def _revise_months(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A month remembers the last batch that changed it, so a batch that is logged again after a failure counts once."""
+    months = {period: (batch, volume) for period, batch, volume in zip(*state.get)} if state.exists else {}
+    listed = (zip(*(part[name].tolist() for name in ("batch", "period", "volume"))) for part in changes)
+    for batch, period, change in sorted(chain.from_iterable(listed)):
+        last_batch, volume = months.get(period, (-1, 0.0))
+        if batch > last_batch:
+            months[period] = batch, volume + change
+    batches, volumes = map(list, zip(*months.values()))
+    state.update((list(months), batches, volumes))
+    deviation = np.std(volumes, ddof=1) if len(volumes) > 1 else 0.0
+    figures = {"periods": len(volumes), "mean_volume": np.mean(volumes), "max_volume": max(volumes)}
+    yield pd.DataFrame({"outlet_id": key, **figures, "deviation": deviation})
 
 
 def upload_monitor(stream: DataFrame, folder: Lake) -> LiveTable:

@@ -1,15 +1,9 @@
 """Work on a few sales months reads only those. The other months' files are spoiled on purpose to prove it."""
 
-from datetime import datetime
 from pathlib import Path
 
-import pytest
-
-from headroom.config import Config
-from headroom.jobs import streams
 from headroom.sources.storage import Lake, literal_table
 from headroom.sources.versioned import UpsertTable, summed
-from tests.support import write_rows, write_tables
 
 SCHEMA = "item string, yr int, mon int, amount bigint"
 KEY = ["item", "yr", "mon"]
@@ -60,27 +54,3 @@ def test_superseded_versions_serve_neither_a_reader_nor_a_replay(spark, tmp_path
         spoil(folder, 3)
     table.upsert(4, literal_table(spark, ROWS[:1], SCHEMA))
     assert table.current().collect() == [("a", 2025, 3, 5)]
-
-
-def test_the_flatline_watch_needs_other_months_only_when_the_best_one_shrinks(spark, tmp_path, no_broadcasts):
-    raw = write_tables(tmp_path / "raw", {"outlet_master": [(1, "OUT_00001", "Small", 1, "Kiosk")]})
-
-    def upload(name, liters_by_month):
-        lines = [
-            ("OUT_00001", 2025, month, "DIST_W_01", "SKU_01", liters, 10 * liters, datetime(2025, 9, 1))
-            for month, liters in liters_by_month.items()
-        ]
-        write_rows(f"{raw}/transactions_history.parquet/{name}.parquet", "transactions_history", lines)
-
-    def figures():
-        (row,) = streams.stream_flatline_watch(spark, Config(raw, str(tmp_path / "lake"))).collect()
-        return row[1:]
-
-    upload("sales", {1: 30.0, 2: 50.0, 3: 90.0})
-    upload("returns", {3: -50.0})
-    assert figures() == (3, 40, 50, 0.25, False)
-
-    # One month grows and another shrinks, but the best one, February, is not needed for that.
-    spoil(tmp_path / "lake", 2)
-    upload("late", {1: 20.0, 3: -5.0})
-    assert figures() == (3, 45, 50, pytest.approx(75**0.5 / 45), True)

@@ -1,7 +1,7 @@
 """Streams end at the batch result although files arrive out of order, in several runs, and a batch dies halfway."""
 
 from dataclasses import replace
-from pathlib import Path
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +10,10 @@ from headroom.config import Config
 from headroom.jobs import streams
 from headroom.plans.cleaning import sales_lines
 from headroom.sources.storage import Lake
+from headroom.sources.versioned import UpsertTable
 from headroom.streaming.places import quarantined_places
 from headroom.streaming.runner import LiveTable
-from headroom.streaming.sales import earlier_lines, quarantined_lines
+from headroom.streaming.sales import quarantined_lines, seen_lines
 from tests.awkward import awkward_tables
 from tests.support import assert_as_specified, assert_same_rows, rows_of, specified, write_rows, write_tables
 
@@ -51,13 +52,9 @@ def test_netting_and_its_quarantine(spark, run_with_a_crash):
     assert rejected.versions() == [0, 1, 2]
     assert_as_specified(rejected.read().drop("version"), "quarantine_transactions", config.raw_dir)
 
-    # With every other month's files spoiled on purpose, a batch of March lines still finds its earlier ones.
-    for file in Path(config.lake_dir).glob("live/netting/seen/*/*/*/*.parquet"):
-        if file.parent.name != "period_mon=3":
-            file.write_bytes(b"spoiled")
-    march = sales_lines(spark.read.parquet(f"{config.raw_dir}/transactions_history.parquet")).where("mon = 3")
-    found = earlier_lines(Lake(spark, f"{config.lake_dir}/live/netting"), 3, march)
-    assert len(found.collect()) == march.distinct().count() > 0
+    lines = sales_lines(spark.read.parquet(f"{config.raw_dir}/transactions_history.parquet")).distinct()
+    found = seen_lines(Lake(spark, f"{config.lake_dir}/live/netting")).known(lines, before=3)
+    assert len(found.collect()) == lines.count() > 0
 
 
 @pytest.mark.parametrize(
@@ -92,3 +89,31 @@ def test_a_folder_of_one_file_comes_in_batches_and_may_grow_but_not_change(spark
     assert_as_specified(deliver("second", rows[500:]), "stream_upload_monitor", config.raw_dir)
     with pytest.raises(RuntimeError, match="has changed"):
         deliver("first file", rows)
+
+
+def test_a_return_that_lowers_a_best_month_needs_only_that_outlets_state(spark, tmp_path, monkeypatch):
+    master = [(number, f"OUT_0000{number}", "Small", 1, "Kiosk") for number in (1, 2)]
+    config = Config(write_tables(tmp_path / "raw", {"outlet_master": master}), str(tmp_path / "lake"))
+    upsert = UpsertTable.upsert
+
+    def upload(name, *sales):
+        arrival = datetime(2025, 9, 1)
+        lines = [(outlet, 2025, mon, "DIST_W_01", "SKU_01", liters, 1.0, arrival) for outlet, mon, liters in sales]
+        write_rows(f"{config.raw_dir}/transactions_history.parquet/{name}.parquet", "transactions_history", lines)
+
+    def upsert_then_die(table, version, rows):
+        upsert(table, version, rows)
+        raise ConnectionError("lost after the state was revised")
+
+    upload("sales", ("OUT_00001", 1, 30.0), ("OUT_00001", 2, 50.0), ("OUT_00001", 3, 90.0), ("OUT_00002", 1, 7.0))
+    streams.stream_flatline_watch(spark, config)
+    # The months that were logged so far are spoiled on purpose, so only the state can tell that February is next best.
+    for file in tmp_path.glob("lake/live/flatlines/month_changes/*/*.parquet"):
+        file.write_bytes(b"spoiled")
+    upload("returns", ("OUT_00001", 3, -50.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after"):
+        patch.setattr(UpsertTable, "upsert", upsert_then_die)
+        streams.stream_flatline_watch(spark, config)
+    figures = sorted(streams.stream_flatline_watch(spark, config).collect())
+    assert figures == [("OUT_00001", 3, 40, 50, 0.25, False), ("OUT_00002", 1, 7, 7, 0, True)]
+    assert spark.read.parquet(f"{config.lake_dir}/live/flatlines/figures/version=1").collect() == figures[:1]
