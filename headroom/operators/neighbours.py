@@ -1,10 +1,11 @@
 """Exact summaries of the places around each site, without ever listing the site-place pairs.
 
 Where points crowd, the number of pairs grows with the square of the data. So sites and places are each packed into
-blocks of a fixed number of nearby points, and Spark pairs blocks by their bounding boxes. A block of places that is out
-of reach is dropped. One that lies wholly inside a counting radius, and too far away to hold anyone's nearest places,
-travels as a single weighted point. The remaining blocks stream past their block of sites in a task that keeps only
-running totals, so neither a crowded city centre nor thousands of points on one spot can overload it.
+blocks of a few nearby points, and the blocks of places into a tree of bounding boxes, which all blocks of sites descend
+side by side. At each level a block of sites takes the boxes nearest first, and adds up their places until all its sites
+surely have enough: that is its horizon. A box that is out of reach is dropped. One that lies beyond the horizon and
+wholly inside a counting radius adds only to a count. The others are opened. The blocks that remain stream past their
+block of sites in a task that keeps only running totals, so no crowd can overload it.
 """
 
 from __future__ import annotations
@@ -12,22 +13,29 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.curves import CURVE_CELLS, hilbert_position
 from headroom.operators.skew import skew_safe_join
+from headroom.operators.spacing import CELL, in_cell
 from headroom.session import side_by_side, task_count
 from headroom.sources.storage import materialize
 
 Decay = Callable[[np.ndarray], np.ndarray]
 
+_TILE = ["tile_x", "tile_y"]
+_BOX = ["min(x) AS x0", "max(x) AS x1", "min(y) AS y0", "max(y) AS y1"]
+_HULL = ["min(x0) AS x0", "max(x1) AS x1", "min(y0) AS y0", "max(y1) AS y1"]
 _TILE_IN_RADII = 16
-_CURVE_STEPS = 2**16
+_CELLS_PER_RADIUS = 8
 _SITE_BLOCKS_PER_TASK = 256
 _PLACE_BLOCKS_PER_TASK = 4096
 _PLACES_PER_MATRIX = 512
@@ -44,10 +52,10 @@ class Measure:
     sql_type: ClassVar[str] = "double"
 
     def needs_points(self) -> str:
-        """SQL for when a block of places must be seen point by point.
+        """SQL for when a box of places must be seen point by point.
 
-        All its distances to the block of sites lie between ``near`` and ``far``, and every site has enough places of
-        this kind within ``horizon``.
+        All its distances to the block of sites lie between ``near`` and ``far``, and every site has k places of this
+        kind within ``horizon_k``.
         """
         raise NotImplementedError
 
@@ -99,7 +107,7 @@ class NearestSum(Measure):
     nearest: int
 
     def needs_points(self) -> str:
-        return f"near < {self.radius} AND near <= horizon"
+        return f"near < {self.radius} AND near <= horizon_{self.nearest}"
 
     def start(self, sites: int) -> np.ndarray:
         return np.empty((sites, 0))
@@ -115,42 +123,31 @@ class NearestSum(Measure):
 
 
 def summarise_neighbours(
-    sites: DataFrame, site_id: str, places: DataFrame, measures: Sequence[Measure], block_size: int = 128
+    sites: DataFrame,
+    site_id: str,
+    places: DataFrame,
+    measures: Sequence[Measure],
+    block_size: int = 128,
+    fan_out: int = 16,
 ) -> DataFrame:
     """One row per site, with ``site_id`` and a column per measure.
 
     Sites have a unique ``site_id`` and finite ``x`` and ``y``. Places have ``x``, ``y``, an integer ``kind`` and, for
     ``MassWithin``, a ``mass``.
     """
-    spark = sites.sparkSession
-    reach = max(measure.radius for measure in measures)
-    tile = reach * _TILE_IN_RADII
-    mass = F.sum("mass") if "mass" in places.columns else F.lit(0.0)
-    spots = (
-        places.where("abs(x) + abs(y) < double('infinity')")
-        .groupBy("kind", "x", "y")
-        .agg(F.count("*").cast("double").alias("copies"), mass.alias("mass"))
-    )
-    site_blocks, place_blocks = side_by_side(
-        spark,
-        lambda: _pack(sites.select(site_id, "x", "y"), [], tile, block_size),
-        lambda: _pack(spots, ["kind"], tile, block_size, "sum(copies) AS copies"),
-    )
-
-    pairs = _pair_blocks(site_blocks.drop("points"), place_blocks.drop("points"), tile, reach, measures)
+    sites = sites.select(site_id, "x", "y")
+    site_blocks, place_blocks, pairs = pair_blocks(sites, places, measures, block_size, fan_out)
     hosts = site_blocks.select("block", F.col("points").alias("sites"))
     # Sums over all places in reach have no horizon, so in a crowd several tasks each add up a share of them.
     adds_up = not any(isinstance(measure, NearestSum) for measure in measures)
     in_shares = adds_up and place_blocks.count() > _PLACE_BLOCKS_PER_TASK
     if in_shares:
         hosts, pairs = _shared_out(hosts, pairs)
-    collapsed = F.array(F.col("points")[0].withField("copies", F.col("copies")))
-    deliveries = pairs.join(place_blocks.withColumnRenamed("block", "place_block"), "place_block").select(
-        "block", F.when(F.col("needs_points"), F.col("points")).otherwise(collapsed).alias("places")
-    )
+    opened = pairs.join(place_blocks.selectExpr("block AS place_block", "points"), "place_block", "left")
+    deliveries = opened.selectExpr("block", "coalesce(points, array(lump)) AS places")
     stream = (
         hosts.unionByName(deliveries, allowMissingColumns=True)
-        .repartition(task_count(spark), "block")
+        .repartition(task_count(sites.sparkSession), "block")
         .sortWithinPartitions("block", F.isnull("sites"))
     )
     columns = [f"`{site_id}` {dict(sites.dtypes)[site_id]}", *(f"`{m.name}` {m.sql_type}" for m in measures)]
@@ -158,6 +155,70 @@ def summarise_neighbours(
     return folded.groupBy(site_id).agg(*(F.sum(f"`{m.name}`").alias(m.name) for m in measures)) if in_shares else folded
 
 
+def pair_blocks(
+    sites: DataFrame, places: DataFrame, measures: Sequence[Measure], block_size: int = 128, fan_out: int = 16
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The blocks of sites, the blocks of places, and what each ``block`` of sites has to see.
+
+    That is either a ``place_block`` or, under a negative such number, a ``lump``: one weighted point that stands for
+    all its places of a kind that only need counting within some radius.
+    """
+    reach = max(measure.radius for measure in measures)
+    tile = reach * _TILE_IN_RADII
+    # Small blocks hug a horizon or the rim of a circle more closely. A sum of masses needs the whole circle anyway.
+    leaf_size = block_size if any(isinstance(measure, MassWithin) for measure in measures) else -(-block_size // 4)
+    mass = F.sum("mass") if "mass" in places.columns else F.lit(0.0)
+    spots = (
+        places.where("abs(x) + abs(y) < double('infinity')")
+        .groupBy("kind", "x", "y")
+        .agg(F.count("*").cast("double").alias("copies"), mass.alias("mass"))
+    )
+    site_blocks, (place_blocks, levels) = side_by_side(
+        sites.sparkSession,
+        lambda: _pack(sites, [], tile, block_size),
+        lambda: _with_tree(_pack(spots, ["kind"], tile, leaf_size, "sum(copies) AS copies"), leaf_size, fan_out),
+    )
+    seekers = site_blocks.drop("points")
+    for axis in "xy":
+        touched = f"sequence(floor(({axis}0 - {reach} - 1) / {tile}), floor(({axis}1 + {reach} + 1) / {tile}))"
+        seekers = seekers.withColumn(f"tile_{axis}", F.explode(F.expr(touched)))
+    met, settled = skew_safe_join(seekers, levels.pop(), _TILE, "block", _SITE_BLOCKS_PER_TASK), []
+    while levels:
+        judged = materialize(_judged(met, measures))
+        settled.append(judged.where("NOT needs_points"))
+        opened = judged.where("needs_points").selectExpr(*seekers.columns, "kind", "run AS parent")
+        met = skew_safe_join(opened, levels.pop(), ["kind", *_TILE, "parent"], "block")
+    return site_blocks, place_blocks, _lumped(reduce(DataFrame.unionByName, settled, _judged(met, measures)), measures)
+
+
+def with_mass_bounds(
+    sites: DataFrame, site_id: str, places: DataFrame, radius: float, decay: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``least_mass`` and ``most_mass``, which enclose a site's ``MassWithin``, and its ``most_neighbours``.
+
+    ``decay`` must be positive and never rise. Sites and places are each merged by map cell first, and a cell meets only
+    the few hundred around it, however many points they hold.
+    """
+    side, box = radius / _CELLS_PER_RADIUS, [F.expr(corner) for corner in _BOX]
+    masses = map(F.expr, ("sum(greatest(mass, 0)) AS gain", "sum(least(mass, 0)) AS loss", "count(*) AS places"))
+    cells = in_cell(places.where("abs(x) + abs(y) < 1e15"), side).groupBy(*CELL).agg(*box, *masses)
+    others = cells.selectExpr("cell_x AS to_x", "cell_y AS to_y", "gain", "loss", "places", "(x0, x1, y0, y1) AS p")
+    around = in_cell(sites, side).groupBy(*CELL).agg(*box)
+    for axis in "xy":
+        steps = f"sequence(cell_{axis} - {_CELLS_PER_RADIUS}, cell_{axis} + {_CELLS_PER_RADIUS})"
+        around = around.withColumn(f"to_{axis}", F.explode(F.expr(steps)))
+    pairs = _with_distances(around.join(others, ["to_x", "to_y"])).where(F.col("near") <= radius)
+    # The margin covers the rounding of an exact sum that is taken in another order.
+    most = decay(F.col("near")) * (1 + 1e-9)
+    least = F.when(F.col("far") <= radius, decay(F.col("far")) * (1 - 1e-9)).otherwise(0)
+    bounds = pairs.groupBy(*CELL).agg(
+        F.sum(F.col("gain") * least + F.col("loss") * most).alias("least_mass"),
+        F.sum(F.col("gain") * most + F.col("loss") * least).alias("most_mass"),
+        F.sum("places").alias("most_neighbours"),
+    )
+    return skew_safe_join(in_cell(sites, side), materialize(bounds), CELL, site_id).drop(*CELL)
+
+
 def _shared_out(hosts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each block of sites once per share of its blocks of places, every share under a ``block`` number of its own."""
     turn = F.row_number().over(Window.partitionBy("block").orderBy("place_block")) - 1
@@ -166,21 +227,18 @@ def _shared_out(hosts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFram
     shares = materialize(listed.withColumn("number", F.monotonically_increasing_id()))
     return (
         hosts.join(shares, "block").selectExpr("number AS block", "sites"),
-        dealt.join(shares, ["block", "share"]).selectExpr("number AS block", "place_block", "needs_points"),
+        dealt.join(shares, ["block", "share"]).selectExpr("number AS block", "place_block", "lump"),
     )
 
 
 def _pack(points: DataFrame, keys: Sequence[str], tile: float, block_size: int, *totals: str) -> DataFrame:
-    """Blocks of at most ``block_size`` points of one key and map tile, cut along a Z-order curve, with their boxes."""
-    steps = [f"pmod(floor({axis} / {tile / _CURVE_STEPS!r}D), {_CURVE_STEPS})" for axis in "xy"]
-    # Reading a number's binary digits in base 4 spreads its bits apart, ready to be interleaved with another's.
-    spread_x, spread_y = (f"bigint(conv(bin({step}), 4, 10))" for step in steps)
-    located = points.selectExpr(
-        "*", f"floor(x / {tile}) AS tile_x", f"floor(y / {tile}) AS tile_y", f"{spread_x} + 2 * {spread_y} AS curve"
-    )
+    """Blocks of at most ``block_size`` points of one key and map tile, cut along a Hilbert curve, with their boxes."""
+    curve = hilbert_position(*(F.floor(F.col(axis) / (tile / CURVE_CELLS)) for axis in "xy"))
+    tiles = (F.floor(F.col(axis) / tile).alias(f"tile_{axis}") for axis in "xy")
+    located = points.select("*", *tiles, curve.alias("curve"))
     order = [*keys, "tile_x", "tile_y", "curve", *points.columns]
     ordered = located.repartitionByRange(*order).sortWithinPartitions(*order)
-    summary = ["min(serial) AS block", "min(x) AS x0", "max(x) AS x1", "min(y) AS y0", "max(y) AS y1", *totals]
+    summary = ["min(serial) AS block", *_BOX, *totals]
     return materialize(
         ordered.withColumn("serial", F.monotonically_increasing_id())
         .groupBy(*keys, "tile_x", "tile_y", F.expr(f"serial DIV {block_size} AS run"))
@@ -189,30 +247,55 @@ def _pack(points: DataFrame, keys: Sequence[str], tile: float, block_size: int,
     )
 
 
-def _pair_blocks(
-    sites: DataFrame, places: DataFrame, tile: float, reach: float, measures: Sequence[Measure]
-) -> DataFrame:
-    """``block, place_block, needs_points`` for the pairs of blocks that some measure cares about."""
-    for axis in "xy":
-        touched = f"sequence(floor(({axis}0 - {reach} - 1) / {tile}), floor(({axis}1 + {reach} + 1) / {tile}))"
-        sites = sites.withColumn(f"tile_{axis}", F.explode(F.expr(touched)))
-    boxes = places.selectExpr("tile_x", "tile_y", "kind", "copies", "block AS place_block", "(x0, x1, y0, y1) AS p")
+def _with_tree(blocks: DataFrame, block_size: int, fan_out: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The blocks, and their boxes level by level, up to one that has few in every tile and kind."""
+    widest = blocks.groupBy("kind", *_TILE).count().agg(F.max("count")).first()[0] or 0
+    levels = [blocks.drop("points").withColumn("run", F.expr(f"block DIV {block_size}"))]
+    while widest > 2 * fan_out ** len(levels):
+        parents = levels[-1].groupBy("kind", *_TILE, F.expr(f"run DIV {fan_out} AS run"))
+        levels.append(materialize(parents.agg(*map(F.expr, ["min(block) AS block", "sum(copies) AS copies", *_HULL]))))
+    described = ["kind", *_TILE, "run", f"run DIV {fan_out} AS parent", "copies", "block AS place_block"]
+    return blocks, [level.selectExpr(*described, "(x0, x1, y0, y1) AS p") for level in levels]
+
+
+def _with_distances(pairs: DataFrame) -> DataFrame:
+    """Add ``near`` and ``far``, the least and the greatest distance between a row's own box and the box ``p``."""
     gaps = (f"greatest(0, {axis}0 - p.{axis}1, p.{axis}0 - {axis}1)" for axis in "xy")
     spans = (f"greatest({axis}1 - p.{axis}0, p.{axis}1 - {axis}0)" for axis in "xy")
     near, far = ("sqrt({0} * {0} + {1} * {1})".format(*sides) for sides in (gaps, spans))
-    pairs = (
-        skew_safe_join(sites, boxes, ["tile_x", "tile_y"], "block", _SITE_BLOCKS_PER_TASK)
-        .selectExpr("block", "place_block", "kind", "copies", f"{near} AS near", f"{far} AS far")
-        .where(f"near <= {reach}")
-    )
-    enough = max((measure.nearest for measure in measures if isinstance(measure, NearestSum)), default=0)
-    if enough:
-        surely_enough = F.expr(f"min(IF(copies >= {enough}, far, {reach}))")
-        pairs = pairs.withColumn("horizon", surely_enough.over(Window.partitionBy("block", "kind")))
-    needs_points = " OR ".join(dict.fromkeys(f"({measure.needs_points()})" for measure in measures))
-    counted = max((measure.radius for measure in measures if isinstance(measure, CountWithin)), default=-1)
-    marked = pairs.withColumn("needs_points", F.expr(needs_points))
-    return marked.where(f"needs_points OR far <= {counted}").select("block", "place_block", "needs_points")
+    return pairs.selectExpr("*", f"{near} AS near", f"{far} AS far")
+
+
+def _judged(pairs: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """The pairs of a block of sites and a box of places that matter, and whether some measure ``needs_points``."""
+    pairs = _with_distances(pairs).where(f"near <= {max(measure.radius for measure in measures)}")
+    nearest_first = Window.partitionBy("block", "kind").orderBy("far")
+    all_boxes = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    horizons = {
+        f"horizon_{enough}": F.expr(f"min(IF(so_far >= {enough}, far, double('infinity')))").over(all_boxes)
+        for enough in {measure.nearest for measure in measures if isinstance(measure, NearestSum)}
+    }
+    if horizons:
+        pairs = pairs.withColumn("so_far", F.sum("copies").over(nearest_first)).withColumns(horizons)
+    kinds_by_need = defaultdict(set)
+    for measure in measures:
+        kinds_by_need[measure.needs_points()].update(measure.kinds)
+    needs = (F.col("kind").isin(sorted(kinds)) & F.expr(need) for need, kinds in kinds_by_need.items())
+    marked = pairs.withColumn("needs_points", reduce(or_, needs)).drop("so_far", *horizons)
+    return marked.where(f"needs_points OR far <= {max(_counting_radii(measures), default=-1)}")
+
+
+def _lumped(pairs: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Boxes inside the same counting radii look alike to all sites of a block, as does any of their corners."""
+    band = " + ".join(["0", *(f"int(far <= {radius})" for radius in _counting_radii(measures))])
+    keys = "IF(needs_points, place_block, -1 - block) AS place_block", f"{band} AS band"
+    totals = "min_by(p.x0, place_block) AS x", "min_by(p.y0, place_block) AS y", "sum(copies) AS copies"
+    merged = pairs.groupBy("block", "kind", *map(F.expr, keys)).agg(*map(F.expr, totals))
+    return merged.selectExpr("block", "place_block", "(kind, x, y, copies, 0D AS mass) AS lump")
+
+
+def _counting_radii(measures: Sequence[Measure]) -> set[float]:
+    return {measure.radius for measure in measures if isinstance(measure, CountWithin)}
 
 
 def _fold_blocks(

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from headroom.operators.skew import skew_safe_join
 from headroom.session import task_count
 from headroom.sources.storage import materialize
 
-_CELL = ["cell_x", "cell_y"]
+CELL = ["cell_x", "cell_y"]
 _DISTANCE = "sqrt((x - other.x) * (x - other.x) + (y - other.y) * (y - other.y))"
 # A task's output grows with the product of its two sides, so it gets few left points of any one cell.
 _POINTS_PER_TASK = 2000
@@ -40,7 +41,7 @@ def close_pairs(points: DataFrame, radius: float, point_id: str) -> DataFrame:
     A cell meets only itself and the four of its neighbours that come after it.
     """
     ahead = "inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))) AS (east, north)"
-    packed = _in_cell(points, radius).select(F.struct(*points.columns).alias("other"), *_CELL, F.expr(ahead))
+    packed = in_cell(points, radius).select(F.struct(*points.columns).alias("other"), *CELL, F.expr(ahead))
     others = packed.selectExpr("other", "cell_x + east AS cell_x", "cell_y + north AS cell_y", "east", "north")
     pairs = _pairs(points, others, radius, point_id)
     return pairs.where(f"east <> 0 OR north <> 0 OR {point_id} < other.{point_id}").drop("east", "north")
@@ -49,14 +50,51 @@ def close_pairs(points: DataFrame, radius: float, point_id: str) -> DataFrame:
 def in_cells_near(points: DataFrame, others: DataFrame, radius: float) -> DataFrame:
     """All points that have one of the ``others`` within ``radius``, and some that are a little further from them."""
     # Positions far beyond any map have no cell number.
-    touched = _around_cell(others.where("abs(x) + abs(y) < 1e15"), radius).select(*_CELL).distinct()
-    return _in_cell(points, radius).join(touched, _CELL, "left_semi").drop(*_CELL)
+    touched = _around_cell(others.where("abs(x) + abs(y) < 1e15"), radius).select(*CELL).distinct()
+    return in_cell(points, radius).join(touched, CELL, "left_semi").drop(*CELL)
+
+
+def in_cell(points: DataFrame, radius: float) -> DataFrame:
+    """Add ``cell_x`` and ``cell_y``, on a grid where points within ``radius`` of each other are in adjacent cells."""
+    # Cells are a hair wider than the radius, so that rounding never puts two close points two cells apart.
+    side = radius * (1 + 1e-9)
+    return points.selectExpr("*", f"floor(x / {side!r}D) AS cell_x", f"floor(y / {side!r}D) AS cell_y")
+
+
+def with_components(points: DataFrame, radius: float, point_id: str) -> DataFrame:
+    """Add ``component``: the least id that steps of at most ``radius`` lead to.
+
+    Every task reduces its close pairs to a forest, and one joins the forests. So this is for a bounded shortlist.
+    """
+    pairs = close_pairs(points.select(point_id, "x", "y"), radius, point_id)
+    edges = pairs.select(point_id, F.col("other")[point_id].alias("component"))
+    forest = edges.mapInPandas(_forest, edges.schema).repartition(1).mapInPandas(_forest, edges.schema)
+    return points.join(forest, point_id, "left").withColumn("component", F.coalesce("component", point_id))
+
+
+def component_labels(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For each numbered node, the least one that the edges, rows of two nodes, connect it to."""
+    labels = np.arange(nodes)
+    while True:
+        ends, hooked = labels[edges], labels[labels]
+        np.minimum.at(hooked, ends.max(axis=1), ends.min(axis=1))
+        if (hooked == labels).all():
+            return labels
+        labels = hooked
+
+
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    stars = []
+    for batch in batches:
+        numbers, ids = pd.factorize(pd.concat([*stars, batch]).to_numpy().ravel(), sort=True)
+        stars = [pd.DataFrame(dict(zip(batch.columns, (ids, ids[component_labels(numbers.reshape(-1, 2), len(ids))]))))]
+    yield from stars
 
 
 def _pairs(left: DataFrame, others: DataFrame, radius: float, left_id: str) -> DataFrame:
-    spread = _in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
-    near = skew_safe_join(spread, others, _CELL, left_id, _POINTS_PER_TASK)
-    return near.withColumn("distance", F.expr(_DISTANCE)).where(F.col("distance") <= radius).drop(*_CELL)
+    spread = in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
+    near = skew_safe_join(spread, others, CELL, left_id, _POINTS_PER_TASK)
+    return near.withColumn("distance", F.expr(_DISTANCE)).where(F.col("distance") <= radius).drop(*CELL)
 
 
 def keep_spaced(
@@ -88,7 +126,7 @@ def keep_spaced(
 
     kept = []
     while True:
-        leaders = materialize(first_per_group(_in_cell(points, radius), [*pools, *_CELL], order, leaders_per_cell + 1))
+        leaders = materialize(first_per_group(in_cell(points, radius), [*pools, *CELL], order, leaders_per_cell + 1))
         side = _tile_side(leaders, tiles, tile_cells, points_per_tile)
         tiled = _in_tiles(leaders, side).repartition(task_count(points.sparkSession), *tiles)
         survivors = materialize(tiled.groupBy(*tiles).applyInPandas(walk, schema))
@@ -113,7 +151,7 @@ def _walk_tile(tile: pd.DataFrame, radius: float, leaders_per_cell: int) -> pd.D
     """The tile's own points that are surely kept (``is_settled``) or still open; the blocked ones are left out."""
     kept, unsure, cut_short = defaultdict(list), defaultdict(list), set()
     verdicts = []
-    for x, y, cell_x, cell_y, position, outside in tile[["x", "y", *_CELL, "position", "outside"]].itertuples(False):
+    for x, y, cell_x, cell_y, position, outside in tile[["x", "y", *CELL, "position", "outside"]].itertuples(False):
         around = [(cell_x + i, cell_y + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
         if position > leaders_per_cell:
             # This point stands for the rest of its cell, any of which might block a later point nearby.
@@ -136,16 +174,10 @@ def _any_near(by_cell: dict, cells: list[tuple[int, int]], x: float, y: float, r
     return any(math.sqrt((x - ox) * (x - ox) + (y - oy) * (y - oy)) <= radius for ox, oy in others)
 
 
-def _in_cell(points: DataFrame, radius: float) -> DataFrame:
-    # Cells are a hair wider than the radius, so that rounding never puts two close points two cells apart.
-    side = radius * (1 + 1e-9)
-    return points.selectExpr("*", f"floor(x / {side!r}D) AS cell_x", f"floor(y / {side!r}D) AS cell_y")
-
-
 def _around_cell(points: DataFrame, radius: float) -> DataFrame:
     """Each point, as the struct ``other``, once for its own cell and once for each of the eight around it."""
-    packed = _in_cell(points, radius).select(F.struct(*points.columns).alias("other"), *_CELL)
-    for axis in _CELL:
+    packed = in_cell(points, radius).select(F.struct(*points.columns).alias("other"), *CELL)
+    for axis in CELL:
         packed = packed.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
     return packed
 
@@ -167,7 +199,7 @@ def _beyond(
     The others are spaced, so a cell has only some twenty around it. A crowded cell's points are shared among tasks.
     """
     placed = _around_cell(others, radius).withColumns({pool: F.col("other")[pool] for pool in pools})
-    near = placed.groupBy(*pools, *_CELL).agg(F.expr("collect_list((other.x, other.y)) AS _near"))
-    paired = skew_safe_join(_in_cell(points, radius), near, [*pools, *_CELL], ", ".join(order), how="left")
+    near = placed.groupBy(*pools, *CELL).agg(F.expr("collect_list((other.x, other.y)) AS _near"))
+    paired = skew_safe_join(in_cell(points, radius), near, [*pools, *CELL], ", ".join(order), how="left")
     blocked = F.expr(f"exists(_near, other -> {_DISTANCE} <= {radius!r}D)")
     return paired.where(~blocked.eqNullSafe(True)).select(points.columns)

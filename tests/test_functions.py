@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
+from headroom.functions.curves import hilbert_position
 from headroom.functions.geo import NATIONAL_GRID, WGS84, Ellipsoid, MercatorGrid, with_grid_position, wkb_point
 from headroom.functions.records import with_record
 from headroom.functions.scalars import weekend_days
@@ -92,3 +93,9 @@ def test_grid_reproduces_a_known_utm_position(spark):
     points = literal_table(spark, [(0.0, 0.0), (45.0, 3.0)], "latitude double, longitude double")
     equator, meridian = with_grid_position(points, zone_31).collect()
     assert (equator.x, meridian.y) == pytest.approx((166021.443, 4982950.400), abs=1e-3)
+
+
+def test_the_hilbert_curve_visits_each_cell_of_a_square_once_and_never_jumps(spark):
+    cells = spark.range(64 * 64).selectExpr("id % 64 + 41984 AS x", "id DIV 64 + 12288 AS y")
+    path = sorted(cells.select(hilbert_position("x", "y"), "x", "y").collect())
+    assert {(b[0] - a[0], abs(b.x - a.x) + abs(b.y - a.y)) for a, b in zip(path, path[1:])} == {(1, 1)}

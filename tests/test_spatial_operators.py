@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from headroom.operators import neighbours, spacing
-from headroom.operators.neighbours import CountWithin, MassWithin, NearestSum, summarise_neighbours
+from headroom.operators.neighbours import CountWithin, MassWithin, NearestSum, pair_blocks, summarise_neighbours
 from headroom.operators.skew import skew_safe_join
 from headroom.operators.spacing import close_pairs, keep_spaced, pairs_within
 from headroom.sources.storage import literal_table
@@ -55,6 +55,18 @@ def test_neighbour_summaries_are_exact(spark, no_broadcasts, with_mass):
         assert result["mass"].to_numpy() == pytest.approx((np.sqrt(apart) * (apart <= 100)) @ (masses * (kinds == 2)))
 
 
+def test_the_places_that_a_site_sees_grow_far_more_slowly_than_their_density(spark):
+    def blocks_seen(count, measure):
+        places = spark.range(count).selectExpr("0 AS kind", "rand(1) * 1000 AS x", "rand(2) * 1000 AS y")
+        site = point_table(spark, np.array([[500.0, 500.0]]))
+        return pair_blocks(site, places, [measure])[2].count()
+
+    # No single block has fifty places, so only their cumulative count gives a horizon. 3,000 blocks are in reach.
+    nearest, counted = NearestSum("pull", [0], 400, np.sqrt, 50), CountWithin("near", [0], 400)
+    assert blocks_seen(200_000, nearest) < 20
+    assert blocks_seen(200_000, counted) < 5 * blocks_seen(20_000, counted)
+
+
 def test_sums_over_a_crowd_are_the_same_when_tasks_share_them(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_PLACE_BLOCKS_PER_TASK", 5)
     sites, places = scatter(1, 300), scatter(2, 900)
