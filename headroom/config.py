@@ -129,8 +129,10 @@ class BudgetRules:
     dominance_min_distance: float = 50.0
     goldmine_weight: float = 1.2
     revenue_per_liter: float = 250.0
-    # The effort spent on a plan that prices alone cannot prove good. What stays unproven is reported with the plan.
-    max_branches: int = 200
+    # How often the search for a plan may be widened until it is proven good. What stays unproven is reported with it.
+    search_widenings: int = 2
+    # So few candidates are quicker to score all exactly than to bound first. The plans are the same either way.
+    score_all_up_to: int = 50_000
 
     def __post_init__(self) -> None:
         if not 0 < self.promotion.cost < self.refurbishment.cost < self.new_cooler.cost or self.promotion.minimum:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from headroom.config import BudgetRules
 from headroom.market import Source, open_market
 from headroom.operators.spaced_knapsack import GOOD_ENOUGH
-from headroom.plans import allocation, spend_reports
+from headroom.plans import allocation, scoring, spend_reports
 from headroom.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -39,6 +39,13 @@ def candidate_strategic_scores(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def candidate_score_bounds(spark: SparkSession, source: Source) -> DataFrame:
+    """The least and the most that each candidate can score, without looking at any pair of outlets."""
+    market = open_market(spark, source)
+    bounded = scoring.bound_candidates(market.priced_outlets, market.config.spend)
+    return bounded.select("outlet_id", "volume_lift", "most_neighbours", "least_score", "most_score")
+
+
 def spaced_candidate_selection(spark: SparkSession, source: Source) -> DataFrame:
     """The candidates ranked by score per cost; each is kept unless a better kept one, ``blocked_by``, is too close."""
     market = open_market(spark, source)
@@ -65,7 +72,7 @@ def allocate_trade_spend(spark: SparkSession, source: Source, predictions_csv: s
         spark,
         lambda: market.lake.write_csv(ALLOCATIONS, plan.select("outlet_id", "trade_spend")),
         lambda: _log_plan(plan, market.config.spend),
-        lambda: _log_proof(market.lake.write(REPORT, spend_reports.plan_report(plan)).first()),
+        lambda: _log_proof(market.lake.write(REPORT, spend_reports.plan_report(plan, market.config.spend)).first()),
     )
     return plan.select("outlet_id", "distributor_id", "trade_spend", "floors_met")
 
@@ -73,7 +80,7 @@ def allocate_trade_spend(spark: SparkSession, source: Source, predictions_csv: s
 def allocation_upper_bound(spark: SparkSession, source: Source) -> DataFrame:
     """One row with a score that no plan can exceed, and the share of it that the reproducible plan attains."""
     market = open_market(spark, source)
-    return allocation.score_bound(market.scored_candidates, market.plan, market.config.spend)
+    return allocation.score_bound(market.scores, market.plan, market.config.spend)
 
 
 def allocation_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,7 +127,7 @@ def _log_proof(report: Row) -> None:
     level = logging.INFO if report.proven_share >= GOOD_ENOUGH else logging.WARNING
     logger.log(level, "The plan is proven to reach %.1f%% of the best possible score", 100 * report.proven_share)
     if not (report.floors_met or report.floors_ruled_out):
-        logger.warning("No plan that meets the floors was found, but one may exist; raising max_branches may decide it")
+        logger.warning("No plan that meets the floors was found, but one may exist; try more search_widenings")
 
 
 def _log_plan(plan: DataFrame, rules: BudgetRules) -> None:

@@ -57,6 +57,17 @@ def funded_vs_unfunded(spark: SparkSession, source: Source) -> DataFrame:
     return spend_reports.funded_against_unfunded(open_market(spark, source).plan)
 
 
+def outlying_potential_outlets(
+    spark: SparkSession, source: Source, predictions_csv: str | None = None, allocations_csv: str | None = None
+) -> DataFrame:
+    """Every outlet of the plan, marked if its potential lies beyond the whiskers of the funded or the unfunded ones.
+
+    Potentials are the peer ceilings and the plan is the reproducible one, unless files with others are given.
+    """
+    market = open_market(spark, source).with_predictions(predictions_csv).with_allocations(allocations_csv)
+    return spend_reports.potential_outliers(market.plan)
+
+
 def goldmine_funding_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How the funded outlets divide between isolated goldmines and urban hubs."""
     return spend_reports.goldmine_mix(open_market(spark, source).plan)

@@ -28,8 +28,8 @@ def dashboard_refresh(
     """Publish the dashboard from the learned forecast and the optimised plan, and return its table of all outlets.
 
     The forecast and the plan are read from the lake. One that is absent is made first, and so is a plan that rests on
-    other potentials. The outlet table and eight reports replace those under ``dashboard/``. The filters narrow the
-    reports, but neither the plan nor the outlet table.
+    other rules, outlets or potentials. The outlet table and eight reports replace those under ``dashboard/``. The
+    filters narrow the reports, but neither the plan nor the outlet table.
     """
     market = _with_learned_plan(open_market(spark, source))
     lake, rules = market.lake, market.config.spend
@@ -99,9 +99,9 @@ def _with_learned_plan(market: Market) -> Market:
     if not (lake.has(potential.FORECAST) and exists(spark, predictions)):
         potential.forecast_outlet_potential(spark, market)
     learned = market.with_predictions(predictions)
-    (digest,) = learned.priced_outlets.agg(spend_reports.potentials_digest()).first()
+    (digest,) = learned.priced_outlets.agg(spend_reports.inputs_digest(market.config.spend)).first()
     is_stored = lake.has(budget_jobs.REPORT) and exists(spark, allocations)
-    if not (is_stored and lake.read(budget_jobs.REPORT).first().potentials_digest == digest):
+    if not (is_stored and lake.read(budget_jobs.REPORT).first().asDict().get("inputs_digest") == digest):
         budget_jobs.allocate_trade_spend(spark, learned)
     return learned.with_allocations(allocations)
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import Config
 from headroom.operators.checks import ParentKeys, clean_rows
-from headroom.plans import allocation, catchment, ceilings, cleaning, features, forecast, portfolio, serving
+from headroom.operators.estimates import Estimates
+from headroom.plans import allocation, catchment, ceilings, cleaning, features, forecast, portfolio, scoring, serving
 from headroom.plans.quarantine import Run
 from headroom.session import side_by_side
 from headroom.sources.exports import read_export_lines
 from headroom.sources.schemas import ALLOCATIONS_CSV, PANEL_KEY, PREDICTIONS_CSV, RAW_TABLES
-from headroom.sources.storage import Lake, exists, literal_table, materialize, read_csv, scratch_path
+from headroom.sources.storage import Lake, exists, literal_table, materialize, materialize_by, read_csv, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +62,8 @@ class Market:
 
     def raw(self, table: str) -> DataFrame:
         """A raw table under its declared schema. The places are optional, and count as empty when they are absent."""
+        if table in self.raw_overrides:
+            return self.raw_overrides[table]
         if table == "poi_raw" and not self.has_raw(table):
             logger.warning("Going on without points of interest: %s does not exist", self.raw_path(table))
             return literal_table(self.spark, [], RAW_TABLES[table])
@@ -72,6 +75,11 @@ class Market:
 
     # Bronze
 
+    @Derived
+    def raw_overrides(self) -> dict[str, DataFrame]:
+        """Tables that take the place of the stored raw ones, if any are given."""
+        return {}
+
     @Derived
     def export_lines(self) -> DataFrame:
         folder = self.config.exports_dir
@@ -186,11 +194,12 @@ class Market:
 
     @Derived
     def panel(self) -> DataFrame:
-        return materialize(features.month_panel(*self.together("sales", "range_gaps"), self.config.demand))
+        months = features.month_panel(*self.together("sales", "range_gaps"), self.config.demand)
+        return materialize_by(months, "outlet_id")
 
     @Derived
     def profiles(self) -> DataFrame:
-        return materialize(features.outlet_profiles(self.panel, self.master))
+        return materialize_by(features.outlet_profiles(self.panel, self.master), "outlet_id")
 
     @Derived
     def calendar(self) -> features.Calendar:
@@ -252,11 +261,18 @@ class Market:
 
     @Derived
     def scored_candidates(self) -> DataFrame:
-        return materialize(allocation.score_candidates(self.priced_outlets, self.config.spend))
+        return materialize(scoring.score_candidates(self.priced_outlets, self.config.spend))
+
+    @Derived
+    def scores(self) -> Estimates:
+        rules = self.config.spend
+        if self.priced_outlets.where("is_candidate").count() <= rules.score_all_up_to:
+            return scoring.known_scores(self.scored_candidates)
+        return scoring.estimated_scores(self.priced_outlets, rules)
 
     @Derived
     def spaced_candidates(self) -> DataFrame:
-        return allocation.thin_candidates(self.scored_candidates, self.config.spend)
+        return allocation.thin_candidates(self.scores, self.config.spend)
 
     @Derived
     def greedy_plan(self) -> DataFrame:
@@ -264,7 +280,7 @@ class Market:
 
     @Derived
     def optimised_plan(self) -> DataFrame:
-        return materialize(allocation.optimised_plan(self.priced_outlets, self.scored_candidates, self.config.spend))
+        return materialize(allocation.optimised_plan(self.priced_outlets, self.scores, self.config.spend))
 
     @Derived
     def plan(self) -> DataFrame:

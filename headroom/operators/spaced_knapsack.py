@@ -1,12 +1,12 @@
 """Choosing items under a budget and floors when no two chosen ones may be close to each other.
 
 Spacing is local, while the budget and the floors are global. So those few rules are given prices (Lagrangian
-relaxation), and at given prices all map tiles pack their own items side by side. Each pass over the tiles yields two
-things: well-spaced items, of which a plan only has to count off the best per group and price, and a value that no plan
-can exceed. The prices are revised until plan and bound are close, or the bound shows that no plan keeps the floors.
+relaxation), at which all conflict components pack their own items side by side. Each pass yields well-spaced items, of
+which a plan only has to count off the best per group and price, and a value that no plan can exceed. Where prices leave
+a gap, the components list their options, and these are combined.
 
-The problem is NP-hard, so prices cannot always close the gap. Tiles are then enlarged, and at last conflicts are
-branched on. Whatever is still open after that is stated in the result.
+The work starts with the leading items of each group and price. The others are not dropped: the best of them count in
+every bound as if nothing conflicted with them, and more join the contenders for as long as the plan is not settled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -22,20 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.ml.blocks import Blocks
+from headroom.operators.estimates import Estimates
 from headroom.operators.knapsack import NEAR_BEST, Knapsack, Terms
-from headroom.operators.tile_packing import BOX, pack_tile, spaced_in_order, surely_too_close
+from headroom.operators.packing import Combiner, Options, best_packing
+from headroom.operators.ranking import first_per_group
+from headroom.operators.spacing import CELL, in_cell, with_components
+from headroom.session import side_by_side, task_count
 from headroom.sources.storage import materialize
 
-# The share of the best possible value that a plan has to be proven to reach, and the one that prices and tiles aim at.
+# The share of the best possible value that a plan has to be proven to reach, and the one that prices aim at.
 GOOD_ENOUGH, _AIM = 0.95, 0.99
-# Items of one group and price within a sixteenth of the spacing are one spot, so a tile is bounded however crowded.
-_SPOTS_PER_SPACING = 16
-_SPACINGS_PER_TILE = 32
-_SPOTS_PER_ENLARGED_TILE = 8_000
 _PROGRESS = 1e-3
+_PRICE_STEPS = 300
+_FIRST_EFFORT = 1 << 17
+_CLASS = ["group", "price"]
 
-# One pass: applies a function to every tile, and combines the results two at a time.
-TilePass = Callable[[Callable[[Any], Any], Callable[[Any, Any], Any]], Any]
+# One pass: applies a function to every block of whole components, and combines the results two at a time.
+ComponentPass = Callable[[Callable[[Any], Any], Callable[[Any, Any], Any]], Any]
 
 
 @dataclass(frozen=True)
@@ -61,162 +65,187 @@ class Selection:
         return (self.floors_met or self.floors_ruled_out) and self.proven_share >= GOOD_ENOUGH
 
 
-def choose_spaced_items(items: DataFrame, terms: Terms, spacing: float, max_branches: int = 200) -> Selection:
-    """A selection of items, which also have ``x`` and ``y``. Budget and spacing always hold.
+def choose_spaced_items(
+    items: DataFrame | Estimates, terms: Terms, spacing: float, widenings: int = 2, value: str = "value"
+) -> Selection:
+    """A selection of items, which also have ``x`` and ``y``. Budget and spacing always hold. ``value`` may be SQL.
 
-    ``max_branches`` limits the last resort only. A selection that it cuts short is not ``is_settled``.
+    Each of the ``widenings`` admits four times the contenders and eight times the effort. The problem is NP-hard, so a
+    selection may not be ``is_settled`` even then; its bound still covers all items.
     """
-    side = spacing / _SPOTS_PER_SPACING
-    corners = (F.expr(f"{end}({name[0]}) AS {name}") for name, end in BOX.items())
-    spots = materialize(
-        items.groupBy("group", "price", F.floor(F.col("x") / side), F.floor(F.col("y") / side))
-        .agg(F.expr("min_by((item, value, x, y), (-value, item)) AS best"), *corners)
-        .select("group", "price", "best.*", *BOX)
+    estimates, search = items if isinstance(items, Estimates) else Estimates(items), Search(terms, spacing)
+    for level in range(widenings + 1):
+        shortlist = estimates.settle(partial(_shortlist, value=value, terms=terms, spacing=spacing, level=level))
+        contenders, stand_ins = side_by_side(
+            shortlist.sparkSession,
+            partial(_in_blocks, shortlist.where("is_contender"), spacing),
+            shortlist.where("NOT is_contender").toPandas,
+        )
+        with Blocks(contenders, block_key="block") as blocks:
+            if not blocks.rows:
+                return Selection([], 0.0, 0.0, floors_met=True)
+            if search.run(blocks.reduce, blocks.rows, stand_ins, _FIRST_EFFORT * 8**level).is_settled:
+                break
+    return search.selection
+
+
+def _shortlist(items: DataFrame, value: str, terms: Terms, spacing: float, level: int) -> DataFrame:
+    """The contenders, and enough of the next best to stand in for all other items that any plan could have.
+
+    A cell is so small that a plan has at most one of its items, so its first item that does not contend can stand for
+    all later ones. And a plan has at most a budget's worth of a class, so that many can stand for all below them.
+    """
+    per_cell, budgets = 4 * 4**level, 2 * 4**level
+    order, affordable = [F.desc("value"), "item"], f"({terms.budget} DIV price + 1)"
+    placed = in_cell(items.selectExpr("item", *_CLASS, f"{value} AS value", "x", "y"), 0.7 * spacing)
+    leaders = first_per_group(placed, [*_CLASS, *CELL], order, per_cell + 1).withColumnRenamed("position", "place")
+    listed = first_per_group(leaders, _CLASS, order, (budgets + 1) * (terms.budget // terms.prices[0] + 1))
+    return listed.where(f"position <= {budgets + 1} * {affordable}").selectExpr(
+        *placed.columns, f"place <= {per_cell} AND position <= {budgets} * {affordable} AS is_contender"
     )
-    west, south = spots.selectExpr("min(x)", "min(y)").first()
-    if west is None:
-        return Selection([], 0.0, 0.0, floors_met=True)
-    search, side = None, float(spacing * _SPACINGS_PER_TILE)
-    while True:
-        tile = F.xxhash64(F.floor((F.col("x") - west) / side), F.floor((F.col("y") - south) / side))
-        with Blocks(spots.withColumn("tile", tile), block_key="tile") as tiles:
-            search = search or Search(tiles.reduce, terms, spacing)
-            search.over_tiles = tiles.reduce
-            selection = search.by_prices()
-            if selection.is_settled and selection.proven_share >= _AIM:
-                return selection
-            largest = tiles.reduce(lambda block: len(block["tile"]), max)
-            if largest == tiles.rows or 4 * largest > _SPOTS_PER_ENLARGED_TILE:
-                return selection if selection.is_settled else search.by_branching(max_branches)
-        # The shift moves every border, since the trouble may be a town that one of them cuts in two.
-        west, south, side = west - side / 2, south - side / 2, 2 * side
+
+
+def _in_blocks(contenders: DataFrame, spacing: float) -> DataFrame:
+    block = F.pmod(F.xxhash64("component"), F.lit(task_count(contenders.sparkSession)))
+    return materialize(with_components(contenders, spacing, "item").withColumn("block", block))
 
 
 class Search:
     """The best plan and the lowest bounds so far. It sees only as many items as the budget could pay for."""
 
-    def __init__(self, over_tiles: TilePass, terms: Terms, spacing: float):
-        self.over_tiles, self.terms, self.spacing = over_tiles, terms, spacing
-        self.unspaced = self._best_allowed(frozenset(), None)
-        self.groups = sorted(set(self.unspaced["group"]))
+    def __init__(self, terms: Terms, spacing: float):
+        self.terms, self.spacing = terms, spacing
         self.best = Selection([], 0.0, math.inf, floors_met=False)
-        relaxed = self._plan(self.unspaced)
         # The bounds with and without the floors. A negative one means that there is no such plan.
-        self.bounds = {True: relaxed.bound if relaxed.floors_met else -1.0, False: self.unspaced["value"].sum()}
+        self.bounds = {True: math.inf, False: math.inf}
+        self.leaders = pd.DataFrame()
 
     @property
     def selection(self) -> Selection:
         best = self.best
         return Selection(best.items, best.value, self.bounds[best.floors_met], best.floors_met, self.bounds[True] < 0)
 
-    def by_prices(self) -> Selection:
-        self._adjust_prices(with_floors=True)
+    def run(self, over_blocks: ComponentPass, contenders: int, stand_ins: pd.DataFrame, effort: int) -> Selection:
+        leading = partial(_affordable, self.terms)
+        self.leaders = leading(over_blocks(lambda block: leading(pd.DataFrame(block)), leading), stand_ins)
+        unspaced = self._plan(self.leaders)
+        self._lower(True, unspaced.bound if unspaced.floors_met else -1.0)
+        self._lower(False, self.leaders["value"].sum() if unspaced.floors_met else unspaced.bound)
+        prices = self._adjust_prices(over_blocks, stand_ins, effort, with_floors=True)
         if not self.best.floors_met:
-            self._adjust_prices(with_floors=False)
-        return self.selection
-
-    def by_branching(self, max_branches: int) -> Selection:
-        """Plan without spacing; where that funds rivals, try again without one of them, and without its rivals."""
-        branches, ceiling = [(frozenset(), self.unspaced[:0])], (False, 0.0)
-        for _ in range(max_branches):
-            banned, kept = branches.pop()
-            allowed = self._best_allowed(banned, kept)
-            relaxed = self._plan(allowed)
-            funded = allowed[allowed["item"].isin(relaxed.items)]
-            self._consider(self._spaced(pd.concat([funded, allowed])))
-            contested = funded[surely_too_close(funded, funded, self.spacing).sum(axis=1) > 1][:1]
-            if len(contested) and (relaxed.floors_met, GOOD_ENOUGH * relaxed.bound) > _merit(self.best):
-                branches += [(banned | set(contested["item"]), kept), (banned, pd.concat([kept, contested]))]
-            else:
-                ceiling = max(ceiling, (relaxed.floors_met, relaxed.bound))
-            if not branches:
-                possible, bound = ceiling
-                self.bounds[possible] = min(self.bounds[possible], bound)
-                self.bounds[True] = self.bounds[True] if possible else -1.0
-                break
+            of_budget = self._adjust_prices(over_blocks, stand_ins, effort, with_floors=False)
+            prices = prices if self.bounds[True] >= 0 else of_budget
+        if not self.selection.is_settled:
+            self._combine(over_blocks, prices, max(effort // 8 // contenders, 1), sees_all=stand_ins.empty)
         return self.selection
 
-    def _adjust_prices(self, with_floors: bool) -> None:
-        """Each time, try the prices that the packings seen so far make look best (Kelley's cutting planes)."""
-        limits = _limits(self.unspaced, self.groups, self.terms)[: None if with_floors else 1]
-        groups, terms, spacing = self.groups, self.terms, self.spacing
-        highest = self.unspaced["value"].sum() * terms.prices[-1] / terms.prices[0]
+    def _adjust_prices(
+        self, over_blocks: ComponentPass, stand_ins: pd.DataFrame, effort: int, with_floors: bool
+    ) -> np.ndarray:
+        """Each time, try prices at which the packings seen so far would promise no more than the best plan has."""
+        rules, spacing = _Rules.of(self.leaders, self.terms, with_floors), self.spacing
+        prices, seen = np.zeros(len(rules.amounts)), []
 
         def packed(block: dict) -> tuple[pd.DataFrame, float]:
-            spots = _ranked(pd.DataFrame(block))
-            charges = prices @ _usage(spots, groups, terms)[: len(prices)]
-            packing, bound = pack_tile(spots.assign(worth=spots["value"] - charges), spacing)
-            return _affordable(packing, terms, spare=2), bound
+            packing, surplus = best_packing(rules.priced(_ranked(pd.DataFrame(block)), prices), spacing, effort)
+            return _affordable(rules.terms, packing), surplus
 
         def merged(left: tuple, right: tuple) -> tuple[pd.DataFrame, float]:
-            return _affordable(pd.concat([left[0], right[0]]), terms, spare=2), left[1] + right[1]
-
-        offer, seen = self._spaced(self.unspaced), []
-        self._consider(offer)
-        while 0 <= self.bounds[with_floors] and _merit(self.best) < (with_floors, _AIM * self.bounds[with_floors]):
-            latest = offer["value"].to_numpy(), _usage(offer, groups, terms)[: len(limits)]
-            if seen and _surplus([latest], prices)[0] <= (1 + _PROGRESS) * _surplus(seen, prices)[0]:
-                return
+            return _affordable(rules.terms, left[0], right[0]), left[1] + right[1]
+
+        while 0 <= (before := self.bounds[with_floors]) and _merit(self.best) < (with_floors, _AIM * before):
+            offer, surplus = over_blocks(packed, merged)
+            others = rules.priced(stand_ins, prices).sort_values("worth", ascending=False).drop_duplicates(CELL)
+            self._lower(with_floors, surplus + others["worth"].clip(0).sum() + prices @ rules.limits)
+            self.best = max(self.best, self._plan(offer), key=_merit)
+            together = _ranked(offer, others)
+            latest = together["value"].to_numpy(), rules.weights[:, None] * rules.usage(together)
+            is_new = not seen or _surplus([latest], prices)[0] > (1 + _PROGRESS) * _surplus(seen, prices)[0]
+            if not is_new and self.bounds[with_floors] >= (1 - _PROGRESS) * before:
+                break
             seen.append(latest)
-            prices = _best_prices(seen, limits, highest)
-            offer, surplus = self.over_tiles(packed, merged)
-            self.bounds[with_floors] = min(self.bounds[with_floors], surplus + prices @ limits)
-            self._consider(self._spaced(offer.sort_values("worth", ascending=False, kind="stable")))
-
-    def _best_allowed(self, banned: frozenset, kept: pd.DataFrame | None) -> pd.DataFrame:
-        """The affordable best of the spots that are neither banned nor surely in the way of a kept one."""
-        terms, spacing = self.terms, self.spacing
-
-        def allowed(block: dict) -> pd.DataFrame:
-            spots = pd.DataFrame(block)
-            if kept is not None:
-                spots = spots[spots["item"].isin(kept["item"]) | ~surely_too_close(spots, kept, spacing).any(axis=1)]
-            return _affordable(spots[~spots["item"].isin(banned)], terms)
-
-        return self.over_tiles(allowed, lambda left, right: _affordable(pd.concat([left, right]), terms))
-
-    def _spaced(self, spots: pd.DataFrame) -> pd.DataFrame:
-        """Without those that clash with an earlier one, as may happen across the border of two tiles."""
-        x, y = spots["x"].to_numpy(), spots["y"].to_numpy()
-        return spots.iloc[spaced_in_order(x, y, np.arange(len(spots)), self.spacing)]
-
-    def _consider(self, spaced: pd.DataFrame) -> None:
-        self.best = max(self.best, self._plan(spaced), key=_merit)
-
-    def _plan(self, spots: pd.DataFrame) -> Selection:
-        """The best of these spots, spacing aside. Floors apply to all groups and prices, even those absent here."""
-        kinds = self.unspaced.drop_duplicates(["group", "price"])
-        listed = _ranked(pd.concat([spots.assign(is_offered=True), kinds.assign(is_offered=False)]))
+            target = self.best.value if self.best.floors_met >= with_floors else -0.1 * self.leaders["value"].sum()
+            prices = _lower_prices(seen, rules.limits, prices, target)
+        return prices
+
+    def _combine(self, over_blocks: ComponentPass, prices: np.ndarray, ways: int, sees_all: bool) -> None:
+        rules, spacing = _Rules.of(self.leaders, self.terms, with_floors=self.bounds[True] >= 0), self.spacing
+        combiner = Combiner(rules.amounts, tuple((prices * rules.weights).tolist()), ways)
+
+        def options(block: dict) -> Options:
+            items = _ranked(pd.DataFrame(block))
+            return combiner.options(items, rules.usage(items), spacing)
+
+        found, is_complete = over_blocks(options, combiner.combined)
+        plans = (
+            Selection(sorted(chosen), value, value, self.bounds[True] >= 0 and used[1:] == rules.amounts[1:])
+            for (_, used), (value, chosen) in found.items()
+        )
+        self.best = max([self.best, *plans], key=_merit)
+        if is_complete and sees_all:
+            self._lower(self.best.floors_met, self.best.value)
+            self._lower(True, math.inf if self.best.floors_met else -1.0)
+
+    def _lower(self, with_floors: bool, bound: float) -> None:
+        self.bounds[with_floors] = min(self.bounds[with_floors], float(bound))
+
+    def _plan(self, items: pd.DataFrame) -> Selection:
+        """The best of these items, spacing aside. Floors apply to all groups and prices, even those absent here."""
+        kinds = self.leaders.drop_duplicates(_CLASS)
+        listed = _ranked(items.assign(is_offered=True), kinds.assign(is_offered=False))
         plan = Knapsack(listed, self.terms).best_plan(np.flatnonzero(listed["is_offered"]))
         bound = plan.value / NEAR_BEST if plan.floors_met else plan.value
         return Selection(listed["item"].iloc[plan.rows].tolist(), float(plan.value), bound, plan.floors_met)
 
 
-def _merit(plan: Selection) -> tuple[bool, float]:
-    return plan.floors_met, plan.value
+@dataclass(frozen=True)
+class _Rules:
+    """The budget, each group's floor and each dear price's minimum as ``amounts``.
+
+    With the ``weights``, all are upper ``limits`` on money, counted in cheapest items.
+    """
+
+    terms: Terms
+    groups: list
+    amounts: tuple[float, ...]
+
+    @classmethod
+    def of(cls, items: pd.DataFrame, terms: Terms, with_floors: bool) -> _Rules:
+        groups, prices = sorted(set(items["group"])), set(items["price"])
+        counts = [count * (dear in prices) for dear, count in zip(terms.prices[1:], terms.minimum_counts)]
+        floors = (floor * with_floors for floor in (*[terms.group_floor] * len(groups), *counts))
+        return cls(terms, groups, (terms.budget, *floors))
 
+    @property
+    def weights(self) -> np.ndarray:
+        return -np.array([-1, *[1] * len(self.groups), *self.terms.prices[1:]]) / self.terms.prices[0]
+
+    @property
+    def limits(self) -> np.ndarray:
+        return self.weights * self.amounts
 
-def _ranked(spots: pd.DataFrame) -> pd.DataFrame:
-    return spots.sort_values(["value", "item"], ascending=[False, True], ignore_index=True)
+    def usage(self, items: pd.DataFrame) -> np.ndarray:
+        price = items["price"].to_numpy()
+        in_group = (price * (items["group"] == group).to_numpy() for group in self.groups)
+        return np.array([price, *in_group, *(price == dear for dear in self.terms.prices[1:])], np.int64)
 
+    def priced(self, items: pd.DataFrame, prices: np.ndarray) -> pd.DataFrame:
+        return items.assign(worth=items["value"] - prices * self.weights @ self.usage(items))
 
-def _affordable(spots: pd.DataFrame, terms: Terms, spare: int = 1) -> pd.DataFrame:
-    """Of each group and price, the most valuable spots that ``spare`` budgets could pay for, and at least one."""
-    ranked = _ranked(spots)
-    return ranked[ranked.groupby(["group", "price"]).cumcount() * ranked["price"] <= spare * terms.budget]
+
+def _merit(plan: Selection) -> tuple[bool, float]:
+    return plan.floors_met, plan.value
 
 
-def _usage(spots: pd.DataFrame, groups: list, terms: Terms) -> np.ndarray:
-    """The budget and then the floors as ``usage @ chosen <= limits``, with money counted in cheapest items."""
-    price = spots["price"].to_numpy()
-    cost = price / terms.prices[0]
-    in_group = (-cost * (spots["group"] == group).to_numpy() for group in groups)
-    return np.array([cost, *in_group, *(-1.0 * (price == dear) for dear in terms.prices[1:])])
+def _ranked(*parts: pd.DataFrame) -> pd.DataFrame:
+    items = pd.concat([part for part in parts if len(part)] or parts[:1])
+    return items.sort_values(["value", "item"], ascending=[False, True], ignore_index=True)
 
 
-def _limits(spots: pd.DataFrame, groups: list, terms: Terms) -> np.ndarray:
-    counts = (-count * (spots["price"] == dear).any() for dear, count in zip(terms.prices[1:], terms.minimum_counts))
-    return np.array([terms.budget / terms.prices[0], *[-terms.group_floor / terms.prices[0]] * len(groups), *counts])
+def _affordable(terms: Terms, *parts: pd.DataFrame) -> pd.DataFrame:
+    """Of each group and price, the best items of different cells that the budget could pay for, and at least one."""
+    ranked = _ranked(*parts).drop_duplicates([*_CLASS, *CELL])
+    return ranked[ranked.groupby(_CLASS).cumcount() * ranked["price"] <= terms.budget]
 
 
 def _surplus(packings: list[tuple[np.ndarray, np.ndarray]], prices: np.ndarray) -> tuple[float, np.ndarray]:
@@ -227,21 +256,14 @@ def _surplus(packings: list[tuple[np.ndarray, np.ndarray]], prices: np.ndarray)
     return totals[best], packings[best][1] @ (worths[best] > 0)
 
 
-def _best_prices(packings: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarray, highest: float) -> np.ndarray:
-    """The prices up to ``highest`` with the lowest bound if there were no other packings, by the ellipsoid method."""
-    rules = len(limits)
-    prices, axes = np.zeros(rules), np.eye(rules) * highest * rules
-    widening = rules / math.sqrt(max(rules * rules - 1, 1))
-    best = (math.inf, prices)
-    for _ in range(40 * rules * (rules + 1)):
-        slope = (prices > highest) * 1.0 - (prices < 0)
-        if not slope.any():
-            surplus, used = _surplus(packings, prices)
-            best, slope = min(best, (surplus + prices @ limits, prices), key=lambda found: found[0]), limits - used
-        direction = axes.T @ slope
-        if not (length := np.linalg.norm(direction)):
+def _lower_prices(packings: list, limits: np.ndarray, prices: np.ndarray, target: float) -> np.ndarray:
+    """Raise the price of each broken rule and lower the others, in shrinking steps towards a target (Polyak, 1969)."""
+    best = math.inf, prices
+    for step in range(_PRICE_STEPS):
+        surplus, used = _surplus(packings, prices)
+        bound, excess = surplus + prices @ limits, np.where((prices > 0) | (used > limits + 1e-9), used - limits, 0)
+        best = min(best, (bound, prices), key=lambda found: found[0])
+        if bound <= target or excess @ excess < 1e-12:
             break
-        step = axes @ direction / length
-        prices = prices - step / (rules + 1)
-        axes = widening * axes + (rules / (rules + 1) - widening) * np.outer(step, direction / length)
+        prices = (prices + 1.5 * 0.98**step * (bound - target) / (excess @ excess) * excess).clip(0)
     return best[1]

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.config import BudgetRules, CatchmentRules, ScenarioGrid
+from headroom.operators.estimates import Estimates
 from headroom.operators.knapsack import Terms, choose_items
-from headroom.operators.neighbours import CountWithin, MassWithin, summarise_neighbours
 from headroom.operators.ranking import first_per_group, with_rank
 from headroom.operators.spaced_knapsack import choose_spaced_items
 from headroom.operators.spacing import close_pairs, keep_spaced, pairs_within
 from headroom.plans.catchment import on_plane
+from headroom.plans.scoring import goldmine_weight, known_scores
 from headroom.plans.serving import with_spend
 from headroom.sources.storage import literal_table, materialize
 
@@ -40,24 +40,6 @@ def price_outlets(mart: DataFrame, rules: BudgetRules, catchment: CatchmentRules
     return served.withColumns({"investment_cost": package_cost("volume_lift", rules), "is_candidate": worthwhile})
 
 
-def score_candidates(priced: DataFrame, rules: BudgetRules) -> DataFrame:
-    """Each candidate's lift, raised by its Huff share of the pull of all outlets around it and for being a goldmine."""
-
-    def pull(distance: np.ndarray) -> np.ndarray:
-        return 1 / np.maximum(distance, rules.dominance_min_distance) ** 2
-
-    candidates = priced.where("is_candidate")
-    outlets = priced.selectExpr("0 AS kind", "x", "y", "maximum_monthly_liters + 1 AS mass")
-    radius = rules.dominance_radius
-    measures = [CountWithin("neighbours", [0], radius), MassWithin("total_pull", [0], radius, pull)]
-    own_pull = f"(volume_lift + 1) / {rules.dominance_min_distance**2}"
-    return (
-        candidates.join(summarise_neighbours(candidates, "outlet_id", outlets, measures), "outlet_id")
-        .withColumn("huff_share", F.expr(f"IF(total_pull > 0, {own_pull} / total_pull, 1)"))
-        .withColumn("strategic_score", F.expr(f"volume_lift * (1 + huff_share) * {_goldmine_weight(rules)}"))
-    )
-
-
 def conflict_pairs(outlets: DataFrame, rules: BudgetRules) -> DataFrame:
     """Every pair of outlets so close that funding both would pay twice for the same customers."""
     points = outlets.where("x IS NOT NULL").select("outlet_id", "x", "y")
@@ -68,14 +50,15 @@ def conflict_pairs(outlets: DataFrame, rules: BudgetRules) -> DataFrame:
     )
 
 
-def thin_candidates(scored: DataFrame, rules: BudgetRules) -> DataFrame:
+def thin_candidates(scores: Estimates, rules: BudgetRules) -> DataFrame:
     """The candidates left when each one, in priority order, displaces all later ones that conflict with it."""
-    return keep_spaced(_prioritised(scored), rules.spacing, _PRIORITY)
+    return scores.settle(lambda items: keep_spaced(_prioritised(items), rules.spacing, _PRIORITY))
 
 
 def explain_thinning(scored: DataFrame, kept: DataFrame, rules: BudgetRules) -> DataFrame:
     """Every candidate's priority and, if it was displaced, by whom. Kept candidates are spaced, so few are near any."""
-    ranked = with_rank(_prioritised(scored), "priority", _PRIORITY).select("outlet_id", "priority", "x", "y")
+    candidates = _prioritised(known_scores(scored).table)
+    ranked = with_rank(candidates, "priority", _PRIORITY).select("outlet_id", "priority", "x", "y")
     near = pairs_within(ranked, kept.select(*_PRIORITY, "x", "y"), rules.spacing, "outlet_id")
     winners = near.groupBy("outlet_id", "priority").agg(F.min("other")["outlet_id"].alias("winner"))
     return winners.selectExpr(
@@ -99,18 +82,14 @@ def greedy_plan(priced: DataFrame, kept: DataFrame, rules: BudgetRules) -> DataF
     )
 
 
-def optimised_plan(priced: DataFrame, scored: DataFrame, rules: BudgetRules) -> DataFrame:
+def optimised_plan(priced: DataFrame, scores: Estimates, rules: BudgetRules) -> DataFrame:
     """A plan with close to the highest strategic score that budget, spacing and floors allow.
 
     All rows tell whether ``floors_met`` or else ``floors_ruled_out``, and the ``proven_share`` of the best score.
     """
-    items = scored.selectExpr(
-        "outlet_id AS item", "distributor_id AS group", "investment_cost AS price", "strategic_score AS value", "x", "y"
-    )
-    # Dropping the last digits of the score, which depend on the order of summation, makes reruns agree.
-    stable = items.withColumn("value", F.expr("double(float(value))"))
     terms = _terms(rules, rules.budget, rules.distributor_floor)
-    selection = choose_spaced_items(stable, terms, rules.spacing, rules.max_branches)
+    # Dropping the last digits of the score, which depend on the order of summation, makes reruns agree.
+    selection = choose_spaced_items(scores, terms, rules.spacing, rules.search_widenings, "double(float(value))")
     chosen = literal_table(priced.sparkSession, zip(selection.items), "item string")
     return priced.join(chosen, F.expr("outlet_id = item"), "left").select(
         *priced.columns,
@@ -121,16 +100,18 @@ def optimised_plan(priced: DataFrame, scored: DataFrame, rules: BudgetRules) ->
     )
 
 
-def score_bound(scored: DataFrame, plan: DataFrame, rules: BudgetRules) -> DataFrame:
+def score_bound(scores: Estimates, plan: DataFrame, rules: BudgetRules) -> DataFrame:
     """A plan's score against what the budget could buy if packages were divisible and no other rule applied."""
+    spends = plan.where("trade_spend > 0").selectExpr("outlet_id AS item", "trade_spend")
+    scores.settle(lambda items: items.join(spends, "item"))
+    queue = scores.settle(lambda items: _spending_queue(_prioritised(items), _PRIORITY, rules))
     affordable = f"least(1, greatest(0, ({rules.budget} - spent + investment_cost) / investment_cost))"
-    best = _spending_queue(_prioritised(scored), _PRIORITY, rules).selectExpr(f"-minus_score * {affordable} AS bought")
-    funded = scored.join(plan.where("trade_spend > 0").select("outlet_id", "trade_spend"), "outlet_id", "left")
+    best, funded = queue.selectExpr(f"-minus_score * {affordable} AS bought"), scores.table.join(spends, "item", "left")
     totals = funded.unionByName(best, allowMissingColumns=True).selectExpr(
-        "count(outlet_id) AS candidates",
+        "count(item) AS candidates",
         "coalesce(sum(bought), 0) AS upper_bound",
         "coalesce(sum(trade_spend), 0) AS plan_spend",
-        "coalesce(sum(strategic_score) FILTER (WHERE trade_spend > 0), 0) AS plan_score",
+        "coalesce(sum(value) FILTER (WHERE trade_spend > 0), 0) AS plan_score",
     )
     return totals.selectExpr("*", "IF(candidates > 0, least(1, plan_score / upper_bound), NULL) AS attained_share")
 
@@ -151,7 +132,7 @@ def scenario_plans(mart: DataFrame, grid: ScenarioGrid, rules: BudgetRules) -> D
         "outlet_id AS item",
         "distributor_id AS group",
         "investment_cost AS price",
-        f"volume_lift * {_goldmine_weight(rules)} AS value",
+        f"volume_lift * {goldmine_weight(rules)} AS value",
     )
     alternatives = [_terms(rules, budget, budget * grid.distributor_floor_pct / 100) for budget in grid.budgets]
     return choose_items(items, ["shock_pct"], alternatives).selectExpr(
@@ -200,20 +181,16 @@ def _package_minimum(rules: BudgetRules) -> Column:
     return F.expr(f"map({minimums})[investment_cost]")
 
 
-def _goldmine_weight(rules: BudgetRules) -> str:
-    return f"IF(is_isolated_goldmine = 1, {rules.goldmine_weight}D, 1)"
-
-
 def _terms(rules: BudgetRules, budget: int, distributor_floor: float) -> Terms:
     prices = tuple(package.cost for package in rules.packages)
     return Terms(budget, distributor_floor, prices, (rules.refurbishment.minimum, rules.new_cooler.minimum))
 
 
-def _prioritised(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr(
-        *("outlet_id", "distributor_id", "investment_cost", "x", "y"),
-        "-strategic_score / investment_cost AS minus_density",
-        "-strategic_score AS minus_score",
+def _prioritised(items: DataFrame) -> DataFrame:
+    return items.selectExpr(
+        *("item", "item AS outlet_id", "group AS distributor_id", "price AS investment_cost", "x", "y"),
+        "-value / price AS minus_density",
+        "-value AS minus_score",
     )
 
 

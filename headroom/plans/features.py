@@ -11,7 +11,9 @@ from headroom.config import DemandRules
 from headroom.functions.scalars import variation, weekend_days
 from headroom.operators.ranking import first_per_group
 from headroom.plans.catchment import CATCHMENT_FLAGS, PLACE_TOTALS, SPATIAL_SUMMARY
+from headroom.session import task_count
 from headroom.sources.schemas import MONTH_ORDINAL, PANEL_KEY, PANEL_ORDER
+from headroom.sources.storage import input_bytes
 
 PROFILE = ["outlet_size", "outlet_type", "dynamic_tier", "cooler_count", "avg_monthly_volume"]
 CALENDAR_NUMBERS = ["holiday_count", "number_of_weekends", "is_cultural_month", "is_high_season"]
@@ -47,6 +49,7 @@ MODEL_INPUT = [
 
 # For an outlet without a position, columns that start like this stay unknown; its other spatial columns count as 0.
 _UNKNOWN_WITHOUT_POSITION = ("poi_count_", *PLACE_TOTALS, "comp_saturation_hospitality", "comp_saturation_liquor")
+_SMALL_CALENDAR_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,14 @@ class Calendar:
     def describe(self, months: DataFrame) -> DataFrame:
         """Add the calendar features to rows with ``distributor_id``, ``yr`` and ``mon``.
 
-        Both lookups rest on stored tables, so Spark knows their size and broadcasts them while they are small.
+        A calendar of any usual size is broadcast, so the rows stay where they are.
         """
         seasons = self.seasonality.select("distributor_id", "yr", "mon", "seasonality_index")
         holidays = self.holidays.groupBy(F.expr("year(dt) AS yr"), F.expr("month(dt) AS mon")).agg(
             F.expr("int(count(*)) AS holiday_count")
         )
+        if input_bytes(seasons) + input_bytes(holidays) <= _SMALL_CALENDAR_BYTES:
+            seasons, holidays = F.broadcast(seasons), F.broadcast(holidays)
         known = months.join(seasons, ["distributor_id", "yr", "mon"], "left").join(holidays, ["yr", "mon"], "left")
         return known.fillna({"seasonality_index": "Moderate", "holiday_count": 0}).select(
             *months.columns,
@@ -92,7 +97,8 @@ def month_panel(sales: DataFrame, gaps: DataFrame, rules: DemandRules) -> DataFr
     )
     # An outlet's imputed volume is the same in all its months, so the imputed rows themselves are never needed.
     imputed = gaps.groupBy("outlet_id").agg(F.sum("median_monthly_volume").alias("imputed"))
-    months = sold.join(imputed, "outlet_id", "left").withColumn("raw_volume", F.expr("sold + coalesce(imputed, 0)"))
+    together = sold.repartition(task_count(sales.sparkSession), "outlet_id").join(imputed, "outlet_id", "left")
+    months = together.withColumn("raw_volume", F.expr("sold + coalesce(imputed, 0)"))
     history = Window.partitionBy("outlet_id").orderBy(*PANEL_ORDER)
     recent = history.rowsBetween(1 - rules.smoothing_rows, Window.currentRow)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headroom.config import BudgetRules, ScenarioGrid
 from headroom.operators.quantiles import grouped_quantiles
 from headroom.operators.ranking import first_per_group, with_share
-from headroom.sources.storage import literal_table
+from headroom.sources.storage import literal_table, materialize
 
 _LIFT_PER_1000 = "try_divide(total_lift, total_spend / 1000)"
 
@@ -25,20 +25,25 @@ def funding_totals(lift: str = "volume_lift", where: str = "trade_spend > 0") ->
     ]
 
 
-def plan_report(plan: DataFrame) -> DataFrame:
-    """One row with an optimised plan's totals, what is proven about it, and a digest of the potentials behind it."""
+def plan_report(plan: DataFrame, rules: BudgetRules) -> DataFrame:
+    """One row with an optimised plan's totals, what is proven about it, and a digest of all that it rests on."""
     return plan.agg(
         *funding_totals(),
         F.expr("coalesce(bool_and(floors_met), true) AS floors_met"),
         F.expr("coalesce(bool_and(floors_ruled_out), false) AS floors_ruled_out"),
         F.expr("coalesce(min(proven_share), 1) AS proven_share"),
-        potentials_digest(),
+        inputs_digest(rules),
     )
 
 
-def potentials_digest() -> Column:
-    """An aggregate that tells whether two tables hold the same outlets with the same potentials."""
-    return F.expr("coalesce(bit_xor(xxhash64(outlet_id, maximum_monthly_liters)), 0) AS potentials_digest")
+def inputs_digest(rules: BudgetRules) -> Column:
+    """An aggregate over priced outlets that changes with the rules, and with anything that a plan rests on.
+
+    Numbers enter without their last digits, which depend on the order of a summation.
+    """
+    facts = ["outlet_id", "distributor_id", "investment_cost", "is_candidate", "is_isolated_goldmine", "x", "y"]
+    rounded = (F.col(name).cast("float") for name in ("maximum_monthly_liters", "volume_lift"))
+    return F.xxhash64(F.bit_xor(F.xxhash64(*facts, *rounded)), F.lit(repr(rules))).alias("inputs_digest")
 
 
 def by_distributor(plan: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def funded_against_unfunded(plan: DataFrame) -> DataFrame:
     """The mean lift and the five-number summary of potential, for funded and for unfunded outlets."""
     quartiles = {"q25_potential": 0.25, "median_potential": 0.5, "q75_potential": 0.75}
     summary = grouped_quantiles(
-        plan.withColumn("status", F.expr("IF(trade_spend > 0, 'Funded', 'Unfunded')")),
+        _with_status(plan),
         ["status"],
         "maximum_monthly_liters",
         quartiles,
@@ -103,6 +108,27 @@ def funded_against_unfunded(plan: DataFrame) -> DataFrame:
     return summary.select("status", "outlets", "mean_lift", "min_potential", *quartiles, "max_potential")
 
 
+def potential_outliers(plan: DataFrame) -> DataFrame:
+    """Each outlet in the box plot of potential for its status: the whiskers, and on which side of them it lies.
+
+    An outlier is more than one and a half box lengths from the box, and a whisker ends at the last outlet that is not.
+    """
+    boxes = funded_against_unfunded(plan).selectExpr("status", "q25_potential AS q25", "q75_potential AS q75")
+    reach = "1.5D * (q75 - q25) + 1e-6"
+    placed = _with_status(plan).join(F.broadcast(materialize(boxes)), "status").selectExpr(
+        *("outlet_id", "status", "maximum_monthly_liters", "q25", "q75"),
+        f"CASE WHEN q25 - maximum_monthly_liters > {reach} THEN 'low' "
+        f"WHEN maximum_monthly_liters - q75 > {reach} THEN 'high' ELSE 'none' END AS outlier_side",
+    )
+    inside = "IF(outlier_side = 'none', maximum_monthly_liters, NULL)"
+    whiskers = placed.groupBy("status").agg(
+        F.expr(f"min(least(q25, {inside})) AS lower_whisker"), F.expr(f"max(greatest(q75, {inside})) AS upper_whisker")
+    )
+    return placed.join(F.broadcast(whiskers), "status").select(
+        "outlet_id", "status", "maximum_monthly_liters", "lower_whisker", "upper_whisker", "outlier_side"
+    )
+
+
 def goldmine_mix(plan: DataFrame) -> DataFrame:
     kind = F.expr("IF(is_isolated_goldmine = 1, 'Isolated Goldmines', 'Strategic Urban Hubs') AS target_type")
     counts = plan.where("trade_spend > 0").groupBy(kind).agg(F.count("*").alias("funded_outlets"))
@@ -167,3 +193,7 @@ def _against_base(rules: BudgetRules) -> tuple[str, ...]:
         "total_lift - base_lift AS delta_lift",
         f"{rules.revenue_per_liter} * (total_lift - base_lift) AS delta_revenue",
     )
+
+
+def _with_status(plan: DataFrame) -> DataFrame:
+    return plan.withColumn("status", F.expr("IF(trade_spend > 0, 'Funded', 'Unfunded')"))

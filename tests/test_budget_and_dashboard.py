@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from headroom.config import BoostingParams, Config
+from headroom.config import BoostingParams, BudgetRules, Config
 from headroom.jobs import budget, dashboard, evaluation, potential, publishing
 from headroom.market import Market
 from tests.support import specified
@@ -156,6 +157,25 @@ def test_the_dashboard_follows_the_stored_forecast_and_its_plan(spark, awkward,
     assert market.lake.read("dashboard/outlet_narratives").count() == (outlets.distributor_id == "DIST_W_01").sum()
 
 
+def test_the_dashboard_plans_anew_when_rules_or_outlets_change(spark, awkward, tmp_path):
+    config = Config(awkward.config.raw_dir, str(tmp_path))
+    shared = {name: getattr(awkward, name) for name in ("model_input", "outlet_history", "coordinates")}
+    lake = Market(spark, config).lake
+    lake.write(potential.FORECAST, awkward.potentials)
+    lake.write_csv(potential.PREDICTIONS, awkward.potentials.select("outlet_id", "maximum_monthly_liters"))
+
+    def spends(config, **changed):
+        market = publishing._with_learned_plan(Market(spark, config, **(shared | changed)))
+        return [row.trade_spend for row in market.plan.where("trade_spend > 0").collect()]
+
+    assert sum(spends(config)) > 50_000 >= sum(spends(replace(config, spend=BudgetRules(budget=50_000)))) > 0
+    one_spot = awkward.coordinates.withColumns({"latitude": F.lit(6.9), "longitude": F.lit(79.9)})
+    assert len(spends(config, coordinates=one_spot)) == 1
+    well_equipped = spends(config, outlet_history=awkward.outlet_history.withColumn("cooler_count", F.lit(5)))
+    assert len(well_equipped) > 1 and set(well_equipped) == {15_000}
+    assert set(spends(config, outlet_history=awkward.outlet_history.withColumn("cooler_count", F.lit(1)))) == {40_000}
+
+
 def test_an_outlet_listed_twice_in_an_allocations_file_counts_once(spark, awkward, tmp_path):
     path = tmp_path / "allocations.csv"
     path.write_text("outlet_id,trade_spend\nOUT_00001,15000\nOUT_00001,40000\n")

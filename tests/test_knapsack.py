@@ -9,11 +9,13 @@ import pytest
 
 from headroom.operators.knapsack import Knapsack, Plan, Terms
 from headroom.operators.spaced_knapsack import Search, choose_spaced_items
+from headroom.operators.spacing import component_labels
 from headroom.sources.storage import literal_table
 
 ITEMS = 14
 ALL_PLANS = np.array(list(product([0.0, 1.0], repeat=ITEMS)))
 PRICES = (3, 8, 18)
+USUAL_TERMS = Terms(5_000_000, 1_000_000, (15_000, 40_000, 90_000), (20, 10))
 
 
 def problem(seed):
@@ -54,21 +56,35 @@ def test_plan_without_spacing(seed):
     assert_near_best(plan, items, terms, spaced=np.ones(len(ALL_PLANS), dtype=bool))
 
 
-@pytest.mark.parametrize("seed", range(100))
-def test_plan_with_spacing(seed):
-    items, terms = problem(seed)
+def assert_settled_near_best(selection, items, terms):
     x, y = items["x"].to_numpy(), items["y"].to_numpy()
     conflicts = np.triu(np.hypot(x[:, None] - x, y[:, None] - y) <= 1, k=1)
     spaced = ((ALL_PLANS @ conflicts) * ALL_PLANS).sum(axis=1) == 0
-    tile = items.assign(item=range(ITEMS), x0=x, x1=x, y0=y, y1=y)
-    tiles = [part for part in (tile[x < 2.5], tile[x >= 2.5]) if len(part)]
-    search = Search(lambda measure, combine: reduce(combine, map(measure, tiles)), terms, spacing=1)
-    selection = search.selection if search.by_prices().is_settled else search.by_branching(200)
     assert selection.is_settled
     best = assert_near_best(Plan(selection.floors_met, selection.value, selection.items), items, terms, spaced)
     assert selection.bound >= best * (1 - 1e-9)
 
 
+@pytest.mark.parametrize("seed", range(100))
+def test_plan_with_spacing(seed):
+    items, terms = problem(seed)
+    x, y = items["x"].to_numpy(), items["y"].to_numpy()
+    components = component_labels(np.argwhere(np.hypot(x[:, None] - x, y[:, None] - y) <= 1), ITEMS)
+    listed = items.assign(item=range(ITEMS), cell_x=x // 0.7, cell_y=y // 0.7)
+    blocks = [block for _, block in listed.groupby(components % 3)]
+    selection = Search(terms, spacing=1).run(lambda f, both: reduce(both, map(f, blocks)), ITEMS, listed[:0], 1 << 21)
+    assert_settled_near_best(selection, items, terms)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_plan_for_pairs_of_items_a_few_steps_apart(spark, seed):
+    """The pairs stand one spacing from each other, so it matters which of two near twins is chosen."""
+    items, terms = problem(seed)
+    jitter = np.random.default_rng(seed).uniform(-0.01, 0.01, ITEMS)
+    items = items.assign(item=range(ITEMS), x=np.arange(ITEMS) % 7 + jitter, y=0.0, value=items["value"].round())
+    assert_settled_near_best(choose_spaced_items(spark.createDataFrame(items), terms, spacing=1), items, terms)
+
+
 def placed_items(spark, rows, price=3):
     items = literal_table(spark, rows, "item string, value double, x double, y double")
     return items.selectExpr("*", "'all' AS group", f"{price} AS price")
@@ -88,8 +104,7 @@ def test_a_street_grid_is_funded_like_a_checkerboard(spark, side, seed, outpost)
     east, north = np.divmod(np.arange(side * side), side)
     rows = list(zip(map(str, range(side * side)), values, 400.0 * east, 400.0 * north))
     rows += [("outpost", 1.0, outpost, outpost)] if outpost else []
-    terms = Terms(5_000_000, 1_000_000, (15_000, 40_000, 90_000), (20, 10))
-    selection = choose_spaced_items(placed_items(spark, rows, 15_000), terms, spacing=500)
+    selection = choose_spaced_items(placed_items(spark, rows, 15_000), USUAL_TERMS, spacing=500)
     funded = np.array([int(item) for item in selection.items if item != "outpost"])
     steps = abs(east[funded, None] - east[funded]) + abs(north[funded, None] - north[funded])
     checkerboard = max(values[(east + north) % 2 == colour].sum() for colour in (0, 1))
@@ -97,7 +112,7 @@ def test_a_street_grid_is_funded_like_a_checkerboard(spark, side, seed, outpost)
     assert selection.bound >= checkerboard * (1 - 1e-9) and values[funded].sum() >= 0.95 * checkerboard
 
 
-def test_a_crowded_town_is_planned_from_bounded_tiles(spark):
+def test_a_crowded_town_is_planned_from_a_bounded_shortlist(spark):
     """A third of the items share one spot, and the town has no room for what the floor asks."""
     place = "IF(id % 3 = 0, 0, pmod(xxhash64(id, {}), 3000) / 1000)"
     items = spark.range(60_000).selectExpr(
@@ -112,10 +127,27 @@ def test_a_crowded_town_is_planned_from_bounded_tiles(spark):
     assert len(selection.items) == 8 and selection.floors_ruled_out and selection.is_settled
 
 
-def test_what_the_search_could_not_decide_is_stated(spark):
-    """Of five items in a ring two fit, but by halves two and a half would. Only branching can rule the floor out."""
-    ring = [(str(corner), 1.0, *(0.8 * f(corner * 2 * np.pi / 5) for f in (np.cos, np.sin))) for corner in range(5)]
-    items, terms = placed_items(spark, ring), Terms(15, 7, PRICES, (0, 0))
-    hasty, patient = (choose_spaced_items(items, terms, 1, max_branches) for max_branches in (1, 200))
-    assert len(hasty.items) == 2 and not (hasty.floors_met or hasty.floors_ruled_out or hasty.is_settled)
-    assert len(patient.items) == 2 and patient.floors_ruled_out and patient.is_settled
+@pytest.mark.parametrize("streets", [1, 40])
+def test_a_slightly_better_neighbour_does_not_displace_the_item_that_leaves_room(spark, streets):
+    houses = [("first", 100.0, 5.0), ("second", 101.0, 20.0), ("last", 100.0, 510.0)]
+    rows = [(f"{name} {street}", value, x, 2000.0 * street) for street in range(streets) for name, value, x in houses]
+    selection = choose_spaced_items(placed_items(spark, rows, 15_000), USUAL_TERMS, spacing=500)
+    assert selection.value == 200 * streets and selection.floors_met == (streets == 40) and selection.is_settled
+
+
+@pytest.mark.parametrize(("rings", "terms"), [(1, Terms(15, 7, PRICES, (0, 0))), (30, USUAL_TERMS)])
+def test_rings_are_settled_each_on_its_own(spark, rings, terms):
+    """Of five items in a ring two fit. By halves two and a half would, and that would be enough for the floor."""
+    corners = [(0.8 * np.cos(angle), 0.8 * np.sin(angle)) for angle in np.arange(5) * 2 * np.pi / 5]
+    rows = [(f"{ring} {at}", 1.0, x + 10 * ring, y) for ring in range(rings) for at, (x, y) in enumerate(corners)]
+    selection = choose_spaced_items(placed_items(spark, rows, terms.prices[0]), terms, spacing=1, widenings=0)
+    assert len(selection.items) == 2 * rings and selection.floors_ruled_out and selection.is_settled
+
+
+def test_items_that_do_not_yet_contend_count_in_the_bound_and_join_when_needed(spark):
+    """Only the least item of the crowd leaves room for the far one."""
+    rows = [*((f"crowd {at}", 100.0 + at, 0.3, 0.1) for at in range(1, 9)), ("least", 100.0, 0.1, 0.1)]
+    items, terms = placed_items(spark, [*rows, ("far", 90.0, 1.2, 0.1)]), Terms(9, 6, PRICES, (0, 0))
+    hasty, patient = (choose_spaced_items(items, terms, 1, widenings) for widenings in (0, 2))
+    assert hasty.bound >= 190 and not (hasty.floors_met or hasty.floors_ruled_out or hasty.is_settled)
+    assert set(patient.items) == {"least", "far"} and patient.floors_met and patient.is_settled
