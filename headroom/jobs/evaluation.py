@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.jobs.potential import store_baseline, store_importances
-from headroom.market import Source, open_market
+from headroom.market import Market, Source, open_market
+from headroom.operators.bootstrap import line_bands
 from headroom.operators.statistics import kernel_density
-from headroom.plans import ceilings, diagnostics, evaluation
+from headroom.plans import ceilings, diagnostics, evaluation, forecast
+from headroom.session import side_by_side
+from headroom.sources.schemas import PANEL_KEY
 from headroom.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def cv_threshold_sensitivity(
     spark: SparkSession, source: Source, thresholds_pct: Sequence[int] = (15, 25, 35)
@@ -114,3 +122,40 @@ def cluster_ceiling_profile(spark: SparkSession, source: Source) -> DataFrame:
 def outlet_pca_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Each outlet on the first two principal components of its circumstances, with its baseline cluster."""
     return ceilings.project_outlets(open_market(spark, source).baseline)
+
+
+def boosting_learning_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Each quantile model's held-out loss by round, to show where it stopped and whether more trees would help."""
+    return evaluation.learning_curves(open_market(spark, source).forecaster)
+
+
+def catchment_trend_bands(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of monthly volume on nearby footfall drivers and on nearby rivals, with their 95% bootstrap bands."""
+    market, names = open_market(spark, source), ["poi_driver_catchment", "poi_cannibal_risk"]
+    rows = materialize(market.model_input.select(*PANEL_KEY, "total_volume", *names))
+    bands = line_bands(rows, PANEL_KEY, "total_volume", names, seed=market.config.boosting.seed)
+    return bands.withColumnRenamed("fitted", "fitted_volume")
+
+
+def potential_backtest(
+    spark: SparkSession, source: Source, cut_off: date = date(2025, 10, 1), months: int = 3
+) -> DataFrame:
+    """Every outlet's potential as it would have been forecast at a cut-off, beside what it sold from then on.
+
+    Cleaning, tiers, imputation, censoring and the models see only the lines uploaded before the cut-off. Loss and
+    coverage per month and quantile are logged, and stored under ``audits/``; no current table or forecast is touched.
+    """
+    market = open_market(spark, source)
+    known = market.raw("transactions_history").where(f"uploaded_at < TIMESTAMP_NTZ '{cut_off}'")
+    past = Market(
+        spark, market.config, raw_overrides={"transactions_history": known}, spatial_features=market.spatial_features
+    )
+    forecaster, panel = side_by_side(spark, lambda: past.forecaster, lambda: market.panel)
+    ahead = (divmod(12 * cut_off.year + cut_off.month - 1 + step, 12) for step in range(months))
+    grids = (forecast.month_grid(forecaster.rows, past.calendar, year, month + 1) for year, month in ahead)
+    potentials = forecaster.potentials(reduce(DataFrame.unionByName, grids), "yr", "mon")
+    compared = materialize(evaluation.against_actuals(potentials, panel))
+    scores = evaluation.backtest_scores(compared, forecaster.levels)
+    for row in sorted(market.lake.write(f"audits/backtest_{cut_off:%Y_%m_%d}", scores).where("outlets > 0").collect()):
+        logger.info("%d-%02d, p%d: %d outlets, pinball loss %.2f, coverage %.3f", *row)
+    return compared
