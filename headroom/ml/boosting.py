@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -24,7 +24,7 @@ from headroom.config import BoostingParams
 from headroom.ml import bundles, sketches
 from headroom.ml.binning import Binning, Features, feature_sketch
 from headroom.ml.blocks import Block, Blocks, to_numpy
-from headroom.ml.expressions import sum_of_trees
+from headroom.ml.expressions import sums_of_trees
 from headroom.ml.losses import Loss
 from headroom.ml.trees import Sapling, Tree, grow, moved
 from headroom.session import per_worker
@@ -52,12 +52,8 @@ class BoostedTrees:
     trees: Sequence[Tree]
     validation_losses: Sequence[float] = ()
 
-    def prediction(self) -> Column:
-        """The prediction for a row that has the model's feature columns, as an expression that needs no Python."""
-        return sum_of_trees(self.trees, self.binning, self.features.vector(), self.base)
-
-    def batch_prediction(self, vector: Column | None = None) -> Column:
-        """The very same number from NumPy, which is quicker on many rows; also for a ready-made feature vector."""
+    def prediction(self, vector: Column | None = None) -> Column:
+        """From NumPy, the prediction for a row that has the model's feature columns, or for a ready-made vector."""
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
@@ -89,6 +85,16 @@ class BoostedTrees:
         return cls(features, binning, stored["base"], trees, stored["validation_losses"])
 
 
+def predictions(rows: DataFrame, keys: Sequence[str], models: Mapping[str, BoostedTrees]) -> DataFrame:
+    """The ``keys``, which tell the rows apart, and each named model's very ``prediction``, with no Python worker.
+
+    The models must have been fitted together.
+    """
+    forests = {name: [Tree(rows=[0], values=np.array([one.base])), *one.trees] for name, one in models.items()}
+    first = next(iter(models.values()))
+    return sums_of_trees(rows, keys, first.features.vector(), first.binning, forests)
+
+
 def fit_boosted_trees(
     training: DataFrame,
     feature_names: Sequence[str],

@@ -1,55 +1,55 @@
 """Scoring trees inside Spark's own expressions, with no Python worker.
 
 Written out as nested CASE expressions, hundreds of trees would take the optimizer and the code generator far longer
-than the scoring. So the nodes of all trees go into four constant arrays, and one small expression walks them.
+than the scoring. So the trees are a small broadcast table, and a few generated steps walk whichever tree a row meets.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.ml.binning import Binning
 from headroom.ml.trees import Tree
+from headroom.sources.storage import literal_table
 
+_TREES = (
+    "_tree int, _forest string, _tested array<int>, _thresholds array<double>, _lefts array<int>, _values array<double>"
+)
 
-def sum_of_trees(trees: Sequence[Tree], binning: Binning, vector: Column, base: float) -> Column:
-    """``base`` plus the leaf values of all trees, in their order, for an array of feature values."""
+
+def sums_of_trees(
+    rows: DataFrame, keys: Sequence[str], vector: Column, binning: Binning, forests: Mapping[str, Sequence[Tree]]
+) -> DataFrame:
+    """The ``keys``, which tell the rows apart, and under each forest's name the sum of its trees for the ``vector``."""
+    trees = [(name, tree) for name, forest in forests.items() for tree in forest]
     subsets = {
-        feature: sorted({bins for tree in trees for _, used, bins in tree.splits if used == feature})
+        feature: sorted({bins for _, tree in trees for _, used, bins in tree.splits if used == feature})
         for feature in binning.categorical
     }
     listed = ((feature, bins) for feature, of_feature in subsets.items() for bins in of_feature)
-    input_of_subset = {subset: at for at, subset in enumerate(listed, 2 * len(binning.edges))}
-    roots = np.cumsum([0, *(len(tree.rows) for tree in trees)]).tolist()
-    # A leaf leads back to itself, since nothing exceeds NaN.
-    tests, lefts = [(0, math.nan)] * roots[-1], list(range(roots[-1]))
-    depths = [0] * roots[-1]
-    for root, tree in zip(roots, trees):
-        for index, (node, feature, right_bins) in enumerate(tree.splits):
-            subset, left = input_of_subset.get((feature, right_bins)), root + 2 * index + 1
-            tests[root + node] = _threshold_test(binning, feature, right_bins) if subset is None else (subset, 0.5)
-            lefts[root + node], depths[left : left + 2] = left, [depths[root + node] + 1] * 2
-    tested, thresholds = _constant([at for at, _ in tests], "int"), _constant([edge for _, edge in tests], "double")
-    left_child, steps = _constant(lefts, "int"), _constant([0] * max(depths, default=0), "int")
-    values = _constant([value for tree in trees for value in tree.value_of_node.tolist()], "double")
-
-    def total(inputs: Column) -> Column:
-        def descend(node: Column, _: Column) -> Column:
-            return left_child[node] + (inputs[tested[node]] > thresholds[node]).cast("int")
-
-        def add_tree(so_far: Column, root: Column) -> Column:
-            return so_far + values[F.aggregate(steps, root, descend)]
-
-        return F.aggregate(_constant(roots[:-1], "int"), F.lit(base), add_tree)
-
-    # Passing through arrays of one element has the vector and the inputs computed once, and not at every use.
-    return F.transform(F.transform(F.array(vector), lambda own: _inputs(own, binning, subsets)), total)[0]
+    subset_tests = {subset: (at, 0.5) for at, subset in enumerate(listed, 2 * len(binning.edges))}
+    table, depth = [], 0
+    for number, (name, tree) in enumerate(trees):
+        # A leaf leads back to itself, since nothing exceeds NaN.
+        tests, lefts, depths = [(0, math.nan)] * len(tree.rows), list(range(len(tree.rows))), [0]
+        for node, *split in tree.splits:
+            tests[node], lefts[node] = subset_tests.get(tuple(split)) or _threshold_test(binning, *split), len(depths)
+            depths += [depths[node] + 1] * 2
+        table.append((number, name, *zip(*tests), lefts, tree.value_of_node))
+        depth = max(depth, *depths)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(trees) - 1)))
+    inputs = _inputs(F.col("_vector"), binning, subsets).alias("_inputs")
+    walkers = rows.withColumn("_vector", vector).select(*keys, inputs).withColumn("_tree", numbers)
+    walks = walkers.join(F.broadcast(literal_table(rows.sparkSession, table, _TREES)), "_tree")
+    for step in ["0", *["_lefts[_node] + int(_inputs[_tested[_node]] > _thresholds[_node])"] * depth]:
+        walks = walks.withColumn("_node", F.expr(step))
+    sums = (F.sum(F.when(F.col("_forest") == name, F.expr("_values[_node]"))).alias(name) for name in forests)
+    return walks.groupBy(*keys).agg(*sums)
 
 
 def _inputs(vector: Column, binning: Binning, subsets: dict[int, list[int]]) -> Column:
@@ -62,7 +62,8 @@ def _inputs(vector: Column, binning: Binning, subsets: dict[int, list[int]]) ->
     memberships = []
     for feature, of_feature in subsets.items():
         table = [[bins >> level & 1 for bins in of_feature] for level in range(len(binning.edges[feature]) + 2)]
-        memberships.append(_constant(table, "array<double>")[F.coalesce(vector[feature].cast("int"), F.lit(0))])
+        by_level = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+        memberships.append(by_level[F.coalesce(vector[feature].cast("int"), F.lit(0))])
     return F.concat(lowest, highest, *memberships)
 
 
@@ -70,8 +71,3 @@ def _threshold_test(binning: Binning, feature: int, right_bins: int) -> tuple[in
     known = right_bins >> 1
     threshold = binning.edges[feature][(known & -known).bit_length() - 2] if known else math.inf
     return feature + len(binning.edges) * (right_bins & 1), threshold
-
-
-def _constant(values: list, element_type: str) -> Column:
-    """An array that is planned as one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams
-from headroom.ml.boosting import BoostedTrees, fit_boosted_trees
+from headroom.ml.boosting import BoostedTrees, fit_boosted_trees, predictions
 from headroom.ml.losses import QuantileLoss
 from headroom.plans.catchment import PLACE_TOTALS
 from headroom.plans.features import (
@@ -49,6 +49,10 @@ def month_grid(model_input: DataFrame, calendar: Calendar, year: int, month: int
     return with_flag_interactions(calendar.describe(moved))
 
 
+def prediction_or_null(model: BoostedTrees | None) -> Column:
+    return model.prediction() if model else F.lit(None).cast("double")
+
+
 def percent(level: float) -> int:
     return round(100 * level)
 
@@ -89,7 +93,7 @@ class Forecaster:
 
     def prediction(self, level: float) -> Column:
         """A feature row's predicted quantile; null without models."""
-        return self.models[level].prediction() if self.models else F.lit(None).cast("double")
+        return prediction_or_null(self.models.get(level))
 
     def potentials(self, grid: DataFrame, *carried: str) -> DataFrame:
         """Every outlet's predicted quantiles, and its potential: the highest one, but at least its best month so far.
@@ -98,12 +102,11 @@ class Forecaster:
         columns come along.
         """
         best = self.rows.groupBy("outlet_id").agg(F.max("total_volume").alias("historical_max"))
-        predictions = (
-            F.round(F.coalesce(self.prediction(level), "historical_max"), 2).alias(f"p{percent(level)}")
-            for level in self.levels
-        )
-        outlets = grid.repartition(task_count(grid.sparkSession), "outlet_id").join(best, "outlet_id")
-        predicted = outlets.select("outlet_id", *carried, *predictions, "historical_max")
+        keys, models = ["outlet_id", *carried], {f"p{percent(level)}": self.models.get(level) for level in self.levels}
+        outlets = grid.repartition(task_count(grid.sparkSession), "outlet_id")
+        scored = predictions(outlets, keys, models) if self.models else outlets
+        rounded = (F.round(name if model else "historical_max", 2).alias(name) for name, model in models.items())
+        predicted = scored.join(best, "outlet_id").select(*keys, *rounded, "historical_max")
         potential = F.greatest("historical_max", f"p{percent(self.ceiling_level)}")
         return predicted.withColumn("maximum_monthly_liters", potential)
 

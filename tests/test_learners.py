@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams, ClusteringParams
 from headroom.ml import blocks
-from headroom.ml.boosting import BoostedTrees, fit_boosted_trees
+from headroom.ml.boosting import BoostedTrees, fit_boosted_trees, predictions
 from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.losses import QuantileLoss, SquaredLoss
 from headroom.ml.shapley import shapley_values
@@ -40,7 +40,7 @@ def models(training):
 
 
 def test_boosting_recovers_true_quantiles_on_fresh_rows(spark, models):
-    fresh = made_up_rows(spark, 2, 4000).withColumns({f"m{at}": m.batch_prediction() for at, m in enumerate(models)})
+    fresh = made_up_rows(spark, 2, 4000).withColumns({f"m{index}": m.prediction() for index, m in enumerate(models)})
     rows = fresh.toPandas()
     for column, level in (("m0", 0.5), ("m1", 0.9), ("m2", 0.5)):
         truth = rows["mean"] + rows["spread"] * NormalDist().inv_cdf(level)
@@ -121,18 +121,18 @@ def test_trees_grown_one_by_one_split_on_the_very_latest_residuals(training):
         residuals = residuals - tree.predict(bins)
 
 
-def test_the_expression_predicts_what_numpy_does_without_python(spark, training, models):
+def test_spark_alone_predicts_what_numpy_does(spark, training, models):
     unusual = [(None, "new", np.nan, np.inf, None), (99, None, -np.inf, -np.inf, 0.0), (3, "b", None, None, 1.0)]
     rows = training.select(FEATURES).limit(300)
     rows = rows.union(literal_table(spark, unusual, rows.schema.toDDL()))
-    native = rows.select(*(model.prediction().alias(f"m{at}") for at, model in enumerate(models)))
-    assert native.collect() == rows.select(*(model.batch_prediction() for model in models)).collect()
+    native = predictions(rows, ["noise"], {f"m{at}": model for at, model in enumerate(models)})
+    assert set(native.collect()) == set(rows.select("noise", *(model.prediction() for model in models)).collect())
     assert "Python" not in native._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_stored_model_predicts_the_same(training, models):
     restored = BoostedTrees.from_json(models[1].to_json())
-    assert training.where(restored.batch_prediction() != models[1].batch_prediction()).isEmpty()
+    assert training.where(restored.prediction() != models[1].prediction()).isEmpty()
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(models):
