@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.session import side_by_side
-from headroom.sources.storage import glob, literal_table, materialize
+from headroom.sources.storage import exists, glob, literal_table, materialize
 
 _FAN_IN = 4
 # The filter is a table of blocks of four words, in each of which a row sets two bits (Putze et al., 2007).
@@ -52,7 +52,8 @@ class Ledger:
         sizes = ", ".join({f"({version}L, {blocks}L)" for version, blocks, _ in buckets})
         hashes = _hashed(rows).selectExpr("_hash", f"inline(array({sizes})) AS (version, blocks)")
         probes = self._placed(hashes)
-        filters = self._read("filters", _FILTER_SCHEMA, self._touched(probes, buckets))
+        is_split = any(bucket for _, _, bucket in buckets)
+        filters = self._read("filters", _FILTER_SCHEMA, self._touched(probes, buckets) if is_split else buckets)
         passes = " AND ".join(f"({name} & ({bits})) = ({bits})" for name, bits in _WORDS.items())
         found = probes.join(filters.drop("blocks", "bucket"), ["version", "block"]).where(passes)
         likely = materialize(found.select(probes.columns))
@@ -61,7 +62,7 @@ class Ledger:
         return reduce(DataFrame.intersect, suspects)
 
     def enter(self, version: int, rows: DataFrame) -> None:
-        """Add distinct, stored rows that are not yet ``known``."""
+        """Add some stored rows. Any that are ``known`` already only take up room."""
         absorbed = self._buckets(set(segments(version)) - set(segments(version + 1)))
         rows = rows.union(self._read("rows", self.schema, absorbed).select(rows.columns))
         placed = self._placed(_hashed(rows).withColumn("blocks", F.lit(math.ceil(rows.count() / _ROWS_PER_BLOCK) or 1)))
@@ -88,7 +89,10 @@ class Ledger:
 
     def _buckets(self, versions: Iterable[int]) -> set[tuple[int, ...]]:
         """The version, number of blocks and bucket of every folder of some segments."""
-        listings = (glob(self.spark, f"{self.path}/rows/version={version}/blocks=*/bucket=*") for version in versions)
+        folders = [f"{self.path}/rows/version={version}" for version in versions]
+        if lost := [folder for folder in folders if not exists(self.spark, folder)]:
+            raise FileNotFoundError(f"Repeated rows cannot be told without {lost[0]}")
+        listings = (glob(self.spark, f"{folder}/blocks=*/bucket=*") for folder in folders)
         return {tuple(map(int, _FOLDER.search(folder).groups())) for listing in listings for folder in listing}
 
     def _touched(self, placed: DataFrame, buckets: set[tuple[int, ...]]) -> set[tuple[int, ...]]:
