@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from headroom.functions.curves import CURVE_CELLS, hilbert_position
 from headroom.operators.skew import skew_safe_join
 from headroom.operators.spacing import CELL, in_cell
-from headroom.session import side_by_side, task_count
-from headroom.sources.storage import materialize
+from headroom.session import broadcast_limit, side_by_side, task_count
+from headroom.sources.storage import input_bytes, materialize
 
 Decay = Callable[[np.ndarray], np.ndarray]
 
@@ -237,7 +237,10 @@ def _pack(points: DataFrame, keys: Sequence[str], tile: float, block_size: int,
     tiles = (F.floor(F.col(axis) / tile).alias(f"tile_{axis}") for axis in "xy")
     located = points.select("*", *tiles, curve.alias("curve"))
     order = [*keys, "tile_x", "tile_y", "curve", *points.columns]
-    ordered = located.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges share a crowded tile among tasks, but take a pass of their own to find.
+    is_small = input_bytes(points) <= broadcast_limit(points.sparkSession)
+    dealt = located.repartition(*_TILE) if is_small else located.repartitionByRange(*order)
+    ordered = dealt.sortWithinPartitions(*order)
     summary = ["min(serial) AS block", *_BOX, *totals]
     return materialize(
         ordered.withColumn("serial", F.monotonically_increasing_id())
