@@ -31,7 +31,7 @@ from headroom.sources.storage import literal_table, materialize, short_lived_shu
 _NO_WORD, _RARE_WORD, _FIRST_COMMON = 0, 1, 2
 _NUMBERED = "control binary, data binary, rare_words array<string>"
 _BYTES_PER_ENTRY = 16
-_COUNTED_BYTES = 16 << 20
+_COUNTED_BYTES, _ASSEMBLED_BYTES = 16 << 20, 1 << 19
 # Handing Python a row costs a hundred times as much as joining an id, so ids are joined several to a row.
 _IDS_PER_RUN = 16
 
@@ -86,9 +86,14 @@ class WordTableBpe:
 
         fields = {"ids": "array<int>", **({"packed_ids": "binary"} if packed else {})}
 
-        def assemble(control: pa.Array, data: pa.Array, of_rare: pa.Array) -> pa.Array:
-            found = _assemble(ids.value, control, data, of_rare)
-            return pa.StructArray.from_arrays([found, _pack(found)] if packed else [found], list(fields))
+        def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                # Ids take ten times the room of word numbers.
+                rows, size = len(columns[0]), sum(column.nbytes for column in columns)
+                for start in (starts := range(0, rows, 1 + rows * _ASSEMBLED_BYTES // (size + 1))):
+                    found = _assemble(ids.value, *(column.slice(start, starts.step) for column in columns))
+                    yield pa.StructArray.from_arrays([found, _pack(found)] if packed else [found], list(fields))
+            pa.default_memory_pool().release_unused()
 
         assembly = F.arrow_udf(assemble, ", ".join(map(" ".join, fields.items()))).asNondeterministic()
         coded = answered.withColumn(split, assembly(f"{split}.control", f"{split}.data", rare_ids))
@@ -145,6 +150,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield counts
             counts = nothing
     yield counts
+    pa.default_memory_pool().release_unused()
 
 
 def _number(common_words: pa.Array, texts: pa.Array) -> pa.StructArray:
