@@ -72,6 +72,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether ``look_up`` would find a key to deal out."""
+    return bool(_hot_keys(rows, key))
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """The hash and number of shares of every key that fills several; at most about two keys per task.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headroom.llm import varbyte
 from headroom.llm.batches import joined_bytes, limit_batches, map_slices, offsets_of, readable, split_bytes
-from headroom.llm.frames import document_key, never_broadcast, unused_name
+from headroom.llm.frames import document_key, has_hot_key, look_up, never_broadcast, unused_name
 from headroom.llm.popular import split_popular
 from headroom.llm.tokenizing import word_ends
 from headroom.llm.vocabularies import ByteLevelVocabulary
@@ -83,6 +83,9 @@ class WordTableBpe:
                 uses = keyed.select(F.col(key).alias("key"), F.posexplode(f"{split}.rare_words").alias("place", "word"))
                 answers = materialize(_ids_by_document(uses, rare)).toDF(key, rare_ids)
                 answered = waiting.repartition(task_count(spark), key).join(never_broadcast(answers), key, "left")
+                # Rows share a key only if they share an id, which is far cheaper to probe.
+                if has_hot_key(docs, id_column):
+                    answered = look_up(waiting, answers, key, spread_by=F.monotonically_increasing_id())
 
         fields = {"ids": "array<int>", **({"packed_ids": "binary"} if packed else {})}
 

@@ -57,6 +57,16 @@ def test_odd_rows_come_back_whole(odd_docs, no_docs, library):
     assert bpe.decode(bpe.encode(no_docs)).collect() == []
 
 
+def test_a_crowd_of_repeated_rows_is_shared_among_tasks(spark, library, no_broadcasts, request):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    docs = documents(spark, [*[(None, "all the same", "a")] * 2_000, *((i, f"text {i}", "a") for i in range(1_000))])
+    coded = WordTableBpe(tokenizer_file(BPE_TOKENIZER), common_bytes=0).encode(docs)
+    rows = coded.selectExpr("text", "ids", "spark_partition_id() AS task").collect()
+    assert len(rows) == 3_000 and all(row.ids == ids_of(library, row.text) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 1_000
+
+
 def test_the_table_has_each_word_once(spark, bpe, library):
     table = bpe.word_table(documents(spark, [(1, "to be, or not to be", "a"), (2, "to be,\n<|endoftext|>", "a")]))
     uses = {"to": 2, " be": 3, ",": 2, " or": 1, " not": 1, " to": 1, "\n<|endoftext|>": 1}
