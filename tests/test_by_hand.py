@@ -11,6 +11,7 @@ from headroom.jobs import data_audits
 from headroom.operators.profiling import profile_columns, value_counts
 from headroom.plans import allocation, catchment, ceilings, cleaning, diagnostics, features, portfolio, serving
 from headroom.plans import spend_reports as reports
+from headroom.plans.scoring import known_scores
 from headroom.sources.schemas import RAW_TABLES, SALES_LINE_SCHEMA
 from headroom.sources.storage import literal_table
 from tests.support import assert_same_numbers, rows_of
@@ -161,10 +162,11 @@ def test_the_greedy_fill_stops_at_the_first_package_that_does_not_fit(spark):
     )
     pairs = allocation.conflict_pairs(scored, rules)
     assert_rows(pairs, "outlet_a outlet_b distance_m", [("a", "b", 500), ("b", "c", 500)])
-    plan = allocation.greedy_plan(scored, allocation.thin_candidates(scored, rules), rules)
+    plan = allocation.greedy_plan(scored, allocation.thin_candidates(known_scores(scored), rules), rules)
     assert_rows(plan, "outlet_id funded_by", zip("abcdef", ("floor", "none", "fill", "none", "none", "floor")))
     # With divisible packages the budget buys a to e, and half of f.
-    assert_rows(allocation.score_bound(scored, plan, rules), "upper_bound plan_spend plan_score", [(420, 120_000, 240)])
+    bound = allocation.score_bound(known_scores(scored), plan, rules)
+    assert_rows(bound, "upper_bound plan_spend plan_score", [(420, 120_000, 240)])
     audit = [("budget", 120_000), ("spacing", 0), ("D", 120_000), ("package_90000", 1)]
     assert_rows(allocation.audit_plan(plan, rules).where("is_met"), "rule_name actual", audit)
 
