@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -66,12 +65,12 @@ class Binning:
         categorical = [feature for feature, name in enumerate(features.names) if name in features.levels]
         return cls([of_feature.tolist() for of_feature in edges], categorical)
 
-    @cached_property
+    @property
     def starts(self) -> np.ndarray:
         """With the bins of all features in one row: where those of each begin, and where the last end."""
         return np.cumsum([0, *(len(edges) + 2 for edges in self.edges)])
 
-    @cached_property
+    @property
     def feature_of_bin(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.edges)), np.diff(self.starts))
 

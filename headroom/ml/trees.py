@@ -140,10 +140,11 @@ def grow(saplings: list[Sapling], measured: np.ndarray) -> None:
 
 def _best_splits(histograms: np.ndarray, binning: Binning, min_leaf_rows: int) -> list[_Bud]:
     """For each of some nodes' histograms, the best threshold or subset of categories."""
-    totals = histograms[..., : binning.starts[1]].sum(axis=-1, keepdims=True)
+    starts = binning.starts
+    totals = histograms[..., : starts[1]].sum(axis=-1, keepdims=True)
     choices = [_best_thresholds(histograms, totals, binning, min_leaf_rows)]
     for feature in binning.categorical:
-        own = histograms[..., binning.starts[feature] : binning.starts[feature + 1]]
+        own = histograms[..., starts[feature] : starts[feature + 1]]
         choices.append(_best_subsets(own, totals, feature, min_leaf_rows))
     return [max(buds, key=lambda bud: bud.gain) for buds in zip(*choices)]
 
