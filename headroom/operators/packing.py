@@ -1,16 +1,16 @@
 """What a task does with the items of its conflict components: sweep across them, keeping the ways to go on.
 
 Two partial choices that block the same later items have the same future, so only the better one is kept. That is exact
-while the ways fit the ``effort``. Beyond it, dropping the worst ways still gives a packing, and merging them gives a
-bound (Bergman, Cire, van Hoeve and Hooker, 2016).
+while the ways fit the ``effort``. A denser component is first priced by its cliques, of which a packing has at most one
+item each. That bounds it, and leaves few items for a sweep that drops its worst ways.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, and_, mul
+from itertools import chain, islice
+from operator import add, mul
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,9 @@ import pandas as pd
 from headroom.operators.spacing import component_labels
 
 _LEAST_WAYS = 16
+_ITEMS_PRICED_AT_ONCE = 3000
+_TOLL_STEPS = 150
+_PROMISING_SHARE = 0.05
 
 # For each pair of blocked items and usage of the rules, the best value and its items; and whether none was dropped.
 Options = tuple[dict[tuple[int, tuple], tuple[float, tuple]], bool]
@@ -28,14 +31,15 @@ def best_packing(items: pd.DataFrame, spacing: float, effort: int) -> tuple[pd.D
     x, y, worth = (items[name].to_numpy() for name in ("x", "y", "worth"))
     preferred, bound = np.zeros(len(items), bool), 0.0
     for part, rivals in _parts(x, y, np.flatnonzero(worth > 0), spacing):
-        ways = max(effort // len(part), _LEAST_WAYS)
-        total, chosen, is_exact = _sweep(worth[part].tolist(), rivals, ways, merge=False)
-        packing = part[[chosen >> place & 1 == 1 for place in range(len(part))]]
-        if not is_exact:
-            greedy = _spaced_in_order(x, y, part[np.argsort(-worth[part], kind="stable")], spacing)
-            packing = max(packing, greedy, key=lambda rows: worth[rows].sum())
-            total, _, _ = _sweep(worth[part].tolist(), rivals, ways, merge=True)
-        preferred[packing], bound = True, bound + total
+        packing = _sweep(part, worth, rivals, effort, must_be_exact=True)
+        if packing is None:
+            stretches = np.array_split(part, -(-len(part) // _ITEMS_PRICED_AT_ONCE))
+            shares, bounds = zip(*(_clique_shares(x[rows], y[rows], worth[rows], spacing) for rows in stretches))
+            for rows, of_rows in _parts(x, y, part[np.concatenate(shares) > _PROMISING_SHARE], spacing):
+                preferred[_sweep(rows, worth, of_rows, effort, must_be_exact=False)] = True
+            bound += sum(bounds)
+        else:
+            preferred[packing], bound = True, bound + worth[packing].sum()
     return items.iloc[_spaced_in_order(x, y, np.lexsort([-worth, ~preferred]), spacing)], bound
 
 
@@ -85,21 +89,56 @@ class Combiner:
         return dict(ranked[: self.ways]), is_complete and len(found) <= self.ways
 
 
-def _sweep(worths: list[float], rivals: list[int], ways: int, merge: bool) -> tuple[float, int, bool]:
-    """The best total, its items as bits, and whether all ways were kept."""
-    found, is_exact = {0: (0.0, 0)}, True
-    for place, (worth, blocks) in enumerate(zip(worths, rivals)):
+def _sweep(rows: np.ndarray, worth: np.ndarray, rivals: list, effort: int, must_be_exact: bool) -> np.ndarray | None:
+    found, ways = {0: (0.0, 0)}, max(effort // len(rows), _LEAST_WAYS)
+    for place, (gain, blocks) in enumerate(zip(worth[rows].tolist(), rivals)):
         moves = [(total, blocked >> 1, chosen) for blocked, (total, chosen) in found.items()]
         free = ((blocked, *best) for blocked, best in found.items() if not blocked & 1)
-        moves += [(total + worth, (blocked | blocks) >> 1, chosen | 1 << place) for blocked, total, chosen in free]
+        moves += [(total + gain, (blocked | blocks) >> 1, chosen | 1 << place) for blocked, total, chosen in free]
         found = {}
         for total, blocked, chosen in sorted(moves, reverse=True):
             found.setdefault(blocked, (total, chosen))
-        if len(found) > ways:
-            worst, is_exact = [found.popitem() for _ in range(len(found) - ways)], False
-            if merge:
-                found.setdefault(reduce(and_, (blocked for blocked, _ in worst)), worst[-1][1])
-    return *found[0], is_exact
+        if len(found) > ways and must_be_exact:
+            return None
+        found = dict(islice(found.items(), ways))
+    return rows[[found[0][1] >> place & 1 == 1 for place in range(len(rows))]]
+
+
+def _clique_shares(x: np.ndarray, y: np.ndarray, worth: np.ndarray, spacing: float) -> tuple[np.ndarray, float]:
+    """Shares of the items that add up to at most 1 in each clique, and a bound, by raising tolls on overfull cliques.
+
+    Any tolls give a bound: a packing pays each at most once, and keeps what is left of its worth.
+    """
+    clashes = np.array([np.sqrt((x - east) ** 2 + (y - north) ** 2) <= spacing for east, north in zip(x, y)])
+    shares, paid, cliques, tolls, bound = np.ones(len(x)), np.zeros(len(x)), [], np.empty(0), np.inf
+    while True:
+        cliques += sorted(_overfull_cliques(clashes, shares) - set(cliques))
+        sizes, member = np.array(list(map(len, cliques)), int), np.fromiter(chain.from_iterable(cliques), int)
+        clique, tolls = np.repeat(np.arange(len(sizes)), sizes), np.pad(tolls, (0, len(sizes) - len(tolls)))
+        paces = 1 / (worth.mean() * np.bincount(member, minlength=len(x)).clip(1))
+        for _ in range(_TOLL_STEPS):
+            moved = (shares + paces * (worth - paid)).clip(0, 1)
+            tolls = (tolls + worth.mean() / sizes * (np.bincount(clique, (2 * moved - shares)[member]) - 1)).clip(0)
+            shares, paid = moved, np.bincount(member, tolls[clique], len(x))
+        before, bound = bound, min(bound, tolls.sum() + (worth - paid).clip(0).sum())
+        if bound > 0.999 * before:
+            return shares, bound
+
+
+def _overfull_cliques(clashes: np.ndarray, shares: np.ndarray) -> set[tuple[int, ...]]:
+    """Sets of mutually clashing items whose shares exceed 1, grown from each item by the largest shares first."""
+    order = np.argsort(-shares, kind="stable")
+    rows = np.packbits(clashes[np.ix_(order, order)], axis=1, bitorder="little")
+    neighbours = [int.from_bytes(row, "little") & ~(1 << place) for place, row in enumerate(rows)]
+    cliques = set()
+    for start in range(np.count_nonzero(shares)):
+        members, joinable = [start], neighbours[start]
+        while joinable:
+            members.append((joinable & -joinable).bit_length() - 1)
+            joinable &= neighbours[members[-1]]
+        if shares[order[members]].sum() > 1.001:
+            cliques.add(tuple(sorted(order[members].tolist())))
+    return cliques
 
 
 def _parts(x: np.ndarray, y: np.ndarray, rows: np.ndarray, spacing: float) -> Iterator[tuple[np.ndarray, list[int]]]:

@@ -34,7 +34,7 @@ from headroom.sources.storage import materialize
 # The share of the best possible value that a plan has to be proven to reach, and the one that prices aim at.
 GOOD_ENOUGH, _AIM = 0.95, 0.99
 _PROGRESS = 1e-3
-_PRICE_STEPS = 300
+_PRICE_STEPS, _RAISES = 300, 16
 _FIRST_EFFORT = 1 << 17
 _CLASS = ["group", "price"]
 
@@ -144,7 +144,7 @@ class Search:
     ) -> np.ndarray:
         """Each time, try prices at which the packings seen so far would promise no more than the best plan has."""
         rules, spacing = _Rules.of(self.leaders, self.terms, with_floors), self.spacing
-        prices, seen = np.zeros(len(rules.amounts)), []
+        prices, seen, raises = np.zeros(len(rules.amounts)), [], 0
 
         def packed(block: dict) -> tuple[pd.DataFrame, float]:
             packing, surplus = best_packing(rules.priced(_ranked(pd.DataFrame(block)), prices), spacing, effort)
@@ -161,11 +161,20 @@ class Search:
             together = _ranked(offer, others)
             latest = together["value"].to_numpy(), rules.weights[:, None] * rules.usage(together)
             is_new = not seen or _surplus([latest], prices)[0] > (1 + _PROGRESS) * _surplus(seen, prices)[0]
-            if not is_new and self.bounds[with_floors] >= (1 - _PROGRESS) * before:
-                break
             seen.append(latest)
-            target = self.best.value if self.best.floors_met >= with_floors else -0.1 * self.leaders["value"].sum()
-            prices = _lower_prices(seen, rules.limits, prices, target)
+            is_stuck = not is_new and self.bounds[with_floors] >= (1 - _PROGRESS) * before
+            if self.best.floors_met >= with_floors:
+                if is_stuck:
+                    break
+                prices = _lower_prices(seen, rules.limits, prices, self.best.value)
+            elif not (is_stuck or raises):
+                prices = _lower_prices(seen, rules.limits, prices, -0.1 * self.leaders["value"].sum())
+            elif (raises := raises + 1) <= _RAISES:
+                # The packings keep the floors only on average, so the missed ones are made to outweigh the values.
+                is_missed = rules.weights * rules.usage(offer).sum(axis=1) > rules.limits
+                prices = prices + is_missed * (rules.weights < 0) * (prices + offer["value"].mean()) / 4
+            else:
+                break
         return prices
 
     def _combine(self, over_blocks: ComponentPass, prices: np.ndarray, ways: int, sees_all: bool) -> None:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from headroom.operators.knapsack import Knapsack, Plan, Terms
+from headroom.operators.packing import best_packing
 from headroom.operators.spaced_knapsack import Search, choose_spaced_items
 from headroom.operators.spacing import component_labels
 from headroom.sources.storage import literal_table
@@ -85,6 +86,26 @@ def test_plan_for_pairs_of_items_a_few_steps_apart(spark, seed):
     assert_settled_near_best(choose_spaced_items(spark.createDataFrame(items), terms, spacing=1), items, terms)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_component_too_dense_to_sweep_is_still_packed_well_and_bounded(seed):
+    draw = np.random.default_rng(seed)
+    items = pd.DataFrame(draw.uniform(0, [5, 3], (90, 2)), columns=["x", "y"]).assign(worth=draw.lognormal(0, 0.5, 90))
+    (exact, best), (packing, bound) = (best_packing(items, 1, effort) for effort in (1 << 30, 1 << 11))
+    x, y = packing["x"].to_numpy(), packing["y"].to_numpy()
+    assert exact["worth"].sum() == pytest.approx(best)
+    assert (np.hypot(x[:, None] - x, y[:, None] - y) <= 1).sum() == len(x)
+    assert 0.95 * bound <= packing["worth"].sum() and best <= bound * (1 + 1e-9)
+
+
+def test_floors_are_met_in_a_full_town_where_one_group_is_worth_far_less():
+    draw = np.random.default_rng(0)
+    x, y, is_poor = draw.uniform(0, 7, 600), draw.uniform(0, 7, 600), draw.random(600) < 0.3
+    columns = {"x": x, "y": y, "group": is_poor, "price": 3, "value": draw.lognormal(-2.0 * is_poor, 0.7)}
+    items = pd.DataFrame(columns).assign(item=range(600), cell_x=x // 0.7, cell_y=y // 0.7)
+    selection = Search(Terms(300, 66, PRICES, (0, 0)), 1).run(lambda f, _: f(items), 600, items[:0], 1 << 17)
+    assert selection.floors_met and items.loc[selection.items].groupby("group").price.sum().min() >= 66
+
+
 def placed_items(spark, rows, price=3):
     items = literal_table(spark, rows, "item string, value double, x double, y double")
     return items.selectExpr("*", "'all' AS group", f"{price} AS price")
