@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,9 @@ from headroom.ml import sketches
 
 _MAX_CATEGORIES = 1000
 
+# A feature's distinct values, and the position of each row's value among them.
+Coded = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Features:
@@ -76,14 +79,33 @@ class Binning:
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         """The bins of a rows-by-features matrix, as one contiguous row per feature."""
-        bins = [(np.searchsorted(edges, values) + 1) * ~np.isnan(values) for edges, values in zip(self.edges, matrix.T)]
-        return np.array(bins, np.min_scalar_type(np.diff(self.starts).max()))
+        return np.array(self._bins(matrix.T))
+
+    def apply_coded(self, features: Sequence[Coded]) -> np.ndarray:
+        """As ``apply``, looking each distinct value up only once."""
+        distinct, positions = zip(*features)
+        return np.array(list(map(np.take, self._bins(distinct), positions)))
+
+    def _bins(self, features: Iterable[np.ndarray]) -> list[np.ndarray]:
+        narrow = np.min_scalar_type(np.diff(self.starts).max())
+        found = ((np.searchsorted(edges, own) + 1) * ~np.isnan(own) for edges, own in zip(self.edges, features))
+        return [bins.astype(narrow) for bins in found]
+
+
+def coded(values: np.ndarray) -> Coded:
+    """A feature without loss in a byte or two per row, if its values repeat as counts, flags and calendars do."""
+    distinct = np.unique(values)
+    return distinct, np.searchsorted(distinct, values).astype(np.min_scalar_type(len(distinct)))
 
 
-def feature_sketch(matrix: np.ndarray, size: int) -> np.ndarray:
-    """A sketch of a rows-by-features matrix, with a group for each feature."""
-    known = (values[~np.isnan(values)] for values in matrix.T)
-    return np.hstack([sketches.sketch_of(np.full(len(values), at), values, size) for at, values in enumerate(known)])
+def feature_sketch(features: Sequence[Coded], rows: int, size: int) -> np.ndarray:
+    """A sketch of the first ``rows`` rows, with a group for each feature."""
+    parts = []
+    for feature, (distinct, positions) in enumerate(features):
+        weights = np.bincount(positions[:rows], minlength=len(distinct))
+        known = np.flatnonzero(weights * ~np.isnan(distinct))
+        parts.append(sketches.sketch_of(np.full(len(known), feature), distinct[known], size, weights[known]))
+    return np.hstack(parts)
 
 
 def _quantile_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:

@@ -35,10 +35,17 @@ class Blocks:
     lost block is rebuilt from it, or from the last checkpoint. With a ``block_key``, a block holds the rows of one
     value of that column, and the caller sees to it that they are not too many. Otherwise blocks are sized for rows of
     ``width`` numbers. With an ``order``, rows are dealt out by its first column and sorted, so that the blocks do not
-    depend on how the table was partitioned.
+    depend on how the table was partitioned. ``shrink`` is applied to every block before it is first sent or cached.
     """
 
-    def __init__(self, table: DataFrame, block_key: str | None = None, order: Sequence[str] = (), width: int = 64):
+    def __init__(
+        self,
+        table: DataFrame,
+        block_key: str | None = None,
+        order: Sequence[str] = (),
+        width: int = 64,
+        shrink: Callable[[Block], Block] = dict,
+    ):
         self.rows, self._spark = table.count(), table.sparkSession
         cores = self._spark.sparkContext.defaultParallelism
         busy_cores = cores if block_key else min(cores, self.rows // _MIN_PARTITION_ROWS)
@@ -46,11 +53,11 @@ class Blocks:
         partitions = max(1, busy_cores, math.ceil(self.rows / block_rows / _MAX_BLOCKS_PER_PARTITION))
         if block_key:
             groups = table.repartition(partitions, block_key).groupBy(block_key)
-            packed = groups.applyInArrow(lambda rows: pa.table(_as_one_row(rows.to_batches())), "block binary")
+            packed = groups.applyInArrow(lambda rows: pa.table(_as_one_row(rows.to_batches(), shrink)), "block binary")
         else:
             dealt = table.repartition(partitions, *order[:1])
             ordered = dealt.sortWithinPartitions(*order) if order else dealt
-            packed = ordered.mapInArrow(lambda rows: _pack(rows, block_rows), "block binary")
+            packed = ordered.mapInArrow(lambda rows: _pack(rows, block_rows, shrink), "block binary")
         unpacked = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._cached: list[RDD] = [unpacked.persist(StorageLevel.MEMORY_AND_DISK)]
         self._reduce_depth = max(1, math.ceil(math.log(partitions, _REDUCE_FAN_IN)))
@@ -109,18 +116,18 @@ def _narrowed(array: np.ndarray) -> np.ndarray:
     return array.astype(np.min_scalar_type(array.max())) if is_count else array
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int, shrink: Callable) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         pending.append(batch)
         if sum(len(part) for part in pending) >= block_rows:
-            yield _as_one_row(pending)
+            yield _as_one_row(pending, shrink)
             pending = []
     if pending:
-        yield _as_one_row(pending)
+        yield _as_one_row(pending, shrink)
 
 
-def _as_one_row(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _as_one_row(batches: list[pa.RecordBatch], shrink: Callable) -> pa.RecordBatch:
     rows = pa.concat_batches(batches)
     block = {name: to_numpy(rows[name]) for name in rows.schema.names}
-    return pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
+    return pa.RecordBatch.from_pydict({"block": [pickle.dumps(shrink(block))]})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams
 from headroom.ml import bundles, sketches
-from headroom.ml.binning import Binning, Features, feature_sketch
+from headroom.ml.binning import Binning, Features, coded, feature_sketch
 from headroom.ml.blocks import Block, Blocks, to_numpy
 from headroom.ml.expressions import sums_of_trees
 from headroom.ml.losses import Loss
@@ -122,7 +122,7 @@ def fit_boosted_trees(
     validates = validation is not None and not validation.isEmpty()
     if validates:
         rows = rows.union(validation.select(*columns, F.lit(True)))
-    with Blocks(rows, order=["subject", "target"], width=len(feature_names) + 10) as blocks:
+    with Blocks(rows, order=["subject", "target"], width=len(feature_names) + 10, shrink=_coded) as blocks:
         binning, bases = _learn_bins(blocks, features, params.max_bins), _best_constants(blocks, losses)
         blocks.update(lambda block: _binned(block, binning, bases))
         worker = per_worker(training.sparkSession, partial(_BlockWorker, losses, binning.starts))
@@ -238,16 +238,27 @@ class _BlockWorker:
         return np.stack([both & 2**26 - 1, both >> 26], axis=1, dtype=narrow, casting="unsafe")
 
 
+def _coded(block: Block) -> Block:
+    """The block with its features coded, and its ``training_rows`` first."""
+    order = np.argsort(block["is_held_out"], kind="stable")
+    return {
+        "features": [coded(values.take(order)) for values in block["features"].T],
+        "target": block["target"][order],
+        "subject": block["subject"][order],
+        "training_rows": np.count_nonzero(~block["is_held_out"]),
+    }
+
+
 def _learn_bins(blocks: Blocks, features: Features, max_bins: int) -> Binning:
     size = max_bins * _SKETCH_POINTS_PER_BIN
     merged = partial(sketches.merged, size=size)
-    sketch = blocks.reduce(lambda block: feature_sketch(block["features"][~block["is_held_out"]], size), merged)
+    sketch = blocks.reduce(lambda block: feature_sketch(block["features"], block["training_rows"], size), merged)
     return Binning.from_sketch(features, sketch, max_bins)
 
 
 def _best_constants(blocks: Blocks, losses: Sequence[Loss]) -> list[float]:
     def as_one_leaf(block: Block) -> list[np.ndarray]:
-        targets = block["target"][~block["is_held_out"]]
+        targets = block["target"][: block["training_rows"]]
         return [loss.leaf_summary(np.zeros(len(targets), np.uint8), targets, [0]) for loss in losses]
 
     def merged(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
@@ -257,10 +268,9 @@ def _best_constants(blocks: Blocks, losses: Sequence[Loss]) -> list[float]:
 
 
 def _binned(block: Block, binning: Binning, bases: list[float]) -> Block:
-    """The block's ``bundles`` and every model's first state, with its ``training_rows`` first."""
-    order = np.argsort(block["is_held_out"], kind="stable")
+    """The block's ``bundles`` and every model's first state."""
     return {
-        "bundles": bundles.bundled(binning.apply(block["features"][order]), block["subject"][order]),
-        "states": {model: (block["target"][order] - base, []) for model, base in enumerate(bases)},
-        "training_rows": np.count_nonzero(~block["is_held_out"]),
+        "bundles": bundles.bundled(binning.apply_coded(block["features"]), block["subject"]),
+        "states": {model: (block["target"] - base, []) for model, base in enumerate(bases)},
+        "training_rows": block["training_rows"],
     }

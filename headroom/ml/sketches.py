@@ -13,9 +13,9 @@ import numpy as np
 _MERGED_SIZES, _PRUNED_SIZES = 128, 32
 
 
-def sketch_of(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sketch of some values, none of them NaN, with about ``size`` points per group."""
-    return _pruned(*_in_order(groups, values, np.ones(len(values))), size)
+def sketch_of(groups: np.ndarray, values: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """The sketch of some values, none of them NaN, with about ``size`` points per group. ``weights`` count rows."""
+    return _pruned(*_in_order(groups, values, np.ones(len(values)) if weights is None else weights), size)
 
 
 def merged(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

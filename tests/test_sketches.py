@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from headroom.ml import bundles, sketches
-from headroom.ml.binning import Binning, Features, feature_sketch
+from headroom.ml.binning import Binning, Features, coded, feature_sketch
 
 LEVELS = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
 
@@ -38,7 +38,10 @@ def test_bins_follow_the_quantiles_and_leave_a_heavy_value_just_one():
     draw = np.random.default_rng(2)
     wide = draw.lognormal(0, 10, 40_000)
     matrix = np.column_stack([wide, wide * (draw.random(40_000) < 0.3), draw.choice([1, 2, np.inf, np.nan], 40_000)])
-    binning = Binning.from_sketch(Features(["wide", "mostly zero", "few"], {}), feature_sketch(matrix, 1_000), 21)
+    features = list(map(coded, matrix.T))
+    sketch = feature_sketch(features, len(matrix), 1_000)
+    binning = Binning.from_sketch(Features(["wide", "mostly zero", "few"], {}), sketch, 21)
+    assert np.array_equal(binning.apply_coded(features), binning.apply(matrix))
     wide, sparse, few = (np.bincount(bins) for bins in binning.apply(matrix))
     assert wide.tolist() == pytest.approx([0, *[2_000] * 20], rel=0.05)
     assert len(sparse) >= 18 and sparse[2:].max() < 1_000
@@ -56,3 +59,13 @@ def test_bundled_histograms_equal_those_taken_row_by_row():
     weights = pulls[np.concatenate(members)]
     found = bundles.histograms(bundles.for_indexing(stored), np.arange(0, 17, 4), members, weights)
     assert found == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("distinct", [1, 253, 254, 70_000])
+def test_a_coded_feature_loses_nothing_and_sketches_only_the_first_rows(distinct):
+    values = np.random.default_rng(distinct).permutation([*range(distinct), np.nan, np.inf, -np.inf] * 3)
+    feature = coded(values)
+    assert np.array_equal(np.take(*feature), values, equal_nan=True)
+    for rows in (0, distinct, len(values)):
+        known = values[:rows][~np.isnan(values[:rows])]
+        assert np.array_equal(feature_sketch([feature], rows, 50), sketches.sketch_of(np.zeros(len(known)), known, 50))
