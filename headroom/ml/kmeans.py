@@ -21,6 +21,9 @@ from headroom.ml.blocks import Block, Blocks
 
 logger = logging.getLogger(__name__)
 
+# For every way to extend some seeds: the squared error it leaves, and per salt the first arrival's wait and point.
+_Trials = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -58,39 +61,47 @@ def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], params: Cluster
 
 
 def _spread_seeds(blocks: Blocks, count: int, params: ClusteringParams) -> list[list[np.ndarray]]:
-    """Greedy k-means++: each start draws a few points far from its seeds, and adds the one that helps most."""
+    """Greedy k-means++: each start draws a few points far from its seeds, and adds the one that helps most.
+
+    The pass that judges some candidates also draws the successors of each, so a centre costs one pass.
+    """
     random = np.random.default_rng(params.seed)
     starts: list[list[np.ndarray]] = [[] for _ in range(params.starts)]
-    for step in range(count):
-        trials = 2 + int(math.log(count)) if step else 1
+    # The ways in which each start may extend its seeds: by one point, or by none while there is no candidate.
+    options: list[list[list[np.ndarray]]] = [[[]] for _ in starts]
+    for step in range(count + 1):
+        trials = 2 + int(math.log(count)) if 0 < step < count else 1
         salts = random.integers(2**63, size=(params.starts, trials), dtype=np.uint64)
-        drawn = blocks.reduce(
-            lambda block: np.array([_draw(block, seeds, salt) for seeds, salt in zip(starts, salts)]),
-            lambda left, right: np.where(left[..., :1] <= right[..., :1], left, right),
+        tried = blocks.reduce(
+            lambda block: [_try_options(block, *of_start) for of_start in zip(starts, options, salts)],
+            lambda left, right: list(map(_merged_trials, left, right)),
         )
-        waits, candidates = drawn[..., 0], drawn[..., 1:]
-        errors = blocks.sum(lambda block: [_errors_with(block, *pair) for pair in zip(starts, candidates)])
-        for seeds, wait, options, error in zip(starts, waits, candidates, errors):
-            if np.isfinite(wait).all():
-                seeds.append(options[error.astype(np.float32).argmin()])
+        for start, (errors, arrivals) in enumerate(tried):
+            best = errors.astype(np.float32).argmin()
+            starts[start] += options[start][best]
+            options[start] = [[arrival[1:]] for arrival in arrivals[best] if np.isfinite(arrival[0])] or [[]]
     return starts
 
 
-def _draw(block: Block, seeds: list[np.ndarray], salts: np.ndarray) -> np.ndarray:
-    """Per salt, the block's first arrival in a race of exponential waits: its wait, followed by its point.
+def _try_options(block: Block, seeds: list[np.ndarray], options: list[list[np.ndarray]], salts: np.ndarray) -> _Trials:
+    """Each salt starts a race of exponential waits.
 
-    The overall first arrival is drawn in proportion to its weight times its squared distance from the seeds.
+    The overall first arrival is drawn in proportion to its weight times its squared distance from the extended seeds.
     """
-    rates = block["weight"] * (_squared_gaps(block["point"], seeds) if seeds else 1.0)
-    with np.errstate(divide="ignore"):
-        waits = -np.log(_uniform(block["tag"].view(np.uint64) ^ salts[:, None])) / rates
-    return np.column_stack([waits.min(axis=1), block["point"][waits.argmin(axis=1)]])
-
-
-def _errors_with(block: Block, seeds: list[np.ndarray], candidates: np.ndarray) -> np.ndarray:
-    gaps = _squared_gaps(block["point"], seeds)
-    narrowed = [np.minimum(gaps, _squared_gaps(block["point"], [candidate])) for candidate in candidates]
-    return np.array(narrowed) @ block["weight"]
+    points, weights = block["point"], block["weight"]
+    gaps, delays = _squared_gaps(points, seeds), -np.log(_uniform(block["tag"].view(np.uint64) ^ salts[:, None]))
+    errors, arrivals = [], []
+    for added in options:
+        rates = weights * np.minimum(gaps, _squared_gaps(points, added)) if seeds or added else weights
+        with np.errstate(divide="ignore"):
+            waits = delays / rates
+        errors.append(rates.sum())
+        arrivals.append(np.column_stack([waits.min(axis=1), points[waits.argmin(axis=1)]]))
+    return np.array(errors), np.array(arrivals)
+
+
+def _merged_trials(left: _Trials, right: _Trials) -> _Trials:
+    return left[0] + right[0], np.where(left[1][..., :1] <= right[1][..., :1], left[1], right[1])
 
 
 def _squared_gaps(points: np.ndarray, centres: Sequence[np.ndarray]) -> np.ndarray:

@@ -196,3 +196,17 @@ def test_kmeans_that_runs_out_of_passes_says_so(spark, caplog):
     points = weighted_points(spark, [[float(value**2)] for value in range(50)], [1] * 50)
     (fit,) = fit_kmeans(points, [3], ClusteringParams(starts=1, max_iterations=1))
     assert not fit.has_converged and "has not converged" in caplog.text
+
+
+def test_kmeans_seeds_in_one_pass_per_centre_and_alike_in_any_blocks(spark, monkeypatch):
+    chance = np.random.default_rng(7)
+    clouds = np.vstack([chance.normal(1_000 * cloud, 1, (50, 2)) for cloud in range(6)])
+    points, params = weighted_points(spark, clouds.tolist(), [1] * 300), ClusteringParams(starts=1, max_iterations=1)
+    (whole,) = fit_kmeans(points, [6], params)
+    assert sorted(np.round(whole.centres[:, 0] / 1_000)) == list(range(6))
+
+    passes, reduce = [], blocks.Blocks.reduce
+    monkeypatch.setattr(blocks.Blocks, "reduce", lambda *given: passes.append(given) or reduce(*given))
+    monkeypatch.setattr(blocks, "_MIN_PARTITION_ROWS", 100)
+    (split,) = fit_kmeans(points, [6], params)
+    assert np.array_equal(split.centres, whole.centres) and len(passes) == 1 + 6 + params.max_iterations
