@@ -18,10 +18,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from headroom.llm.batches import joined_bytes, map_slices, offsets_of, readable, split_bytes
 from headroom.llm.frames import unused_name
-from headroom.llm.tokenizing import BatchEncoder
-
-# The usual split of byte-level vocabularies: contractions, then runs of letters, digits, other signs or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from headroom.llm.tokenizing import SPLIT_PATTERN, BatchEncoder
 
 # Visible Latin-1 bytes stand for themselves; the others, in order, take the code points from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -16,6 +17,20 @@ from tokenizers import Tokenizer
 
 from headroom.llm.batches import joined_bytes, offsets_of, split_bytes
 
+# The usual split of byte-level vocabularies: contractions, then runs of letters, digits, other signs or white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual split of vocabularies with word ends, which drops white space and takes digits one by one.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+# Normalizers and pre-tokenizers, as in a tokenizer's JSON, that are known never to look across the end of a word.
+_WORD_WISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "ByteLevel", "add_prefix_space": False},
+    {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
+
 _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_CHARACTERS = 1 << 23
 # Word ends are sought in windows whose working arrays stay in the processor's cache.
@@ -54,7 +69,8 @@ class BatchEncoder:
     Most tokenizers never merge across the end of a word. Texts are then cut there into pieces, the library encodes
     only the pieces that this encoder has not met yet, and Arrow puts the ids together. Most also just respell a word of
     plain letters, letter by letter, before their model sees it. Such words then go to the library's model directly.
-    Both shortcuts are tried on probe texts first, and a tokenizer that behaves otherwise does without them.
+    Both shortcuts are only for tokenizers that are made of known steps and pass some probe texts. Any other tokenizer
+    gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -66,7 +82,7 @@ class BatchEncoder:
         self._places: dict[str, int] = {}
         self._ids, self._characters = pa.array([], _IDS), 0
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.cuts_words = self._tokenizer.pre_tokenizer is not None and self._splits_at_word_ends(added)
+        self.cuts_words = _works_word_by_word(tokenizer_json) and self._splits_at_word_ends(added)
         self.spelling = self._letter_spelling(added) if self.cuts_words else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -167,6 +183,16 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_edge
 
 
+def _works_word_by_word(tokenizer_json: str) -> bool:
+    def is_known(step: dict) -> bool:
+        if step["type"] == "Sequence":
+            return all(map(is_known, step.get("normalizers") or step.get("pretokenizers") or ()))
+        return any(known.items() <= step.items() for known in _WORD_WISE_STEPS)
+
+    normalizer, pre_tokenizer = map(json.loads(tokenizer_json).get, ("normalizer", "pre_tokenizer"))
+    return pre_tokenizer is not None and is_known(pre_tokenizer) and (normalizer is None or is_known(normalizer))
+
+
 def _cut(texts: pa.Array, at_word_ends: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the index of each text's first piece."""
     data, bounds = joined_bytes(texts)

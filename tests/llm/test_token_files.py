@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from headroom.llm import tokenizing, varbyte
-from headroom.llm.queries import WORD_VOCABULARY, token_file_index
+from headroom.llm.byte_bpe import ByteBpe
+from headroom.llm.queries import BPE_TOKENIZER, WORD_VOCABULARY, token_file_index
 from headroom.llm.token_files import read_blocks, read_token_files, write_token_files
 from headroom.llm.tokenizing import BatchEncoder, tokenizer_file
 from tests.llm.corpora import documents, nulls_first, odd_rows, prose, tricky_texts
@@ -62,6 +63,19 @@ def test_a_tokenizer_that_keeps_stops_with_their_words_gets_whole_texts(tokenize
     assert not encoder.cuts_words and encoder.encode(pa.array(texts)).to_pylist() == plain_ids(other, texts)
 
 
+def test_an_unknown_step_that_no_probe_text_shows_gets_whole_texts(tokenizer):
+    other = Tokenizer.from_str(tokenizer.to_str())
+    other.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("ice cream", "gelato")])
+    encoder, texts = BatchEncoder(other.to_str()), ["some Ice cream, please"]
+    assert not encoder.cuts_words and encoder.encode(pa.array(texts)).to_pylist() == plain_ids(other, texts)
+
+
+def test_the_usual_byte_level_tokenizers_are_cut_into_words():
+    path = tokenizer_file(BPE_TOKENIZER)
+    for usual in (Tokenizer.from_file(path), ByteBpe.from_tokenizer_file(path).tokenizer):
+        assert BatchEncoder(usual.to_str()).cuts_words
+
+
 def test_the_corpus_comes_back_from_its_files(spark, sample_dir, sample_texts, tokenizer):
     ids = [np.array([*found, 2], "<u4") for found in plain_ids(tokenizer, sample_texts.values())]
     expected = zip(sample_texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
