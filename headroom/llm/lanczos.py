@@ -19,6 +19,11 @@ from headroom.ml.blocks import Block, Blocks
 # Relative to the matrix's norm: the residual at which a singular vector is final, and a length that is mere rounding.
 _RESIDUAL = 1e-15
 _NOISE = 1e-13
+# Caching the blocks anew copies all of X, which costs more than working the last few left vectors out again.
+_STEPS_PER_UPDATE = 8
+
+# A right vector, and the overlaps, length and coupling that finish the left vector before it, if there is one.
+_Step = tuple[np.ndarray, tuple[np.ndarray, float, float] | None]
 
 
 def leading_singular_pairs(blocks: Blocks, columns: int, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +71,16 @@ def _steps(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """After every step: B, the rows of V', and the entry that will couple B to the next step."""
     right = images = known[:0]
-    diagonal, couplings, overlaps = [], [], None
+    diagonal, couplings, overlaps, pending = [], [], None, []
     direction = _beside(start, known)
     while True:
         right = np.vstack([right, direction / np.linalg.norm(direction)])
         before = (overlaps, diagonal[-1], couplings[-1]) if diagonal else None
-        blocks.update(partial(_advance, right[-1], before))
-        overlaps, (square,), image = blocks.sum(_products)
+        if len(pending) == _STEPS_PER_UPDATE:
+            blocks.update(partial(_advanced, pending))
+            pending = []
+        pending.append((right[-1], before))
+        overlaps, (square,), image = blocks.sum(lambda block: _products(_advanced(pending, block)))
         length = math.sqrt(max(square - overlaps @ overlaps, 0))
         # X'u follows from the product with the unfinished u, because finishing it is a linear step.
         images = np.vstack([images, (image - overlaps @ images) / length if length > noise else 0 * image])
@@ -84,14 +92,20 @@ def _steps(
             return
 
 
-def _advance(right: np.ndarray, before: tuple[np.ndarray, float, float] | None, block: Block) -> Block:
-    """Finish the last left vector, now that its overlaps and length over all blocks are known, and draft the next."""
-    draft = block["rows"] @ right
-    if before is None:
-        return {"rows": block["rows"], "left": np.empty((0, len(draft))), "draft": draft}
-    overlaps, length, coupling = before
-    finished = (block["draft"] - overlaps @ block["left"]) / length
-    return {"rows": block["rows"], "left": np.vstack([block["left"], finished]), "draft": draft - coupling * finished}
+def _advanced(steps: list[_Step], block: Block) -> Block:
+    """The block after some steps. Each finishes the last left vector, whose totals are known, and drafts the next."""
+    rows, draft = block["rows"], block.get("draft")
+    earlier = block["left"] if steps[0][1] else np.empty((0, len(rows)))
+    left, finished = np.vstack([earlier, np.empty((len(steps), len(rows)))]), len(earlier)
+    for right, before in steps:
+        image = rows @ right
+        if before:
+            overlaps, length, coupling = before
+            left[finished] = (draft - overlaps @ left[:finished]) / length
+            image -= coupling * left[finished]
+            finished += 1
+        draft = image
+    return {"rows": rows, "left": left[:finished], "draft": draft}
 
 
 def _products(block: Block) -> list[np.ndarray]:
