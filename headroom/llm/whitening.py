@@ -5,6 +5,7 @@ A few directions dominate most embedding spaces, and with them every cosine. Whi
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,18 +50,27 @@ class Whitener:
 
         Every row is returned and none is shuffled. Vectors that the whitener does not accept give null.
         """
-        shared = table.sparkSession.sparkContext.broadcast((self.mean, self.components.T / self.deviations))
+        whitened = _mapped(table, vector_column, self.mean, self.components.T / self.deviations, 0.0)
+        return table.withColumn("whitened", whitened)
 
-        def project(vectors: pa.ListArray) -> pa.ListArray:
-            mean, matrix = shared.value
-            is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
-            given = vectors.flatten().to_numpy().reshape(is_given.sum(), len(mean))
-            bounds = offsets_of(is_given * matrix.shape[1])
-            return pa.ListArray.from_arrays(bounds, ((given - mean) @ matrix).ravel(), mask=vectors.is_null())
+    def restore(self, table: DataFrame, whitened_column: str = "whitened") -> DataFrame:
+        """Add ``restored``: the vector nearest to the original that the components can express.
 
-        vector = F.col(vector_column).cast("array<double>")
-        whitened = map_slices(F.when(self.accepts(vector), vector), lambda: project, "array<double>")
-        return table.withColumn("whitened", whitened)
+        It replaces a column of that name. Every row is returned; one without a finite number per component gives null.
+        """
+        restored = _mapped(table, whitened_column, 0.0, self.deviations[:, None] * self.components, self.mean)
+        return table.withColumn("restored", restored)
+
+    def to_json(self) -> str:
+        """For whitening later vectors, such as search queries, exactly as the fitted ones."""
+        return json.dumps(vars(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Whitener:
+        stored = json.loads(text)
+        mean, deviations = np.array(stored["mean"]), np.array(stored["deviations"])
+        components = np.reshape(stored["components"], (len(deviations), len(mean)))
+        return cls(stored["rows"], mean, components, deviations, stored["total_variance"])
 
 
 def fit_whitener(table: DataFrame, components: int, vector_column: str = "embedding") -> Whitener:
@@ -107,5 +117,23 @@ def identity_error(whitened: DataFrame) -> float | None:
     return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
+def _mapped(
+    table: DataFrame, column: str, origin: np.ndarray | float, matrix: np.ndarray, offset: np.ndarray | float
+) -> Column:
+    """``(vector - origin) @ matrix + offset`` for the finite vectors that fit the matrix, and null for the others."""
+    shared = table.sparkSession.sparkContext.broadcast(matrix)
+
+    def project(vectors: pa.ListArray) -> pa.ListArray:
+        inputs, outputs = shared.value.shape
+        is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
+        given = vectors.flatten().to_numpy().reshape(is_given.sum(), inputs)
+        found = (given - origin) @ shared.value + offset
+        return pa.ListArray.from_arrays(offsets_of(is_given * outputs), found.ravel(), mask=vectors.is_null())
+
+    vector = F.col(column).cast("array<double>")
+    fitting = F.when(_is_finite(vector) & (F.size(vector) == len(matrix)), vector)
+    return map_slices(fitting, lambda: project, "array<double>")
+
+
 def _is_finite(vector: Column) -> Column:
     return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry) < math.inf).eqNullSafe(True)

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from headroom.llm import lanczos
 from headroom.llm.queries import whitened_embeddings
-from headroom.llm.whitening import fit_whitener, identity_error
+from headroom.llm.whitening import Whitener, fit_whitener, identity_error
 from headroom.ml.blocks import Blocks
 from headroom.sources.storage import literal_table
 from tests.llm.corpora import with_clashing_columns
@@ -122,3 +123,25 @@ def test_the_identity_error_sees_scale_and_correlation_but_not_the_mean(spark):
     values = np.random.default_rng(0).normal(5, 1, (50, 3))
     found = identity_error(embeddings(spark, values).withColumnRenamed("embedding", "whitened"))
     assert found == pytest.approx(np.abs(np.cov(values.T, bias=True) - np.eye(3)).max())
+
+
+def test_the_rows_are_cached_anew_only_every_few_steps(spark, monkeypatch):
+    updates, update = [], Blocks.update
+    monkeypatch.setattr(Blocks, "update", lambda *given: updates.append(given) or update(*given))
+    monkeypatch.setattr(lanczos, "_STEPS_PER_UPDATE", 5)
+    vectors = with_spectrum(np.linspace(2, 1, 12))
+    assert_eigenpairs(fit_whitener(embeddings(spark, vectors), 12), vectors, 12)
+    assert len(updates) == 1 + 12 // 5
+
+
+def test_a_stored_whitener_restores_what_its_components_can_express(spark):
+    vectors = with_spectrum([5.0, 2.0, 0.1], rows=30)
+    whitener = Whitener.from_json(fit_whitener(embeddings(spark, vectors), 2).to_json())
+    table = with_clashing_columns(embeddings(spark, [*vectors.tolist(), None, [math.nan, 0.0, 0.0], [1.0]]))
+    restored = [row.restored for row in sorted(whitener.restore(whitener.whiten(table)).collect())]
+    left, values, right = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    assert np.array(restored[:30]) == pytest.approx(left[:, :2] * values[:2] @ right[:2] + vectors.mean(axis=0))
+    assert restored[30:] == [None] * 3
+
+    unfitted = Whitener.from_json(fit_whitener(embeddings(spark, []), 2).to_json())
+    assert {row.restored for row in unfitted.restore(unfitted.whiten(table)).collect()} == {None}
