@@ -21,6 +21,7 @@ def mark_exact_copies(
     docs: DataFrame,
     *,
     prefix_bytes: int = 64,
+    with_sha256: bool = False,
     carry: Mapping[str, Column] | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -34,6 +35,9 @@ def mark_exact_copies(
     A first pass takes only each text's length and a hash of its first ``prefix_bytes``. Texts that are alone with
     their length drop out, then those alone with their prefix. A second pass digests the whole text of the survivors,
     where they lie; ``fully_hashed`` tells which those were. No text is shuffled.
+
+    ``with_sha256`` adds every row's ``text_sha256`` in lowercase hex. That is the survivors' own digest; the other
+    texts are then digested too, for this column alone.
     """
     carry = carry or {}
     content = or_empty(text_column).cast("binary")
@@ -47,7 +51,7 @@ def mark_exact_copies(
     probes = materialize(probed.select("length", "prefix"))
     same_length = _mark_survivors(probes, probes, ["length"]).where("survives").drop("survives")
     same_prefix = _mark_survivors(probed, same_length, ["length", "prefix"])
-    digest = F.when(F.col("survives"), F.unhex(F.sha2("content", 256)))
+    digest = F.when(F.col("survives") | F.lit(with_sha256), F.unhex(F.sha2("content", 256)))
     hashed = same_prefix.withColumns({"digest": digest, "row": F.monotonically_increasing_id()})
     rows = materialize(hashed.drop("content", "length", "prefix"))
 
@@ -60,6 +64,7 @@ def mark_exact_copies(
         keep["id"].alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         (keep["row"] == F.col("row")).alias("kept"),
+        *([F.lower(F.hex("digest")).alias("text_sha256")] if with_sha256 else []),
         *(F.col(f"carried_{name}").alias(name) for name in carry),
         F.col("survives").alias("fully_hashed"),
     )

@@ -95,8 +95,7 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, the one of them that stays, and its text's SHA-256."""
-    digest = {"text_sha256": F.sha2(or_empty("text"), 256)}
-    return mark_exact_copies(read_table(spark, folder, "documents"), carry=digest).drop("fully_hashed")
+    return mark_exact_copies(read_table(spark, folder, "documents"), with_sha256=True).drop("fully_hashed")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 from headroom.llm import exact_dedup
 from headroom.llm.exact_dedup import drop_exact_copies, mark_exact_copies
@@ -36,5 +37,12 @@ def test_one_row_of_each_text_stays_among_odd_rows(odd_docs):
     assert Counter((row.text or "", row.doc_id) for row in kept.collect()) == Counter(largest.items())
 
 
+def test_reporting_the_digests_changes_no_verdict(odd_docs):
+    marked = mark_exact_copies(odd_docs, with_sha256=True)
+    digests = Counter((doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text, _ in odd_rows())
+    assert Counter(marked.select("doc_id", "text_sha256").collect()) == digests
+    assert Counter(marked.drop("text_sha256").collect()) == Counter(mark_exact_copies(odd_docs).collect())
+
+
 def test_no_documents(no_docs):
     assert mark_exact_copies(no_docs).collect() == []
