@@ -197,26 +197,29 @@ def with_mass_bounds(
     """Add ``least_mass`` and ``most_mass``, which enclose a site's ``MassWithin``, and its ``most_neighbours``.
 
     ``decay`` must be positive and never rise. Sites and places are each merged by map cell first, and a cell meets only
-    the few hundred around it, however many points they hold.
+    the few hundred around it, however many points they hold. They meet in tiles as wide as the radius, so a cell of
+    places is shuffled nine times and no pair of cells ever is.
     """
     side, box = radius / _CELLS_PER_RADIUS, [F.expr(corner) for corner in _BOX]
     masses = map(F.expr, ("sum(greatest(mass, 0)) AS gain", "sum(least(mass, 0)) AS loss", "count(*) AS places"))
     cells = in_cell(places.where("abs(x) + abs(y) < 1e15"), side).groupBy(*CELL).agg(*box, *masses)
-    others = cells.selectExpr("cell_x AS to_x", "cell_y AS to_y", "gain", "loss", "places", "(x0, x1, y0, y1) AS p")
-    around = in_cell(sites, side).groupBy(*CELL).agg(*box)
-    for axis in "xy":
-        steps = f"sequence(cell_{axis} - {_CELLS_PER_RADIUS}, cell_{axis} + {_CELLS_PER_RADIUS})"
-        around = around.withColumn(f"to_{axis}", F.explode(F.expr(steps)))
-    pairs = _with_distances(around.join(others, ["to_x", "to_y"])).where(F.col("near") <= radius)
+    tiles = [f"floor(cell_{axis} / {_CELLS_PER_RADIUS}) AS tile_{axis}" for axis in "xy"]
+    others = cells.selectExpr(*tiles, "gain", "loss", "places", "(x0, x1, y0, y1) AS p")
+    for axis in _TILE:
+        others = others.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
+    hosts = in_cell(sites, side).groupBy(*CELL).agg(*box).selectExpr("*", *tiles)
+    # The optimizer takes exploded rows to be as few as their input, and would gather them on the driver to broadcast.
+    met = hosts.repartition(task_count(sites.sparkSession), *_TILE).join(others.hint("merge"), _TILE)
+    pairs = _with_distances(met).where(F.col("near") <= radius)
     # The margin covers the rounding of an exact sum that is taken in another order.
     most = decay(F.col("near")) * (1 + 1e-9)
     least = F.when(F.col("far") <= radius, decay(F.col("far")) * (1 - 1e-9)).otherwise(0)
-    bounds = pairs.groupBy(*CELL).agg(
+    bounds = pairs.groupBy(*_TILE, *CELL).agg(
         F.sum(F.col("gain") * least + F.col("loss") * most).alias("least_mass"),
         F.sum(F.col("gain") * most + F.col("loss") * least).alias("most_mass"),
         F.sum("places").alias("most_neighbours"),
     )
-    return skew_safe_join(in_cell(sites, side), materialize(bounds), CELL, site_id).drop(*CELL)
+    return skew_safe_join(in_cell(sites, side), materialize(bounds.drop(*_TILE)), CELL, site_id).drop(*CELL)
 
 
 def _shared_out(hosts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,8 @@
 import inspect
 import math
 import pkgutil
+import uuid
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
@@ -53,6 +55,21 @@ def assert_as_specified(result, name, raw_dir):
     assert_same_rows(rows_of(result), expected)
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that afterwards holds Spark's figures for each stage that ran inside."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForTag(tag) for number in tracker.getJobInfo(job).get().stageIds()}
+    stages += map(context.statusStore().lastStageAttempt, numbers)
+
+
 def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

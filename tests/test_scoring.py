@@ -12,7 +12,7 @@ from headroom.operators import estimates
 from headroom.plans import allocation, scoring
 from headroom.session import side_by_side
 from headroom.sources.storage import materialize
-from tests.support import assert_as_specified, assert_same_rows, rows_of
+from tests.support import assert_as_specified, assert_same_rows, recorded_stages, rows_of
 
 RULES = BudgetRules(budget=300_000, distributor_floor=0, search_widenings=0)
 
@@ -44,6 +44,15 @@ def test_the_bounds_enclose_every_exact_score(spark, sample, awkward):
         assert all(row.neighbours <= row.most_neighbours for row in rows)
 
 
+def test_bounds_neither_gather_nor_shuffle_the_pairs_of_cells(spark):
+    positions = {"x": F.expr("300D * (int(outlet_id) % 100)"), "y": F.expr("300D * (int(outlet_id) DIV 100)")}
+    priced = materialize(town(spark, 10_000).withColumns(positions))
+    with recorded_stages(spark) as stages:
+        assert scoring.bound_candidates(priced, RULES).count() == 10_000
+    assert sum(stage.resultSize() for stage in stages) < 3_000_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * 10_000
+
+
 def test_plans_from_bounds_are_those_from_exact_scores(spark):
     def plans(scores):
         kept = allocation.thin_candidates(scores, RULES)
