@@ -35,11 +35,13 @@ def skew_safe_join(
     spread_by: str,
     rows_per_task: int = _ROWS_PER_TASK,
     how: str = "inner",
+    is_exploded: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets much more than ``rows_per_task`` left rows of one key.
 
     A right side that reads only little data is broadcast. Otherwise ``left`` is read twice: its hot keys are counted,
-    their rows are dealt out by the hash of ``spread_by``, and only their right rows are repeated.
+    their rows are dealt out by the hash of ``spread_by``, and only their right rows are repeated. Say if that side
+    ``is_exploded``: the optimizer takes it to have as few rows as its input, and might broadcast it after all.
     """
     spark = left.sparkSession
     if input_bytes(right) * _BROADCAST_MARGIN <= broadcast_limit(spark):
@@ -52,6 +54,7 @@ def skew_safe_join(
 
     dealt = salted(left, f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))")
     repeated = salted(right, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
+    repeated = repeated.hint("merge") if is_exploded else repeated
     salted_keys = [*keys, "_salt"]
     return dealt.repartition(task_count(spark), *salted_keys).join(repeated, salted_keys, how).drop("_salt")
 

@@ -93,7 +93,7 @@ def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _pairs(left: DataFrame, others: DataFrame, radius: float, left_id: str) -> DataFrame:
     spread = in_cell(left, radius).repartition(task_count(left.sparkSession), left_id)
-    near = skew_safe_join(spread, others, CELL, left_id, _POINTS_PER_TASK)
+    near = skew_safe_join(spread, others, CELL, left_id, _POINTS_PER_TASK, is_exploded=True)
     return near.withColumn("distance", F.expr(_DISTANCE)).where(F.col("distance") <= radius).drop(*CELL)
 
 

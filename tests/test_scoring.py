@@ -9,9 +9,10 @@ from headroom.config import BudgetRules
 from headroom.jobs import budget
 from headroom.market import Market
 from headroom.operators import estimates
+from headroom.operators.spacing import pairs_within
 from headroom.plans import allocation, scoring
 from headroom.session import side_by_side
-from headroom.sources.storage import materialize
+from headroom.sources.storage import input_bytes, materialize
 from tests.support import assert_as_specified, assert_same_rows, recorded_stages, rows_of
 
 RULES = BudgetRules(budget=300_000, distributor_floor=0, search_widenings=0)
@@ -96,3 +97,15 @@ def test_bounds_that_tell_nothing_still_lead_to_the_true_choice(spark, monkeypat
     unknown = estimates.Estimates(items, lambda rows: rows.selectExpr("item", "double(item) AS value"))
     best_two = unknown.settle(lambda rows: rows.orderBy(F.desc("value")).limit(2))
     assert sorted(best_two.collect()) == [(4, 4, 4), (5, 5, 5)]
+
+
+def test_points_are_not_broadcast_once_for_every_cell_around_them(spark):
+    points = materialize(spark.range(20_000).selectExpr("id", "600D * (id % 200) AS x", "600D * (id DIV 200) AS y"))
+    fourfold = points.union(points).union(points).union(points)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 9 * input_bytes(points))
+    try:
+        with recorded_stages(spark) as stages:
+            assert pairs_within(fourfold, points, 500, "id").count() == 80_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(stage.resultSize() for stage in stages) < 800_000
