@@ -12,6 +12,7 @@ from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.losses import QuantileLoss, SquaredLoss
 from headroom.ml.shapley import shapley_values
 from headroom.sources.storage import literal_table
+from tests.support import recorded_stages
 
 FEATURES = ["size", "kind", "sparse", "noise", "constant"]
 PARAMS = BoostingParams()
@@ -158,6 +159,21 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(models):
     assert shapley_values([tree], bins) == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_many_blocks_give_the_same_model_without_sending_their_sketches_to_the_driver(training, monkeypatch, fan_in):
+    def fitted():
+        with recorded_stages(training.sparkSession) as stages:
+            (model,) = fit_boosted_trees(training, FEATURES, "y", [QuantileLoss(0.9)], BoostingParams(max_trees=4))
+        return model.to_json(), sum(stage.resultSize() for stage in stages if not stage.shuffleWriteRecords())
+
+    monkeypatch.setattr(blocks, "_BLOCK_NUMBERS", 15_000)
+    monkeypatch.setattr(blocks, "_REDUCE_FAN_IN", fan_in)
+    model, sent = fitted()
+    monkeypatch.setattr(blocks.Blocks, "conclude", lambda *given: given[3](blocks.Blocks.reduce(*given[:3])), False)
+    from_driver, all_sketches = fitted()
+    assert model == from_driver and sent < all_sketches / 5
+
+
 def test_blocks_survive_losing_their_cache(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
     with blocks.Blocks(spark.range(10_000)) as cached:
