@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from headroom.config import QualityRules
 from headroom.jobs import silver
 from headroom.operators.checks import REASON, ParentKeys, check_foreign_key
 from headroom.operators.skew import hot_keys, repeat_rows, skew_safe_join
@@ -47,3 +48,26 @@ def test_a_hot_outlet_is_checked_against_the_master_by_several_tasks(spark, no_b
     loads = checked.groupBy("task").agg(F.expr("count_if(outlet = 0)"), F.expr(f"count_if({REASON} <> '')")).collect()
     _, hot, orphans = zip(*loads)
     assert sum(orphans) == 2_000 and sum(hot) == 1_002_000 and max(hot) < 0.65 * sum(hot)
+
+
+@pytest.fixture
+def many_sales(spark):
+    """Lines of 600 outlets, no two of one month, in a session whose own settings would give them all to one task."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    yield spark.range(600_000).selectExpr(
+        *("concat('OUT_', 10000 + id % 600) AS outlet_id", "int(id DIV 6000) AS yr", "int(id DIV 600 % 10) AS mon"),
+        *("'DIST_W_01' AS distributor_id", "'SKU_01' AS sku_id", "1D AS volume_liters", "2D AS total_bill_value"),
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def partition_sizes(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_lines_are_cleaned_by_more_tasks(many_sales):
+    sizes = many_sales.groupBy("outlet_id").agg(F.count("*").alias("line_count"))
+    outlets = ParentKeys.of(sizes, "outlet_master", "outlet_id")
+    loads = partition_sizes(cleaning.clean_transactions(many_sales, outlets, sizes, QualityRules()))
+    assert sum(loads) == 600_000 and max(loads) < 300_000
