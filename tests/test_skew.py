@@ -9,7 +9,7 @@ from headroom.config import QualityRules
 from headroom.jobs import silver
 from headroom.operators.checks import REASON, ParentKeys, check_foreign_key
 from headroom.operators.skew import hot_keys, repeat_rows, skew_safe_join
-from headroom.plans import cleaning
+from headroom.plans import cleaning, portfolio
 from headroom.sources.storage import literal_table
 from tests.support import assert_as_specified, assert_same_rows, rows_of
 
@@ -71,3 +71,9 @@ def test_more_lines_are_cleaned_by_more_tasks(many_sales):
     outlets = ParentKeys.of(sizes, "outlet_master", "outlet_id")
     loads = partition_sizes(cleaning.clean_transactions(many_sales, outlets, sizes, QualityRules()))
     assert sum(loads) == 600_000 and max(loads) < 300_000
+
+
+def test_more_sales_are_summed_by_month_in_more_tasks(many_sales):
+    peers = F.broadcast(many_sales.selectExpr("outlet_id", "'all' AS peer_group").distinct())
+    loads = partition_sizes(portfolio.peer_monthly_volumes(many_sales, peers))
+    assert sum(loads) == 600_000 and max(loads) < 300_000
