@@ -6,18 +6,18 @@ each point's own tag, which makes the result independent of partitioning and tas
 
 from __future__ import annotations
 
-import json
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import ClusteringParams
-from headroom.ml.blocks import Block, Blocks
+from headroom.ml.blocks import Block, Blocks, to_numpy
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +35,13 @@ class Clustering:
 
     def nearest(self, point: str) -> Column:
         """The position of the centre nearest to a column of coordinate arrays."""
-        centres = f"from_json('{json.dumps(self.centres.tolist())}', 'array<array<double>>')"
-        gap = f"aggregate(zip_with({point}, centre, (p, c) -> (p - c) * (p - c)), 0D, (total, part) -> total + part)"
-        return F.expr(f"array_min(transform({centres}, (centre, position) -> ({gap} AS gap, position AS at))).at")
+
+        @F.arrow_udf("int")
+        def position(points: pa.Array) -> pa.Array:
+            matrix = to_numpy(points)
+            return pa.array(np.argmin([_squared_gaps(matrix, [centre]) for centre in self.centres], axis=0), pa.int32())
+
+        return position(point)
 
 
 def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], params: ClusteringParams) -> list[Clustering]:

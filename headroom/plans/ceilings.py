@@ -12,7 +12,6 @@ from headroom.config import ClusteringParams
 from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.pca import principal_components
 from headroom.operators.quantiles import grouped_quantiles, quantiles
-from headroom.operators.skew import skew_safe_join
 from headroom.operators.statistics import Scale, fit_scales, standardised
 from headroom.plans.catchment import PLACE_TOTALS
 from headroom.plans.features import FLAG_INTERACTIONS
@@ -98,11 +97,11 @@ def cluster_baseline(model_input: DataFrame, params: ClusteringParams, level: fl
     rows = materialize(model_input)
     # Many months share all their features, so only the distinct points are clustered, weighted by their rows.
     distinct = rows.groupBy(*features).agg(F.count("*").alias("weight"))
-    points = materialize(distinct.withColumns({"point": ClusterSpace.fit(rows).point(), "tag": F.xxhash64(*features)}))
+    point = ClusterSpace.fit(rows).point()
+    points = materialize(distinct).withColumns({"point": point, "tag": F.xxhash64(*features)})
     (clustering,) = fit_kmeans(points, [params.clusters], params)
-    key = F.struct(*features).alias("_features")
-    clusters = materialize(points.select(key, clustering.nearest("point").alias("cluster_id")))
-    assigned = skew_safe_join(rows.select("*", key), clusters, ["_features"], "outlet_id").drop("_features")
+    # Measuring a row against a few centres costs far less than shuffling and sorting it to join its point's cluster.
+    assigned = rows.withColumn("_point", point).withColumn("cluster_id", clustering.nearest("_point")).drop("_point")
     lifted = assigned.join(volume_ceilings(assigned, "cluster_id", level, "cluster_p90"), "cluster_id", "left")
     predicted = "IF(is_censored = 1, greatest(total_volume, cluster_p90), total_volume)"
     return lifted.selectExpr("*", f"{predicted} AS predicted_volume", f"{predicted} - total_volume AS growth_gap")
