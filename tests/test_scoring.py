@@ -49,7 +49,7 @@ def test_bounds_neither_gather_nor_shuffle_the_pairs_of_cells(spark):
     positions = {"x": F.expr("300D * (int(outlet_id) % 100)"), "y": F.expr("300D * (int(outlet_id) DIV 100)")}
     priced = materialize(town(spark, 10_000).withColumns(positions))
     with recorded_stages(spark) as stages:
-        assert scoring.bound_candidates(priced, RULES).count() == 10_000
+        assert materialize(scoring.bound_candidates(priced, RULES)).count() == 10_000
     assert sum(stage.resultSize() for stage in stages) < 3_000_000
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * 10_000
 
