@@ -41,6 +41,11 @@ def partitioned_by(table: DataFrame, key: str, rows: int) -> DataFrame:
     return table.repartition(cores * math.ceil(rows / _ROWS_PER_TASK / cores), key)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table reads so little that the driver can hold it, unpacked and hashed."""
+    return input_bytes(table) * _BROADCAST_MARGIN <= broadcast_limit(table.sparkSession)
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -48,16 +53,14 @@ def skew_safe_join(
     spread_by: str,
     rows_per_task: int = _ROWS_PER_TASK,
     how: str = "inner",
-    is_exploded: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets much more than ``rows_per_task`` left rows of one key.
 
     A right side that reads only little data is broadcast. Otherwise ``left`` is read twice: its hot keys are counted,
-    their rows are dealt out by the hash of ``spread_by``, and only their right rows are repeated. Say if that side
-    ``is_exploded``: the optimizer takes it to have as few rows as its input, and might broadcast it after all.
+    their rows are dealt out by the hash of ``spread_by``, and only their right rows are repeated.
     """
     spark = left.sparkSession
-    if input_bytes(right) * _BROADCAST_MARGIN <= broadcast_limit(spark):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
     shares = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS _shares"))
     hot = F.broadcast(shares.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(_HOT_KEYS))
@@ -66,8 +69,9 @@ def skew_safe_join(
         return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_shares")
 
     dealt = salted(left, f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))")
-    repeated = salted(right, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
-    repeated = repeated.hint("merge") if is_exploded else repeated
+    # The optimizer goes by compressed bytes and takes exploded rows to be as few as their input, so it might gather
+    # this side on the driver after all.
+    repeated = salted(right, "explode(sequence(0L, coalesce(_shares, 1) - 1))").hint("merge")
     salted_keys = [*keys, "_salt"]
     return dealt.repartition(task_count(spark), *salted_keys).join(repeated, salted_keys, how).drop("_salt")
 

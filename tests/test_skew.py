@@ -10,8 +10,8 @@ from headroom.jobs import silver
 from headroom.operators.checks import REASON, ParentKeys, check_foreign_key
 from headroom.operators.skew import hot_keys, repeat_rows, skew_safe_join
 from headroom.plans import cleaning, portfolio
-from headroom.sources.storage import literal_table
-from tests.support import assert_as_specified, assert_same_rows, rows_of
+from headroom.sources.storage import input_bytes, literal_table, materialize
+from tests.support import assert_as_specified, assert_same_rows, recorded_stages, rows_of
 
 
 def largest_partition(frame):
@@ -27,6 +27,15 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, no_broadc
     assert largest_partition(joined) < joined.count() / 3
 
 
+def test_a_side_that_is_small_only_on_disk_is_not_gathered_on_the_driver(spark):
+    right = materialize(spark.range(200_000).selectExpr("id AS key", "xxhash64(id) AS payload"))
+    left = spark.range(2_000_000).selectExpr("id", "id % 400000 AS key")
+    with recorded_stages(spark) as stages:
+        counts = skew_safe_join(left, right, ["key"], "id", how="left").selectExpr("count(*)", "count(payload)").first()
+    assert counts == (2_000_000, 1_000_000)
+    assert sum(stage.resultSize() for stage in stages) < input_bytes(right) / 4
+
+
 def test_a_huge_count_is_repeated_in_portions(spark):
     counted = literal_table(spark, [("many", 1001), ("even", 200), ("one", 1)], "name string, times bigint")
     repeated = repeat_rows(counted, "times", rows_per_task=100)
