@@ -3,6 +3,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from headroom.config import BoostingParams, ClusteringParams
@@ -11,6 +12,7 @@ from headroom.ml.boosting import BoostedTrees, fit_boosted_trees, predictions
 from headroom.ml.kmeans import fit_kmeans
 from headroom.ml.losses import QuantileLoss, SquaredLoss
 from headroom.ml.shapley import shapley_values
+from headroom.ml.trees import is_among
 from headroom.sources.storage import literal_table
 from tests.support import recorded_stages
 
@@ -174,6 +176,26 @@ def test_many_blocks_give_the_same_model_without_sending_their_sketches_to_the_d
     assert model == from_driver and sent < all_sketches / 5
 
 
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_each_entry_of_a_pass_is_concluded_by_a_task_of_its_own(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(blocks, "_REDUCE_FAN_IN", fan_in)
+    monkeypatch.setattr(blocks, "_BLOCK_NUMBERS", 64 * 100)
+    with blocks.Blocks(spark.range(20_000)) as cached:
+        found = cached.conclude(
+            lambda block: {power: int((block["id"] ** power).sum()) for power in (2, 0, 1)},
+            lambda left, right: {power: left[power] + right[power] for power in left},
+            lambda totals: {power: (total, TaskContext.get().partitionId()) for power, total in totals.items()},
+            [2, 0, 1],
+        )
+    assert [found[power][0] for power in range(3)] == [sum(n**power for n in range(20_000)) for power in range(3)]
+    assert len({task for _, task in found.values()}) == 3
+
+
+@pytest.mark.parametrize("bits", [0, 1, 0b10, 0b101101, 2**256 - 1, 2**256 - 2**200 + 1, int("10" * 128, 2)])
+def test_bins_are_found_among_any_set_of_bits(bits):
+    assert is_among(np.arange(256, dtype=np.uint8), bits).tolist() == [bool(bits >> at & 1) for at in range(256)]
+
+
 def test_blocks_survive_losing_their_cache(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
     with blocks.Blocks(spark.range(10_000)) as cached:
