@@ -21,6 +21,9 @@ from headroom.ml.blocks import Block, Blocks, to_numpy
 
 logger = logging.getLogger(__name__)
 
+# So many points stay in the processor's cache while every centre of every run is held against them.
+_SLICE_ROWS = 2048
+
 # For every way to extend some seeds: the squared error it leaves, and per salt the first arrival's wait and point.
 _Trials = tuple[np.ndarray, np.ndarray]
 
@@ -144,11 +147,23 @@ def _converge(blocks: Blocks, starts: list[np.ndarray], params: ClusteringParams
 
 def _cluster_totals(block: Block, runs: list[np.ndarray]) -> list[np.ndarray]:
     """For each run and cluster: the weight of its points, their weighted squared length and their weighted sum."""
-    points = block["point"]
-    moments = block["weight"][:, None] * np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-    return [np.eye(len(centres))[_nearest(points, centres)].T @ moments for centres in runs]
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    # Of the squared distance |p|² - 2 p·c + |c|², the first term is the same for all centres.
-    return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+    centres, cuts = np.vstack(runs), np.cumsum([len(run) for run in runs[:-1]], dtype=int)
+    lengths, totals = (centres**2).sum(axis=1, keepdims=True), np.zeros((len(centres), centres.shape[1] + 2))
+    for start in range(0, len(block["point"]), _SLICE_ROWS):
+        points, weights = (block[name][start : start + _SLICE_ROWS] for name in ("point", "weight"))
+        # Of the squared distance |p|² - 2 p·c + |c|², the first term is the same for all centres.
+        members = -2 * centres @ points.T
+        members += lengths
+        for of_run in np.split(members, cuts):
+            of_run[:] = _is_first_least(of_run)
+        moments = np.column_stack([np.ones(len(points)), np.einsum("ij,ij->i", points, points), points])
+        totals += members @ (weights[:, None] * moments)
+    return np.split(totals, cuts)
+
+
+def _is_first_least(distances: np.ndarray) -> np.ndarray:
+    """Centres x points: marks each point's nearest centre, or the first of several."""
+    is_least = distances == distances.min(axis=0)
+    if np.count_nonzero(is_least) == distances.shape[1]:
+        return is_least
+    return np.arange(len(distances))[:, None] == distances.argmin(axis=0)

@@ -94,15 +94,20 @@ class ClusterSpace:
 def cluster_baseline(model_input: DataFrame, params: ClusteringParams, level: float) -> DataFrame:
     """Cluster outlet-months by their circumstances, and lift each censored one to its cluster's ceiling."""
     features = [*CLUSTER_NUMBERS, *CLUSTER_CATEGORIES]
-    rows = materialize(model_input)
+    rows = materialize(model_input.select(*features, "total_volume", "is_censored"))
     # Many months share all their features, so only the distinct points are clustered, weighted by their rows.
     distinct = rows.groupBy(*features).agg(F.count("*").alias("weight"))
     point = ClusterSpace.fit(rows).point()
     points = materialize(distinct).withColumns({"point": point, "tag": F.xxhash64(*features)})
     (clustering,) = fit_kmeans(points, [params.clusters], params)
+
     # Measuring a row against a few centres costs far less than shuffling and sorting it to join its point's cluster.
-    assigned = rows.withColumn("_point", point).withColumn("cluster_id", clustering.nearest("_point")).drop("_point")
-    lifted = assigned.join(volume_ceilings(assigned, "cluster_id", level, "cluster_p90"), "cluster_id", "left")
+    def assigned(table: DataFrame) -> DataFrame:
+        return table.withColumn("_point", point).withColumn("cluster_id", clustering.nearest("_point")).drop("_point")
+
+    volumes = materialize(assigned(rows).select("cluster_id", "total_volume", "is_censored"))
+    ceilings = volume_ceilings(volumes, "cluster_id", level, "cluster_p90")
+    lifted = assigned(model_input).join(ceilings, "cluster_id", "left")
     predicted = "IF(is_censored = 1, greatest(total_volume, cluster_p90), total_volume)"
     return lifted.selectExpr("*", f"{predicted} AS predicted_volume", f"{predicted} - total_volume AS growth_gap")
 
