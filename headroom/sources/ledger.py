@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.session import side_by_side
+from headroom.operators.skew import fits_broadcast
 from headroom.sources.storage import exists, glob, literal_table, materialize
 
 _FAN_IN = 4
@@ -28,6 +28,7 @@ _WORDS = {
     f"word{word}": f"shiftleft(1L, int(_hash >> {12 * word} & 63)) | shiftleft(1L, int(_hash >> {12 * word + 6} & 63))"
     for word in range(4)
 }
+_BLOCK = "pmod(xxhash64(_hash), blocks)"
 _FILTER_SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
 _FOLDER = re.compile(r"version=(\d+)/blocks=(\d+)/bucket=(\d+)$")
 
@@ -55,8 +56,11 @@ class Ledger:
         is_split = any(bucket for _, _, bucket in buckets)
         filters = self._read("filters", _FILTER_SCHEMA, self._touched(probes, buckets) if is_split else buckets)
         passes = " AND ".join(f"({name} & ({bits})) = ({bits})" for name, bits in _WORDS.items())
-        found = probes.join(filters.drop("blocks", "bucket"), ["version", "block"]).where(passes)
-        likely = materialize(found.select(probes.columns))
+        # Left to itself, the optimizer may broadcast the hashes, which it takes to be far fewer than they are.
+        words = filters.selectExpr("version AS _version", "block AS _block", *_WORDS)
+        words = words.hint("broadcast" if fits_broadcast(filters) else "merge")
+        found = hashes.join(words, F.expr(f"version = _version AND {_BLOCK} = _block")).where(passes)
+        likely = materialize(self._placed(found.select(hashes.columns)))
         stored = self._read("rows", self.schema, self._touched(likely, buckets)).select(rows.columns)
         suspects = (_hashed(side).join(likely, "_hash", "left_semi").drop("_hash") for side in (stored, rows))
         return reduce(DataFrame.intersect, suspects)
@@ -65,18 +69,20 @@ class Ledger:
         """Add some stored rows. Any that are ``known`` already only take up room."""
         absorbed = self._buckets(set(segments(version)) - set(segments(version + 1)))
         rows = rows.union(self._read("rows", self.schema, absorbed).select(rows.columns))
-        placed = self._placed(_hashed(rows).withColumn("blocks", F.lit(math.ceil(rows.count() / _ROWS_PER_BLOCK) or 1)))
+        blocks = math.ceil(rows.count() / _ROWS_PER_BLOCK) or 1
         words = (F.expr(f"bit_or({bits}) AS {name}") for name, bits in _WORDS.items())
 
+        def in_blocks(table: DataFrame) -> DataFrame:
+            return self._placed(_hashed(table).withColumn("blocks", F.lit(blocks)))
+
         def write(part: str, table: DataFrame) -> None:
             writer = table.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
             writer.partitionBy("blocks", "bucket").mode("overwrite").parquet(f"{self.path}/{part}/version={version}")
 
-        side_by_side(
-            self.spark,
-            lambda: write("rows", placed.drop("_hash", "block")),
-            lambda: write("filters", placed.groupBy("blocks", "bucket", "block").agg(*words)),
-        )
+        write("rows", in_blocks(rows).drop("_hash", "block"))
+        # The rows of a block now lie in one file, so they are merged before they are shuffled.
+        stored = self._read("rows", self.schema, self._buckets([version])).select(rows.columns)
+        write("filters", in_blocks(stored).groupBy("blocks", "bucket", "block").agg(*words))
 
     def superseded(self, latest: int) -> list[str]:
         """The folders that a retention job may remove: they serve neither later versions nor a replay of the latest."""
@@ -84,7 +90,7 @@ class Ledger:
         return [f"{self.path}/{part}/version={version}" for version in old for part in ("rows", "filters")]
 
     def _placed(self, hashes: DataFrame) -> DataFrame:
-        blocks = hashes.withColumn("block", F.expr("pmod(xxhash64(_hash), blocks)"))
+        blocks = hashes.withColumn("block", F.expr(_BLOCK))
         return blocks.withColumn("bucket", F.expr(f"block DIV {self.blocks_per_bucket}"))
 
     def _buckets(self, versions: Iterable[int]) -> set[tuple[int, ...]]:

@@ -25,6 +25,7 @@ from headroom.operators.checks import (
     tag_retries,
     with_each_tag,
 )
+from headroom.operators.skew import fits_broadcast
 from headroom.plans.cleaning import NETTING, check_sales_lines, net_sales, sales_lines
 from headroom.session import side_by_side
 from headroom.sources.ledger import Ledger
@@ -33,6 +34,9 @@ from headroom.sources.storage import Lake, materialize
 from headroom.sources.versioned import UpsertTable, VersionedLog, summed
 from headroom.streaming.runner import LiveTable
 
+# Neighbours in this order share most of their bytes, so files and shuffles of them compress far better.
+_ALIKE_TOGETHER = ("yr", "mon", "distributor_id", "sku_id", "volume_liters")
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -54,18 +58,27 @@ class Uploads:
             ledger.enter(batch_id, checked.where(~F.col(REASON).contains(RETRY_TAG)).select(*SALES_LINE))
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            lines = materialize(sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES)))
-            checked = self._checked(lines, ledger.known(lines.drop(COPIES), before=batch_id))
+            lines = self._validated(batch)
+            checked = _with_retries(lines, materialize(ledger.known(lines.select(*SALES_LINE), before=batch_id)))
             side_by_side(folder.spark, *(partial(write, batch_id, checked) for write in (enter, *writers)))
 
         return LiveTable(table, self.stream, apply_batch)
 
-    def _checked(self, lines: DataFrame, known: DataFrame) -> DataFrame:
-        # As a struct, a line equals another that has nulls in the same places.
-        whole = F.struct(*SALES_LINE).alias("_line")
-        valid = check_sales_lines(lines, self.outlets.spread_by(*SALES_LINE), self.rules).select("*", whole)
-        marked = valid.join(known.select(whole, F.lit(True).alias("_known")), "_line", "left").drop("_line")
-        return materialize(tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known"))
+    def _validated(self, batch: DataFrame) -> DataFrame:
+        """A batch's distinct lines, stored with their ``copies`` and all tags but that of a retry."""
+        lines = sales_lines(batch).groupBy(*SALES_LINE).agg(F.count("*").alias(COPIES))
+        outlets = self.outlets.for_rows_of(batch, "outlet_id").spread_by(*SALES_LINE)
+        return materialize(check_sales_lines(lines, outlets, self.rules).sortWithinPartitions(*_ALIKE_TOGETHER))
+
+
+def _with_retries(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Tag the retries among stored lines. While few are ``known``, the lines are neither shuffled nor stored again."""
+    # As a struct, a line equals another that has nulls in the same places.
+    whole, are_few = F.struct(*SALES_LINE).alias("_line"), fits_broadcast(known)
+    resent = known.select(whole, F.lit(True).alias("_known")).hint("broadcast" if are_few else "merge")
+    marked = lines.select("*", whole).join(resent, "_line", "left").drop("_line")
+    tagged = tag_retries(marked, seen_before=F.isnotnull("_known")).drop("_known")
+    return tagged if are_few else materialize(tagged)
 
 
 def seen_lines(folder: Lake) -> Ledger:
@@ -76,7 +89,8 @@ def netted_sales(uploads: Uploads, folder: Lake) -> LiveTable:
     """The netted sales table, in folders by month. Rejected lines go to ``quarantined_lines``."""
     schema = f"{SALES_LINE_SCHEMA}, line_count bigint, is_return boolean"
     combine = [*NETTING, *summed("line_count")]
-    table = UpsertTable(folder.spark, folder.path("sales"), schema, SALES_KEY, combine, by_month=True)
+    path = folder.path("sales")
+    table = UpsertTable(folder.spark, path, schema, SALES_KEY, combine, by_month=True, gathers_months=False)
 
     def net(batch_id: int, checked: DataFrame) -> None:
         table.upsert(batch_id, clean_rows(net_sales(checked).withColumnRenamed(COPIES, "line_count")))

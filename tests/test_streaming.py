@@ -6,16 +6,25 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from headroom.config import Config
+from headroom.config import Config, QualityRules
 from headroom.jobs import streams
+from headroom.operators.checks import ParentKeys
 from headroom.plans.cleaning import sales_lines
 from headroom.sources.storage import Lake
 from headroom.sources.versioned import UpsertTable
 from headroom.streaming.places import quarantined_places
 from headroom.streaming.runner import LiveTable
-from headroom.streaming.sales import quarantined_lines, seen_lines
+from headroom.streaming.sales import Uploads, netted_sales, quarantined_lines, seen_lines
 from tests.awkward import awkward_tables
-from tests.support import assert_as_specified, assert_same_rows, rows_of, specified, write_rows, write_tables
+from tests.support import (
+    assert_as_specified,
+    assert_same_rows,
+    recorded_stages,
+    rows_of,
+    specified,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -57,6 +66,31 @@ def test_netting_and_its_quarantine(spark, run_with_a_crash):
     assert len(found.collect()) == lines.count() > 0
 
 
+def test_netting_is_the_same_when_nothing_can_be_broadcast(spark, run_with_a_crash, no_broadcasts):
+    config = run_with_a_crash(streams.stream_transaction_netting, "transactions_history")
+    rejected = quarantined_lines(Lake(spark, f"{config.lake_dir}/live/netting"))
+    assert_as_specified(rejected.read().drop("version"), "quarantine_transactions", config.raw_dir)
+
+
+def test_a_batch_is_shuffled_and_stored_only_a_few_times_against_a_large_master(spark, tmp_path):
+    def lines(first, last):
+        return spark.range(first, last).selectExpr(
+            *("concat('OUT_', abs(xxhash64(id % 500))) AS outlet_id", "2025 AS yr", "int(1 + id DIV 25000) AS mon"),
+            *("'DIST_W_01' AS distributor_id", "concat('SKU_', 10 + id DIV 500 % 50) AS sku_id"),
+            *("1D AS volume_liters", "2D AS total_bill_value"),
+        )
+
+    master = spark.range(150_000).selectExpr("concat('OUT_', abs(xxhash64(id))) AS outlet_id")
+    uploads = Uploads(lines(0, 0), ParentKeys.of(master, "outlet_master", "outlet_id"), QualityRules())
+    live = netted_sales(uploads, Lake(spark, str(tmp_path)))
+    live.apply_batch(lines(0, 100), 0)
+    with recorded_stages(spark) as stages:
+        live.apply_batch(lines(0, 300_000), 1)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 4.5 * 300_000
+    assert sum(stage.outputRecords() for stage in stages) < 3.5 * 300_000
+    assert live.table.current().selectExpr("count(*)", "max(line_count)").first() == (300_000, 1)
+
+
 @pytest.mark.parametrize(
     "job", [streams.stream_rejection_counts, streams.stream_flatline_watch, streams.stream_upload_monitor]
 )
