@@ -58,8 +58,12 @@ class ParentKeys:
         """For checking one table only. Against a large parent its rows need no shuffle if few keys are unknown."""
         if self.are_missing or fits_broadcast(self.values):
             return self
-        used = table.select(F.col(column).alias("_known")).distinct()
-        missing = materialize(used.join(self.values.hint("merge"), "_known", "left_anti"))
+        used = materialize(table.select(F.col(column).alias("_known")).distinct())
+        if fits_broadcast(used):
+            present = F.broadcast(self.values.join(F.broadcast(used), "_known", "left_semi"))
+        else:
+            present = self.values.hint("merge")
+        missing = materialize(used.join(present, "_known", "left_anti"))
         return replace(self, values=missing, are_missing=True)
 
 
