@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import CatchmentRules
+from headroom.operators.skew import shuffled_if_large
 from headroom.plans.catchment import DRIVER_GROUPS, GROUP_GRAVITIES
 from headroom.session import task_count
 from headroom.sources.storage import materialize
@@ -39,7 +40,8 @@ def with_context(outlets: DataFrame, surroundings: DataFrame) -> DataFrame:
         f"(coalesce(gravity_group_{group}, 0) AS score, {-position} AS precedence, '{group.title()} Traffic' AS name)"
         for position, group in enumerate(DRIVER_GROUPS)
     )
-    ranked = outlets.join(surroundings.select("outlet_id", *GROUP_GRAVITIES), "outlet_id", "left").withColumn(
+    gravities = shuffled_if_large(surroundings.select("outlet_id", *GROUP_GRAVITIES))
+    ranked = outlets.join(gravities, "outlet_id", "left").withColumn(
         "strongest", F.expr(f"slice(sort_array(array({drivers}), false), 1, 3)")
     )
     return ranked.selectExpr(
